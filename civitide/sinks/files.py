@@ -1,0 +1,52 @@
+"""The few file operations that Spark's readers and writers don't offer.
+
+They go through the session's Hadoop configuration, so they reach whatever storage Spark does.
+"""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def as_literal(path: str) -> str:
+    """``path`` with its wildcard characters escaped, so that a reader takes it as it is."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def find_in_folders(spark: SparkSession, root: str, pattern: str) -> list[tuple[str, str]]:
+    """``(folder, name)`` for each name that matches ``pattern`` in each folder under ``root``."""
+    system, location = _locate(spark, f"{as_literal(root)}/*/{pattern}")
+    paths = [found.getPath().toString() for found in system.globStatus(location) or []]
+    return [tuple(path.split("/")[-2:]) for path in paths]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error if one exists."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_temporary(spark: SparkSession, path: str) -> None:
+    """Make a new folder that is removed when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

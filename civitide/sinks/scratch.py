@@ -1,0 +1,49 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from civitide.sinks import files
+
+
+@cache
+def _own_folder(context: SparkContext, shared: str) -> str:
+    """A new folder under ``shared`` for this application, which goes when the application ends."""
+    spark = SparkSession.active()
+    folder = files.absolute(spark, f"{shared}/civitide-{context.applicationId}-{uuid4().hex[:8]}")
+    files.make_temporary(spark, folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that every executor can reach, good until the application ends."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        shared = tempfile.gettempdir()
+    return f"{_own_folder(context, shared)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table and read that.
+
+    This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
+    leaves later steps able to prune columns, and gives the planner the table's true size when it
+    decides whether to broadcast it.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregates that are taken while the rows are written."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
