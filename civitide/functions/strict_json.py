@@ -62,14 +62,13 @@ def document(parsed: Column, schema: StructType) -> Column:
     return parsed["body"].cast(schema)
 
 
-def value_at(parsed: Column, schema: StructType, path: str) -> Column:
-    """The text or number at a dotted path; null if it is absent or of another kind."""
-    value, kind = parsed["body"], schema
-    for name in path.split("."):
-        value, kind = value[name], kind[name].dataType
+def value_at(parsed: str, schema: StructType, path: str) -> Column:
+    """The text or number at a dotted path in the named column; null if absent or mistyped."""
+    kind = reduce(lambda parent, name: parent[name].dataType, path.split("."), schema)
+    value = f"{parsed}.body.{path}"
     if isinstance(kind, StringType):
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    return value
+        value = f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    return F.expr(value)
 
 
 def _keeping_kinds(kind: DataType) -> DataType:

@@ -44,12 +44,13 @@ def facet_counts(
     def or_any(values: DataFrame) -> DataFrame:
         return values.unionByName(packages.select("qualified_name"), allowMissingColumns=True)
 
+    site_or_any = F.explode(F.array_distinct(F.array("ckan_site_name", F.lit(None))))
     facets = ["ckan_site_name", "topic", "format"]
     return (
         packages.select("qualified_name", "ckan_site_name", "is_retired")
         .join(or_any(topics), "qualified_name")
         .join(or_any(formats.distinct()), "qualified_name")
-        .withColumn("ckan_site_name", F.expr("explode(array_distinct(array(ckan_site_name, NULL)))"))
+        .withColumn("ckan_site_name", site_or_any)
         .groupBy(*facets)
         .agg(F.count("*").alias("packages"), F.count_if("is_retired").alias("retired_packages"))
     )

@@ -16,9 +16,7 @@ def similar_schemas(dictionaries: DataFrame, threshold: Fraction = Fraction(4, 5
     compared as one set. They are spelled out into pairs only at the end, spread over many tasks.
     """
     tables = materialize(column_sets(dictionaries))
-    sets = materialize(
-        tables.groupBy("set_id", "columns").agg(F.count("*").alias("tables")),
-    )
+    sets = materialize(tables.groupBy("set_id", "columns").agg(F.count("*").alias("tables")))
     with_itself = sets.where("tables > 1").selectExpr(
         "set_id AS set_a", "set_id AS set_b", "size(columns) AS shared_columns", "1D AS similarity"
     )
@@ -37,8 +35,9 @@ def similar_schemas(dictionaries: DataFrame, threshold: Fraction = Fraction(4, 5
 def column_sets(dictionaries: DataFrame) -> DataFrame:
     """Each table that has columns, with their distinct lower-cased names and an id of that set."""
     names = F.transform(F.array_compact("data_dictionary.name"), lambda name: F.lower(name))
+    columns = F.sort_array(F.array_distinct(names))
     return (
-        dictionaries.select("qualified_name", F.sort_array(F.array_distinct(names)).alias("columns"))
+        dictionaries.select("qualified_name", columns.alias("columns"))
         .where(F.size("columns") > 0)
         .withColumn("set_id", F.sha2(F.to_json("columns"), 256))
     )

@@ -2,22 +2,20 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitide.functions.text import blank_to_null, words
 from civitide.operators.catalogue.tags import TagRules
+from civitide.operators.joins import lookup
 from civitide.operators.ranking import first_per_key
 from civitide.sinks.scratch import materialize
 
-# Added to every word count, so that an unseen word doesn't rule a topic out.
-_SMOOTHING = 1.0
-
 
 def labelled_texts(
     winners: DataFrame, test_from: str, portal: str = TagRules().topic_portal
 ) -> DataFrame:
-    """Each package's distinct ``words``, its ``label`` if it has one, and its ``role``.
+    """Each package's ``words``, its ``label`` if it has one, and its ``role``.
 
     The label is the first topic given by the labelling portal. Labelled packages created from
     ``test_from`` on, compared as text, are held out as ``test``; the others are ``train``.
@@ -34,77 +32,69 @@ def labelled_texts(
         "qualified_name",
         role.alias("role"),
         label.alias("label"),
-        F.array_distinct(words(text)).alias("words"),
+        words(text).alias("words"),
     )
 
 
 class TopicModel(NamedTuple):
-    """Naive Bayes over the words that a text holds.
+    """Each topic as the mean TF-IDF vector of its examples; a text gets the nearest by cosine.
 
-    The model is two tables, so neither the vocabulary nor the topics have to fit in one place.
-    Logarithms are kept as whole numbers, whose sum doesn't depend on its order; equal texts thus
-    always get the same topic.
+    Every example has the same length in that mean, so neither a few very long texts nor a large
+    topic drown the others. The model is two tables, so neither the vocabulary nor the topics have
+    to fit in one place.
     """
 
-    topics: DataFrame
-    evidence: DataFrame
+    weights: DataFrame
+    sizes: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "TopicModel":
-        """Learn from rows with ``words`` and a ``label``."""
-        gain = _whole(F.log1p(F.count("*") / _SMOOTHING))
-        uses = examples.select("label", F.explode("words").alias("word"))
-        evidence = materialize(uses.groupBy("word", "label").agg(gain.alias("gain")))
-        vocabulary = evidence.select(F.count_distinct("word")).scalar()
-        topics = (
-            examples.groupBy("label")
-            .agg(F.count("*").alias("examples"), F.sum(F.size("words")).alias("uses"))
-            .select(
-                "label",
-                "examples",
-                _whole(F.log("examples")).alias("prior"),
-                _whole(F.log(F.col("uses") / _SMOOTHING + vocabulary)).alias("cost_per_word"),
-            )
+        """Learn from rows with a ``qualified_name``, ``words`` and a ``label``."""
+        uses = _word_uses(examples, "label")
+        rarity = F.log((examples.count() + 1) / F.count("*")).alias("rarity")
+        weight = F.col("emphasis") * F.col("rarity")
+        text_length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("qualified_name")))
+        centres = materialize(
+            lookup(uses, uses.groupBy("word").agg(rarity), "word")
+            .withColumn("share", weight / text_length)
+            .groupBy("label", "word", "rarity")
+            .agg(F.sum("share").alias("total"))
+        )
+        lengths = centres.groupBy("label").agg(F.expr("sqrt(sum(total * total)) AS length"))
+        weights = lookup(centres, lengths, "label").selectExpr(
+            "word", "label", "rarity * total / length AS weight"
         )
-        return cls(materialize(topics), evidence)
+        return cls(materialize(weights), examples.groupBy("label").count())
 
-    def suggest(self, texts: DataFrame, key: str) -> DataFrame:
-        """Add ``suggested_topic``: the likeliest of the topics that share a word with the text.
+    def suggest(self, texts: DataFrame) -> DataFrame:
+        """Add ``suggested_topic``; a text without any known word gets the commonest topic.
 
-        A text that shares none gets the commonest topic.
+        Scores are sums of whole numbers, which don't depend on the order of their terms. Equal
+        texts thus always get the same topic.
         """
-        uses = texts.select(key, F.explode("words").alias("word"))
-        known = (
-            uses.join(materialize(self.evidence.select("word").distinct()), "word", "left_semi")
-            .groupBy(key)
-            .agg(F.count("*").alias("known_words"))
-        )
-        score = F.expr("prior + gain - known_words * cost_per_word")
-        likeliest = (
-            uses.join(self.evidence, "word")
-            .groupBy(key, "label")
-            .agg(F.sum("gain").alias("gain"))
-            .join(self.topics, "label")
-            .join(known, key)
-            .transform(first_per_key, [key], [score.desc(), "label"])
-            .selectExpr(key, "label AS suggested_topic")
+        nearest = (
+            _word_uses(texts)
+            .join(self.weights, "word")
+            .groupBy("qualified_name", "label")
+            .agg(F.expr("sum(bigint(emphasis * weight * 1e9)) AS score"))
+            .transform(first_per_key, ["qualified_name"], [F.desc("score"), "label"])
+            .selectExpr("qualified_name", "label AS suggested_topic")
         )
-        return texts.join(likeliest, key, "left").withColumn(
-            "suggested_topic", F.coalesce("suggested_topic", _commonest(self.topics))
+        return texts.join(nearest, "qualified_name", "left").withColumn(
+            "suggested_topic", F.coalesce("suggested_topic", _commonest(self.sizes))
         )
 
 
 def suggest_topics(winners: DataFrame, test_from: str) -> DataFrame:
     """Each package's role, label and suggested topic, by a model of the training rows alone."""
     texts = materialize(labelled_texts(winners, test_from))
-    model = TopicModel.fit(texts.where("role = 'train'"))
-    return model.suggest(texts, "qualified_name").drop("words")
+    return TopicModel.fit(texts.where("role = 'train'")).suggest(texts).drop("words")
 
 
 def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
     """One row with the test accuracy, beside that of always naming the commonest topic."""
     training = suggestions.where("role = 'train'")
-    baseline = _commonest(training.groupBy("label").agg(F.count("*").alias("examples")))
+    baseline = _commonest(training.groupBy("label").count())
     return (
         suggestions.where("role = 'test'")
         .withColumn("baseline", baseline)
@@ -116,9 +106,14 @@ def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _commonest(topics: DataFrame) -> Column:
-    return topics.selectExpr("min_by(label, struct(-examples, label))").scalar()
+def _word_uses(texts: DataFrame, *columns: str) -> DataFrame:
+    """Each text's distinct words, with an ``emphasis`` that grows ever slower with repetition."""
+    return (
+        texts.select("qualified_name", *columns, F.explode("words").alias("word"))
+        .groupBy("qualified_name", *columns, "word")
+        .agg(F.sqrt(F.count("*")).alias("emphasis"))
+    )
 
 
-def _whole(logarithm: Column) -> Column:
-    return (logarithm * 1e9).cast("bigint")
+def _commonest(sizes: DataFrame) -> Column:
+    return sizes.selectExpr("min_by(label, struct(-count, label))").scalar()

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitide.operators.fence import with_fenced
 from civitide.operators.ranking import latest_per_key
 
 
@@ -61,7 +62,5 @@ def check(rows: DataFrame, rules: Sequence[Rule]) -> Conformed:
         for field, problem, broken in rules
     )
     problems = F.expr(f"array_compact(array({findings}))")
-    return Conformed(
-        valid=rows.where(f"NOT ({any_broken})"),
-        rejected=rows.where(any_broken).withColumn("problems", problems),
-    )
+    broken = with_fenced(rows, {"_broken": F.expr(any_broken)}).where("_broken").drop("_broken")
+    return Conformed(rows.where(f"NOT ({any_broken})"), broken.withColumn("problems", problems))

@@ -4,9 +4,12 @@ Each runs until it has converged, however long that takes. Every step is written
 checkpoint folder, so plans stay short and a lost executor costs at most one step.
 """
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,6 @@ from civitide.sinks.scratch import materialize, materialize_measured
 
 # How many joins are chained between two written steps.
 _JUMPS_PER_STEP = 3
-_WALKS_PER_STEP = 6
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -56,26 +58,30 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             return settled.drop("_rooted")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_at_once: int = 1_000_000
+) -> DataFrame:
     """For each ``node``, the smallest node of its ``component`` and the component's ``size``.
 
     ``edges`` are undirected ``(a, b)`` pairs of nodes. The graph is shrunk by randomised
     contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of its neighbour with
     the smallest hash, which removes a steady share of the nodes per step whatever the diameter.
+
+    A task looks further than the neighbours, as far as ``edges_at_once`` of its own edges lead.
+    That saves the many last steps, in which little of the graph is left.
     """
     renamings = []
+    named_nodes = nodes.selectExpr("node", "node AS name", "bigint(NULL) AS priority").schema
     for step in count():
         distinct = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges, tally = materialize_measured(distinct.distinct(), edges=F.count("*"))
         if not tally["edges"]:
             break
-        lower_end = F.least(
-            *[F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("name")) for end in "ab"]
-        )
         names = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("end"))
+            edges.selectExpr("a", "b", *[f"xxhash64({end}, {step}) AS hash_{end}" for end in "ab"])
+            .mapInArrow(_name_within_task(edges_at_once), named_nodes.toNullable())
             .groupBy("node")
-            .agg(F.min("end")["name"].alias("name"))
+            .agg(F.min_by("name", "priority").alias("name"))
         )
         renamings.append(names)
         for end in "ab":
@@ -94,6 +100,38 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(named, groups, "name").drop("name")
 
 
+def _name_within_task(edges_at_once: int) -> Callable:
+    """A task that gives each node the name with the smallest hash that its edges connect it to."""
+
+    def name(edges: pa.Table) -> list[pa.RecordBatch]:
+        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices.to_numpy()] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[ends.indices.to_numpy()], 2)
+        least = np.arange(len(hashes))
+        while (least[a] != least[b]).any():
+            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+            while (least != least[least]).any():
+                least = least[least]
+        nodes = ends.dictionary.take(by_hash)
+        named = {"node": nodes, "name": nodes.take(least), "priority": hashes[by_hash][least]}
+        return pa.table(named).to_batches()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), edges_at_once):
+                held.append(batch.slice(start, edges_at_once))
+                if sum(map(len, held)) >= edges_at_once:
+                    yield from name(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield from name(pa.Table.from_batches(held))
+
+    return task
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
 ) -> DataFrame:
@@ -101,36 +139,35 @@ def page_rank(
 
     ``edges`` are ``(source, target, weight)`` rows. A walk that finds no way out jumps to any
     node. The iteration stops when no rank moved by more than ``tolerance`` of itself in a step.
+    The total that jumps, and that movement, are measured while a step is written.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, outgoing, "source").select(
+    moves = lookup(edges, outgoing, "source").select(
         "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")
     )
-    # An empty edge from each node to itself keeps nodes that nobody points to in the sums.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    shares = materialize(shares.unionByName(loops))
-    ranks = shares.groupBy(F.col("source").alias("node")).agg(
-        (1 - F.sum("share")).alias("leak"), F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")
+    # A row from each node to itself keeps it in the sums, with its old rank and what it leaks.
+    leak = F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
+    stays = (
+        nodes.selectExpr("node AS source", "node AS target", "0D AS share")
+        .join(outgoing, "source", "left")
+        .select("source", "target", "share", leak.alias("leak"))
     )
-    passed_on = F.sum(F.col("share") * F.col("rank"))
+    shares = materialize(moves.unionByName(stays, allowMissingColumns=True))
+
+    measures = {
+        "leaked": F.expr("avg(rank * leak)"),
+        "change": F.expr("coalesce(max(abs(rank - before) / rank), 0)"),
+    }
+    carried = [F.expr("max(leak) AS leak"), F.expr("max(IF(leak IS NULL, NULL, rank)) AS before")]
+    received = F.expr("sum(share * rank)")
+    ranks = shares.where("leak IS NOT NULL").selectExpr("source", "leak", "1D rank", "0D before")
     while True:
-        ranks, state = materialize_measured(
-            ranks,
-            mean=F.avg("rank"),
-            leaked=F.avg(F.col("rank") * F.col("leak")),
-            change=F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")),
+        ranks, state = materialize_measured(ranks, **measures)
+        if state["change"] <= tolerance:
+            return ranks.selectExpr("source AS node", "rank")
+        ranks = (
+            shares.join(ranks.selectExpr("source", "rank"), "source")
+            .groupBy("target")
+            .agg(*carried, (received + state["leaked"]).alias("rank"))
+            .withColumnRenamed("target", "source")
         )
-        if state["change"] is None or state["change"] <= tolerance:
-            return ranks.select("node", (F.col("rank") / F.lit(state["mean"])).alias("rank"))
-        # What jumps is held fixed for several walks, so that they run as one job. The step is
-        # still a positive linear map that leaves the true ranks unchanged, so it converges to them.
-        walked = ranks.selectExpr("node AS source", "rank")
-        for _ in range(_WALKS_PER_STEP):
-            walked = (
-                lookup(shares, walked, "source")
-                .groupBy("target")
-                .agg((passed_on + state["leaked"]).alias("rank"))
-                .withColumnRenamed("target", "source")
-            )
-        earlier = ranks.selectExpr("node", "leak", "rank AS before")
-        ranks = walked.withColumnRenamed("source", "node").join(earlier, "node")

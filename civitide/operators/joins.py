@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitide.functions.times import period_number
+from civitide.operators.fence import with_fenced
 
 # How many rows of one key share a task in a many-to-many join.
 TILE_ROWS = 512
@@ -19,16 +20,18 @@ TILE_ROWS = 512
 _BUCKETS = 6
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that was just grouped by that key.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. A grouped table is already partitioned by its key and would get none, which leaves
-    the hot key in one task. Rebalancing this smaller side gives it that shuffle.
+    Adaptive execution splits a hot join partition over many tasks, but only if both sides come
+    straight from a shuffle. A grouped table is already partitioned by its key and would get none,
+    which leaves the hot key in one task. Fencing the key gives this smaller side its shuffle.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    return rows.join(_splittable(table, [on] if isinstance(on, str) else on), on, how)
+
+
+def _splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_fenced(table, {key: F.col(key) for key in keys})
 
 
 def tiled_join(
@@ -86,4 +89,5 @@ def as_of_join(
         age_micros.between(0, tolerance_seconds * 1_000_000),
         F.col("_until").isNull() | (F.col(at) < F.col("_until")),
     ]
-    return lookup(rows, spans, matches, how).drop("_bucket", "_until", *[f"_{k}" for k in keys])
+    span_keys = ["_bucket", *[f"_{key}" for key in keys]]
+    return rows.join(_splittable(spans, span_keys), matches, how).drop("_until", *span_keys)

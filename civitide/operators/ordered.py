@@ -65,14 +65,24 @@ def rows_after() -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **outputs: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+    **outputs: Running,
 ) -> DataFrame:
     """Add one column per entry of ``outputs``, computed along ``order`` within ``keys``.
 
     ``order`` is ascending with nulls first. ``block`` must never decrease along it, as the hour
     of a time does not; it decides how the work is split and has no effect on the result.
     ``rows`` is read twice, so materialize it first if it is costly.
+
+    A caller that has measured its groups and found them small may pass None for a plain window.
     """
+    if block is None:
+        return rows.withColumns(
+            {name: _fold(each.value, each, keys, order) for name, each in outputs.items()}
+        )
     marked = rows.withColumns(
         {"_block": block, "_edge": F.lit(0)}
         | {f"_{name}": column(running.value) for name, running in outputs.items()}
@@ -124,12 +134,14 @@ def _summarize(name: str, running: Running, order: Sequence[str]) -> Column:
     return (F.min_by if running.after else F.max_by)(name, place).alias(name)
 
 
-def _fold(name: str, running: Running, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _fold(
+    value: ColumnOrName, running: Running, keys: Sequence[str], order: Sequence[str]
+) -> Column:
     # Looking ahead is looking back in reverse order: a frame that ends at the last row would be
     # evaluated afresh for every row.
     ordering = [F.desc(term) if running.after else F.asc(term) for term in order]
     frame = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
     if running.fold not in _FOLDS:
-        return F.last(name, ignorenulls=True).over(frame)
-    folded = _FOLDS[running.fold](name).over(frame)
+        return F.last(value, ignorenulls=True).over(frame)
+    folded = _FOLDS[running.fold](value).over(frame)
     return F.coalesce(folded, F.lit(0)) if running.fold == "sum" else folded

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civitide.functions.strict_json import is_complete, parse_document, value_at
 from civitide.functions.times import date_of_seconds, seconds_between, try_epoch
 from civitide.operators.conform import Conformed, Feed, Rule, check
+from civitide.operators.fence import with_fenced
 from civitide.sources.schemas import DELIVERY, WEATHER
 
 # Each column of the flat record, and where it stands in the nested message.
@@ -46,13 +47,12 @@ _RULES = [Rule("payload", "unreadable", "NOT _complete")] + [
 
 def conform_weather(messages: DataFrame) -> Conformed:
     """Flatten the sensor messages of topic ``weather``, without converting any units."""
-    parsed = F.col("_parsed")
-    flat = {name: value_at(parsed, WEATHER, path) for name, path in FLAT_FIELDS.items()}
+    flat = {name: value_at("_parsed", WEATHER, path) for name, path in FLAT_FIELDS.items()}
     flat |= {name: try_epoch(flat[name]) for name in _EPOCH_SECONDS}
     decoded = (
         messages.where("topic = 'weather'")
         .withColumn("_parsed", parse_document("payload", WEATHER))
-        .withColumns({"_complete": is_complete(parsed), **flat})
+        .transform(with_fenced, {"_complete": is_complete(F.col("_parsed")), **flat})
     )
     valid, rejected = check(decoded, _RULES)
     return Conformed(

@@ -76,11 +76,12 @@ def _assign(counted: DataFrame, vocabulary: list[str], clusters: int, seed: int)
     teaches = F.expr("is_rider_post AND recurring_words > 0")
     rarity = IDF(inputCol="counts", outputCol="weights").fit(counted.where(teaches))
     unit_length = Normalizer(inputCol="weights", outputCol="features")
-    vectors = unit_length.transform(rarity.transform(counted))
-    model = KMeans(k=clusters, seed=seed).fit(vectors.where(teaches))
+    vectors = unit_length.transform(rarity.transform(counted.where("recurring_words > 0")))
+    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine").fit(vectors.where(teaches))
 
-    totals = [centre * size for centre, size in zip(model.clusterCenters(), _sizes(model))]
-    themes = _merge_alike(totals, _sizes(model))
+    sizes = model.summary.clusterSizes
+    totals = [centre * size for centre, size in zip(model.clusterCenters(), sizes)]
+    themes = _merge_alike(totals, sizes)
     theme_of = {cluster: number for number, members in enumerate(themes) for cluster in members}
 
     def describe(members: list[int]) -> Column:
@@ -91,15 +92,12 @@ def _assign(counted: DataFrame, vocabulary: list[str], clusters: int, seed: int)
     nearest = F.get(F.lit([theme_of[cluster] for cluster in sorted(theme_of)]), "prediction")
     return (
         model.transform(vectors)
-        .withColumn("theme_id", F.when(F.col("recurring_words") > 0, nearest).otherwise(0))
+        .unionByName(counted.where("recurring_words = 0"), allowMissingColumns=True)
+        .withColumn("theme_id", F.coalesce(nearest, F.lit(0)))
         .withColumn("theme_words", F.get(F.array(*map(describe, themes)), "theme_id"))
     )
 
 
-def _sizes(model) -> list[int]:
-    return model.summary.clusterSizes
-
-
 def _merge_alike(totals: list[np.ndarray], sizes: list[int]) -> list[list[int]]:
     """Groups of cluster numbers, largest first, joining the two most alike while they are."""
     groups = [[cluster] for cluster in range(len(totals))]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.text import blank_to_null, csv_fields
 from civitide.functions.times import calendar_date
+from civitide.operators.fence import with_fenced
 from civitide.operators.ranking import latest_per_key
 from civitide.sources.schemas import CALENDAR_TABLES, WEEKDAYS
 
@@ -52,12 +53,12 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .withColumns({"line_no": F.col("index") + 1, "fields": csv_fields("line")})
         .drop("index")
     )
-    declared = [name for schema in CALENDAR_TABLES.values() for name in schema.names]
+    declared = dict.fromkeys(name for schema in CALENDAR_TABLES.values() for name in schema.names)
     typed = {name: _typed_field(name) for name in declared if name != "extract_time"}
     usable = F.coalesce(
         *[F.when(F.col("file_name") == f"{table}.txt", is_usable(table)) for table in _REQUIRED]
     )
-    return lines.withColumns(typed).withColumn(
+    return with_fenced(lines, typed).withColumn(
         "is_valid", (F.size("fields") == F.size("header")) & usable
     )
 

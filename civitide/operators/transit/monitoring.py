@@ -40,7 +40,8 @@ def route_activity(delivered: DataFrame, late_millis: int = LATE_MILLIS) -> Data
 
 def sightings(predictions: DataFrame) -> DataFrame:
     """When each vehicle was reported, and on which trip."""
-    return predictions.selectExpr("published_epoch_time AS seen_at", "vehicle", "trip_tag")
+    reports = predictions.selectExpr("published_epoch_time AS seen_at", "vehicle", "trip_tag")
+    return reports.distinct()
 
 
 def vehicle_sessions(seen: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

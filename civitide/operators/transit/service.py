@@ -4,7 +4,10 @@ A clock time has fewer than 360,000 values. Where rows are first reduced to one
 clock time, a plain window over the group is therefore bounded, however hot the group is.
 """
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from civitide.operators.joins import lookup
 from civitide.operators.ordered import max_before, previous, scan
 from civitide.operators.transit.boards import USUAL_SERVICES
 from civitide.operators.transit.timetable import newest_extract, newest_rows, trip_spans
+from civitide.session import run_together
 from civitide.sinks.scratch import materialize_measured
 
 _PROFILE_PERIOD = 3 * HOUR
@@ -119,12 +123,19 @@ def departure_profiles(
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Add a ``cluster_id`` that groups stops with a like ``profile``, by k-means."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Add a ``cluster_id`` that groups stops with a like ``profile``, by k-means.
+
+    It can settle on a poor grouping, so the best of several seeded ``starts`` is kept.
+    """
     profiles, tally = materialize_measured(profiles, stops=F.count("*"))
     if not tally["stops"]:
         return profiles.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(
-        featuresCol="profile", predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed
-    )
-    return k_means.fit(profiles).transform(profiles)
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+    fits = [
+        partial(KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed).fit, vectors)
+        for seed in range(starts)
+    ]
+    models = run_together(profiles.sparkSession, fits)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).drop("features")

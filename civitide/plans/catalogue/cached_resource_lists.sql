@@ -1,6 +1,7 @@
 -- uses: resolved_resources
 SELECT site_name, parent_id,
-    list({'ckan_id': id, 'url': r.url, 'format': lower(r.format)} ORDER BY visit) AS cached_resources,
+    list({'ckan_id': id, 'url': r.url, 'format': lower(r.format)} ORDER BY visit)
+        AS cached_resources,
     count(*)::INT AS copy_count
 FROM resolved_resources c
 WHERE is_copy AND NOT EXISTS (

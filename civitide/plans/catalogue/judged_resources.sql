@@ -1,5 +1,6 @@
 -- uses: judged_visits
-SELECT *, coalesce(regexp_full_match(lower(r.datastore_active), '\s*true\s*'), false) AS is_datastore,
+SELECT *, coalesce(regexp_full_match(lower(r.datastore_active), '\s*true\s*'), false)
+    AS is_datastore,
     row_number() OVER (ORDER BY seq_no, is_datastore DESC, resource_pos) AS visit,
     CASE WHEN coalesce(r.name, '') = '' THEN 'no_name'
         WHEN coalesce(r.url, '') = '' THEN 'no_url' END AS reason

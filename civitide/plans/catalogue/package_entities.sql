@@ -5,7 +5,8 @@ SELECT qualified_name, org_qualified_name, package_name AS name, nullif(title, '
     nullif(owner_email, '') AS owner_email, nullif(author, '') AS author,
     nullif(author_email, '') AS author_email,
     nullif(coalesce(maintainer, mantainer), '') AS maintainer,
-    nullif(maintainer_email, '') AS maintainer_email, nullif(information_url, '') AS information_url,
+    nullif(maintainer_email, '') AS maintainer_email,
+    nullif(information_url, '') AS information_url,
     nullif(license_title, '') AS license_title,
     nullif(lower(coalesce(refresh_rate, update_frequency)), '') AS refresh_rate,
     millis AS date_published, coalesce(lower(is_retired) = 'true', false) AS is_retired,

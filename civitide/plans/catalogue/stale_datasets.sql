@@ -11,6 +11,7 @@ SELECT qualified_name, org_qualified_name, owner, refresh_rate, allowed_days,
     floor((epoch_ms(TIMESTAMPTZ '2024-01-16 17:00:00+00') - millis) / 86400000)::INT AS age_days
 FROM changes
 JOIN (VALUES
-    ('daily', 1), ('weekly', 7), ('monthly', 31), ('quarterly', 92), ('annually', 366), ('yearly', 366)
+    ('daily', 1), ('weekly', 7), ('monthly', 31), ('quarterly', 92),
+    ('annually', 366), ('yearly', 366)
 ) AS rates (refresh_rate, allowed_days) USING (refresh_rate)
 WHERE age_days > allowed_days

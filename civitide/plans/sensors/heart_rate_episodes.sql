@@ -1,7 +1,8 @@
 -- uses: stream_heartbeat_series
 WITH marked AS (
     SELECT userID AS user_id, eventTimestamp AS t, value,
-        lag(value) OVER series < 120 OR epoch_ms(t) - epoch_ms(lag(t) OVER series) > 300000 AS breaks
+        lag(value) OVER series < 120 OR epoch_ms(t) - epoch_ms(lag(t) OVER series) > 300000
+            AS breaks
     FROM stream_heartbeat_series
     WINDOW series AS (PARTITION BY userID ORDER BY eventTimestamp)
 ), numbered AS (

@@ -4,7 +4,8 @@ WITH documents AS (
 ), mistyped AS (
     SELECT seq_no FROM documents, json_tree(j) node
     WHERE node.type <> 'NULL' AND NOT CASE
-        WHEN node.key IN ('userID', 'dateTime', 'name', 'time', 'date', 'granularity', 'datasetType')
+        WHEN node.key IN ('userID', 'dateTime', 'name', 'time', 'date', 'granularity',
+            'datasetType')
             THEN node.type = 'VARCHAR'
         WHEN node.key IN ('requestTimestamp', 'eventTimestamp', 'interval', 'datasetInterval',
                 'min', 'max', 'minutes', 'restingHeartRate')

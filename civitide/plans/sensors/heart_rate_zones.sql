@@ -11,7 +11,8 @@ WITH days AS (
         PARTITION BY user_id, activity_date
         ORDER BY requestTimestamp DESC NULLS LAST, seq_no DESC, n) = 1
 ), zones AS (
-    SELECT *, generate_subscripts(summary.heartRateZones, 1) AS n, unnest(summary.heartRateZones) AS z
+    SELECT *, generate_subscripts(summary.heartRateZones, 1) AS n,
+        unnest(summary.heartRateZones) AS z
     FROM summaries
 )
 SELECT user_id, activity_date, (n - 1)::INT AS zone_pos, z.name AS zone_name, z.min AS min_rate,

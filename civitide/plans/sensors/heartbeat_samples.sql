@@ -11,7 +11,8 @@ WITH samples AS (
         coalesce(s.granularity, datasetType) AS granularity, coalesce(s.userID, userID) AS userID,
         coalesce(make_timestamptz(s.eventTimestamp * 1000), CASE
             WHEN regexp_full_match(date || ' ' || s.time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN
-                timezone('America/Toronto', try_strptime(date || ' ' || s.time, '%Y-%m-%d %H:%M:%S'))
+                timezone('America/Toronto',
+                    try_strptime(date || ' ' || s.time, '%Y-%m-%d %H:%M:%S'))
         END) AS eventTimestamp,
         make_timestamptz(coalesce(s.requestTimestamp, requestTimestamp) * 1000) AS requestTimestamp
     FROM samples

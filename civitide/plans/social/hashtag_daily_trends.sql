@@ -8,7 +8,8 @@ WITH uses AS (
     FROM uses WHERE hashtag <> '' GROUP BY ALL
 )
 SELECT d.local_date, d.hashtag,
-    (row_number() OVER (PARTITION BY d.local_date ORDER BY d.posts DESC, d.hashtag))::INT AS position,
+    (row_number() OVER (PARTITION BY d.local_date ORDER BY d.posts DESC, d.hashtag))::INT
+        AS position,
     d.posts, d.authors, coalesce(e.posts, 0) AS previous_posts
 FROM daily d LEFT JOIN daily e ON e.hashtag = d.hashtag AND e.local_date = d.local_date - 1
 QUALIFY position <= 10

@@ -2,7 +2,8 @@
 SELECT id, timestamp_ms AS posted_at,
     (SELECT count(*) FROM post_table_upsert WHERE retweet_of_id = n.id) AS retweets,
     (SELECT count(*) FROM post_table_upsert WHERE in_reply_to_id = n.id) AS replies,
-    (SELECT count(DISTINCT user_id) FROM post_table_upsert WHERE retweet_of_id = n.id) AS retweeters,
+    (SELECT count(DISTINCT user_id) FROM post_table_upsert WHERE retweet_of_id = n.id)
+        AS retweeters,
     (SELECT coalesce(sum(followers), 0)::BIGINT FROM (
         SELECT max(user_followers_count) AS followers
         FROM post_table_upsert WHERE retweet_of_id = n.id GROUP BY user_id

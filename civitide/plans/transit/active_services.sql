@@ -4,7 +4,8 @@ WITH days AS (
         start_date + unnest(range(end_date - start_date + 1))::INT AS service_date
     FROM newest_calendar_lines WHERE file_name = 'calendar.txt'
 ), weekly AS (
-    SELECT service_date, record_id AS service_id FROM days WHERE weekdays[isodow(service_date)] = '1'
+    SELECT service_date, record_id AS service_id
+        FROM days WHERE weekdays[isodow(service_date)] = '1'
 ), exceptions AS (
     SELECT * FROM newest_calendar_lines WHERE file_name = 'calendar_dates.txt'
 ), running AS (

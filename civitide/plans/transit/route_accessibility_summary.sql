@@ -7,8 +7,10 @@ WITH calls AS (
     JOIN station_attribute_inheritance USING (stop_id)
 )
 SELECT route_id, route_short_name,
-    count(DISTINCT trip_id) AS trips, count(DISTINCT trip_id) FILTER (easy_trip) AS accessible_trips,
-    count(DISTINCT stop_id) AS stops, count(DISTINCT stop_id) FILTER (easy_stop) AS accessible_stops,
+    count(DISTINCT trip_id) AS trips,
+    count(DISTINCT trip_id) FILTER (easy_trip) AS accessible_trips,
+    count(DISTINCT stop_id) AS stops,
+    count(DISTINCT stop_id) FILTER (easy_stop) AS accessible_stops,
     count(trip_id) AS calls, avg((easy_trip AND easy_stop)::INT) AS step_free_share
 FROM newest_routes LEFT JOIN calls USING (route_id)
 GROUP BY ALL

@@ -1,4 +1,5 @@
--- uses: newest_stop_times, newest_trips, newest_stops, newest_routes, newest_shapes, active_services
+-- uses: newest_stop_times, newest_trips, newest_stops, newest_routes, newest_shapes
+-- uses: active_services
 SELECT rule, offending_id, count(*) AS row_count
 FROM (
     SELECT 'unknown_trip' AS rule, trip_id AS offending_id

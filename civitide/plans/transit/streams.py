@@ -9,7 +9,9 @@ from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.transit.delays import scheduled_offsets
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.plans import inputs
+from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
+from civitide.sinks.scratch import materialize
 from civitide.sources.replay import stream_table
 from civitide.sources.tables import read_tables
 from civitide.streaming import runner
@@ -37,7 +39,7 @@ def stream_delay_board(
 ) -> DataFrame:
     """Refresh the stored delay board after every batch, as the clock advances to ``as_of``."""
     store = inputs.store_or_scratch(spark, store)
-    feed_stops = inputs.current(spark, data_dir, FEED_STOPS)
+    feed_stops = materialize(inputs.current(spark, data_dir, FEED_STOPS))
     board = DelayBoard(spark, store, feed_stops, inputs.schedule(spark, data_dir), zone, as_of)
     inputs.catch_up(spark, data_dir, _FEED, board, store, batches)
     if board.as_of < board.until:
@@ -75,11 +77,17 @@ def stream_disruption_alerts(
     """
     store = inputs.store_or_scratch(spark, store)
     weather = FeedTable(spark, store, OBSERVATIONS)
-    inputs.catch_up(spark, data_dir, "sensor_messages", weather, store, batches)
-
     offsets = scheduled_offsets(*read_tables(spark, data_dir, "stops", "stop_times"))
-    feed_stops = inputs.current(spark, data_dir, FEED_STOPS)
+    _, feed_stops, offsets, *streams = run_together(
+        spark,
+        [
+            lambda: inputs.catch_up(spark, data_dir, "sensor_messages", weather, store, batches=1),
+            lambda: materialize(inputs.current(spark, data_dir, FEED_STOPS)),
+            lambda: materialize(offsets),
+            lambda: stream_table(spark, data_dir, _FEED, store, batches),
+            lambda: stream_table(spark, data_dir, "posts", store, batches),
+        ],
+    )
     alerts = DisruptionAlerts(spark, store, feed_stops, offsets, weather)
-    streams = [stream_table(spark, data_dir, name, store, batches) for name in (_FEED, "posts")]
     runner.wait_for([runner.start(alerts.signals(*streams, lateness), alerts, store)])
     return alerts.read()

@@ -21,12 +21,11 @@ class FeedTable:
         self.table = KeyedTable(spark, f"{root}/{feed.name}", feed.keys, feed.version)
         self.quarantine = KeyedTable(spark, f"{root}/{feed.name}_quarantine", feed.rejected_keys)
 
-    def apply(self, messages: DataFrame) -> None:
-        """Check a batch against the feed's rules and upsert both sides."""
+    def apply(self, messages: DataFrame) -> DataFrame:
+        """Check a batch against the feed's rules, upsert both sides, and return the valid one."""
         valid, rejected = self.feed.conform(messages)
-        run_together(
-            self.spark, [lambda: self.table.upsert(valid), lambda: self.quarantine.upsert(rejected)]
-        )
+        writes = [lambda: self.table.upsert(valid), lambda: self.quarantine.upsert(rejected)]
+        return run_together(self.spark, writes)[0]
 
     def read(self) -> DataFrame:
         """The table, without the columns that only serve to pick the winners."""

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitide.operators.joins import lookup
@@ -12,9 +11,6 @@ from civitide.operators.ranking import latest_per_key
 from civitide.sinks import files
 from civitide.sinks.commits import Commit, Commits
 
-_COMMIT = "_commit"
-_DELETED = "_deleted"
-
 # Takes rows and gives some of them, with the same columns.
 Filter = Callable[[DataFrame], DataFrame]
 
@@ -31,17 +27,23 @@ class KeyedTable:
     twice in a row changes nothing, and with a unique version neither does any order of batches.
 
     Rewriting the table for every batch would cost as much as the table. Instead a batch becomes
-    a folder of its own and readers pick the winners. Folders are merged once the newer ones have
-    outgrown an older one, which keeps both the number of folders and the number of times that a
-    row is rewritten logarithmic in the table's size.
+    a folder of its own, without a shuffle, and readers pick the winners. Once there are more than
+    ``loose_folders``, the newer ones are merged with any older one that they have outgrown. The
+    number of folders, and of times that a row is rewritten, stays logarithmic in the table's size.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        loose_folders: int = 8,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.version = list(version)
+        self.loose_folders = loose_folders
         self._commits = Commits(spark, path)
         self._schema: StructType | None = None
 
@@ -49,44 +51,51 @@ class KeyedTable:
         """Whether any batch, even an empty one, has been written."""
         return self._commits.latest() is not None
 
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Apply a batch, all or nothing.
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Apply a batch, all or nothing, and return it as stored, which is cheap to read again.
 
         The stored rows in ``replacing`` are deleted unless ``rows`` brings their key again.
         """
-        live = self._live()
-        number = live[-1].number + 1 if live else 1
-        changes = rows.withColumn(_DELETED, F.lit(False))
+        changes = rows.selectExpr("*", "true AS _present")
         if replacing is not None:
-            gone = replacing.select(*self.keys, *self.version, F.lit(True).alias(_DELETED))
+            gone = replacing.selectExpr(*self.keys, *self.version, "false AS _present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
+        with self._commits.write("batch") as path:
+            changes.write.parquet(path)
         self._schema = changes.schema
+        stored = _present(self.spark.read.schema(self._schema).parquet(path))
 
-        merged = self._outgrown(live)
-        parts = [changes.withColumn(_COMMIT, F.lit(number)), *map(self._read_commit, merged)]
-        winners = self._winners(reduce(DataFrame.unionByName, parts))
-        if merged == live:
-            winners = winners.where(~F.col(_DELETED))
-        with self._commits.write(str(merged[0].number if merged else number)) as path:
-            winners.write.parquet(path)
+        live = self._live()
+        if len(live) > self.loose_folders:
+            sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
+            outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+            if outgrown:
+                self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
+        return stored
+
+    def compact(self) -> str:
+        """Merge everything into one folder with one row per key, for readers of plain Parquet."""
+        self._merge(self._live(), whole=True)
+        return self._commits.latest_path()
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't show in the result."""
-        live = self._live()
-        stored = self._read_commits(live)
-        return _present(stored.drop(_COMMIT) if len(live) == 1 else self._winners(stored))
+        return self.read_by_key(lambda rows: rows)
 
     def read_by_key(self, select: Filter) -> DataFrame:
         """``select(self.read())`` for a filter on key columns, ranking only what passes it."""
-        return _present(self._winners(select(self._read_commits(self._live()))))
+        live = self._live()
+        rows = select(self._versions(live))
+        is_merged = len(live) == 1 and live[0].label != "batch"
+        return _present(rows if is_merged else self._winners(rows)).drop("_commit")
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted``, whose columns are some or all of the key."""
         return self.read_by_key(matching(wanted))
 
-    def candidate_keys(self, select: Filter) -> DataFrame:
-        """The keys of all rows that pass a filter, and maybe of some that no longer do."""
-        return select(self._read_commits(self._live())).select(*self.keys)
+    def candidates(self, select: Filter) -> DataFrame:
+        """All rows that pass a filter, and maybe outdated ones that did. Nothing is ranked."""
+        return select(_present(self._versions(self._live()))).drop("_commit")
 
     def read_where(self, select: Filter) -> DataFrame:
         """``select(self.read())`` for any filter, without ranking the rest of the table.
@@ -94,7 +103,7 @@ class KeyedTable:
         A filter on other columns can't go below the choice of winners, because an outdated row
         might pass it. So it first finds candidate keys and is then applied to their winners.
         """
-        return select(self.read_keys(self.candidate_keys(select)))
+        return select(self.read_keys(self.candidates(select).select(*self.keys)))
 
     def superseded(self) -> list[str]:
         """The folders that were merged into newer ones and that new readers no longer need."""
@@ -102,35 +111,31 @@ class KeyedTable:
         return [commit.path for commit in self._commits.all() if commit not in live]
 
     def _live(self) -> list[Commit]:
-        """The commits to read, oldest first. A label is the first commit merged into that one."""
+        """The commits to read. A merge is labelled with the first number that it replaces."""
         live: list[Commit] = []
         for commit in self._commits.all():
-            live = [older for older in live if older.number < int(commit.label)] + [commit]
+            if commit.label != "batch":
+                live = [older for older in live if older.number < int(commit.label)]
+            live.append(commit)
+        if not live:
+            raise FileNotFoundError(f"Nothing has been committed under {self._commits.root}.")
         return live
 
-    def _outgrown(self, live: list[Commit]) -> list[Commit]:
-        """The commits from the oldest that is no larger than all newer ones together."""
-        sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
-        for index, size in enumerate(sizes[:-1]):
-            if size <= sum(sizes[index + 1 :]):
-                return live[index:]
-        return []
-
-    def _read_commit(self, commit: Commit) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self._commits.latest_path()).schema
-        rows = self.spark.read.schema(self._schema).parquet(commit.path)
-        return rows.withColumn(_COMMIT, F.lit(commit.number))
-
-    def _read_commits(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed under {self._commits.root}.")
-        return reduce(DataFrame.unionByName, map(self._read_commit, commits))
+    def _merge(self, commits: list[Commit], whole: bool) -> None:
+        """Deletions must be kept for as long as an older folder may hold the deleted row."""
+        winners = self._winners(self._versions(commits)).drop("_commit")
+        with self._commits.write(str(commits[0].number)) as path:
+            (winners.where("_present") if whole else winners).write.parquet(path)
+
+    def _versions(self, commits: list[Commit]) -> DataFrame:
+        self._schema = self._schema or self.spark.read.parquet(commits[-1].path).schema
+        reader = self.spark.read.schema(self._schema)
+        parts = [reader.parquet(c.path).selectExpr("*", f"{c.number} AS _commit") for c in commits]
+        return reduce(DataFrame.union, parts)
 
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        order = [*self.version, _COMMIT, ~F.col(_DELETED)]
-        return latest_per_key(stored, self.keys, order).drop(_COMMIT)
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [*self.version, "_commit", "_present"])
 
 
 def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_DELETED)).drop(_DELETED)
+    return rows.where("_present").drop("_present")

@@ -183,7 +183,9 @@ def _delay_board(namespace: str, now: str, zone: str) -> str:
 
 
 def _route_names(namespace: str) -> str:
-    return f"SELECT DISTINCT route_id, route_short_name, route_long_name FROM {namespace}.raw_routes"
+    return f"""
+        SELECT DISTINCT route_id, route_short_name, route_long_name FROM {namespace}.raw_routes
+    """
 
 
 def _route_stops(namespace: str) -> str:

@@ -51,4 +51,4 @@ def stream_table(
                 rows.repartitionByRange(batches, "received_at").write.parquet(folder)
         path = inbox.latest_path()
     per_batch = max(math.ceil(len(found) / batches), 1)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    return spark.readStream.load(path, "parquet", rows.schema, maxFilesPerTrigger=per_batch)

@@ -121,7 +121,7 @@ def load_schedule_text(
 
     def header_columns(name: str) -> DataFrame:
         shown = {*tables[name].header_names, "extract_time"}
-        return stored[name].drop(*[column for column in stored[name].columns if column not in shown])
+        return stored[name].drop(*set(stored[name].columns) - shown)
 
     return profile_tables({name: header_columns(name) for name in tables})
 

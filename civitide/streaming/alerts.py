@@ -10,7 +10,6 @@ from civitide.operators.transit import conditions, delays, disruptions
 from civitide.operators.transit.feed import conform_predictions
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.keyed_table import Filter, KeyedTable
-from civitide.sinks.scratch import materialize
 
 
 class DisruptionAlerts:
@@ -19,7 +18,8 @@ class DisruptionAlerts:
     :meth:`signals` is a windowed aggregation whose state Spark keeps; :meth:`apply` takes its
     changed rows. An hour is thus judged from its first arrivals on, and its alert is revised or
     withdrawn as more come in. ``weather`` is the observation table, which its own stream keeps
-    current. The stops' nearest weather places are fixed when the job starts.
+    current. The stops' nearest weather places are fixed when the job starts. ``feed_stops`` and
+    the scheduled ``offsets`` are read in every batch, so they should be stored tables.
     """
 
     name = "disruption_alerts"
@@ -34,8 +34,8 @@ class DisruptionAlerts:
         rules: disruptions.AlertRules = disruptions.AlertRules(),
         zone: str = ZONE,
     ):
-        self.feed_stops = materialize(feed_stops)
-        self.offsets = materialize(offsets)
+        self.feed_stops = feed_stops
+        self.offsets = offsets
         self.weather = weather
         self.rules = rules
         self.zone = zone
@@ -83,7 +83,8 @@ class DisruptionAlerts:
         # Two more days reach the start of the first local day of history, whatever the zone.
         remembered = _since("window_start", start - (self.rules.history_days + 2) * DAY)
         judged = _since("window_start", start)
-        scored = disruptions.score_signals(self.hours.read_by_key(remembered), self.rules, self.zone)
+        hours = self.hours.read_by_key(remembered)
+        scored = disruptions.score_signals(hours, self.rules, self.zone)
         standing = self.alerts.read_by_key(judged) if self.alerts.exists() else None
         self.alerts.upsert(disruptions.raise_alerts(judged(scored), self.rules), standing)
 

@@ -25,8 +25,8 @@ class RouteActivity:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
-        delivered = monitoring.deliveries(conform_predictions(messages).valid)
-        self.deliveries.upsert(delivered)
+        predictions = conform_predictions(messages).valid
+        delivered = self.deliveries.upsert(monitoring.deliveries(predictions))
         touched = self.deliveries.read_keys(delivered.select(*self.windows.keys))
         self.windows.upsert(monitoring.route_activity(touched))
 
@@ -53,8 +53,7 @@ class VehicleSessions:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
-        seen = monitoring.sightings(conform_predictions(messages).valid)
-        self.sightings.upsert(seen)
+        seen = self.sightings.upsert(monitoring.sightings(conform_predictions(messages).valid))
 
         stretches = _stretches(seen.select("vehicle", "seen_at", "seen_at"))
         affected = None

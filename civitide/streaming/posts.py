@@ -20,8 +20,8 @@ class PostReport:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        self.posts.apply(messages)
-        self.report.upsert(reports.post_report(self.posts.table.read_keys(messages.select("id"))))
+        delivered = self.posts.apply(messages).select("id")
+        self.report.upsert(reports.post_report(self.posts.table.read_keys(delivered)))
 
     def read(self) -> DataFrame:
         """One row per post."""
@@ -44,19 +44,18 @@ class AuthorProfiles:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        self.posts.apply(messages)
-        delivered = messages.select("id")
-        changed = self.posts.table.read_keys(delivered)
+        batch, table = self.posts.apply(messages), self.posts.table
         if not self.profiles.exists():
-            self.profiles.upsert(reports.author_profiles(changed, self.zone))
+            self.profiles.upsert(reports.author_profiles(table.read(), self.zone))
             return
 
-        unsettled = self.profiles.read_where(matching(delivered)).select("user_id")
-        shown = self.profiles.read_keys(changed.select("user_id")).select("id")
-        older = self.posts.table.candidate_keys(matching(unsettled))
-        contenders = self.posts.table.read_keys(delivered.union(shown).union(older))
-        touched = matching(unsettled.union(changed.select("user_id")))
-        self.profiles.upsert(reports.author_profiles(touched(contenders), self.zone), unsettled)
+        delivered, authors = batch.select("id"), batch.select("user_id")
+        unsettled = self.profiles.candidates(matching(delivered)).select("user_id")
+        shown = self.profiles.candidates(matching(authors)).select("id")
+        older = table.candidates(matching(unsettled)).select("id")
+        contenders = table.read_keys(delivered.union(shown).union(older))
+        of_touched = contenders.transform(matching(authors.union(unsettled)))
+        self.profiles.upsert(reports.author_profiles(of_touched, self.zone), replacing=unsettled)
 
     def read(self) -> DataFrame:
         """One row per author with an eligible post."""
@@ -77,8 +76,7 @@ class OfficialResponses:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        sent = conversations.exchanges(conform_posts(messages).valid)
-        self.exchanges.upsert(sent)
+        sent = self.exchanges.upsert(conversations.exchanges(conform_posts(messages).valid))
         touched = self.exchanges.read_keys(sent.select("post_id"))
         self.pairs.upsert(conversations.official_responses(touched))
 

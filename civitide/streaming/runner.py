@@ -12,7 +12,7 @@ class Job(Protocol):
 
     name: str
 
-    def apply(self, batch: DataFrame, /) -> None:
+    def apply(self, batch: DataFrame, /) -> object:
         """Take in one batch; taking in the same batch again must change nothing."""
 
     def read(self) -> DataFrame:
