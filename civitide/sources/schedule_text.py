@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from civitide.functions.times import calendar_date, instant
+from civitide.operators.fence import with_fenced
 from civitide.operators.profiling import profile_tables
 from civitide.operators.transit import calendar
 from civitide.session import run_together
@@ -53,7 +54,7 @@ def read_text_table(
     layouts = group_by_first_line(spark, path, F.col("first_line"))
     layouts = layouts or {",".join(SCHEDULE_TABLES[table].names): [path]}
     headers = {line: [_SPELLINGS.get(n, n) for n in next(csv.reader([line]))] for line in layouts}
-    stamp = instant(extract_time) if extract_time else F.col("_metadata.file_modification_time")
+    stamp = instant(extract_time) if extract_time else F.col("_time")
     parts = [
         _read_layout(spark, paths, headers[line], table, stamp, multi_line)
         for line, paths in layouts.items()
@@ -143,7 +144,9 @@ def _read_layout(
         escape='"',
         multiLine=multi_line,
         columnNameOfCorruptRecord="_misfit",
-    )
+    ).selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_modification_time AS _time")
+    # The reader notices a wrong number of fields only if it is made to parse all of them.
+    fields = with_fenced(fields, {place: F.col(place) for place in places})
     kinds = {field.name: field.dataType for field in SCHEDULE_TABLES[table]}
     kinds |= {name: TEXT for name in header if name and name not in kinds}
     columns, faults = [], [F.isnotnull("_misfit")]
@@ -157,7 +160,7 @@ def _read_layout(
         columns.append(value.alias(name))
     return fields.select(
         *columns,
-        F.col("_metadata.file_path").alias("_file"),
+        "_file",
         F.coalesce("_misfit", F.to_csv(F.struct(*places), {"escape": '"'})).alias("_line"),
         reduce(or_, faults).alias("_faulty"),
     )

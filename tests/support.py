@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
@@ -23,6 +23,16 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def metres(start: Sequence[float], end: Sequence[float]) -> float:
+    """The great-circle distance between two latitudes and longitudes, by way of the chord."""
+
+    def on_sphere(place: Sequence[float]) -> tuple[float, ...]:
+        lat, lon = map(math.radians, place)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6_371_000 * math.asin(min(math.dist(on_sphere(start), on_sphere(end)) / 2, 1))
+
+
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries in which an absent column is null."""
     if isinstance(schema, str):
