@@ -111,14 +111,14 @@ def try_epoch(number: Column, per_second: int = 1) -> Column:
     return F.timestamp_micros(F.when(number.between(-limit, limit), number) * micros)
 
 
-def clock_seconds(text: ColumnOrName) -> Column:
+def clock_seconds(name: str) -> Column:
     """``H:MM:SS`` or ``HH:MM:SS`` as seconds after midnight, else null. Hours may pass 23."""
-    text = column(text)
-    hours = F.substring_index(text, ":", 1).try_cast("int")
-    minutes = F.substring(text, -5, 2).try_cast("int")
-    seconds = F.substring(text, -2, 2).try_cast("int")
-    readable = text.rlike(r"\A[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\z")
-    return F.when(readable, hours) * HOUR + minutes * MINUTE + seconds
+    return F.expr(
+        rf"""CASE WHEN {name} RLIKE r'\A[0-9][0-9]?:[0-5][0-9]:[0-5][0-9]\z' THEN
+            int(substring_index({name}, ':', 1)) * {HOUR}
+            + int(substring({name}, -5, 2)) * {MINUTE}
+            + int(substring({name}, -2, 2)) END"""
+    )
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -17,3 +17,18 @@ def with_fenced(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     if columns.keys().isdisjoint(rows.columns):
         return rows.select("*", fenced)
     return rows.select(*[name for name in rows.columns if name not in columns], fenced)
+
+
+def fence(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows`` unchanged, with Spark knowing nothing of the named columns but their values.
+
+    It won't repeat their expressions in later filters, nor assume that the rows are still
+    partitioned by them. The columns move to the front.
+    """
+    listed = ", ".join(map(_quoted, names))
+    others = [_quoted(name) for name in rows.columns if name not in names]
+    return rows.selectExpr(f"inline(array(struct({listed})))", *others)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitide.functions.times import period_number
-from civitide.operators.fence import with_fenced
+from civitide.operators.fence import fence
 
 # How many rows of one key share a task in a many-to-many join.
 TILE_ROWS = 512
@@ -24,14 +24,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     """Join ``rows``, in which a key may be hot, to a ``table`` that was just grouped by that key.
 
     Adaptive execution splits a hot join partition over many tasks, but only if both sides come
-    straight from a shuffle. A grouped table is already partitioned by its key and would get none,
-    which leaves the hot key in one task. Fencing the key gives this smaller side its shuffle.
+    straight from a shuffle and the next step doesn't count on the join's partitioning. A grouped
+    table is already partitioned by its key and would get no shuffle. Fencing the key before and
+    after the join meets both conditions, and costs nothing if the table is broadcast.
     """
-    return rows.join(_splittable(table, [on] if isinstance(on, str) else on), on, how)
-
-
-def _splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_fenced(table, {key: F.col(key) for key in keys})
+    keys = [on] if isinstance(on, str) else on
+    return fence(rows.join(fence(table, *keys), keys, how), *keys)
 
 
 def tiled_join(
@@ -90,4 +88,4 @@ def as_of_join(
         F.col("_until").isNull() | (F.col(at) < F.col("_until")),
     ]
     span_keys = ["_bucket", *[f"_{key}" for key in keys]]
-    return rows.join(_splittable(spans, span_keys), matches, how).drop("_until", *span_keys)
+    return rows.join(fence(spans, *span_keys), matches, how).drop("_until", *span_keys)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitide.functions import ColumnOrName, column
+from civitide.operators.fence import fence
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -95,7 +96,7 @@ def scan(
     )
     # A row sees both edge rows of its block, but in each direction only the one on that side.
     sides = sorted({1 if running.after else -1 for running in outputs.values()})
-    edges = entering.withColumn("_edge", F.explode(F.lit(sides)))
+    edges = entering.withColumn("_edge", F.explode(F.lit(sides))).transform(fence, *keys)
 
     within = ([*keys, "_block"], ["_edge", *order])
     return (

@@ -15,6 +15,7 @@ from civitide.functions.times import (
     try_epoch,
 )
 from civitide.operators.conform import Conformed, Feed, Rule, check
+from civitide.operators.fence import with_fenced
 from civitide.operators.ordered import previous, scan
 from civitide.operators.ranking import latest_per_key
 from civitide.sinks.scratch import materialize
@@ -43,7 +44,7 @@ def conform_heartbeats(
     dataset = F.posexplode_outer("dataset").alias("sample_pos", "sample")
     fields = {name: F.col("sample")[name] for name in HEARTBEAT.names}
     fields |= {name: F.coalesce(fields[name], F.col("envelope")[name]) for name in _ENVELOPE}
-    time_of_day = F.when(F.col("time").rlike(r"\A([01]\d|2[0-3]):"), clock_seconds("time"))
+    time_of_day = F.when(F.expr("length(time) = 8 AND time < '24'"), clock_seconds("time"))
     instants = {
         "requestTimestamp": try_epoch(F.col("requestTimestamp"), per_second=1000),
         "eventTimestamp": F.coalesce(
@@ -61,7 +62,7 @@ def conform_heartbeats(
         )
         .select("*", dataset)
         .withColumns(fields)
-        .withColumns(instants)
+        .transform(with_fenced, instants)
     )
 
     needed = (*_REQUIRED, "userID") if require_user else _REQUIRED

@@ -10,18 +10,20 @@ from civitide.defaults import ZONE
 from civitide.functions import ColumnOrName, column
 from civitide.functions.times import (
     DAY,
-    clock_seconds,
+    HOUR,
     date_in,
     instant,
     local_instant,
     seconds_between,
+    seconds_in,
     wall_clock,
     whole_minutes,
 )
+from civitide.operators.fence import with_fenced
 from civitide.operators.joins import lookup
 from civitide.operators.ranking import first_per_key, latest_per_key
 from civitide.operators.transit.calendar import running_on
-from civitide.operators.transit.timetable import newest_extract, newest_rows
+from civitide.operators.transit.timetable import newest_extract, newest_rows, timed_calls
 
 # The service ids that boards assume without a calendar, from Monday to Sunday.
 USUAL_SERVICES = ("1", "1", "1", "1", "1", "2", "3")
@@ -263,14 +265,15 @@ def _upcoming_calls(
     today = date_in(as_of, zone)
     days = [today, today - timedelta(days=1)] if overnight else [today]
     seconds = F.col("seconds")
-    calls = stop_times.select(
-        "trip_id", "stop_id", "stop_sequence", clock_seconds("departure_time").alias("seconds")
+    # What is over on today's service is over on yesterday's too, and need not be joined. The
+    # margin covers a clock change, around which the exact instant decides.
+    calls = timed_calls(stop_times, seconds="departure_time").where(
+        seconds >= seconds_in(as_of, zone) - 2 * HOUR
     )
-    # What is over on today's service is over on yesterday's too, and need not be joined.
-    calls = calls.where(local_instant(F.lit(today), seconds, zone) >= instant(as_of))
     return (
         (calls if overnight else calls.where(seconds < DAY))
+        .select("trip_id", "stop_id", "stop_sequence", seconds)
         .join(reduce(DataFrame.unionByName, map(running, days)), "trip_id")
-        .withColumn("scheduled_at", local_instant("service_date", seconds, zone))
+        .transform(with_fenced, {"scheduled_at": local_instant("service_date", seconds, zone)})
         .where(F.col("scheduled_at") >= instant(as_of))
     )

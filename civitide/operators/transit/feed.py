@@ -1,12 +1,16 @@
 """The live feed: arrival predictions, and the map from its stop tags to stop codes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitide.functions.geo import position
 from civitide.functions.text import plain_decimal
-from civitide.functions.times import try_epoch
+from civitide.functions.times import HOUR, to_epoch_micros, try_epoch
 from civitide.operators.conform import Conformed, Feed, Rule, check, required
+from civitide.operators.joins import lookup
+from civitide.sinks.scratch import materialize
 from civitide.sources.schemas import PREDICTION
 
 _EPOCH_FIELDS = ("arriving_on_epoch_time", "published_epoch_time")
@@ -14,6 +18,9 @@ _EPOCH_FIELDS = ("arriving_on_epoch_time", "published_epoch_time")
 # Epoch milliseconds stay below this until the year 2286; more means a finer unit was sent.
 _MILLIS_LIMIT = 10**13
 
+# Nearly all predictions look less far ahead than this. No result depends on it.
+_USUAL_LEAD_MILLIS = 3 * HOUR * 1000
+
 _PREDICTION_RULES = required(PREDICTION.names) + [
     Rule(field, "malformed", f"{field} < 0 OR {field} >= {_MILLIS_LIMIT}")
     for field in _EPOCH_FIELDS
@@ -38,6 +45,22 @@ PREDICTIONS = Feed(
 FEED_STOPS = Feed("feed_stops", conform_feed_stops, ("tag",), ("seq_no",))
 
 
+def recent_predictions(messages: DataFrame, as_of: datetime) -> DataFrame:
+    """A part of the prediction table that holds all its arrivals from ``as_of`` on.
+
+    Choosing each message's newest version over the whole history would shuffle the history. But
+    if a message has a version from the last few hours, its newest is among those. Older versions
+    matter only for the few messages that looked far ahead; their ids are written out first, so
+    that Spark knows how few they are and can pick their versions without a shuffle.
+    """
+    now = to_epoch_micros(as_of) // 1000
+    is_recent = F.col("published_epoch_time") >= now - _USUAL_LEAD_MILLIS
+    older = messages.where(~is_recent)
+    far_ahead = older.where(F.col("arriving_on_epoch_time") >= now).select("message_id")
+    stragglers = lookup(older, materialize(far_ahead.distinct()), "message_id", "left_semi")
+    return PREDICTIONS.current(messages.where(is_recent).unionByName(stragglers))
+
+
 def located_tags(feed_stops: DataFrame) -> DataFrame:
     """Each ``tag`` and ``id`` with its ``position``, null unless both coordinates are numbers."""
     spot = position(plain_decimal("latitude"), plain_decimal("longitude"))

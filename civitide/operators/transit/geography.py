@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from civitide.defaults import ZONE
 from civitide.functions.geo import metres_between, position
 from civitide.functions.text import blank_to_null
-from civitide.functions.times import clock_seconds, date_in, seconds_in
+from civitide.functions.times import date_in, seconds_in
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import following, ordered_list, previous, scan
 from civitide.operators.ranking import first_per_key
 from civitide.operators.spatial import nearest_within, pairs_within
 from civitide.operators.transit.calendar import running_on
 from civitide.operators.transit.feed import located_tags
-from civitide.operators.transit.timetable import newest_extract, newest_rows, sequence_block
+from civitide.operators.transit.timetable import (
+    newest_extract,
+    newest_rows,
+    sequence_block,
+    timed_calls,
+)
 from civitide.sinks.scratch import materialize
 
 _POINT_ORDER = ["shape_pt_sequence", "shape_pt_lat", "shape_pt_lon"]
@@ -59,12 +64,8 @@ def scheduled_positions(
     now = seconds_in(as_of, zone)
     call = F.struct("seconds", "km")
     progress = (
-        newest_rows(stop_times)
-        .select(
-            "trip_id",
-            clock_seconds("departure_time").alias("seconds"),
-            F.col("shape_dist_traveled").cast("double").alias("km"),
-        )
+        timed_calls(newest_rows(stop_times), seconds="departure_time")
+        .selectExpr("trip_id", "seconds", "double(shape_dist_traveled) AS km")
         .dropna()
         .groupBy("trip_id")
         .agg(

@@ -1,9 +1,9 @@
 """The health of the live feed itself: its traffic per route, and when each vehicle is visible."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitide.functions.times import MINUTE, period_number, period_start
+from civitide.functions.times import DAY, MINUTE, period_number, period_start
 from civitide.operators.joins import lookup
 
 WINDOW_SECONDS = 15 * MINUTE
@@ -16,9 +16,11 @@ SESSION_GAP_SECONDS = 20 * MINUTE
 
 
 def deliveries(predictions: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Each valid delivery with the window in which it was published and its lag."""
+    """Each valid delivery with its lag, and the UTC day and window in which it was published."""
+    window_start = period_start("published_epoch_time", window_seconds)
     return predictions.select(
-        period_start("published_epoch_time", window_seconds).alias("window_start"),
+        period_number(window_start, DAY).alias("day"),
+        window_start.alias("window_start"),
         "route_id",
         "seq_no",
         "message_id",
@@ -38,30 +40,42 @@ def route_activity(delivered: DataFrame, late_millis: int = LATE_MILLIS) -> Data
     )
 
 
-def sightings(predictions: DataFrame) -> DataFrame:
-    """When each vehicle was reported, and on which trip."""
-    reports = predictions.selectExpr("published_epoch_time AS seen_at", "vehicle", "trip_tag")
-    return reports.distinct()
+def sightings(predictions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """When each vehicle was reported and on which trip, in a ``slot`` as long as the gap.
+
+    No session can end inside such a slot, so each of a vehicle's slots belongs to one session.
+    """
+    return predictions.select(
+        period_number("published_epoch_time", gap_seconds).alias("slot"),
+        "vehicle",
+        F.col("published_epoch_time").alias("seen_at"),
+        "trip_tag",
+    ).distinct()
+
+
+def session_slots(gap_seconds: int = SESSION_GAP_SECONDS, margin: int = 0) -> Column:
+    """The slots that a session covers, and ``margin`` more on either side, as a list."""
+    first, last = (period_number(end, gap_seconds) for end in ("session_start", "session_end"))
+    return F.sequence(first - margin, last + margin)
 
 
 def vehicle_sessions(seen: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each vehicle's spells of :func:`sightings` without a silence longer than ``gap_seconds``.
 
-    No session can end inside a time slot as long as the gap. So sightings are first reduced to
-    slots, and only those, 72 a day by default, are put in order for each vehicle.
+    Sightings are first reduced to their slots. Only those, 72 a day by default, are put in order
+    for each vehicle.
     """
-    slotted = seen.withColumn("slot", period_number("seen_at", gap_seconds))
     timeline = Window.partitionBy("vehicle").orderBy("slot")
     silence = F.unix_millis("first_at") - F.unix_millis(F.lag("last_at").over(timeline))
     goes_on = (silence <= gap_seconds * 1000).eqNullSafe(True)
     slots = (
-        slotted.groupBy("vehicle", "slot")
+        seen.groupBy("vehicle", "slot")
         .agg(F.min("seen_at").alias("first_at"), F.max("seen_at").alias("last_at"))
         .withColumn("start", F.when(~goes_on, F.col("first_at")))
         .select("vehicle", "slot", F.max("start").over(timeline).alias("session_start"))
     )
     return (
-        lookup(slotted, slots, ["vehicle", "slot"])
+        lookup(seen, slots, ["vehicle", "slot"])
         .groupBy("vehicle", "session_start")
         .agg(
             F.max("seen_at").alias("session_end"),

@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitide.functions.text import is_filled
-from civitide.functions.times import DAY, HOUR, MINUTE, clock_seconds
+from civitide.functions.times import DAY, HOUR, MINUTE
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import max_before, previous, scan
 from civitide.operators.transit.boards import USUAL_SERVICES
-from civitide.operators.transit.timetable import newest_extract, newest_rows, trip_spans
+from civitide.operators.transit.timetable import (
+    newest_extract,
+    newest_rows,
+    timed_calls,
+    trip_spans,
+)
 from civitide.session import run_together
 from civitide.sinks.scratch import materialize_measured
 
@@ -31,9 +36,7 @@ def scheduled_headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     keys = ["route_id", "service_id", "direction_id", "stop_id"]
     earlier = F.lag("seconds").over(Window.partitionBy(*keys).orderBy("seconds"))
     return (
-        newest_rows(stop_times)
-        .select("trip_id", "stop_id", clock_seconds("departure_time").alias("seconds"))
-        .where("seconds IS NOT NULL")
+        timed_calls(newest_rows(stop_times), seconds="departure_time")
         .join(newest_extract(trips, "trip_id", "route_id", "service_id", "direction_id"), "trip_id")
         .select(*keys, "seconds")
         .distinct()
@@ -111,10 +114,10 @@ def departure_profiles(
 ) -> DataFrame:
     """Each stop's ``departures`` on one service, and their ``profile``: shares per three hours."""
     running = newest_rows(trips).where(F.col("service_id") == service_id).select("trip_id")
-    period = F.floor(clock_seconds("departure_time") % DAY / _PROFILE_PERIOD)
+    period = F.floor(F.col("seconds") % DAY / _PROFILE_PERIOD)
     shares = [f"count_if(period = {each}) / count(*)" for each in range(DAY // _PROFILE_PERIOD)]
     return (
-        newest_extract(stop_times)
+        timed_calls(newest_extract(stop_times), seconds="departure_time")
         .select("trip_id", "stop_id", period.alias("period"))
         .dropna()
         .transform(lookup, running.distinct(), "trip_id", "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.text import blank_to_null
 from civitide.functions.times import clock_seconds
+from civitide.operators.fence import with_fenced
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import following, previous, rows_after, rows_before, scan
 from civitide.sinks.scratch import materialize
@@ -35,6 +36,12 @@ def newest_extract(table: DataFrame, *columns: str) -> DataFrame:
     return newest_rows(table).select(*(columns or ["*"])).distinct()
 
 
+def timed_calls(stop_times: DataFrame, **times: str) -> DataFrame:
+    """The calls whose named clock times are all valid, with each as seconds after midnight."""
+    parsed = with_fenced(stop_times, {name: clock_seconds(text) for name, text in times.items()})
+    return parsed.dropna(subset=list(times))
+
+
 def sequence_block(sequence: str) -> Column:
     """A block for ordered scans along a trip or shape: at most 1,024 sequence numbers."""
     return F.shiftright(sequence, 10)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitide.defaults import AS_OF, ZONE
 from civitide.operators.transit import boards
-from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.operators.transit.feed import FEED_STOPS, recent_predictions
 from civitide.plans import inputs
+from civitide.sources.tables import read_table
 
 # Half past midnight in the default zone, when yesterday's trips are still running.
 AFTER_MIDNIGHT = datetime(2024, 1, 16, 5, 30, tzinfo=timezone.utc)
@@ -24,7 +25,7 @@ def next_predicted_arrivals(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The earliest upcoming main-branch prediction for each route and mapped stop."""
-    predictions = inputs.current(spark, data_dir, PREDICTIONS)
+    predictions = recent_predictions(read_table(spark, data_dir, "arrival_messages"), as_of)
     feed_stops = inputs.current(spark, data_dir, FEED_STOPS)
     return boards.next_predicted_arrivals(predictions, feed_stops, as_of)
 

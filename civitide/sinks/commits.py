@@ -1,6 +1,8 @@
 """All-or-nothing writes to plain folders."""
 
-from collections.abc import Iterator
+import math
+import time
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -11,6 +13,9 @@ from civitide.sinks import files
 
 MARKER = "_COMMITTED"
 
+# How long an outdated folder stays readable.
+KEEP_SECONDS = 6 * 3600.0
+
 
 class Commit(NamedTuple):
     """One finished write: its place in the order of writes, the writer's label and its folder."""
@@ -23,14 +28,17 @@ class Commit(NamedTuple):
 class Commits:
     """Numbered folders under one root, of which only those holding :data:`MARKER` count.
 
-    Nothing is overwritten or removed, so a reader is never disturbed by a writer. There may be
-    one writer at a time. Folders that a table no longer reads are left to the storage's own
-    retention rules.
+    Nothing is overwritten, so a reader is never disturbed by a writer. There may be one writer at
+    a time. It removes only outdated folders that it wrote itself, which keeps a long-running
+    stream from filling the storage; those of earlier runs are left to the storage's owner.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_seconds: float = KEEP_SECONDS):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.keep_seconds = keep_seconds
+        # The folders that this object made, and when each may go.
+        self._made_here: dict[str, float] = {}
 
     def all(self) -> list[Commit]:
         """Every commit, oldest first."""
@@ -59,3 +67,16 @@ class Commits:
         path = f"{self.root}/{number:010d}-{uuid4().hex[:12]}-{label}"
         yield path
         files.touch(self.spark, f"{path}/{MARKER}")
+        self._made_here[path] = math.inf
+
+    def retire(self, outdated: Iterable[Commit]) -> None:
+        """Note commits that new readers don't need, and remove those of our own whose time is up.
+
+        The wait of ``keep_seconds`` lets readers that have already started finish.
+        """
+        now = time.monotonic()
+        for path in self._made_here.keys() & {commit.path for commit in outdated}:
+            self._made_here[path] = min(self._made_here[path], now + self.keep_seconds)
+        for path in [path for path, due in self._made_here.items() if due <= now]:
+            files.remove_own_folder(self.spark, path)
+            del self._made_here[path]

@@ -43,6 +43,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run, under a name that it generated."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def make_temporary(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when the application ends."""
     system, location = _locate(spark, path)

@@ -4,16 +4,20 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitide.operators.joins import lookup
 from civitide.operators.ranking import latest_per_key
 from civitide.sinks import files
-from civitide.sinks.commits import Commit, Commits
+from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
 
 # Takes rows and gives some of them, with the same columns.
 Filter = Callable[[DataFrame], DataFrame]
 
+# A lookup in more periods than this reads the whole table instead of listing them.
+_MOST_PERIODS = 1000
+
 
 def matching(values: DataFrame) -> Filter:
     """A filter for the rows that agree with some row of ``values`` in all its columns."""
@@ -27,9 +31,12 @@ class KeyedTable:
     twice in a row changes nothing, and with a unique version neither does any order of batches.
 
     Rewriting the table for every batch would cost as much as the table. Instead a batch becomes
-    a folder of its own, without a shuffle, and readers pick the winners. Once there are more than
+    a folder of its own, without a shuffle, and readers pick the winners. Once there are
     ``loose_folders``, the newer ones are merged with any older one that they have outgrown. The
     number of folders, and of times that a row is rewritten, stays logarithmic in the table's size.
+
+    Merged files are sorted by key. Set ``by_period`` if the first key column numbers periods of
+    time; a lookup then reads only those parts of the files that hold its periods.
     """
 
     def __init__(
@@ -38,13 +45,16 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
+        by_period: bool = False,
         loose_folders: int = 8,
+        keep_seconds: float = KEEP_SECONDS,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.version = list(version)
+        self.by_period = by_period
         self.loose_folders = loose_folders
-        self._commits = Commits(spark, path)
+        self._commits = Commits(spark, path, keep_seconds)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -56,6 +66,7 @@ class KeyedTable:
 
         The stored rows in ``replacing`` are deleted unless ``rows`` brings their key again.
         """
+        self._merge_outgrown()
         changes = rows.selectExpr("*", "true AS _present")
         if replacing is not None:
             gone = replacing.selectExpr(*self.keys, *self.version, "false AS _present")
@@ -63,15 +74,7 @@ class KeyedTable:
         with self._commits.write("batch") as path:
             changes.write.parquet(path)
         self._schema = changes.schema
-        stored = _present(self.spark.read.schema(self._schema).parquet(path))
-
-        live = self._live()
-        if len(live) > self.loose_folders:
-            sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
-            outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
-            if outgrown:
-                self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
-        return stored
+        return _present(self.spark.read.schema(self._schema).parquet(path))
 
     def compact(self) -> str:
         """Merge everything into one folder with one row per key, for readers of plain Parquet."""
@@ -91,7 +94,12 @@ class KeyedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted``, whose columns are some or all of the key."""
-        return self.read_by_key(matching(wanted))
+        period, in_periods = self.keys[0], F.lit(True)
+        if self.by_period and period in wanted.columns and self._has_merged():
+            periods = wanted.select(period).distinct().take(_MOST_PERIODS + 1)
+            if len(periods) <= _MOST_PERIODS:
+                in_periods = F.col(period).isin([number for (number,) in periods])
+        return self.read_by_key(lambda rows: rows.where(in_periods).transform(matching(wanted)))
 
     def candidates(self, select: Filter) -> DataFrame:
         """All rows that pass a filter, and maybe outdated ones that did. Nothing is ranked."""
@@ -106,7 +114,7 @@ class KeyedTable:
         return select(self.read_keys(self.candidates(select).select(*self.keys)))
 
     def superseded(self) -> list[str]:
-        """The folders that were merged into newer ones and that new readers no longer need."""
+        """The folders that were merged into newer ones and are still there to be cleared."""
         live = self._live()
         return [commit.path for commit in self._commits.all() if commit not in live]
 
@@ -117,17 +125,29 @@ class KeyedTable:
             if commit.label != "batch":
                 live = [older for older in live if older.number < int(commit.label)]
             live.append(commit)
-        if not live:
-            raise FileNotFoundError(f"Nothing has been committed under {self._commits.root}.")
         return live
 
+    def _merge_outgrown(self) -> None:
+        live = self._live()
+        if len(live) >= self.loose_folders:
+            sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
+            outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+            if outgrown:
+                self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
+
+    def _has_merged(self) -> bool:
+        return any(commit.label != "batch" for commit in self._live())
+
     def _merge(self, commits: list[Commit], whole: bool) -> None:
         """Deletions must be kept for as long as an older folder may hold the deleted row."""
         winners = self._winners(self._versions(commits)).drop("_commit")
         with self._commits.write(str(commits[0].number)) as path:
             (winners.where("_present") if whole else winners).write.parquet(path)
+        self._commits.retire(commits)
 
     def _versions(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been committed under {self._commits.root}.")
         self._schema = self._schema or self.spark.read.parquet(commits[-1].path).schema
         reader = self.spark.read.schema(self._schema)
         parts = [reader.parquet(c.path).selectExpr("*", f"{c.number} AS _commit") for c in commits]

@@ -26,7 +26,9 @@ class Snapshots:
         """Store a new version of all tables and return them as read back."""
         with self.commits.write(label) as folder:
             writes = [partial(save_table, tables[name], f"{folder}/{name}") for name in tables]
-            return dict(zip(tables, run_together(self.spark, writes)))
+            stored = dict(zip(tables, run_together(self.spark, writes)))
+        self.commits.retire(self.commits.all()[:-1])
+        return stored
 
     def path(self, name: str) -> str:
         """Where the current version of a table lies."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from civitide.functions.times import calendar_date, instant
-from civitide.operators.fence import with_fenced
+from civitide.operators.fence import fence
 from civitide.operators.profiling import profile_tables
 from civitide.operators.transit import calendar
 from civitide.session import run_together
@@ -146,7 +146,7 @@ def _read_layout(
         columnNameOfCorruptRecord="_misfit",
     ).selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_modification_time AS _time")
     # The reader notices a wrong number of fields only if it is made to parse all of them.
-    fields = with_fenced(fields, {place: F.col(place) for place in places})
+    fields = fence(fields, *places)
     kinds = {field.name: field.dataType for field in SCHEDULE_TABLES[table]}
     kinds |= {name: TEXT for name in header if name and name not in kinds}
     columns, faults = [], [F.isnotnull("_misfit")]

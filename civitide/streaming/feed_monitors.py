@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitide.operators.joins import lookup
 from civitide.operators.transit import monitoring
 from civitide.operators.transit.feed import conform_predictions
-from civitide.sinks.keyed_table import KeyedTable
+from civitide.sinks.keyed_table import KeyedTable, matching
 
 
 class RouteActivity:
@@ -20,14 +19,15 @@ class RouteActivity:
 
     def __init__(self, spark: SparkSession, root: str):
         window = ["window_start", "route_id"]
-        self.deliveries = KeyedTable(spark, f"{root}/deliveries", [*window, "seq_no"])
+        keys = ["day", *window, "seq_no"]
+        self.deliveries = KeyedTable(spark, f"{root}/deliveries", keys, by_period=True)
         self.windows = KeyedTable(spark, f"{root}/{self.name}", window)
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
         predictions = conform_predictions(messages).valid
         delivered = self.deliveries.upsert(monitoring.deliveries(predictions))
-        touched = self.deliveries.read_keys(delivered.select(*self.windows.keys))
+        touched = self.deliveries.read_keys(delivered.select("day", *self.windows.keys))
         self.windows.upsert(monitoring.route_activity(touched))
 
     def read(self) -> DataFrame:
@@ -38,8 +38,8 @@ class RouteActivity:
 class VehicleSessions:
     """The spells during which each vehicle is visible in the feed.
 
-    A late message can lengthen a session at either end or join two. So the stored sessions within
-    one gap of a batch's sightings are replaced by those of the stretch of time that they cover.
+    A late message can lengthen a session at either end or join two. So the stored sessions in or
+    next to a batch's time slots are replaced by those found in their slots and the batch's.
     """
 
     name = "vehicle_sessions"
@@ -48,40 +48,27 @@ class VehicleSessions:
         self, spark: SparkSession, root: str, gap_seconds: int = monitoring.SESSION_GAP_SECONDS
     ):
         self.gap_seconds = gap_seconds
-        self.sightings = KeyedTable(spark, f"{root}/sightings", ["seen_at", "vehicle", "trip_tag"])
+        keys = ["slot", "vehicle", "seen_at", "trip_tag"]
+        self.sightings = KeyedTable(spark, f"{root}/sightings", keys, by_period=True)
         self.sessions = KeyedTable(spark, f"{root}/{self.name}", ["vehicle", "session_start"])
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
-        seen = self.sightings.upsert(monitoring.sightings(conform_predictions(messages).valid))
-
-        stretches = _stretches(seen.select("vehicle", "seen_at", "seen_at"))
-        affected = None
+        predictions = conform_predictions(messages).valid
+        seen = self.sightings.upsert(monitoring.sightings(predictions, self.gap_seconds))
+        slots, affected = seen.select("slot", "vehicle"), None
         if self.sessions.exists():
-            gap = f"INTERVAL {self.gap_seconds} SECONDS"
-            affected = (
-                lookup(self.sessions.read_keys(seen.select("vehicle")), stretches, "vehicle")
-                .where(f"session_end >= since - {gap} AND session_start <= until + {gap}")
-                .select("vehicle", "session_start", "session_end")
-            )
-            stretches = _stretches(stretches.union(affected))
-
-        def within_stretches(rows: DataFrame) -> DataFrame:
-            joined = lookup(rows, stretches, "vehicle")
-            return joined.where("seen_at BETWEEN since AND until").drop("since", "until")
-
-        nearby = self.sightings.read_by_key(within_stretches)
-        self.sessions.upsert(monitoring.vehicle_sessions(nearby, self.gap_seconds), affected)
+            stored = self.sessions.read_keys(seen.select("vehicle"))
+            adjoining = self._per_slot(stored, margin=1).transform(matching(slots))
+            affected = adjoining.select("vehicle", "session_start", "session_end").distinct()
+            slots = slots.union(self._per_slot(affected).select("slot", "vehicle"))
+        found = monitoring.vehicle_sessions(self.sightings.read_keys(slots), self.gap_seconds)
+        self.sessions.upsert(found, replacing=affected)
 
     def read(self) -> DataFrame:
         """One row per vehicle and session, those still open included."""
         return self.sessions.read()
 
-
-def _stretches(periods: DataFrame) -> DataFrame:
-    """For rows of vehicle, start and end, each vehicle's first start and last end."""
-    return (
-        periods.toDF("vehicle", "since", "until")
-        .groupBy("vehicle")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
+    def _per_slot(self, sessions: DataFrame, margin: int = 0) -> DataFrame:
+        slots = monitoring.session_slots(self.gap_seconds, margin)
+        return sessions.withColumn("slot", F.explode(slots))

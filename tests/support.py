@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -61,6 +63,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=_sort_key)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action on ``rows`` itself, the one that was really run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_records(data_dir: str, statement: str) -> list[dict]:
     """What DuckDB gives for a complete statement over a raw layer."""
     with duckdb.connect() as database:

@@ -15,7 +15,7 @@ from civitide.sinks.scratch import materialize, scratch_path
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.replay import in_batches
 from tests.samples import EXTRACT, OLD_EXTRACT, prediction, trip
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 ROWS = "key int, version int, value string"
 
@@ -52,6 +52,28 @@ def test_replaced_rows_stay_gone_until_they_come_again(spark, tmp_path):
     assert tuples(table.read_keys(few), "key", "value") == [(0, "new"), (2, "back")]
 
 
+def test_a_writer_clears_only_its_own_outdated_folders(spark, tmp_path):
+    rows = frame(spark, ROWS, [(1, 1, "same")])
+    KeyedTable(spark, tmp_path, ["key"]).upsert(rows)
+    (of_earlier_run,) = tmp_path.iterdir()
+    table = KeyedTable(spark, tmp_path, ["key"], loose_folders=2, keep_seconds=0)
+    for _ in range(2):
+        assert tuples(table.upsert(rows)) == [(1, 1, "same")]
+    table.compact()
+    assert table.superseded() == [str(of_earlier_run)] and len(list(tmp_path.iterdir())) == 2
+    assert tuples(table.read()) == [(1, 1, "same")]
+
+
+def test_a_lookup_by_period_reaches_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["day", "id"], by_period=True)
+    table.upsert(spark.range(3000).selectExpr("id div 2 AS day", "id"))
+    table.compact()
+    few = table.read_keys(spark.range(7, 9).toDF("day"))
+    assert "In(day, [7,8])" in physical_plan(few).replace("8,7", "7,8")
+    assert tuples(few, "id") == [(14,), (15,), (16,), (17,)]
+    assert table.read_keys(spark.range(1200).toDF("day")).count() == 2400
+
+
 def test_a_filter_never_revives_an_outdated_row(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], ["version"])
     table.upsert(frame(spark, ROWS, [(1, 2, "no"), (2, 1, "no")]))
