@@ -7,7 +7,7 @@ from civitide.functions.strict_json import document, is_complete, parse_document
 from civitide.functions.text import is_filled, slug
 from civitide.operators.catalogue.entities import blanks_to_null, one_per_name, qualify
 from civitide.operators.joins import lookup
-from civitide.sources.schemas import PORTAL, PORTAL_ANSWERS
+from civitide.sources.schemas import BOOLEAN, PORTAL, PORTAL_ANSWERS, record
 
 _CALL = ["site_name", "argument"]
 
@@ -24,6 +24,16 @@ def answers(replies: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def mark_answers(replies: DataFrame) -> DataFrame:
+    """Add ``is_answer``, by the rule of :func:`answers`, to the replies of any endpoint."""
+    whole = is_complete(F.col("_parsed"))
+    return (
+        replies.withColumn("_parsed", parse_document("body", record(success=BOOLEAN)))
+        .withColumn("is_answer", F.col("status").eqNullSafe(200) & whole)
+        .drop("_parsed")
+    )
+
+
 def listed_organizations(replies: DataFrame) -> DataFrame:
     """Each ``site_name`` with each organization slug that it lists, as ``argument``."""
     lists = answers(replies, "organization_list")

@@ -19,6 +19,10 @@ from civitide.sinks.scratch import materialize, materialize_measured
 # How many joins are chained between two written steps.
 _JUMPS_PER_STEP = 3
 
+# How many of its last results PageRank blends, and for how many steps at most.
+_MEMORY = 6
+_BLENDED_STEPS = 100
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For ``(node, parent)`` rows, each node's ``root`` and its ``depth`` below it.
@@ -138,36 +142,65 @@ def page_rank(
     """Each ``node`` with its weighted PageRank as ``rank``, scaled to average 1.
 
     ``edges`` are ``(source, target, weight)`` rows. A walk that finds no way out jumps to any
-    node. The iteration stops when no rank moved by more than ``tolerance`` of itself in a step.
-    The total that jumps, and that movement, are measured while a step is written.
+    node. The iteration stops when a step moves no rank by more than ``tolerance`` of itself.
+
+    Rank that circles in a closed group, such as two authors who answer only each other, takes
+    plain iteration a hundred steps to settle. So each step starts from the blend of the last few
+    results whose movements cancel best (Anderson, 1965). The few sums that this needs are
+    measured while a step is written.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    moves = lookup(edges, outgoing, "source").select(
-        "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")
+    shares = materialize(
+        lookup(edges, outgoing, "source").select(
+            "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")
+        )
     )
-    # A row from each node to itself keeps it in the sums, with its old rank and what it leaks.
-    leak = F.when(F.isnull("total"), 1.0).otherwise(1 - damping)
-    stays = (
-        nodes.selectExpr("node AS source", "node AS target", "0D AS share")
+    start = (
+        nodes.selectExpr("node AS source", "1D AS rank", "array() AS ranks", "array() AS moves")
         .join(outgoing, "source", "left")
-        .select("source", "target", "share", leak.alias("leak"))
+        .withColumn("leak", F.when(F.isnull("total"), 1.0).otherwise(1 - damping))
     )
-    shares = materialize(moves.unionByName(stays, allowMissingColumns=True))
-
+    (jumping,) = start.selectExpr("coalesce(avg(leak), 0)").first()
     measures = {
-        "leaked": F.expr("avg(rank * leak)"),
-        "change": F.expr("coalesce(max(abs(rank - before) / rank), 0)"),
+        "change": F.expr("coalesce(max(abs(try_divide(moves[0], ranks[0]))), 0)"),
+        "jumping": F.expr("avg(ranks[0] * leak)"),
+        "products": F.array(*[F.expr(f"sum(moves[0] * get(moves, {n}))") for n in range(_MEMORY)]),
     }
-    carried = [F.expr("max(leak) AS leak"), F.expr("max(IF(leak IS NULL, NULL, rank)) AS before")]
-    received = F.expr("sum(share * rank)")
-    ranks = shares.where("leak IS NOT NULL").selectExpr("source", "leak", "1D rank", "0D before")
-    while True:
-        ranks, state = materialize_measured(ranks, **measures)
-        if state["change"] <= tolerance:
-            return ranks.selectExpr("source AS node", "rank")
-        ranks = (
-            shares.join(ranks.selectExpr("source", "rank"), "source")
-            .groupBy("target")
-            .agg(*carried, (received + state["leaked"]).alias("rank"))
-            .withColumnRenamed("target", "source")
-        )
+    products, jumps = np.zeros((_MEMORY, _MEMORY)), []
+    for step in count():
+        state, measured = materialize_measured(_walk(start, shares, jumping), **measures)
+        if measured["change"] <= tolerance:
+            return state.selectExpr("source AS node", "ranks[0] AS rank")
+        # Only plain iteration is sure to converge, so it takes over if blending has not.
+        jumps = [measured["jumping"], *jumps][: _MEMORY if step < _BLENDED_STEPS else 1]
+        held = len(jumps)
+        products = np.roll(products, 1, axis=(0, 1))
+        products[0, :held] = products[:held, 0] = measured["products"][:held]
+        blend = _cancelling_blend(products[:held, :held])
+        blended = " + ".join(f"ranks[{n}] * {float(part)!r}D" for n, part in enumerate(blend))
+        start, jumping = state.selectExpr("*", f"{blended} AS rank"), float(blend @ jumps)
+
+
+def _walk(start: DataFrame, shares: DataFrame, jumping: float) -> DataFrame:
+    """One step from each node's ``rank``, put in front of its earlier ``ranks`` and ``moves``."""
+    received = (
+        shares.join(start, "source")
+        .groupBy("target")
+        .agg(F.expr("sum(share * rank) AS received"))
+        .withColumnRenamed("target", "source")
+    )
+    result = f"coalesce(received, 0) + {jumping!r}D"
+    return start.join(received, "source", "left").selectExpr(
+        "source",
+        "leak",
+        f"slice(array({result}) || ranks, 1, {_MEMORY}) AS ranks",
+        f"slice(array({result} - rank) || moves, 1, {_MEMORY}) AS moves",
+    )
+
+
+def _cancelling_blend(products: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, of the shortest sum of vectors with these inner products."""
+    scale = np.diag(products) ** -0.5
+    cosines = products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
+    weights = np.linalg.solve(cosines, scale) * scale
+    return weights / weights.sum()

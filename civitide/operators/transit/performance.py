@@ -90,6 +90,29 @@ def vehicle_bunching(observed: DataFrame) -> DataFrame:
     )
 
 
+def excess_wait(gaps: DataFrame) -> DataFrame:
+    """Per route and day, how much longer uneven service makes a rider wait than planned.
+
+    ``gaps`` is :func:`vehicle_bunching`. A rider who turns up at random is likelier to land in a
+    long gap, so the mean wait is the sum of the squared gaps over twice their sum. Vehicles that
+    are all equally late add nothing, unlike in the on-time share.
+    """
+
+    def wait(gap: str) -> Column:
+        return F.expr(f"try_divide(sum(pow({gap}, 2)), 2 * sum(abs({gap})))")
+
+    return (
+        gaps.groupBy("route_short_name", "service_date")
+        .agg(
+            F.count("*").alias("gaps"),
+            wait("scheduled_gap_seconds").alias("scheduled_wait_seconds"),
+            wait("observed_gap_seconds").alias("observed_wait_seconds"),
+            F.avg(F.col("is_bunched").cast("int")).alias("bunched_share"),
+        )
+        .withColumn("excess_wait_seconds", F.expr("observed_wait_seconds - scheduled_wait_seconds"))
+    )
+
+
 def segment_running_times(observed: DataFrame) -> DataFrame:
     """Scheduled and observed running times between successive observed stops of a trip.
 

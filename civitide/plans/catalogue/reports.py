@@ -10,6 +10,7 @@ from civitide.defaults import AS_OF
 from civitide.operators.catalogue import (
     discovery,
     entities,
+    health,
     packages,
     resources,
     similarity,
@@ -107,6 +108,16 @@ def catalogue_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).counts
 
 
+def portal_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each portal's calls failed, and how many never got an answer."""
+    return health.call_health(read_table(spark, data_dir, "portal_replies"))
+
+
+def resource_pointer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources that claim to be exported from another but could not be folded into it."""
+    return health.stray_pointers(_build(spark, data_dir).resolved_resources)
+
+
 def catalogue_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of datasets for every combination of portal, topic and file format."""
     build = _build(spark, data_dir)

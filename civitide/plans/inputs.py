@@ -65,7 +65,12 @@ def catch_up(
     """Stream what ``job`` has not yet seen of a raw table through it; return its stored result."""
     stream = stream_table(spark, data_dir, table, store, batches)
     runner.wait_for([runner.start(stream, job, store)])
-    return job.read()
+    try:
+        return job.read()
+    except FileNotFoundError:
+        # A folder without files gives no batch, and so has left no table yet.
+        job.apply(read_table(spark, data_dir, table).where("false"))
+        return job.read()
 
 
 def stream_into_table(

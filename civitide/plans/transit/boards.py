@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitide.defaults import AS_OF, ZONE
 from civitide.operators.transit import boards
-from civitide.operators.transit.feed import FEED_STOPS, recent_predictions
+from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS, recent_predictions
+from civitide.operators.transit.timetable import newest_rows
 from civitide.plans import inputs
 from civitide.sources.tables import read_table
 
@@ -46,6 +47,26 @@ def current_arrival_delay(
     return boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late)
 
 
+def calendar_delay_board(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, zone: str = ZONE
+) -> DataFrame:
+    """The delay board with all corrections on, for readers who don't depend on its old rules.
+
+    It uses the newest extract, the real calendar and night trips, lets a trip's revised
+    prediction replace the earlier ones, and counts late as positive.
+    """
+    predicted = boards.next_predicted_arrivals(
+        inputs.current(spark, data_dir, PREDICTIONS),
+        inputs.current(spark, data_dir, FEED_STOPS),
+        as_of,
+        latest_per_trip=True,
+    )
+    newest = map(newest_rows, inputs.schedule(spark, data_dir))
+    services = inputs.services(spark, data_dir)
+    scheduled = boards.next_scheduled_arrivals(*newest, as_of, zone, services, overnight=True)
+    return boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late=True)
+
+
 def next_departures_by_calendar(
     spark: SparkSession, data_dir: str, as_of: datetime = AFTER_MIDNIGHT, zone: str = ZONE
 ) -> DataFrame:

@@ -46,6 +46,11 @@ def vehicle_bunching(spark: SparkSession, data_dir: str, zone: str = ZONE) -> Da
     return performance.vehicle_bunching(observed_stop_delays(spark, data_dir, zone))
 
 
+def route_excess_wait(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+    """How much longer than planned riders wait on each route and day, because service is uneven."""
+    return performance.excess_wait(vehicle_bunching(spark, data_dir, zone))
+
+
 def segment_running_times(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Observed against scheduled running time between stops, to show where time is lost."""
     return performance.segment_running_times(observed_stop_delays(spark, data_dir, zone))

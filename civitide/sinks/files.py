@@ -37,6 +37,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, not a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root."""
     system, location = _locate(spark, path)

@@ -15,6 +15,9 @@ from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
 # Takes rows and gives some of them, with the same columns.
 Filter = Callable[[DataFrame], DataFrame]
 
+# The label of a commit that holds one batch. A merge has the first number that it replaces.
+_BATCH = "batch"
+
 # A lookup in more periods than this reads the whole table instead of listing them.
 _MOST_PERIODS = 1000
 
@@ -71,7 +74,7 @@ class KeyedTable:
         if replacing is not None:
             gone = replacing.selectExpr(*self.keys, *self.version, "false AS _present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        with self._commits.write("batch") as path:
+        with self._commits.write(_BATCH) as path:
             changes.write.parquet(path)
         self._schema = changes.schema
         return _present(self.spark.read.schema(self._schema).parquet(path))
@@ -89,7 +92,7 @@ class KeyedTable:
         """``select(self.read())`` for a filter on key columns, ranking only what passes it."""
         live = self._live()
         rows = select(self._versions(live))
-        is_merged = len(live) == 1 and live[0].label != "batch"
+        is_merged = len(live) == 1 and live[0].label != _BATCH
         return _present(rows if is_merged else self._winners(rows)).drop("_commit")
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
@@ -119,10 +122,10 @@ class KeyedTable:
         return [commit.path for commit in self._commits.all() if commit not in live]
 
     def _live(self) -> list[Commit]:
-        """The commits to read. A merge is labelled with the first number that it replaces."""
+        """The commits to read, oldest first."""
         live: list[Commit] = []
         for commit in self._commits.all():
-            if commit.label != "batch":
+            if commit.label != _BATCH:
                 live = [older for older in live if older.number < int(commit.label)]
             live.append(commit)
         return live
@@ -136,12 +139,14 @@ class KeyedTable:
                 self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
 
     def _has_merged(self) -> bool:
-        return any(commit.label != "batch" for commit in self._live())
+        return any(commit.label != _BATCH for commit in self._live())
 
     def _merge(self, commits: list[Commit], whole: bool) -> None:
         """Deletions must be kept for as long as an older folder may hold the deleted row."""
         winners = self._winners(self._versions(commits)).drop("_commit")
-        with self._commits.write(str(commits[0].number)) as path:
+        first = commits[0]
+        replaces_from = str(first.number) if first.label == _BATCH else first.label
+        with self._commits.write(replaces_from) as path:
             (winners.where("_present") if whole else winners).write.parquet(path)
         self._commits.retire(commits)
 

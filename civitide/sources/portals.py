@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from civitide.functions.strict_json import is_complete, parse_document
 from civitide.functions.text import is_filled, says_true
-from civitide.operators.catalogue.organizations import answers, listed_organizations
+from civitide.operators.catalogue.organizations import answers, listed_organizations, mark_answers
 from civitide.sinks.commits import Commits
 from civitide.sources import schemas
 
@@ -154,8 +153,7 @@ class Harvest:
         url = F.concat(
             "api_url", "endpoint", F.lit(self._queries[endpoint]), F.url_encode("argument")
         )
-        answered = (F.col("status") == 200) & is_complete(F.col("_parsed"))
-        is_final = (answered | F.col("status").isin(*refusals)).eqNullSafe(True)
+        is_final = (F.col("is_answer") | F.col("status").isin(*refusals)).eqNullSafe(True)
         failed = 0
         for _ in range(self.attempts):
             done = self._landed(endpoint).where("is_final")
@@ -165,9 +163,9 @@ class Harvest:
                 .select(*_CALL, url.alias("url"))
                 .repartition(self.connections)
                 .mapInArrow(_calling(self.fetch), _REPLY)
-                .withColumn("_parsed", parse_document("body", schemas.record(success=schemas.TEXT)))
+                .transform(mark_answers)
                 .withColumns({"fetched_at": F.current_timestamp(), "is_final": is_final})
-                .drop("_parsed")
+                .drop("is_answer")
                 .observe(tally, F.count_if(~F.col("is_final")).alias("failed"))
             )
             with self._commits(endpoint).write() as path:

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide.defaults import BATCHES
+from civitide.sinks import files
 from civitide.sinks.commits import Commits
 from civitide.sources.schemas import TIMESTAMP
 from civitide.sources.tables import read_table, table_path
 
+# The least compressed input that is worth a task of its own.
+_TASK_BYTES = 2**20
+
 
 def in_batches(rows: DataFrame, by: str, batches: int = BATCHES) -> list[DataFrame]:
     """``rows`` in at most so many consecutive ranges of about equal size.
@@ -43,12 +47,14 @@ def stream_table(
     ``received_at`` into a folder under ``store``, once.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    found = rows.inputFiles()
-    if len(found) == 1 and found[0].endswith(f"/{name}.parquet"):
+    if files.is_file(spark, path):
         inbox = Commits(spark, f"{store}/inbox/{name}")
         if inbox.latest() is None:
+            worthwhile = math.ceil(files.size_in_bytes(spark, path) / batches / _TASK_BYTES)
+            parts = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
             with inbox.write() as folder:
-                rows.repartitionByRange(batches, "received_at").write.parquet(folder)
+                rows.repartitionByRange(parts, "received_at", "seq_no").write.parquet(folder)
         path = inbox.latest_path()
+    found = spark.read.schema(rows.schema).parquet(path).inputFiles()
     per_batch = max(math.ceil(len(found) / batches), 1)
     return spark.readStream.load(path, "parquet", rows.schema, maxFilesPerTrigger=per_batch)

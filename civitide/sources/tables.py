@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitide.sinks import files
 from civitide.sources.schemas import RAW_TABLES
 
 
@@ -11,8 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table under its declared schema, so that no job is spent on inferring one."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
+    """A raw table under its declared schema, so that no job is spent on inferring one.
+
+    Sensor payloads take far longer to parse than to move. If they come as one file, which may be
+    a single row group and so a single task, they are dealt out to all cores first.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(RAW_TABLES[name]).parquet(path)
+    if name == "sensor_messages" and files.is_file(spark, path):
+        return rows.repartition(spark.sparkContext.defaultParallelism, "seq_no")
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

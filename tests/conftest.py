@@ -23,7 +23,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs spend their time compiling, not running.
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("civitide tests", "local[*]", settings)

@@ -153,11 +153,12 @@ def test_connected_components(spark, edges_at_once):
     assert tuples(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
-def test_page_rank_reaches_the_exact_solution(spark):
+def test_page_rank_is_exact_with_dead_ends_and_a_closed_pair(spark):
     chance, size = random.Random(7), 30
     weights = defaultdict(int)
     for _ in range(300):
         weights[chance.randrange(5, size - 1), chance.choice([0, chance.randrange(size - 1)])] += 1
+    weights |= {(1, 2): 1, (2, 1): 1}
     moves = np.zeros((size, size))
     for (source, target), weight in weights.items():
         moves[source, target] = weight

@@ -133,6 +133,23 @@ def test_a_refresh_is_the_later_harvest_over_the_earlier(spark, data_dir, tmp_pa
     assert_same_rows(loads.catalogue_refresh(spark, data_dir), expected)
 
 
+def test_a_trial_load_is_a_load_of_the_first_visits_in_which_the_first_wins(
+    spark, data_dir, tmp_path
+):
+    first = "QUALIFY row_number() OVER (PARTITION BY site_name ORDER BY seq_no) <= 165"
+    layer = write_raw_layer(
+        tmp_path,
+        portal_packages=sql_records(data_dir, f"FROM portal_packages {first}"),
+        portal_replies=sql_records(data_dir, "FROM portal_replies"),
+    )
+    expected = sql_records(layer, definition("catalogue_load").replace(" DESC) = 1", ") = 1"))
+    owners = {row["qualified_name"]: row["owner"] for row in expected}
+    for row in expected:
+        if row["entity_type"].endswith("resource"):
+            row["owner"] = owners[row["parent_qualified_name"]]
+    assert_same_rows(loads.catalogue_trial_load(spark, data_dir, package_limit=165), expected)
+
+
 def test_a_load_stores_what_the_reports_say(spark, data_dir, tmp_path):
     loads.catalogue_load(spark, data_dir, tmp_path)
     store = CatalogueStore(spark, tmp_path)

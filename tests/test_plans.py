@@ -1,11 +1,20 @@
 """Every plan against its SQL definition: on the test tables, on odd rows, and on no rows."""
 
+import re
+
 import pytest
 
 from civitide.plans import all_plans
 from civitide.plans.definitions import definition, has_definition
 from tests import awkward
-from tests.support import assert_same_rows, records, run_ahead, sql_records, write_raw_layer
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    records,
+    run_ahead,
+    sql_records,
+    write_raw_layer,
+)
 
 PLANS = all_plans()
 
@@ -23,7 +32,9 @@ def layers(data_dir, tmp_path_factory) -> dict[str, str]:
 def results(request, spark, layers):
     def run(name: str, layer: str) -> list[dict]:
         own_names = {"namespace": layer} if name == "warehouse_publish" else {}
-        return records(PLANS[name](spark, layers[layer], **own_names))
+        result = PLANS[name](spark, layers[layer], **own_names)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        return records(result)
 
     yield from run_ahead(request, run)
 

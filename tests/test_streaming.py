@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.transit.feed import FEED_STOPS
+from civitide.plans.transit.streams import stream_arrival_upsert
 from civitide.plans.warehouse.raw_layer import stream_message_ingest
 from civitide.sinks.feed_table import FeedTable
 from civitide.sources.replay import stream_table
@@ -46,6 +47,11 @@ def test_a_restart_after_a_failed_batch_neither_loses_nor_doubles(spark, tmp_pat
     assert run(RouteActivity(spark, tmp_path)) == [(3, 2, 1)]
 
 
+def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
+    Path(table_path(tmp_path, "arrival_messages")).mkdir()
+    assert tuples(stream_arrival_upsert(spark, tmp_path)) == []
+
+
 def test_ingest_resumes_with_only_the_new_files(spark, tmp_path):
     deliver(spark, tmp_path, "arrival_messages", prediction(1), prediction(2, None))
     deliver(spark, tmp_path, "posts", post(1))
