@@ -25,11 +25,13 @@ class AlertRules(NamedTuple):
     """When an hour counts as unusual. Scores are in standard deviations above the usual."""
 
     history_days: int = 28
-    # An hour is judged if it has this many arrivals, and the network this many earlier hours.
+    # An hour's mean delay counts only with this many arrivals.
     least_arrivals: int = 3
+    # Nothing is judged before the network has this many earlier hours with such a mean.
     least_history: int = 20
-    # The delay score that raises an alert by itself.
+    # The scores that raise an alert by themselves. A halted route has posts but no arrivals.
     delay_alone: float = 3.0
+    posts_alone: float = 4.0
     # The delay score and the post score that raise one together.
     delay_with_posts: float = 1.0
     posts_with_delay: float = 2.0
@@ -79,7 +81,8 @@ def score_signals(
 
     The usual value is the network's mean plus one effect each for the hour of the day, the
     weather and the route. All are learnt from earlier days only, so that a disruption never
-    excuses itself. Delays are scored against their spread and posts against a Poisson count's.
+    excuses itself. A delay is scored against the network's spread. Posts are scored against the
+    route's own, but at least that of a Poisson count.
     """
     factors = """inline(array(
         struct('network' AS factor, '' AS level),
@@ -87,17 +90,19 @@ def score_signals(
         struct('weather' AS factor, weather AS level),
         struct('route' AS factor, route_short_name AS level)))"""
     by_factor = (
-        signals.where(F.col("arrivals") >= rules.least_arrivals)
-        .withColumn("day", F.unix_date(local_date("window_start", zone)))
+        signals.withColumn("day", F.unix_date(local_date("window_start", zone)))
         .withColumn("local_hour", local_hour("window_start", zone))
         .selectExpr("*", factors)
     )
-    measures = {
-        "hours": "1",
-        "delay": "mean_delay_seconds",
-        "square": "mean_delay_seconds * mean_delay_seconds",
+    values = {
+        "delay": f"IF(arrivals >= {rules.least_arrivals}, mean_delay_seconds, NULL)",
         "posts": "rider_posts",
     }
+    measures = {
+        f"{name}_{moment}": f"pow({value}, {power})"
+        for name, value in values.items()
+        for power, moment in enumerate(("hours", "sum", "squares"))
+    }
     keys = ["factor", "level", "day"]
     earlier = Window.partitionBy("factor", "level").orderBy("day")
     earlier = earlier.rangeBetween(-rules.history_days, -1)
@@ -107,36 +112,49 @@ def score_signals(
         .withColumns({name: F.sum(name).over(earlier) for name in measures})
     )
 
-    def of_network(value: str) -> Column:
-        return F.expr(f"max({value}) FILTER (WHERE factor = 'network')")
+    def of_factor(factor: str, value: str) -> Column:
+        return F.expr(f"max({value}) FILTER (WHERE factor = '{factor}')")
 
-    def usual(measure: str) -> Column:
+    def usual(name: str) -> Column:
         """The network's mean, plus each factor's difference from it as far as it is trusted."""
-        mean, support = of_network(f"{measure} / hours"), F.col("hours") + _HALF_TRUST
-        return mean + F.sum(F.col(measure) / support) - mean * F.sum(F.col("hours") / support)
-
-    spread = F.sqrt(of_network("abs(square / hours - pow(delay / hours, 2))"))
+        mean = of_factor("network", f"{name}_sum / {name}_hours")
+        total, hours = F.col(f"{name}_sum"), F.col(f"{name}_hours")
+        support = hours + _HALF_TRUST
+        return mean + F.sum(total / support) - mean * F.sum(hours / support)
+
+    def spread(name: str, factor: str) -> Column:
+        variance = f"{name}_squares / {name}_hours - pow({name}_sum / {name}_hours, 2)"
+        return F.sqrt(F.abs(of_factor(factor, variance)))
+
+    scores = {
+        "delay_score": f"({values['delay']} - usual_delay_seconds) / delay_spread",
+        "post_score": "(rider_posts - usual_posts) / greatest(post_spread, sqrt(usual_posts + .5))",
+    }
     return (
         lookup(by_factor, history, keys)
         .groupBy(*signals.columns)
         .agg(
             usual("delay").alias("usual_delay_seconds"),
             F.greatest(usual("posts"), F.lit(0.0)).alias("usual_posts"),
-            F.greatest(spread, F.lit(_LEAST_SPREAD)).alias("spread"),
-            of_network("hours").alias("hours"),
+            F.greatest(spread("delay", "network"), F.lit(_LEAST_SPREAD)).alias("delay_spread"),
+            spread("posts", "route").alias("post_spread"),
+            of_factor("network", "delay_hours").alias("hours"),
         )
         .where(F.col("hours") >= rules.least_history)
-        .withColumn("delay_score", F.expr("(mean_delay_seconds - usual_delay_seconds) / spread"))
-        .withColumn("post_score", F.expr("(rider_posts - usual_posts) / sqrt(usual_posts + 0.5)"))
-        .drop("spread", "hours")
+        .withColumns({name: F.expr(score) for name, score in scores.items()})
+        .drop("delay_spread", "post_spread", "hours")
     )
 
 
 def raise_alerts(scored: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
-    """The unusual hours, with the ``evidence``: ``delays_and_posts``, or ``delays`` alone."""
+    """The unusual hours, with the ``evidence``: ``delays_and_posts``, ``delays`` or ``posts``."""
     delay, posts = F.col("delay_score"), F.col("post_score")
     together = (delay >= rules.delay_with_posts) & (posts >= rules.posts_with_delay)
-    evidence = F.when(together, "delays_and_posts").when(delay >= rules.delay_alone, "delays")
+    evidence = (
+        F.when(together, "delays_and_posts")
+        .when(delay >= rules.delay_alone, "delays")
+        .when(posts >= rules.posts_alone, "posts")
+    )
     return scored.select(
         "route_short_name",
         "window_start",

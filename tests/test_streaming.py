@@ -134,10 +134,10 @@ def test_a_reply_may_come_before_its_post(spark, tmp_path):
 
 def test_an_alert_needs_more_than_the_weather_explains(spark, tmp_path):
     """Four days of service, in which snow always costs ten minutes. On the last day one hour is as
-    bad in dry weather, and another a little late while riders complain."""
+    bad in dry weather, one is a little late while riders complain, and one has only complaints."""
     hours = [day * DAY + hour * HOUR for day in range(-3, 1) for hour in range(-6, 10)]
     snowy = {start for start in hours if start // HOUR % 24 in (0, 1, 2) and start != -2 * DAY}
-    stuck, grumbled = 5 * HOUR, 7 * HOUR
+    stuck, grumbled, halted = 5 * HOUR, 7 * HOUR, 11 * HOUR
     delays = dict.fromkeys(hours, 30) | dict.fromkeys(snowy, 630) | {stuck: 900, grumbled: 400}
 
     reports = [
@@ -171,7 +171,9 @@ def test_an_alert_needs_more_than_the_weather_explains(spark, tmp_path):
         return tuples(last_day, "window_start", "evidence")
 
     service = [message for start in hours for message in arrivals(start, delays[start], 3)]
-    complaints = [post(n, str(n), grumbled + n, text="Route 7 is stuck") for n in range(4)]
+    times = [*range(grumbled, grumbled + 4), *range(halted, halted + 6)]
+    complaints = [post(time, str(time), time, text="Route 7 is stuck") for time in times]
     found = alerts_after(service, complaints)
-    assert found == [(at(stuck), "delays"), (at(grumbled), "delays_and_posts")]
+    evidence = {stuck: "delays", grumbled: "delays_and_posts", halted: "posts"}
+    assert found == [(at(start), kind) for start, kind in evidence.items()]
     assert alerts_after(arrivals(stuck, 0, 30), []) == found[1:]
