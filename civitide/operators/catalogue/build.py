@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civitide.defaults import OWNER
 from civitide.operators.catalogue import entities, organizations, packages, resources, tags
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from civitide.functions.text import words
 from civitide.functions.times import DAY, instant, seconds_between
 from civitide.operators.joins import lookup
 from civitide.operators.ranking import top_per_key
-from civitide.sinks.scratch import materialize_measured
+from civitide.scratch import materialize_measured
 
 # The days that may pass between changes, for each promised refresh rate.
 REFRESH_DAYS = {

@@ -7,7 +7,7 @@ from civitide.functions.strict_json import document, is_complete, parse_document
 from civitide.functions.text import is_filled, slug
 from civitide.operators.catalogue.entities import blanks_to_null, one_per_name, qualify
 from civitide.operators.joins import lookup
-from civitide.sources.schemas import BOOLEAN, PORTAL, PORTAL_ANSWERS, record
+from civitide.schemas import BOOLEAN, PORTAL, PORTAL_ANSWERS, record
 
 _CALL = ["site_name", "argument"]
 

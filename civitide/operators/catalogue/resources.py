@@ -17,7 +17,7 @@ from civitide.operators.graph import follow_to_roots
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import ordered_list
 from civitide.operators.ranking import latest_per_key
-from civitide.sinks.scratch import materialize_measured
+from civitide.scratch import materialize_measured
 
 PARENT = ["site_name", "parent_id"]
 

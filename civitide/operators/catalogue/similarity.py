@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitide.operators.joins import lookup, tiled_join
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 
 def similar_schemas(dictionaries: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -9,7 +9,7 @@ from civitide.functions.text import blank_to_null, words
 from civitide.operators.catalogue.tags import TagRules
 from civitide.operators.joins import lookup
 from civitide.operators.ranking import first_per_key
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 
 def labelled_texts(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitide.operators.joins import lookup
-from civitide.sinks.scratch import materialize, materialize_measured
+from civitide.scratch import materialize, materialize_measured
 
 # How many joins are chained between two written steps.
 _JUMPS_PER_STEP = 3

@@ -18,8 +18,8 @@ from civitide.operators.conform import Conformed, Feed, Rule, check
 from civitide.operators.fence import with_fenced
 from civitide.operators.ordered import previous, scan
 from civitide.operators.ranking import latest_per_key
-from civitide.sinks.scratch import materialize
-from civitide.sources.schemas import DELIVERY, HEART_RATE, HEARTBEAT
+from civitide.schemas import DELIVERY, HEART_RATE, HEARTBEAT
+from civitide.scratch import materialize
 
 # Where a sample's field is taken from when the sample itself leaves it out.
 _ENVELOPE = {

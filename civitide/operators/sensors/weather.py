@@ -7,7 +7,7 @@ from civitide.functions.strict_json import is_complete, parse_document, value_at
 from civitide.functions.times import date_of_seconds, seconds_between, try_epoch
 from civitide.operators.conform import Conformed, Feed, Rule, check
 from civitide.operators.fence import with_fenced
-from civitide.sources.schemas import DELIVERY, WEATHER
+from civitide.schemas import DELIVERY, WEATHER
 
 # Each column of the flat record, and where it stands in the nested message.
 FLAT_FIELDS = {

@@ -9,7 +9,7 @@ from civitide.functions.times import HOUR
 from civitide.operators.graph import follow_to_roots, page_rank
 from civitide.operators.joins import as_of_join, lookup
 from civitide.operators.social.reports import OFFICIAL_ACCOUNTS, is_official
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 # An official reply counts as a response to a rider's post for this long.
 RESPONSE_SECONDS = 2 * HOUR

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.times import try_epoch
 from civitide.operators.conform import Conformed, Feed, Rule, check, required
-from civitide.sources.schemas import POST
+from civitide.schemas import POST
 
 # The fields that a post may leave out.
 OPTIONAL_FIELDS = (

@@ -9,7 +9,7 @@ from civitide.defaults import ZONE
 from civitide.functions.times import MINUTE, period_number, wall_clock
 from civitide.operators.ordered import following, previous, rows_after, rows_before, scan
 from civitide.operators.ranking import latest_per_key
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 # The transit agency's own accounts; the first posts its service notices.
 OFFICIAL_ACCOUNTS = ("TTCnotices", "TTChelps", "TTCNewsroom", "TTCplanning")

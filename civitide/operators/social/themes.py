@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.text import words
 from civitide.operators.social.reports import OFFICIAL_ACCOUNTS, content, is_official
-from civitide.sinks.scratch import materialize_measured
+from civitide.scratch import materialize_measured
 
 # Links, handles, HTML entities and route numbers say where and to whom, not what about.
 _NOT_THEMATIC = r"(?i)https?://\S+|@\w+|&\w+;|\broute \d\w*"

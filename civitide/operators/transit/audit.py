@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civitide.functions.text import is_filled
 from civitide.operators.ordered import previous, scan
 from civitide.operators.transit.timetable import newest_extract, newest_rows, sequence_block
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 
 def sequence_violations(stop_times: DataFrame, shapes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,15 @@ def route_type_label(code: ColumnOrName) -> Column:
     return F.coalesce(*[F.when(column(code) == known, name) for known, name in ROUTE_TYPES.items()])
 
 
-def next_scheduled_arrivals(
+class DaySchedule(NamedTuple):
+    """What is left of one day's timetable: its calls, and the versions of stops and routes."""
+
+    calls: DataFrame
+    stops: DataFrame
+    routes: DataFrame
+
+
+def day_schedule(
     trips: DataFrame,
     stop_times: DataFrame,
     stops: DataFrame,
@@ -61,8 +70,8 @@ def next_scheduled_arrivals(
     zone: str = ZONE,
     services: DataFrame | None = None,
     overnight: bool = False,
-) -> DataFrame:
-    """Today's next departure for each route name, direction and stop code, latest first.
+) -> DaySchedule:
+    """The departures from ``as_of`` on; good for any later moment of the same local day.
 
     All extracts in the tables count. By default the day of the week picks the service, and times
     from 24:00:00 on are ignored. Pass the calendar's active ``services`` to respect holidays, and
@@ -80,21 +89,23 @@ def next_scheduled_arrivals(
         "route_long_name",
         route_type_label("route_type").alias("route_type"),
     ).distinct()
+    calls = _upcoming_calls(trip_versions, stop_times, as_of, zone, services, overnight)
+    return DaySchedule(calls, stop_versions, route_versions)
+
 
+def next_scheduled_arrivals(day: DaySchedule, as_of: datetime) -> DataFrame:
+    """The day's next departure for each route name, direction and stop code, latest first."""
     # Every tie-breaker of the call comes before those of its stop and route, so the calls can be
     # reduced to one per route, direction and stop before they meet the other two tables.
     call_order = ["scheduled_at", "stop_sequence", "trip_headsign"]
     name_order = ["route_long_name", "stop_name", "longitude", "latitude", "route_type"]
+    shown_as = ["route_short_name", "direction_id", "stop_code"]
     return (
-        _upcoming_calls(trip_versions, stop_times, as_of, zone, services, overnight)
+        day.calls.where(F.col("scheduled_at") >= instant(as_of))
         .transform(first_per_key, ["route_id", "direction_id", "stop_id"], call_order)
-        .join(stop_versions, "stop_id")
-        .join(route_versions, "route_id")
-        .transform(
-            first_per_key,
-            ["route_short_name", "direction_id", "stop_code"],
-            call_order + name_order,
-        )
+        .join(day.stops, "stop_id")
+        .join(day.routes, "route_id")
+        .transform(first_per_key, shown_as, call_order + name_order)
         .select(
             "route_short_name",
             "route_long_name",

@@ -9,7 +9,7 @@ from civitide.functions.text import blank_to_null, csv_fields
 from civitide.functions.times import calendar_date
 from civitide.operators.fence import with_fenced
 from civitide.operators.ranking import latest_per_key
-from civitide.sources.schemas import CALENDAR_TABLES, WEEKDAYS
+from civitide.schemas import CALENDAR_TABLES, WEEKDAYS
 
 # What a line of each file must hold, besides as many fields as the header.
 _REQUIRED = {

@@ -12,7 +12,7 @@ from civitide.operators.social.trends import mentioned_routes
 from civitide.operators.spatial import nearest_within
 from civitide.operators.transit.delays import punctuality
 from civitide.operators.transit.feed import located_tags
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 # How far away and how old a weather observation may be and still speak for a stop.
 WEATHER_METRES = 25_000.0

@@ -10,8 +10,8 @@ from civitide.functions.text import plain_decimal
 from civitide.functions.times import HOUR, to_epoch_micros, try_epoch
 from civitide.operators.conform import Conformed, Feed, Rule, check, required
 from civitide.operators.joins import lookup
-from civitide.sinks.scratch import materialize
-from civitide.sources.schemas import PREDICTION
+from civitide.schemas import PREDICTION
+from civitide.scratch import materialize
 
 _EPOCH_FIELDS = ("arriving_on_epoch_time", "published_epoch_time")
 

@@ -10,7 +10,7 @@ from civitide.defaults import ZONE
 from civitide.functions.times import MINUTE, local_hour
 from civitide.operators.joins import lookup
 from civitide.operators.transit.delays import ARRIVAL, final_predictions
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 # A final prediction made at most this many minutes ahead is trusted as the true arrival.
 SETTLED_MINUTES = 3

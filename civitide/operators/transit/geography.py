@@ -21,7 +21,7 @@ from civitide.operators.transit.timetable import (
     sequence_block,
     timed_calls,
 )
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 _POINT_ORDER = ["shape_pt_sequence", "shape_pt_lat", "shape_pt_lon"]
 

@@ -8,7 +8,7 @@ from civitide.functions.times import MINUTE, local_hour, period_number, seconds_
 from civitide.operators.ordered import previous, scan
 from civitide.operators.transit.delays import ARRIVAL, punctuality
 from civitide.operators.transit.timetable import newest_extract
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 # A vehicle is bunched when it follows the one ahead by less than this part of the planned gap.
 _BUNCHED_BELOW = 0.25

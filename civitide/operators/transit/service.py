@@ -22,8 +22,8 @@ from civitide.operators.transit.timetable import (
     timed_calls,
     trip_spans,
 )
+from civitide.scratch import materialize_measured
 from civitide.session import run_together
-from civitide.sinks.scratch import materialize_measured
 
 _PROFILE_PERIOD = 3 * HOUR
 

@@ -12,7 +12,7 @@ from civitide.functions.times import clock_seconds
 from civitide.operators.fence import with_fenced
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import following, previous, rows_after, rows_before, scan
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 
 # What the schedule format assumes for a field that is left empty.
 _FORMAT_DEFAULTS = {

@@ -1,6 +1,8 @@
 """Loading harvests into the stored catalogue."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from civitide.plans import inputs
 from civitide.sinks.catalogue_store import CatalogueStore
 from civitide.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 _HARVEST = ("portal_packages", "portal_replies")
 _SUMMARY = ("name", "ckan_site_name", "ckan_id", "owner", "description", "parent_qualified_name")
 
@@ -61,13 +65,20 @@ def catalogue_refresh(
     data_dir: str,
     store: str | None = None,
     later_from: datetime = datetime(2024, 1, 12, tzinfo=timezone.utc),
+    update: bool = True,
+    create: bool = True,
 ) -> DataFrame:
-    """Load an earlier and then a later harvest, and say what the later did to each entity."""
+    """Load an earlier and then a later harvest, and say what the later did to each entity.
+
+    Without ``update`` the later one only retrieves what is stored. Without ``create`` it fails on
+    anything that is not, and leaves the earlier catalogue in place.
+    """
     visits, replies = read_tables(spark, data_dir, *_HARVEST)
     catalogue = CatalogueStore(spark, inputs.store_or_scratch(spark, store))
     is_later = F.col("fetched_at") >= instant(later_from)
-    for harvest in (visits.where(~is_later), visits.where(is_later)):
-        catalogue.load(harvest, replies, FULL_LOAD)
+    catalogue.load(visits.where(~is_later), replies, FULL_LOAD)
+    options = replace(FULL_LOAD, update=update, create=create)
+    catalogue.load(visits.where(is_later), replies, options)
     return listing(catalogue.entities(), *_SUMMARY, "action")
 
 
@@ -76,4 +87,10 @@ def _loaded(
 ) -> CatalogueStore:
     catalogue = CatalogueStore(spark, inputs.store_or_scratch(spark, store))
     catalogue.load(*read_tables(spark, data_dir, *_HARVEST), options)
+    if log.isEnabledFor(logging.INFO):
+        unanswered = catalogue.table("unanswered_organizations").count()
+        log.info("Listed organizations without an answer: %d", unanswered)
+        if not options.skip_packages:
+            for portal in catalogue.table("counts").toLocalIterator():
+                log.info("Loaded %s", portal.asDict())
     return catalogue

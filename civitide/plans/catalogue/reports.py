@@ -19,7 +19,7 @@ from civitide.operators.catalogue import (
 )
 from civitide.operators.catalogue.build import CatalogueBuild
 from civitide.plans import inputs
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.tables import read_table, read_tables
 

@@ -8,8 +8,8 @@ from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.social.feed import POSTS
 from civitide.operators.transit import calendar
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.scratch import scratch_path
 from civitide.sinks.feed_table import FeedTable
-from civitide.sinks.scratch import scratch_path
 from civitide.sources.replay import in_batches, stream_table
 from civitide.sources.tables import read_table, read_tables
 from civitide.streaming import runner
@@ -53,10 +53,11 @@ def upsert_in_batches(
     spark: SparkSession, data_dir: str, feed: Feed, by: str, store: str | None, batches: int
 ) -> DataFrame:
     """Apply a feed's raw messages to its stored table in ranges of ``by``; return the table."""
-    table = FeedTable(spark, store_or_scratch(spark, store), feed)
+    stored = FeedTable(spark, store_or_scratch(spark, store), feed)
     for batch in in_batches(read_table(spark, data_dir, CARRIERS[feed]), by, batches):
-        table.apply(batch)
-    return table.read()
+        stored.apply(batch)
+    stored.table.tidy()
+    return stored.read()
 
 
 def catch_up(
@@ -78,4 +79,7 @@ def stream_into_table(
 ) -> DataFrame:
     """Stream a feed's raw messages into its stored table; return the table."""
     store = store_or_scratch(spark, store)
-    return catch_up(spark, data_dir, CARRIERS[feed], FeedTable(spark, store, feed), store, batches)
+    stored = FeedTable(spark, store, feed)
+    catch_up(spark, data_dir, CARRIERS[feed], stored, store, batches)
+    stored.table.tidy()
+    return stored.read()

@@ -19,7 +19,8 @@ def next_scheduled_arrivals(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, zone: str = ZONE
 ) -> DataFrame:
     """Today's next scheduled departure for each route, direction and stop."""
-    return boards.next_scheduled_arrivals(*inputs.schedule(spark, data_dir), as_of, zone)
+    day = boards.day_schedule(*inputs.schedule(spark, data_dir), as_of, zone)
+    return boards.next_scheduled_arrivals(day, as_of)
 
 
 def next_predicted_arrivals(
@@ -63,7 +64,8 @@ def calendar_delay_board(
     )
     newest = map(newest_rows, inputs.schedule(spark, data_dir))
     services = inputs.services(spark, data_dir)
-    scheduled = boards.next_scheduled_arrivals(*newest, as_of, zone, services, overnight=True)
+    day = boards.day_schedule(*newest, as_of, zone, services, overnight=True)
+    scheduled = boards.next_scheduled_arrivals(day, as_of)
     return boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late=True)
 
 

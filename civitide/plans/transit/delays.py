@@ -12,7 +12,7 @@ from civitide.operators.social.reports import post_report
 from civitide.operators.transit import conditions, delays, forecasts, performance
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.plans import inputs
-from civitide.sinks.scratch import materialize
+from civitide.scratch import materialize
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.tables import read_table, read_tables
 

@@ -6,10 +6,10 @@ from civitide.defaults import BATCHES
 from civitide.operators.transit import calendar
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.plans import inputs
+from civitide.schemas import NETWORK_TABLES
+from civitide.scratch import materialize
 from civitide.sinks.extracts import ExtractStore
-from civitide.sinks.scratch import materialize
 from civitide.sources.schedule_text import calendar_tables, store_text_tables
-from civitide.sources.schemas import NETWORK_TABLES
 from civitide.sources.tables import read_table
 
 

@@ -1,5 +1,6 @@
 """The arrival feed as a stream. Each plan catches up with the raw table and returns its result."""
 
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.transit.delays import scheduled_offsets
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.plans import inputs
+from civitide.scratch import materialize
 from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
-from civitide.sinks.scratch import materialize
 from civitide.sources.replay import stream_table
 from civitide.sources.tables import read_tables
 from civitide.streaming import runner
@@ -41,9 +42,10 @@ def stream_delay_board(
     store = inputs.store_or_scratch(spark, store)
     feed_stops = materialize(inputs.current(spark, data_dir, FEED_STOPS))
     board = DelayBoard(spark, store, feed_stops, inputs.schedule(spark, data_dir), zone, as_of)
-    inputs.catch_up(spark, data_dir, _FEED, board, store, batches)
-    if board.as_of < board.until:
-        board.refresh(as_of)
+    with closing(board):
+        inputs.catch_up(spark, data_dir, _FEED, board, store, batches)
+        if board.as_of < board.until:
+            board.refresh(as_of)
     return board.read()
 
 

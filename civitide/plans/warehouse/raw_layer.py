@@ -10,11 +10,11 @@ from civitide.operators.social.feed import POSTS
 from civitide.operators.transit import calendar
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.plans import inputs
+from civitide.schemas import CALENDAR_TABLES, NETWORK_TABLES
 from civitide.session import run_together
 from civitide.sinks import warehouse
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.replay import stream_table
-from civitide.sources.schemas import CALENDAR_TABLES, NETWORK_TABLES
 from civitide.sources.tables import read_table
 from civitide.streaming import ingest, runner
 

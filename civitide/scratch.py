@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from civitide.sinks import files
+from civitide import files
 
 
 @cache

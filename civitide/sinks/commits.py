@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from civitide.sinks import files
+from civitide import files
 
 MARKER = "_COMMITTED"
 

@@ -7,11 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitide import files
 from civitide.functions.times import from_epoch_micros, in_utc
+from civitide.schemas import SCHEDULE_TABLES
 from civitide.session import run_together
-from civitide.sinks import files
 from civitide.sinks.commits import Commits
-from civitide.sources.schemas import SCHEDULE_TABLES
 
 _UNDATED = "undated"
 

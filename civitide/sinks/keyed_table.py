@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civitide import files
 from civitide.operators.joins import lookup
 from civitide.operators.ranking import latest_per_key
-from civitide.sinks import files
 from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
 
 # Takes rows and gives some of them, with the same columns.
@@ -69,7 +69,8 @@ class KeyedTable:
 
         The stored rows in ``replacing`` are deleted unless ``rows`` brings their key again.
         """
-        self._merge_outgrown()
+        if len(self._live()) >= self.loose_folders:
+            self.tidy()
         changes = rows.selectExpr("*", "true AS _present")
         if replacing is not None:
             gone = replacing.selectExpr(*self.keys, *self.version, "false AS _present")
@@ -79,6 +80,14 @@ class KeyedTable:
         self._schema = changes.schema
         return _present(self.spark.read.schema(self._schema).parquet(path))
 
+    def tidy(self) -> None:
+        """Merge the folders from the oldest that is no larger than all newer ones together."""
+        live = self._live()
+        sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
+        outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+        if outgrown:
+            self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
+
     def compact(self) -> str:
         """Merge everything into one folder with one row per key, for readers of plain Parquet."""
         self._merge(self._live(), whole=True)
@@ -130,14 +139,6 @@ class KeyedTable:
             live.append(commit)
         return live
 
-    def _merge_outgrown(self) -> None:
-        live = self._live()
-        if len(live) >= self.loose_folders:
-            sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
-            outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
-            if outgrown:
-                self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
-
     def _has_merged(self) -> bool:
         return any(commit.label != _BATCH for commit in self._live())
 

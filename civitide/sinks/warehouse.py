@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitide.sinks import files
+from civitide import files
 from civitide.sinks.report_views import quoted, report_views
 from civitide.sinks.snapshots import Snapshots
 

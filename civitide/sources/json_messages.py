@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from civitide.functions.strict_json import document, is_well_typed, parse_document
 from civitide.operators.conform import Conformed, Rule, check
 from civitide.operators.social.feed import to_table_types
-from civitide.sources.schemas import POST, WIRE_POST
+from civitide.schemas import POST, WIRE_POST
 from civitide.sources.text_files import group_by_first_line
 
 

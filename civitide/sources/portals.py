@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from civitide import schemas
 from civitide.functions.text import is_filled, says_true
 from civitide.operators.catalogue.organizations import answers, listed_organizations, mark_answers
 from civitide.sinks.commits import Commits
-from civitide.sources import schemas
 
 # Takes a URL and gives the HTTP status and the body, both None if there was no reply.
 Fetch = Callable[[str], tuple[int | None, str | None]]

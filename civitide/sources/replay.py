@@ -6,10 +6,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitide import files
 from civitide.defaults import BATCHES
-from civitide.sinks import files
+from civitide.schemas import TIMESTAMP
 from civitide.sinks.commits import Commits
-from civitide.sources.schemas import TIMESTAMP
 from civitide.sources.tables import read_table, table_path
 
 # The least compressed input that is worth a task of its own.

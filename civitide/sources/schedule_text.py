@@ -15,9 +15,9 @@ from civitide.functions.times import calendar_date, instant
 from civitide.operators.fence import fence
 from civitide.operators.profiling import profile_tables
 from civitide.operators.transit import calendar
+from civitide.schemas import CALENDAR_TABLES, DATE, SCHEDULE_TABLES, TEXT, TIMESTAMP, record
 from civitide.session import run_together
 from civitide.sinks.snapshots import Snapshots
-from civitide.sources.schemas import CALENDAR_TABLES, DATE, SCHEDULE_TABLES, TEXT, TIMESTAMP, record
 from civitide.sources.text_files import group_by_first_line
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXX"

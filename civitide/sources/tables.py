@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitide.sinks import files
-from civitide.sources.schemas import RAW_TABLES
+from civitide import files
+from civitide.schemas import RAW_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from civitide.sinks.files import as_literal
+from civitide.files import as_literal
 
 
 def group_by_first_line(spark: SparkSession, path: str, layout: Column) -> dict[object, list[str]]:

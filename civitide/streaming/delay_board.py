@@ -1,13 +1,13 @@
 """The stored delay board, refreshed as predictions arrive and the clock advances."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
-from civitide.functions.times import from_epoch_micros, in_utc, to_epoch_micros
+from civitide.functions.times import date_in, from_epoch_micros, in_utc, to_epoch_micros
 from civitide.operators.transit import boards
 from civitide.operators.transit.feed import PREDICTIONS
 from civitide.session import run_together
@@ -44,6 +44,7 @@ class DelayBoard:
         self.zone = zone
         self.until = until and in_utc(until)
         self._boards = Snapshots(spark, f"{root}/{self.name}")
+        self._cached: dict[date, boards.DaySchedule] = {}
 
     @property
     def as_of(self) -> datetime | None:
@@ -66,7 +67,7 @@ class DelayBoard:
         ahead = self.predictions.table.read_where(partial(boards.upcoming, as_of=as_of))
         board = boards.delay_board(
             boards.next_predicted_arrivals(ahead, self.feed_stops, as_of),
-            boards.next_scheduled_arrivals(*self.schedule, as_of, self.zone),
+            boards.next_scheduled_arrivals(self._day_schedule(as_of), as_of),
             as_of,
             self.zone,
         )
@@ -75,3 +76,18 @@ class DelayBoard:
     def read(self) -> DataFrame:
         """The last finished board."""
         return boards.in_board_order(self._boards.read("board"))
+
+    def close(self) -> None:
+        """Let go of the cached timetable."""
+        for day in self._cached.values():
+            day.calls.unpersist()
+        self._cached = {}
+
+    def _day_schedule(self, as_of: datetime) -> boards.DaySchedule:
+        """Calls are joined to their trips once a day, not once per batch."""
+        today = date_in(as_of, self.zone)
+        if today not in self._cached:
+            self.close()
+            self._cached[today] = boards.day_schedule(*self.schedule, as_of, self.zone)
+            self._cached[today].calls.persist()
+        return self._cached[today]

@@ -12,7 +12,7 @@ from civitide.operators.sensors.heart_rate import conform_heartbeats
 from civitide.operators.sensors.weather import conform_weather
 from civitide.operators.social.feed import conform_posts
 from civitide.operators.transit.feed import conform_predictions
-from civitide.sources.schemas import DELIVERY
+from civitide.schemas import DELIVERY
 from civitide.streaming.runner import checkpointed
 
 # Each topic, the raw table that carries it, and how its messages become typed rows.

@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
         # Far from both UTC and the network's zone, so that any dependence on it shows.
         "spark.sql.session.timeZone": "Asia/Tokyo",
         "spark.ui.showConsoleProgress": "false",

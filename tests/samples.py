@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from civitide.defaults import AS_OF
 from civitide.operators.social.feed import OPTIONAL_FIELDS
-from civitide.sources.schemas import BOOLEAN, LONG, POST, TEXT
+from civitide.schemas import BOOLEAN, LONG, POST, TEXT
 from tests.support import utc
 
 NOW_MILLIS = int(AS_OF.timestamp()) * 1000

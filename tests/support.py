@@ -1,10 +1,8 @@
 """Building small inputs and comparing results."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -16,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civitide.plans.definitions import expand
-from civitide.sources.schemas import RAW_TABLES
+from civitide.schemas import RAW_TABLES
 from civitide.sources.tables import table_path
 
 
@@ -65,9 +63,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after an action on ``rows`` itself, the one that was really run."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    # ``explain`` prints, and capturing that is not safe while other threads run.
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def sql_records(data_dir: str, statement: str) -> list[dict]:

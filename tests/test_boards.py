@@ -30,7 +30,7 @@ def scheduled(spark, trips, calls, as_of=AS_OF, **options):
     stops = frame(spark, "stops", [samples.stop()])
     routes = frame(spark, "routes", [samples.route()])
     schedule = frame(spark, "trips", trips), frame(spark, "stop_times", calls), stops, routes
-    return boards.next_scheduled_arrivals(*schedule, as_of, **options)
+    return boards.next_scheduled_arrivals(boards.day_schedule(*schedule, as_of, **options), as_of)
 
 
 def predicted(spark, messages, **options):

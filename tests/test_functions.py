@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitide.defaults import ZONE
 from civitide.functions import geo, strict_json, text, times
 from civitide.operators.transit.boards import delay_category
-from civitide.sources.schemas import LONG, TEXT, record
+from civitide.schemas import LONG, TEXT, record
 from tests.support import frame, records, utc
 
 

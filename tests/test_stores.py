@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitide.operators.transit.feed import PREDICTIONS
+from civitide.scratch import materialize, scratch_path
 from civitide.sinks.extracts import ExtractStore
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.keyed_table import KeyedTable
-from civitide.sinks.scratch import materialize, scratch_path
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.replay import in_batches
 from tests.samples import EXTRACT, OLD_EXTRACT, prediction, trip
@@ -42,14 +42,17 @@ def test_the_greatest_version_wins_through_merges(spark, tmp_path):
 
 
 def test_replaced_rows_stay_gone_until_they_come_again(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], loose_folders=2)
-    table.upsert(spark.range(5000).selectExpr("int(id) AS key", "0 AS version", "'old' AS value"))
-    few = spark.range(3).selectExpr("int(id) AS key")
-    table.upsert(frame(spark, ROWS, [(0, 0, "new")]), replacing=few)
-    for _ in range(2):
-        table.upsert(frame(spark, ROWS, [(2, 0, "back")] * 9))
-    assert table.superseded()
-    assert tuples(table.read_keys(few), "key", "value") == [(0, "new"), (2, "back")]
+    def rows(start: int, end: int, value: str):
+        return spark.range(start, end, numPartitions=1).selectExpr("id AS key", f"'{value}' value")
+
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(rows(0, 50_000, "old"))
+    table.upsert(rows(0, 1, "new"), replacing=rows(0, 3, "any"))
+    table.upsert(rows(2, 2000, "back"))
+    for step, folders_merged in ((table.read, 0), (table.tidy, 2), (table.compact, 4)):
+        step()
+        assert len(table.superseded()) == folders_merged
+        assert tuples(table.read().where("key < 3")) == [(0, "new"), (2, "back")]
 
 
 def test_a_writer_clears_only_its_own_outdated_folders(spark, tmp_path):

@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from civitide.cli import build_parser
+from civitide.schemas import FEED_STOP, POST, WIRE_POST
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.json_messages import decode, read_post_files
 from civitide.sources.schedule_text import read_text_table
-from civitide.sources.schemas import FEED_STOP, POST, WIRE_POST
 from tests.samples import CALENDAR_HEADER, EXTRACT, at, post
 from tests.support import frame, records, tuples, utc
 
