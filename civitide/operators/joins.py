@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds much of the data.
 
-Nothing in this library forces a broadcast. Spark broadcasts a side when its measured size is
-under the session's threshold, and shuffles it otherwise.
+The only broadcast that this library forces is the bitmap of :func:`sieve`, whose size is fixed.
+Spark broadcasts any other side when its size is under the session's threshold, and else shuffles.
 """
 
 import math
@@ -16,6 +16,9 @@ from civitide.operators.fence import fence
 # How many rows of one key share a task in a many-to-many join.
 TILE_ROWS = 512
 
+# The most 64-bit words in the bitmap of a sieve: 16 MB of bits, good for tens of millions of keys.
+_SIEVE_WORDS = 2**21
+
 # How many time buckets cover the tolerance of an as-of join.
 _BUCKETS = 6
 
@@ -32,6 +35,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return fence(rows.join(fence(table, *keys), keys, how), *keys)
 
 
+def sieve(rows: DataFrame, values: DataFrame, words: int = _SIEVE_WORDS) -> DataFrame:
+    """Drop, without shuffling ``rows``, most of those that agree with no row of ``values``.
+
+    This goes before a join of a huge table to keys that may be too many to broadcast. Each key
+    sets one bit of a bitmap, which has at most ``words`` rows however many keys there are. A row
+    that matches always passes; with more keys, so do more that don't.
+    """
+    hashed = F.xxhash64(*values.columns)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    same_types = values.to(rows.select(*values.columns).schema.toNullable())
+    bitmap = same_types.groupBy(word.alias("_word")).agg(marks.alias("_marks"))
+    is_marked = (word == F.col("_word")) & (F.bit_get("_marks", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -34,8 +34,10 @@ def content() -> Column:
     return F.coalesce("full_text", "text")
 
 
-def post_report(posts: DataFrame, accounts: Sequence[str] = OFFICIAL_ACCOUNTS) -> DataFrame:
-    """Every post with its handle, link, content, flags and type. It needs no shuffle."""
+def post_report(
+    posts: DataFrame, accounts: Sequence[str] = OFFICIAL_ACCOUNTS, also: Sequence[str] = ()
+) -> DataFrame:
+    """Every post with its handle, link, content, flags and type, and the columns in ``also``."""
     is_retweet, is_reply = F.isnotnull("retweet_of_id"), F.isnotnull("in_reply_to_id")
     post_type = F.when(is_reply, "reply").when(is_retweet, "retweet").otherwise("first")
     return posts.select(
@@ -69,6 +71,7 @@ def post_report(posts: DataFrame, accounts: Sequence[str] = OFFICIAL_ACCOUNTS) -
         "possibly_sensitive",
         "id",
         "timestamp_ms",
+        *also,
     )
 
 

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -30,6 +32,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(context, shared)}/{purpose}-{uuid4().hex}"
 
 
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and read that."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and read that.
 
@@ -37,9 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     leaves later steps able to prune columns, and gives the planner the table's true size when it
     decides whether to broadcast it.
     """
+    return save_table(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for streams, whose application never ends."""
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield save_table(rows, path)
+    finally:
+        files.remove_own_folder(rows.sparkSession, path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

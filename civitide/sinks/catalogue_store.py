@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from civitide.operators.catalogue import entities, organizations, resources, tags
 from civitide.operators.catalogue.build import CatalogueBuild, LoadOptions
+from civitide.scratch import save_table
 from civitide.session import run_together
 from civitide.sinks.commits import Commits
-from civitide.sinks.snapshots import save_table
 
 _RESOURCE_TYPES = (entities.FILE_RESOURCE, entities.DATASTORE_RESOURCE)
 

@@ -39,6 +39,7 @@ class Commits:
         self.keep_seconds = keep_seconds
         # The folders that this object made, and when each may go.
         self._made_here: dict[str, float] = {}
+        self._sizes: dict[str, int] = {}
 
     def all(self) -> list[Commit]:
         """Every commit, oldest first."""
@@ -59,6 +60,12 @@ class Commits:
             raise FileNotFoundError(f"Nothing has been committed under {self.root}.")
         return latest.path
 
+    def size_in_bytes(self, commit: Commit) -> int:
+        """The size of a commit's files. It never changes, so they are listed only once."""
+        if commit.path not in self._sizes:
+            self._sizes[commit.path] = files.size_in_bytes(self.spark, commit.path)
+        return self._sizes[commit.path]
+
     @contextmanager
     def write(self, label: str = "all") -> Iterator[str]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
@@ -80,3 +87,4 @@ class Commits:
         for path in [path for path, due in self._made_here.items() if due <= now]:
             files.remove_own_folder(self.spark, path)
             del self._made_here[path]
+            self._sizes.pop(path, None)

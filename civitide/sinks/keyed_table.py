@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civitide import files
-from civitide.operators.joins import lookup
+from civitide.operators.joins import lookup, sieve
 from civitide.operators.ranking import latest_per_key
 from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
 
@@ -21,10 +20,8 @@ _BATCH = "batch"
 # A lookup in more periods than this reads the whole table instead of listing them.
 _MOST_PERIODS = 1000
 
-
-def matching(values: DataFrame) -> Filter:
-    """A filter for the rows that agree with some row of ``values`` in all its columns."""
-    return lambda rows: lookup(rows, values.distinct(), values.columns, "left_semi")
+# From this size on, a table is sieved before a lookup, so that it is never shuffled whole.
+SIEVE_FROM_BYTES = 64 * 2**20
 
 
 class KeyedTable:
@@ -83,7 +80,7 @@ class KeyedTable:
     def tidy(self) -> None:
         """Merge the folders from the oldest that is no larger than all newer ones together."""
         live = self._live()
-        sizes = [files.size_in_bytes(self.spark, commit.path) for commit in live]
+        sizes = self._sizes(live)
         outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
         if outgrown:
             self._merge(live[outgrown[0] :], whole=outgrown[0] == 0)
@@ -104,14 +101,24 @@ class KeyedTable:
         is_merged = len(live) == 1 and live[0].label != _BATCH
         return _present(rows if is_merged else self._winners(rows)).drop("_commit")
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted``, whose columns are some or all of the key."""
+    def matching(self, values: DataFrame) -> Filter:
+        """A filter for this table's rows that agree with a row of ``values`` in all its columns."""
+        is_large = sum(self._sizes(self._live())) >= SIEVE_FROM_BYTES
         period, in_periods = self.keys[0], F.lit(True)
-        if self.by_period and period in wanted.columns and self._has_merged():
-            periods = wanted.select(period).distinct().take(_MOST_PERIODS + 1)
+        if is_large and self.by_period and period in values.columns:
+            periods = values.select(period).distinct().take(_MOST_PERIODS + 1)
             if len(periods) <= _MOST_PERIODS:
                 in_periods = F.col(period).isin([number for (number,) in periods])
-        return self.read_by_key(lambda rows: rows.where(in_periods).transform(matching(wanted)))
+
+        def select(rows: DataFrame) -> DataFrame:
+            likely = sieve(rows.where(in_periods), values) if is_large else rows
+            return lookup(likely, values.distinct(), values.columns, "left_semi")
+
+        return select
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match ``wanted``, whose columns are some or all of the key."""
+        return self.read_by_key(self.matching(wanted))
 
     def candidates(self, select: Filter) -> DataFrame:
         """All rows that pass a filter, and maybe outdated ones that did. Nothing is ranked."""
@@ -139,8 +146,8 @@ class KeyedTable:
             live.append(commit)
         return live
 
-    def _has_merged(self) -> bool:
-        return any(commit.label != _BATCH for commit in self._live())
+    def _sizes(self, commits: list[Commit]) -> list[int]:
+        return [self._commits.size_in_bytes(commit) for commit in commits]
 
     def _merge(self, commits: list[Commit], whole: bool) -> None:
         """Deletions must be kept for as long as an older folder may hold the deleted row."""

@@ -5,16 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitide.scratch import save_table
 from civitide.session import run_together
 from civitide.sinks.commits import Commits
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and read that."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 class Snapshots:
     """Named tables that are written together. Readers see all of one write or all of the last."""
 

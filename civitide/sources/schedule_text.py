@@ -7,6 +7,7 @@ from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -22,6 +23,9 @@ from civitide.sources.text_files import group_by_first_line
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXX"
 
+# The tables that a feed may leave out; they are then empty.
+_OPTIONAL_TABLES = ("shapes", "calendar", "calendar_dates")
+
 # Header names that some producers misspell.
 _SPELLINGS = {"shape_dist_travele": "shape_dist_traveled"}
 
@@ -51,8 +55,13 @@ def read_text_table(
     value that its column's type cannot hold. ``multi_line`` allows line breaks in quoted fields,
     at the price of reading each file in a single task.
     """
-    layouts = group_by_first_line(spark, path, F.col("first_line"))
-    layouts = layouts or {",".join(SCHEDULE_TABLES[table].names): [path]}
+    try:
+        layouts = group_by_first_line(spark, path, F.col("first_line"))
+    except AnalysisException as error:
+        if table not in _OPTIONAL_TABLES or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        layouts = {}
+    layouts = layouts or {",".join(SCHEDULE_TABLES[table].names): []}
     headers = {line: [_SPELLINGS.get(n, n) for n in next(csv.reader([line]))] for line in layouts}
     stamp = instant(extract_time) if extract_time else F.col("_time")
     parts = [

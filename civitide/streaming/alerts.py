@@ -8,6 +8,7 @@ from civitide.functions.times import DAY
 from civitide.operators.social.feed import conform_posts
 from civitide.operators.transit import conditions, delays, disruptions
 from civitide.operators.transit.feed import conform_predictions
+from civitide.scratch import temporary_table
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.keyed_table import Filter, KeyedTable
 
@@ -59,16 +60,13 @@ class DisruptionAlerts:
             events = events.withWatermark("happened_at", lateness)
         return disruptions.hourly_signals(events)
 
-    def apply(self, changed: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Store the changed route-hours, and judge again all hours from the earliest of them."""
-        changed.persist()
-        try:
+        with temporary_table(batch) as changed:
             (start,) = changed.select(F.min(F.unix_seconds("window_start"))).first()
             if start is not None or not self.alerts.exists():
                 self._store_hours(changed, start or 0)
                 self._judge_from(start or 0)
-        finally:
-            changed.unpersist()
 
     def read(self) -> DataFrame:
         """One row per route and unusual hour."""

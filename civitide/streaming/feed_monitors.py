@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from civitide.operators.transit import monitoring
 from civitide.operators.transit.feed import conform_predictions
-from civitide.sinks.keyed_table import KeyedTable, matching
+from civitide.scratch import temporary_table
+from civitide.sinks.keyed_table import KeyedTable
 
 
 class RouteActivity:
@@ -56,19 +57,26 @@ class VehicleSessions:
         """Take in one batch of arrival messages."""
         predictions = conform_predictions(messages).valid
         seen = self.sightings.upsert(monitoring.sightings(predictions, self.gap_seconds))
-        slots, affected = seen.select("slot", "vehicle"), None
-        if self.sessions.exists():
-            stored = self.sessions.read_keys(seen.select("vehicle"))
-            adjoining = self._per_slot(stored, margin=1).transform(matching(slots))
-            affected = adjoining.select("vehicle", "session_start", "session_end").distinct()
+        slots = seen.select("slot", "vehicle")
+        if not self.sessions.exists():
+            self.sessions.upsert(self._sessions_in(slots))
+            return
+
+        # Sessions only grow, so one that ever adjoined a slot still does, or is gone.
+        touching = self.sessions.matching(slots)
+        adjoining = self.sessions.candidates(lambda rows: touching(self._per_slot(rows, margin=1)))
+        current = self.sessions.read_keys(adjoining.select(*self.sessions.keys))
+        with temporary_table(current) as affected:
             slots = slots.union(self._per_slot(affected).select("slot", "vehicle"))
-        found = monitoring.vehicle_sessions(self.sightings.read_keys(slots), self.gap_seconds)
-        self.sessions.upsert(found, replacing=affected)
+            self.sessions.upsert(self._sessions_in(slots), replacing=affected)
 
     def read(self) -> DataFrame:
         """One row per vehicle and session, those still open included."""
         return self.sessions.read()
 
+    def _sessions_in(self, slots: DataFrame) -> DataFrame:
+        return monitoring.vehicle_sessions(self.sightings.read_keys(slots), self.gap_seconds)
+
     def _per_slot(self, sessions: DataFrame, margin: int = 0) -> DataFrame:
         slots = monitoring.session_slots(self.gap_seconds, margin)
         return sessions.withColumn("slot", F.explode(slots))

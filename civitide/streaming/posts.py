@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civitide.defaults import ZONE
+from civitide.operators.joins import lookup
 from civitide.operators.social import conversations, reports
 from civitide.operators.social.feed import POSTS, conform_posts
+from civitide.scratch import temporary_table
 from civitide.sinks.feed_table import FeedTable
-from civitide.sinks.keyed_table import KeyedTable, matching
+from civitide.sinks.keyed_table import KeyedTable
 
 
 class PostReport:
-    """The post table and its report. A row is rebuilt from whichever version won in the table."""
+    """The post table and its report.
+
+    The report's rows carry the same version as the posts, so neither table is read to update it.
+    """
 
     name = "post_report"
 
     def __init__(self, spark: SparkSession, root: str):
         self.posts = FeedTable(spark, root, POSTS)
-        self.report = KeyedTable(spark, f"{root}/{self.name}", ["id"])
+        self.report = KeyedTable(spark, f"{root}/{self.name}", POSTS.keys, POSTS.version)
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        delivered = self.posts.apply(messages).select("id")
-        self.report.upsert(reports.post_report(self.posts.table.read_keys(delivered)))
+        self.report.upsert(reports.post_report(self.posts.apply(messages), also=["seq_no"]))
 
     def read(self) -> DataFrame:
         """One row per post."""
-        return self.report.read()
+        return self.report.read().drop("seq_no")
 
 
 class AuthorProfiles:
@@ -44,18 +48,19 @@ class AuthorProfiles:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        batch, table = self.posts.apply(messages), self.posts.table
-        if not self.profiles.exists():
-            self.profiles.upsert(reports.author_profiles(table.read(), self.zone))
+        batch, posts, profiles = self.posts.apply(messages), self.posts.table, self.profiles
+        if not profiles.exists():
+            profiles.upsert(reports.author_profiles(posts.read(), self.zone))
             return
 
         delivered, authors = batch.select("id"), batch.select("user_id")
-        unsettled = self.profiles.candidates(matching(delivered)).select("user_id")
-        shown = self.profiles.candidates(matching(authors)).select("id")
-        older = table.candidates(matching(unsettled)).select("id")
-        contenders = table.read_keys(delivered.union(shown).union(older))
-        of_touched = contenders.transform(matching(authors.union(unsettled)))
-        self.profiles.upsert(reports.author_profiles(of_touched, self.zone), replacing=unsettled)
+        unsettled = profiles.candidates(profiles.matching(delivered)).select("user_id")
+        shown = profiles.candidates(profiles.matching(authors)).select("id")
+        older = posts.candidates(posts.matching(unsettled)).select("id")
+        touched = authors.union(unsettled).distinct()
+        with temporary_table(delivered.union(shown).union(older)) as wanted:
+            contenders = lookup(posts.read_keys(wanted), touched, "user_id", "left_semi")
+            profiles.upsert(reports.author_profiles(contenders, self.zone), replacing=unsettled)
 
     def read(self) -> DataFrame:
         """One row per author with an eligible post."""

@@ -33,6 +33,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def large_tables(monkeypatch) -> None:
+    """Make keyed tables take the steps that they otherwise keep for large ones."""
+    monkeypatch.setattr("civitide.sinks.keyed_table.SIEVE_FROM_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

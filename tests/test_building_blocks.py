@@ -66,6 +66,12 @@ def test_tiled_join_is_a_join_spread_over_tasks(spark):
     assert len({task for key, task in tasks if key == 0}) > 2
 
 
+def test_a_sieve_keeps_every_match_and_little_else(spark):
+    rows, wanted = spark.range(50_000), spark.range(0, 50_000, 100).selectExpr("int(id) AS id")
+    passed = joins.sieve(rows, wanted, words=512)
+    assert set(tuples(wanted)) <= set(tuples(passed)) and passed.count() < 2000
+
+
 def test_as_of_join(spark):
     chance = random.Random(2)
     history = {(chance.choice("aab"), at(chance.randrange(-900, 900) / 2)) for _ in range(40)}

@@ -3,12 +3,13 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from civitide.operators.transit.feed import PREDICTIONS
-from civitide.scratch import materialize, scratch_path
+from civitide.scratch import materialize, scratch_path, temporary_table
 from civitide.sinks.extracts import ExtractStore
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.keyed_table import KeyedTable
@@ -67,7 +68,7 @@ def test_a_writer_clears_only_its_own_outdated_folders(spark, tmp_path):
     assert tuples(table.read()) == [(1, 1, "same")]
 
 
-def test_a_lookup_by_period_reaches_the_scan(spark, tmp_path):
+def test_a_lookup_by_period_reaches_the_scan(spark, tmp_path, large_tables):
     table = KeyedTable(spark, tmp_path, ["day", "id"], by_period=True)
     table.upsert(spark.range(3000).selectExpr("id div 2 AS day", "id"))
     table.compact()
@@ -140,6 +141,13 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_temporary_table_goes_with_its_block(spark):
+    with temporary_table(spark.range(1, numPartitions=1)) as table:
+        (file,) = table.inputFiles()
+        assert tuples(table) == [(0,)]
+    assert not Path(urlsplit(file).path).parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

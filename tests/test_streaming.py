@@ -21,6 +21,8 @@ from tests import samples
 from tests.samples import at, post, prediction
 from tests.support import frame, tuples
 
+pytestmark = pytest.mark.usefixtures("large_tables")
+
 HOUR, DAY = 3600, 86400
 
 

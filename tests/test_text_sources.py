@@ -4,6 +4,8 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from civitide.cli import build_parser
@@ -42,6 +44,13 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert table.rows.count() == 3
 
 
+def test_only_optional_tables_may_be_absent(spark, tmp_path):
+    absent = str(tmp_path / "absent.txt")
+    assert tuples(read_text_table(spark, absent, "shapes").rows) == []
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_text_table(spark, absent, "stops")
+
+
 def test_an_unpacked_feed_is_stored_as_typed_tables(spark, tmp_path):
     files = {
         "agency": "agency_id,agency_name,agency_timezone\nA,Quay Lines,America/Toronto",
