@@ -1,6 +1,6 @@
 """The stored catalogue."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civitide.operators.catalogue import entities, organizations, resources, tags
 from civitide.operators.catalogue.build import CatalogueBuild, LoadOptions
+from civitide.operators.joins import lookup
 from civitide.scratch import save_table
 from civitide.session import run_together
 from civitide.sinks.commits import Commits
@@ -100,7 +101,7 @@ class _Load:
             self._save_cached_copies,
         )
 
-    def _together(self, *steps) -> None:
+    def _together(self, *steps: Callable[[], None]) -> None:
         run_together(self.store.spark, steps)
 
     def _save(self, name: str, rows: DataFrame) -> None:
@@ -146,12 +147,13 @@ class _Load:
         self._save_details("cached_copies", self.build.cached_copies, written, resources.PARENT)
 
     def _save_details(
-        self, name: str, incoming: DataFrame, written: DataFrame, keys: Sequence[str]
+        self, name: str, incoming: DataFrame, written: DataFrame, keys: list[str]
     ) -> None:
         """Rows that belong to an entity are replaced when, and only when, the entity is."""
-        rows, stored = incoming.join(written, list(keys), "left_semi"), self.store.table(name)
+        owners = written.select(*keys).distinct()
+        rows, stored = lookup(incoming, owners, keys, "left_semi"), self.store.table(name)
         if stored is not None:
-            rows = rows.unionByName(stored.join(written, list(keys), "left_anti"))
+            rows = rows.unionByName(lookup(stored, owners, keys, "left_anti"))
         self._save(name, rows)
 
     def _all_resources(self) -> DataFrame:

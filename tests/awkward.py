@@ -180,6 +180,8 @@ def _sensors() -> list[dict]:
             weather(-10800, rain={"oneHour": 0.5}),
             weather(-10800, rain={"oneHour": 0.0}, snow={"threeHours": 2}),
             weather(100, rain="heavy", snow={"oneHour": "1"}, base=7, extra=[1]),
+            {"weather": [1, {"id": "x"}, [2]], "cod": "200", "rain": [{}]} | weather(110),
+            {"weather": {"id": [1]}, "snow": {"oneHour": {"m": 1}, "threeHours": 1}} | weather(120),
             weather(200, name=5),
             weather(300, visibility="far"),
             weather(400, visibility=1.5),

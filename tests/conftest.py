@@ -11,6 +11,12 @@ from civitide.session import build_session
 pytest.register_assert_rewrite("tests.support")
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Start the plans' background runs first and check them last; the other tests go between."""
+    waiting = [item for item in items if "plan_results" in item.fixturenames]
+    items[:] = [*waiting[:1], *[item for item in items if item not in waiting], *waiting[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")

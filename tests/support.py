@@ -1,8 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -83,21 +82,6 @@ def query(data_dir: str, uses: str, statement: str) -> list[dict]:
     return sql_records(data_dir, expand(f"-- uses: {uses}\n{statement}\n"))
 
 
-def run_ahead(request, run: Callable[[str, str], object]) -> Iterator[dict[tuple, Future]]:
-    """Start ``run(name, layer)`` for each selected test of a module, a few at a time.
-
-    Small Spark jobs mostly wait, so running them side by side shortens the suite severalfold.
-    """
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["layer"])
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The two hold the same rows equally often, in any order, up to floating-point error."""
     actual, expected = (

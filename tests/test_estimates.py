@@ -7,11 +7,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civitide.operators.catalogue.topic_model import suggest_topics
 from civitide.operators.social.feed import POSTS
 from civitide.operators.social.themes import discover_themes
+from civitide.operators.social.trends import distinct_authors
 from civitide.operators.transit.forecasts import corrected_predictions
+from civitide.operators.transit.performance import delay_percentiles
 from civitide.plans import all_plans
 from civitide.sinks.snapshots import Snapshots
 from tests.samples import CITY, PROVINCE, at, post
@@ -40,6 +43,17 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
             assert value in delays[max(low - 1, 0) : high]
 
 
+def test_sketches_keep_their_bounds_on_large_groups_from_many_tasks(spark):
+    size = 200_000
+    rows = spark.range(size, numPartitions=16).withColumn("time", F.timestamp_seconds(F.lit(0)))
+    arrivals = rows.selectExpr("'7' AS route_short_name", "time scheduled_at", "id delay_seconds")
+    for *_, p50, p90, p99 in tuples(delay_percentiles(arrivals)):
+        assert np.array([p50, p90, p99]) / size == pytest.approx([0.5, 0.9, 0.99], abs=0.005)
+    posts = rows.selectExpr("'en' AS lang", "time AS timestamp_ms", "id % 70000 AS user_id")
+    (estimates,) = tuples(distinct_authors(posts), "daily_authors", "weekly_authors")
+    assert estimates == pytest.approx((70_000, 70_000), rel=0.05)
+
+
 def test_author_counts_are_within_five_percent(spark, data_dir):
     posts = query(
         data_dir,

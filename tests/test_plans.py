@@ -1,25 +1,20 @@
 """Every plan against its SQL definition: on the test tables, on odd rows, and on no rows."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from civitide.plans import all_plans
 from civitide.plans.definitions import definition, has_definition
 from tests import awkward
-from tests.support import (
-    assert_same_rows,
-    physical_plan,
-    records,
-    run_ahead,
-    sql_records,
-    write_raw_layer,
-)
+from tests.support import assert_same_rows, physical_plan, records, sql_records, write_raw_layer
 
 PLANS = all_plans()
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def layers(data_dir, tmp_path_factory) -> dict[str, str]:
     return {
         "generated": data_dir,
@@ -28,27 +23,33 @@ def layers(data_dir, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, layers):
+@pytest.fixture(scope="session")
+def plan_results(request, spark, layers) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected case. Small jobs mostly wait, so several run in the background."""
+
     def run(name: str, layer: str) -> list[dict]:
         own_names = {"namespace": layer} if name == "warehouse_publish" else {}
         result = PLANS[name](spark, layers[layer], **own_names)
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
         return records(result)
 
-    yield from run_ahead(request, run)
+    selected = [item for item in request.session.items if "plan_results" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["layer"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("layer", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in PLANS if has_definition(name)])
-def test_plan_matches_its_definition(results, layers, name, layer):
+def test_plan_matches_its_definition(plan_results, layers, name, layer):
     expected = sql_records(layers[layer], definition(name))
     assert expected or layer == "empty"
-    assert_same_rows(results[name, layer].result(), expected)
+    assert_same_rows(plan_results[name, layer].result(), expected)
 
 
 @pytest.mark.parametrize("layer", ["awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in PLANS if not has_definition(name)])
-def test_plan_without_a_definition_copes_with_odd_input(results, name, layer):
-    rows = results[name, layer].result()
+def test_plan_without_a_definition_copes_with_odd_input(plan_results, name, layer):
+    rows = plan_results[name, layer].result()
     assert layer == "awkward" or rows == []
