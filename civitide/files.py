@@ -4,9 +4,13 @@ They go through the session's Hadoop configuration, so they reach whatever stora
 """
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The only paths that may ever be removed.
+_named_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,16 +53,26 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def new_path(parent: str, prefix: str, suffix: str = "") -> str:
+    """A path under ``parent`` with a random name, so that nothing can be there yet."""
+    path = f"{parent}/{prefix}-{uuid4().hex}{suffix}"
+    _named_in_this_run.add(path)
+    return path
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller made in this run, under a name that it generated."""
+    """Remove a folder that :func:`new_path` named in this run. Any other path is refused."""
+    if path not in _named_in_this_run:
+        raise PermissionError(f"{path} was not made by this run.")
     system, location = _locate(spark, path)
     system.delete(location, True)
+    _named_in_this_run.remove(path)
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends."""
+def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder under ``parent`` that is removed when the application ends."""
+    path = new_path(absolute(spark, parent), prefix)
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path

@@ -55,41 +55,49 @@ class CatalogueBuild:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
+        """The allowed tags, from all visits, whatever the limit and the chosen portals."""
         return tags.tag_vocabulary(self._all_visits, self.options.tag_rules)
 
     @cached_property
     def sites(self) -> DataFrame:
+        """The site entities."""
         return organizations.site_entities(self.replies, self.options.owner)
 
     @cached_property
     def organizations(self) -> DataFrame:
-        """Written out, so that Spark knows its size and need not shuffle the wide visits to it."""
+        """The organization entities, written out so that Spark knows whether to broadcast them."""
         return materialize(organizations.organization_entities(self.replies, self.options.owner))
 
     @cached_property
     def judged_visits(self) -> DataFrame:
+        """Every visit with its names, and the reason to reject it if there is one."""
         return packages.judge_visits(self.visits, self.organizations, self.options.owner)
 
     @cached_property
     def accepted_visits(self) -> DataFrame:
+        """The visits that are loaded, superseded ones included."""
         return self.judged_visits.where("reason IS NULL")
 
     @cached_property
     def winning_visits(self) -> DataFrame:
+        """For each package, the visit that its entity is made from."""
         return entities.one_per_name(self.accepted_visits, "seq_no", self.options.update)
 
     @cached_property
     def packages(self) -> DataFrame:
+        """The package entities."""
         return packages.package_entities(
             self.winning_visits, self.options.fix_newlines, self.options.dataset_paths
         )
 
     @cached_property
     def licenses(self) -> DataFrame:
+        """The license entities."""
         return packages.license_entities(self.accepted_visits, self.options.update)
 
     @cached_property
     def package_classifications(self) -> DataFrame:
+        """The packages' classifications under this harvest's own vocabulary."""
         return self.classify_packages(self.vocabulary)
 
     def classify_packages(self, vocabulary: DataFrame) -> DataFrame:
@@ -99,10 +107,12 @@ class CatalogueBuild:
 
     @cached_property
     def judged_resources(self) -> DataFrame:
+        """Every resource of an accepted visit, and the reason to drop it if there is one."""
         return resources.judge_resources(self.accepted_visits)
 
     @cached_property
     def resolved_resources(self) -> DataFrame:
+        """The resources that are kept, each marked as an original or a copy."""
         return resources.resolve_copies(self.judged_resources.where("reason IS NULL"))
 
     def keep_resolved_resources(self) -> None:
@@ -111,14 +121,17 @@ class CatalogueBuild:
 
     @cached_property
     def resources(self) -> DataFrame:
+        """The resource entities of both types."""
         return resources.resource_entities(self.resolved_resources, self.options.update)
 
     @cached_property
     def cached_copies(self) -> DataFrame:
+        """One row for each copy that its parent lists."""
         return resources.cached_copies(self.resolved_resources)
 
     @cached_property
     def datastore_resources(self) -> DataFrame:
+        """The datastore entities with their data dictionaries."""
         return self.by_resource_type(self.resources)[entities.DATASTORE_RESOURCE]
 
     @cached_property

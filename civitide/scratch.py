@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,10 +14,7 @@ from civitide import files
 @cache
 def _own_folder(context: SparkContext, shared: str) -> str:
     """A new folder under ``shared`` for this application, which goes when the application ends."""
-    spark = SparkSession.active()
-    folder = files.absolute(spark, f"{shared}/civitide-{context.applicationId}-{uuid4().hex[:8]}")
-    files.make_temporary(spark, folder)
-    return folder
+    return files.make_temporary(SparkSession.active(), shared, f"civitide-{context.applicationId}")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -29,7 +25,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.gettempdir()
-    return f"{_own_folder(context, shared)}/{purpose}-{uuid4().hex}"
+    return files.new_path(_own_folder(context, shared), purpose)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,6 @@ import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -71,7 +70,7 @@ class Commits:
         """Give a new folder to write to, and commit it if the block ends without an error."""
         latest = self.latest()
         number = latest.number + 1 if latest else 1
-        path = f"{self.root}/{number:010d}-{uuid4().hex[:12]}-{label}"
+        path = files.new_path(self.root, f"{number:010d}", f"-{label}")
         yield path
         files.touch(self.spark, f"{path}/{MARKER}")
         self._made_here[path] = math.inf

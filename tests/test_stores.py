@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from civitide import files
 from civitide.operators.transit.feed import PREDICTIONS
 from civitide.scratch import materialize, scratch_path, temporary_table
 from civitide.sinks.extracts import ExtractStore
@@ -148,6 +149,12 @@ def test_a_temporary_table_goes_with_its_block(spark):
     assert not Path(urlsplit(file).path).parent.exists()
 
 
+def test_a_folder_of_someone_else_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        files.remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.transit.feed import FEED_STOPS
-from civitide.plans.transit.streams import stream_arrival_upsert
+from civitide.plans.transit.streams import stream_arrival_upsert, stream_disruption_alerts
 from civitide.plans.warehouse.raw_layer import stream_message_ingest
 from civitide.sinks.feed_table import FeedTable
 from civitide.sources.replay import stream_table
@@ -19,7 +19,7 @@ from civitide.streaming.feed_monitors import RouteActivity, VehicleSessions
 from civitide.streaming.posts import AuthorProfiles, OfficialResponses, PostReport
 from tests import samples
 from tests.samples import at, post, prediction
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("large_tables")
 
@@ -134,6 +134,12 @@ def test_a_reply_may_come_before_its_post(spark, tmp_path):
     assert pairs_after(post(3, "ask", 60)) == [("ask", "reply", 40_000)]
 
 
+def test_alerts_do_not_depend_on_the_batches(spark, data_dir):
+    at_once, in_parts = (stream_disruption_alerts(spark, data_dir, batches=n) for n in (1, 3))
+    assert not at_once.isEmpty()
+    assert_same_rows(in_parts, at_once)
+
+
 def test_an_alert_needs_more_than_the_weather_explains(spark, tmp_path):
     """Four days of service, in which snow always costs ten minutes. On the last day one hour is as
     bad in dry weather, one is a little late while riders complain, and one has only complaints."""
