@@ -246,7 +246,6 @@ def delay_board(
             wall_clock("published_epoch_time", zone).alias("published_local_time"),
         )
         .withColumn("delay_category", delay_category("delay_minutes"))
-        .transform(in_board_order)
     )
 
 

@@ -45,7 +45,8 @@ def current_arrival_delay(
     """
     predicted = next_predicted_arrivals(spark, data_dir, as_of)
     scheduled = next_scheduled_arrivals(spark, data_dir, as_of, zone)
-    return boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late)
+    board = boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late)
+    return boards.in_board_order(board)
 
 
 def calendar_delay_board(
@@ -66,7 +67,8 @@ def calendar_delay_board(
     services = inputs.services(spark, data_dir)
     day = boards.day_schedule(*newest, as_of, zone, services, overnight=True)
     scheduled = boards.next_scheduled_arrivals(day, as_of)
-    return boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late=True)
+    board = boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late=True)
+    return boards.in_board_order(board)
 
 
 def next_departures_by_calendar(
