@@ -4,6 +4,7 @@ They go through the session's Hadoop configuration, so they reach whatever stora
 """
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,27 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; it is an error if one exists."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def matching(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The paths that match a pattern, each with when it was last changed in epoch milliseconds."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location) or []
+    return {each.getPath().toString(): each.getModificationTime() for each in found}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files under ``path``."""
     system, location = _locate(spark, path)

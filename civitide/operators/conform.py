@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from civitide.operators.fence import with_fenced
 from civitide.operators.ranking import latest_per_key
 
+# Given decoded rows before they are split. Writing them out spares a second decoding.
+Hold = Callable[[DataFrame], DataFrame]
+
+
+def unheld(rows: DataFrame) -> DataFrame:
+    """The :data:`Hold` for streams, and for callers that use only one side."""
+    return rows
+
 
 class Rule(NamedTuple):
     """A ``problem`` with a ``field``, present where the SQL condition ``broken`` is true."""
@@ -32,13 +40,15 @@ class Feed(NamedTuple):
     """
 
     name: str
-    conform: Callable[[DataFrame], Conformed]
+    conform: Callable[..., Conformed]
     keys: tuple[str, ...]
     version: tuple[str, ...]
     # Columns that only serve to pick the winner and are not part of the table.
     hidden: tuple[str, ...] = ("seq_no", "received_at")
     # What identifies a rejected row, so that a replay doesn't quarantine it twice.
     rejected_keys: tuple[str, ...] = ("seq_no",)
+    # Whether ``conform`` parses payloads, and so takes a ``hold``.
+    parses: bool = False
 
     def current(self, messages: DataFrame) -> DataFrame:
         """The table after all ``messages``: for each key, its newest valid version."""
@@ -51,12 +61,17 @@ def required(fields: Iterable[str]) -> list[Rule]:
     return [Rule(field, "missing", f"`{field}` IS NULL") for field in fields]
 
 
+def breaks_any(rules: Sequence[Rule]) -> str:
+    """The SQL condition under which a row is rejected; never null."""
+    return " OR ".join(f"({rule.broken}) IS TRUE" for rule in rules)
+
+
 def check(rows: DataFrame, rules: Sequence[Rule]) -> Conformed:
     """Put every row on exactly one side; rejected rows gain ``problems``, one per broken rule.
 
     This keeps no state, so it works on streams too.
     """
-    any_broken = " OR ".join(f"({rule.broken}) IS TRUE" for rule in rules)
+    any_broken = breaks_any(rules)
     findings = ", ".join(
         f"IF({broken}, named_struct('field', '{field}', 'problem', '{problem}'), NULL)"
         for field, problem, broken in rules

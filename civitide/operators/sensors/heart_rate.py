@@ -1,5 +1,7 @@
 """Heart-rate responses, each holding a user's day, as samples, zones and episodes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from civitide.functions.times import (
     period_number,
     try_epoch,
 )
-from civitide.operators.conform import Conformed, Feed, Rule, check
+from civitide.operators.conform import Conformed, Feed, Hold, Rule, breaks_any, check, unheld
 from civitide.operators.fence import with_fenced
 from civitide.operators.ordered import previous, scan
 from civitide.operators.ranking import latest_per_key
@@ -33,7 +35,7 @@ _REQUIRED = ("time", "value", "eventTimestamp", "requestTimestamp")
 
 
 def conform_heartbeats(
-    messages: DataFrame, zone: str = ZONE, require_user: bool = False
+    messages: DataFrame, zone: str = ZONE, require_user: bool = False, hold: Hold = unheld
 ) -> Conformed:
     """One row per sample of the sensor messages of topic ``heart_rate``.
 
@@ -71,9 +73,9 @@ def conform_heartbeats(
         Rule("dataset", "empty", "is_readable AND sample_pos IS NULL"),
         *[Rule(name, "missing", f"sample_pos IS NOT NULL AND `{name}` IS NULL") for name in needed],
     ]
-    valid, rejected = check(samples, rules)
-    evidence = F.expr("IF(sample_pos IS NULL, payload, to_json(sample))")
-    rejected = rejected.withColumn("payload", evidence)
+    evidence = f"IF({breaks_any(rules)}, IF(sample_pos IS NULL, payload, to_json(sample)), NULL)"
+    samples = samples.withColumn("payload", F.expr(evidence)).drop("envelope", "dataset", "sample")
+    valid, rejected = check(hold(samples), rules)
     return Conformed(
         valid.select(*DELIVERY.names, "sample_pos", *HEARTBEAT.names),
         rejected.select(*messages.columns, "sample_pos", "problems"),
@@ -83,11 +85,12 @@ def conform_heartbeats(
 # Days are fetched more than once; the most recent request knows best.
 HEARTBEATS = Feed(
     "heartbeats",
-    lambda messages: conform_heartbeats(messages, require_user=True),
+    partial(conform_heartbeats, require_user=True),
     keys=("userID", "eventTimestamp"),
     version=("requestTimestamp", "seq_no", "sample_pos"),
     hidden=("received_at",),
     rejected_keys=("seq_no", "sample_pos"),
+    parses=True,
 )
 
 

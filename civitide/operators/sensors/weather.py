@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.strict_json import is_complete, parse_document, value_at
 from civitide.functions.times import date_of_seconds, seconds_between, try_epoch
-from civitide.operators.conform import Conformed, Feed, Rule, check
+from civitide.operators.conform import Conformed, Feed, Hold, Rule, breaks_any, check, unheld
 from civitide.operators.fence import with_fenced
 from civitide.schemas import DELIVERY, WEATHER
 
@@ -45,7 +45,7 @@ _RULES = [Rule("payload", "unreadable", "NOT _complete")] + [
 ]
 
 
-def conform_weather(messages: DataFrame) -> Conformed:
+def conform_weather(messages: DataFrame, hold: Hold = unheld) -> Conformed:
     """Flatten the sensor messages of topic ``weather``, without converting any units."""
     flat = {name: value_at("_parsed", WEATHER, path) for name, path in FLAT_FIELDS.items()}
     flat |= {name: try_epoch(flat[name]) for name in _EPOCH_SECONDS}
@@ -53,8 +53,10 @@ def conform_weather(messages: DataFrame) -> Conformed:
         messages.where("topic = 'weather'")
         .withColumn("_parsed", parse_document("payload", WEATHER))
         .transform(with_fenced, {"_complete": is_complete(F.col("_parsed")), **flat})
+        .withColumn("payload", F.expr(f"IF({breaks_any(_RULES)}, payload, NULL)"))
+        .drop("_parsed")
     )
-    valid, rejected = check(decoded, _RULES)
+    valid, rejected = check(hold(decoded), _RULES)
     return Conformed(
         valid.select(*DELIVERY.names, *FLAT_FIELDS), rejected.select(*messages.columns, "problems")
     )
@@ -67,6 +69,7 @@ OBSERVATIONS = Feed(
     keys=("latitude", "longitude", "dateTime"),
     version=("seq_no",),
     hidden=("received_at",),
+    parses=True,
 )
 
 

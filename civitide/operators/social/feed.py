@@ -46,4 +46,5 @@ def conform_posts(messages: DataFrame) -> Conformed:
     return Conformed(to_table_types(valid), rejected)
 
 
-POSTS = Feed("posts", conform_posts, ("id",), ("timestamp_ms", "seq_no"))
+# An archived copy of a delivery has no time of receipt, and so loses to the fuller live one.
+POSTS = Feed("posts", conform_posts, ("id",), ("timestamp_ms", "seq_no", "received_at"))

@@ -86,17 +86,28 @@ def author_profiles(
     By default an official account's post is passed over only if it is marked as not sensitive;
     an unmarked one counts. ``always_exclude_official`` leaves those accounts out altogether.
     """
+    eligible = posts.where(may_show_author(accounts, always_exclude_official))
+    return latest_per_key(eligible, ["user_id"], ["timestamp_ms", "id"]).select(profile(zone))
+
+
+def may_show_author(
+    accounts: Sequence[str] = OFFICIAL_ACCOUNTS, always_exclude_official: bool = False
+) -> Column:
+    """Whether a post is eligible for :func:`author_profiles`."""
     sensitive = F.col("possibly_sensitive")
     admitted = ~is_official(accounts)
     if not always_exclude_official:
         admitted |= sensitive.isNull()
-    eligible = posts.where(admitted & ~sensitive.eqNullSafe(True))
+    return admitted & ~sensitive.eqNullSafe(True)
 
+
+def profile(zone: str = ZONE) -> list[Column | str]:
+    """The columns of the author's profile that a post gives."""
     city, city_name = HOME_CITY
     location = F.coalesce(
         F.when(F.lower("user_location").contains(city), city_name), "user_location"
     )
-    return latest_per_key(eligible, ["user_id"], ["timestamp_ms", "id"]).select(
+    return [
         "user_id",
         "user_screen_name",
         _handle(),
@@ -116,7 +127,7 @@ def author_profiles(
         content().alias("last_tweet"),
         "id",
         wall_clock("timestamp_ms", zone).alias("timestamp_ms"),
-    )
+    ]
 
 
 def profile_history(posts: DataFrame) -> DataFrame:

@@ -98,11 +98,12 @@ def agencies(lines: DataFrame) -> DataFrame:
     return table_of(lines, "agency", "line_no")
 
 
-def active_services(lines: DataFrame) -> DataFrame:
+def active_services(lines: DataFrame, *within: str) -> DataFrame:
     """Each ``service_date`` and ``service_id`` that runs by :func:`current_lines`.
 
     A service runs on its weekdays within its date range and on the dates that an exception adds,
     unless an exception removes it. ``is_added`` marks the dates that only an exception brings.
+    Lines that differ in the columns ``within`` are separate calendars.
     """
     is_weekly = F.col("file_name") == "calendar.txt"
     whole_range = F.when(F.expr("start_date <= end_date"), F.sequence("start_date", "end_date"))
@@ -112,7 +113,7 @@ def active_services(lines: DataFrame) -> DataFrame:
         lines.where("file_name <> 'agency.txt'")
         .withColumn("service_date", F.explode(dates))
         .where(~is_weekly | (flag_of_day == "1"))
-        .groupBy("service_date", "service_id")
+        .groupBy(*within, "service_date", "service_id")
         .agg(
             F.bool_and(~is_weekly).alias("is_added"),
             F.bool_or(~is_weekly & (F.col("exception_type") == _REMOVED)).alias("is_removed"),

@@ -6,13 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
-from civitide.functions.times import local_date, local_hour
+from civitide.functions.times import (
+    DAY,
+    HOUR,
+    local_date,
+    local_hour,
+    local_instant,
+    period_number,
+    period_start,
+)
 from civitide.operators.joins import lookup
 from civitide.operators.social.reports import content, is_official
 from civitide.operators.social.trends import mentioned_routes
+from civitide.operators.transit.delays import ARRIVAL
 from civitide.operators.transit.forecasts import SETTLED_MINUTES
 
 ROUTE_HOUR = ["window_start", "route_short_name"]
+ARRIVAL_VERSION = ["published_at", "message_id", "seq_no"]
+POST_VERSION = ["timestamp_ms", "seq_no"]
 
 # An effect seen in this many route-hours is half believed.
 _HALF_TRUST = 5
@@ -37,47 +48,82 @@ class AlertRules(NamedTuple):
     posts_with_delay: float = 2.0
 
 
-def route_events(matched: DataFrame, posts: DataFrame) -> DataFrame:
-    """Imminent arrivals and riders' own mentions of a route, as one table or stream.
-
-    Nothing can have happened after it was received. Capping the time there keeps one message from
-    the future from moving a watermark past all others.
-    """
-    arrivals = matched.where(F.col("arriving_in_minutes") <= SETTLED_MINUTES).select(
+def arrival_versions(matched: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Predictions as versions of their arrival, which counts in the hour that it is planned for."""
+    return matched.select(
+        _local_day("scheduled_at", zone),
+        *ARRIVAL,
+        *ARRIVAL_VERSION,
         "route_short_name",
-        F.least("predicted_at", "received_at").alias("happened_at"),
-        "message_id",
-        "stop_tag",
+        "scheduled_at",
         "delay_seconds",
+        (F.col("arriving_in_minutes") <= SETTLED_MINUTES).alias("is_settled"),
     )
-    mentions = posts.where(~is_official() & F.isnull("retweet_of_id")).select(
-        F.explode(mentioned_routes(content())).alias("route_short_name"),
-        F.least("timestamp_ms", "received_at").alias("happened_at"),
-        F.col("id").alias("post_id"),
-    )
-    return arrivals.unionByName(mentions, allowMissingColumns=True)
 
 
-def hourly_signals(events: DataFrame) -> DataFrame:
-    """Arrivals, mean delay and riders' posts per route and hour, with one stop for the weather."""
-    return (
-        events.dropDuplicates()
-        .groupBy("route_short_name", F.window("happened_at", "1 hour"))
+def post_versions(posts: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Posts with the ``routes`` that a rider names in them, under the day of their creation.
+
+    An edit repeats the time of creation. Where that is unreadable the version's own time is used.
+    """
+    created = F.try_to_timestamp(F.expr("substr(created_at, 5)"), F.lit("MMM dd HH:mm:ss xx yyyy"))
+    is_readable = F.col("created_at").rlike(r"\A\w{3} \w{3} \d\d [\d:]{8} [+-]\d{4} \d{4}\z")
+    is_own = ~is_official() & F.isnull("retweet_of_id")
+    posts = posts.withColumn("posted_at", F.coalesce(F.when(is_readable, created), "timestamp_ms"))
+    routes = F.when(is_own, mentioned_routes(content())).alias("routes")
+    return posts.select(_local_day("posted_at", zone), "id", *POST_VERSION, "posted_at", routes)
+
+
+def hourly_signals(arrivals: DataFrame, posts: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Arrivals, mean delay, riders' posts and weather for every hour of a route's active days.
+
+    ``arrivals`` has the newest version of each settled arrival with its ``weather``, and ``posts``
+    that of each post. An hour's weather is that of most of its arrivals, else of the network's.
+    """
+    place = ["day", "route_short_name"]
+    arrived = arrivals.select(
+        *place,
+        period_start("scheduled_at", HOUR).alias("window_start"),
+        "delay_seconds",
+        F.nullif("weather", F.lit("unknown")).alias("weather"),
+    )
+    named = posts.withColumn("route_short_name", F.explode("routes")).select(
+        *place, period_start("posted_at", HOUR).alias("window_start"), "id"
+    )
+    active = (
+        arrived.unionByName(named, allowMissingColumns=True)
+        .groupBy("day", *ROUTE_HOUR)
         .agg(
             F.count("delay_seconds").alias("arrivals"),
             F.avg("delay_seconds").alias("mean_delay_seconds"),
-            F.count("post_id").alias("rider_posts"),
-            F.min("stop_tag").alias("stop_tag"),
+            F.count("id").alias("rider_posts"),
+            F.mode("weather", deterministic=True).alias("weather"),
         )
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
     )
+    network = active.groupBy("window_start").agg(F.mode("weather", True).alias("everywhere"))
+    ends = [local_instant(F.date_from_unix_date("day"), seconds, zone) for seconds in (0, DAY - 1)]
+    hours = F.sequence(*[period_number(end, HOUR) for end in ends])
+    starts = F.explode(F.transform(hours, lambda hour: F.timestamp_seconds(hour * HOUR)))
+    return (
+        active.select(*place)
+        .distinct()
+        .withColumn("window_start", starts)
+        .join(active, ["day", *ROUTE_HOUR], "left")
+        .transform(lookup, network, "window_start", "left")
+        .withColumn("weather", F.coalesce("weather", "everywhere", F.lit("unknown")))
+        .fillna(0, ["arrivals", "rider_posts"])
+        .drop("everywhere")
+    )
+
+
+def _local_day(time: str, zone: str) -> Column:
+    return F.unix_date(local_date(time, zone)).alias("day")
 
 
 def score_signals(
     signals: DataFrame, rules: AlertRules = AlertRules(), zone: str = ZONE
 ) -> DataFrame:
-    """Add to :func:`hourly_signals` with their ``weather`` what is usual, and how far off they are.
+    """Add to :func:`hourly_signals` what is usual, and how far off they are.
 
     The usual value is the network's mean plus one effect each for the hour of the day, the
     weather and the route. All are learnt from earlier days only, so that a disruption never
@@ -89,11 +135,8 @@ def score_signals(
         struct('hour' AS factor, string(local_hour) AS level),
         struct('weather' AS factor, weather AS level),
         struct('route' AS factor, route_short_name AS level)))"""
-    by_factor = (
-        signals.withColumn("day", F.unix_date(local_date("window_start", zone)))
-        .withColumn("local_hour", local_hour("window_start", zone))
-        .selectExpr("*", factors)
-    )
+    by_factor = signals.withColumn("local_hour", local_hour("window_start", zone))
+    by_factor = by_factor.selectExpr("*", factors)
     values = {
         "delay": f"IF(arrivals >= {rules.least_arrivals}, mean_delay_seconds, NULL)",
         "posts": "rider_posts",
@@ -156,6 +199,7 @@ def raise_alerts(scored: DataFrame, rules: AlertRules = AlertRules()) -> DataFra
         .when(posts >= rules.posts_alone, "posts")
     )
     return scored.select(
+        "day",
         "route_short_name",
         "window_start",
         evidence.alias("evidence"),

@@ -1,17 +1,22 @@
 """What many plans start from: the feeds as tables, the calendar, and a place to store things."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from civitide import files
 from civitide.operators.conform import Feed
 from civitide.operators.sensors.heart_rate import HEARTBEATS
 from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.social.feed import POSTS
-from civitide.operators.transit import calendar
+from civitide.operators.transit import calendar, delays
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.schemas import CALENDAR_TABLES, NETWORK_TABLES
 from civitide.scratch import scratch_path
+from civitide.sinks.extracts import ExtractStore
 from civitide.sinks.feed_table import FeedTable
 from civitide.sources.replay import in_batches, stream_table
-from civitide.sources.tables import read_table, read_tables
+from civitide.sources.tables import read_table, read_tables, table_path
 from civitide.streaming import runner
 
 # The raw table that carries each feed.
@@ -30,7 +35,10 @@ def store_or_scratch(spark: SparkSession, store: str | None) -> str:
 
 
 def current(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's table, computed straight from all its raw messages."""
+    """A feed's table, computed from all its raw messages; in a store, as it is kept there."""
+    has_messages = files.exists(spark, table_path(data_dir, CARRIERS[feed]))
+    if not has_messages and (stored := FeedTable(spark, data_dir, feed)).table.exists():
+        return stored.read()
     return feed.current(read_table(spark, data_dir, CARRIERS[feed]))
 
 
@@ -41,14 +49,37 @@ def schedule(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def calendar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the newest agency and calendar files."""
+    if (archive := ExtractStore(spark, data_dir)).exists():
+        return archive.calendar_lines(newest=True)
     return calendar.current_lines(read_table(spark, data_dir, "schedule_files"))
 
 
+def published_schedule(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All extracts of the eight schedule tables, under their names in the warehouse."""
+    if (archive := ExtractStore(spark, data_dir)).exists():
+        lines = archive.calendar_lines()
+    else:
+        lines = calendar.parse_lines(read_table(spark, data_dir, "schedule_files"))
+    return {
+        **{f"raw_{name}": read_table(spark, data_dir, name) for name in NETWORK_TABLES},
+        **{f"raw_{name}": calendar.table_of(lines, name) for name in CALENDAR_TABLES},
+    }
+
+
 def services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that run on each date."""
     return calendar.active_services(calendar_lines(spark, data_dir))
 
 
+def matched_to_schedule(
+    spark: SparkSession, data_dir: str, predictions: DataFrame, zone: str
+) -> DataFrame:
+    """The predictions that fit a call of the newest schedule, each with its scheduled time."""
+    offsets = delays.scheduled_offsets(*read_tables(spark, data_dir, "stops", "stop_times"))
+    feed_stops = current(spark, data_dir, FEED_STOPS)
+    return delays.match_to_schedule(predictions, feed_stops, offsets, zone)
+
+
 def upsert_in_batches(
     spark: SparkSession, data_dir: str, feed: Feed, by: str, store: str | None, batches: int
 ) -> DataFrame:
@@ -61,16 +92,22 @@ def upsert_in_batches(
 
 
 def catch_up(
-    spark: SparkSession, data_dir: str, table: str, job: runner.Job, store: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    job: runner.Job,
+    store: str,
+    batches: int,
+    prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
 ) -> DataFrame:
     """Stream what ``job`` has not yet seen of a raw table through it; return its stored result."""
-    stream = stream_table(spark, data_dir, table, store, batches)
+    stream = prepare(stream_table(spark, data_dir, table, store, batches))
     runner.wait_for([runner.start(stream, job, store)])
     try:
         return job.read()
     except FileNotFoundError:
         # A folder without files gives no batch, and so has left no table yet.
-        job.apply(read_table(spark, data_dir, table).where("false"))
+        job.apply(prepare(read_table(spark, data_dir, table).where("false")))
         return job.read()
 
 

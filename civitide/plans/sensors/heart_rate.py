@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civitide.defaults import BATCHES, ZONE
 from civitide.operators.sensors import heart_rate
 from civitide.plans import inputs
+from civitide.scratch import temporary_tables
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.tables import read_table
 
@@ -14,9 +15,10 @@ def heartbeat_samples(
 ) -> DataFrame:
     """One flat record per heart-rate sample; what is unusable is stored as ``quarantine``."""
     messages = read_table(spark, data_dir, "sensor_messages")
-    samples, rejected = heart_rate.conform_heartbeats(messages, zone)
-    tables = {"samples": samples.drop("received_at"), "quarantine": rejected}
-    return Snapshots(spark, inputs.store_or_scratch(spark, store)).write(tables)["samples"]
+    with temporary_tables() as hold:
+        samples, rejected = heart_rate.conform_heartbeats(messages, zone, hold=hold)
+        tables = {"samples": samples.drop("received_at"), "quarantine": rejected}
+        return Snapshots(spark, inputs.store_or_scratch(spark, store)).write(tables)["samples"]
 
 
 def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ def stream_author_profiles(
     spark: SparkSession, data_dir: str, store: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep one current profile per author as posts and their edits come in."""
-    return _catch_up(spark, data_dir, AuthorProfiles, store, batches)
+    store = inputs.store_or_scratch(spark, store)
+    job = AuthorProfiles(spark, store)
+    return inputs.catch_up(spark, data_dir, "posts", job, store, batches, job.changes)
 
 
 def stream_official_responses(

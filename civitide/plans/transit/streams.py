@@ -2,6 +2,7 @@
 
 from contextlib import closing
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,19 +67,34 @@ def stream_vehicle_sessions(
 
 
 def stream_disruption_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Alerts for the hours in which a route's delays and riders' posts are unusual."""
+    return _alerts(spark, data_dir, [_FEED], ["posts"], store, batches)
+
+
+def stream_watched_route_alerts(
+    spark: SparkSession, data_dir: str, store: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """The disruption alerts with the closer watch on the busiest routes added to the main feeds."""
+    feeds = [_FEED, "watch_arrivals"], ["posts", "watch_posts"]
+    return _alerts(spark, data_dir, *feeds, store, batches)
+
+
+def _alerts(
     spark: SparkSession,
     data_dir: str,
-    lateness: str | None = None,
-    store: str | None = None,
-    batches: int = BATCHES,
+    arrival_tables: list[str],
+    post_tables: list[str],
+    store: str | None,
+    batches: int,
 ) -> DataFrame:
-    """Alerts for the hours in which a route's delays and riders' posts are unusual.
+    def merged(names: list[str]) -> DataFrame:
+        streams = [stream_table(spark, data_dir, name, store, batches) for name in names]
+        return reduce(DataFrame.union, streams)
 
-    Stored files come in no particular order, so by default no message is too late. On a feed that
-    arrives in order, a ``lateness`` such as ``"3 days"`` bounds the state.
-    """
     store = inputs.store_or_scratch(spark, store)
-    weather = FeedTable(spark, store, OBSERVATIONS)
+    weather = FeedTable(spark, store, OBSERVATIONS, dated_by="dateTime")
     offsets = scheduled_offsets(*read_tables(spark, data_dir, "stops", "stop_times"))
     _, feed_stops, offsets, *streams = run_together(
         spark,
@@ -86,10 +102,10 @@ def stream_disruption_alerts(
             lambda: inputs.catch_up(spark, data_dir, "sensor_messages", weather, store, batches=1),
             lambda: materialize(inputs.current(spark, data_dir, FEED_STOPS)),
             lambda: materialize(offsets),
-            lambda: stream_table(spark, data_dir, _FEED, store, batches),
-            lambda: stream_table(spark, data_dir, "posts", store, batches),
+            lambda: merged(arrival_tables),
+            lambda: merged(post_tables),
         ],
     )
     alerts = DisruptionAlerts(spark, store, feed_stops, offsets, weather)
-    runner.wait_for([runner.start(alerts.signals(*streams, lateness), alerts, store)])
+    runner.wait_for([runner.start(alerts.combine(*streams), alerts, store)])
     return alerts.read()

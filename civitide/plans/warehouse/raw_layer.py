@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civitide.defaults import AS_OF, BATCHES, ZONE
 from civitide.operators.social.feed import POSTS
-from civitide.operators.transit import calendar
-from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.operators.transit.feed import PREDICTIONS
 from civitide.plans import inputs
-from civitide.schemas import CALENDAR_TABLES, NETWORK_TABLES
 from civitide.session import run_together
 from civitide.sinks import warehouse
 from civitide.sinks.snapshots import Snapshots
@@ -60,13 +58,8 @@ def warehouse_publish(
 
     With ``as_of`` None the boards show the moment at which they are read.
     """
-    lines = calendar.parse_lines(read_table(spark, data_dir, "schedule_files"))
-    tables = {
-        **{f"raw_{name}": read_table(spark, data_dir, name) for name in NETWORK_TABLES},
-        **{f"raw_{name}": calendar.table_of(lines, name) for name in CALENDAR_TABLES},
-        "raw_next_vehicle_arrival": inputs.current(spark, data_dir, PREDICTIONS),
-        "raw_tweets": inputs.current(spark, data_dir, POSTS),
-        "raw_next_vehicle_arrival_stops": inputs.current(spark, data_dir, FEED_STOPS),
+    tables = inputs.published_schedule(spark, data_dir) | {
+        name: inputs.current(spark, data_dir, feed) for feed, name in warehouse.FEED_NAMES.items()
     }
     root = inputs.store_or_scratch(spark, store)
     return warehouse.publish(spark, tables, root, as_of, zone, namespace)

@@ -312,6 +312,8 @@ RAW_TABLES = {
     "arrival_messages": record(DELIVERY, PREDICTION),
     "stop_map": record(record(seq_no=LONG), FEED_STOP),
     "posts": record(DELIVERY, POST),
+    "watch_arrivals": record(DELIVERY, PREDICTION),
+    "watch_posts": record(DELIVERY, POST),
     "sensor_messages": record(DELIVERY, topic=TEXT, payload=TEXT),
     "portal_packages": record(
         record(seq_no=LONG, fetched_at=TIMESTAMP, site_name=TEXT, portal_url=TEXT), PACKAGE

@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark import SparkContext
@@ -54,6 +54,13 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         files.remove_own_folder(rows.sparkSession, path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that makes a :func:`temporary_table`; all go when the block ends."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(temporary_table(rows))
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates that are taken while the rows are written."""
     observation = Observation()

@@ -20,6 +20,10 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations run the same plans again, with more code than the default 100 hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # State that has no watermark belongs on disk, not in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from civitide import files
 
 MARKER = "_COMMITTED"
+OUTDATED = "_OUTDATED"
 
 # How long an outdated folder stays readable.
 KEEP_SECONDS = 6 * 3600.0
@@ -29,7 +30,8 @@ class Commits:
 
     Nothing is overwritten, so a reader is never disturbed by a writer. There may be one writer at
     a time. It removes only outdated folders that it wrote itself, which keeps a long-running
-    stream from filling the storage; those of earlier runs are left to the storage's owner.
+    stream from filling the storage. Those of earlier runs are only marked, and left to the
+    storage's owner; see :func:`outdated_folders`.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_seconds: float = KEEP_SECONDS):
@@ -38,6 +40,7 @@ class Commits:
         self.keep_seconds = keep_seconds
         # The folders that this object made, and when each may go.
         self._made_here: dict[str, float] = {}
+        self._marked: set[str] = set()
         self._sizes: dict[str, int] = {}
 
     def all(self) -> list[Commit]:
@@ -80,10 +83,23 @@ class Commits:
 
         The wait of ``keep_seconds`` lets readers that have already started finish.
         """
-        now = time.monotonic()
-        for path in self._made_here.keys() & {commit.path for commit in outdated}:
+        now, paths = time.monotonic(), {commit.path for commit in outdated}
+        for path in paths - self._marked:
+            if not files.exists(self.spark, f"{path}/{OUTDATED}"):
+                files.touch(self.spark, f"{path}/{OUTDATED}")
+        self._marked = paths
+        for path in self._made_here.keys() & paths:
             self._made_here[path] = min(self._made_here[path], now + self.keep_seconds)
         for path in [path for path, due in self._made_here.items() if due <= now]:
             files.remove_own_folder(self.spark, path)
             del self._made_here[path]
             self._sizes.pop(path, None)
+
+
+def outdated_folders(
+    spark: SparkSession, store: str, keep_seconds: float = KEEP_SECONDS
+) -> list[str]:
+    """The folders of a store that no new reader has needed for at least ``keep_seconds``."""
+    root, cutoff = files.as_literal(str(store).rstrip("/")), (time.time() - keep_seconds) * 1000
+    marks = files.matching(spark, f"{root}/{{*,*/*,*/*/*}}/{OUTDATED}")
+    return sorted(path.rpartition("/")[0] for path, since in marks.items() if since <= cutoff)

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide import files
-from civitide.functions.times import from_epoch_micros, in_utc
-from civitide.schemas import SCHEDULE_TABLES
+from civitide.functions.times import from_epoch_micros, in_utc, to_epoch_micros
+from civitide.schemas import CALENDAR_TABLES, INT, SCHEDULE_TABLES, TEXT, TIMESTAMP, record
 from civitide.session import run_together
 from civitide.sinks.commits import Commits
 
 _UNDATED = "undated"
 
+# Besides the eight tables: the files that each extract came with, and the lines set aside.
+_STORED = {
+    **SCHEDULE_TABLES,
+    **{name: record(schema, line_no=INT) for name, schema in CALENDAR_TABLES.items()},
+    "files": record(file_name=TEXT, extract_time=TIMESTAMP),
+    "unreadable_lines": record(file_name=TEXT, line=TEXT, extract_time=TIMESTAMP),
+}
+
 
 class ExtractStore:
     """Every extract of every schedule table, as Parquet partitioned by extract.
@@ -26,11 +34,19 @@ class ExtractStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._tables = {name: Commits(spark, f"{root}/{name}") for name in SCHEDULE_TABLES}
+        self._root = f"{str(root).rstrip('/')}/extracts"
+        self._tables = {name: Commits(spark, f"{self._root}/{name}") for name in _STORED}
+
+    def exists(self) -> bool:
+        """Whether anything was ever delivered."""
+        return files.exists(self.spark, self._root)
+
+    def deliver(self, tables: Mapping[str, DataFrame], of: datetime | None = None) -> None:
+        """Store whole extracts, any number per table, in one pass and without a shuffle.
 
-    def deliver(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store whole extracts, any number per table, in one pass and without a shuffle."""
-        run_together(self.spark, [partial(self._write, *entry) for entry in tables.items()])
+        If the tables are all ``of`` one extract, even an empty one replaces its stored copy.
+        """
+        run_together(self.spark, [partial(self._write, *entry, of) for entry in tables.items()])
 
     def extract_times(self, table: str) -> list[datetime]:
         """The times of a table's dated extracts, oldest first."""
@@ -51,11 +67,24 @@ class ExtractStore:
         newest = [folders[time] for time in self.extract_times(table)[-1:]]
         return self._read(table, newest).distinct()
 
+    def calendar_lines(self, newest: bool = False) -> DataFrame:
+        """The valid lines of all agency and calendar files, or of the ``newest`` of each name."""
+        parts = [
+            self.read(table).selectExpr("*", f"'{table}.txt' AS file_name", "true AS is_valid")
+            for table in CALENDAR_TABLES
+        ]
+        lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        if not newest:
+            return lines
+        latest = self.read("files").groupBy("file_name").agg(F.max("extract_time"))
+        keys = ["file_name", "extract_time"]
+        return lines.join(latest.toDF(*keys), keys, "left_semi")
+
     def inventory(self) -> DataFrame:
         """The number of rows that the archive holds for each table and extract."""
         stamps = [
             self.read(table).select(F.lit(table).alias("table_name"), "extract_time")
-            for table in self._tables
+            for table in SCHEDULE_TABLES
         ]
         return (
             reduce(DataFrame.unionByName, stamps)
@@ -63,10 +92,12 @@ class ExtractStore:
             .agg(F.count("*").alias("row_count"))
         )
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, of: datetime | None) -> None:
         extract = F.coalesce(F.unix_micros("extract_time").cast("string"), F.lit(_UNDATED))
         with self._tables[table].write() as path:
             rows.withColumn("extract", extract).write.partitionBy("extract").parquet(path)
+            if of:
+                files.touch(self.spark, f"{path}/extract={to_epoch_micros(of)}/_DELIVERED")
 
     def _folders(self, table: str) -> dict[datetime | None, str]:
         commits = self._tables[table]
@@ -81,4 +112,4 @@ class ExtractStore:
         return folders
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(SCHEDULE_TABLES[table]).parquet(*folders)
+        return self.spark.read.schema(_STORED[table]).parquet(*folders)

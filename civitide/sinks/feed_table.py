@@ -1,8 +1,12 @@
 """A feed's keyed table together with its quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from civitide.functions.times import DAY, period_number
 from civitide.operators.conform import Feed
+from civitide.scratch import temporary_tables
 from civitide.session import run_together
 from civitide.sinks.keyed_table import KeyedTable
 
@@ -11,22 +15,30 @@ class FeedTable:
     """Keeps the newest valid message of each key, and every invalid one with its problems.
 
     Neither depends on how messages are split into batches, on the batches' order, or on a batch
-    being applied twice. So the same object serves batch loads and streams.
+    being applied twice. So the same object serves batch loads and streams. ``dated_by`` names a
+    time in the key, or the one that leads the version, by whose UTC day the table is partitioned.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, dated_by: str | None = None):
         self.spark = spark
         self.feed = feed
         self.name = feed.name
-        self.table = KeyedTable(spark, f"{root}/{feed.name}", feed.keys, feed.version)
-        self.quarantine = KeyedTable(spark, f"{root}/{feed.name}_quarantine", feed.rejected_keys)
+        path = f"{root}/{feed.name}"
+        self.table = KeyedTable(spark, path, feed.keys, feed.version, by_day=bool(dated_by))
+        self.quarantine = KeyedTable(spark, f"{path}_quarantine", feed.rejected_keys)
+        self._day = {"day": period_number(dated_by, DAY)} if dated_by else {}
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Check a batch against the feed's rules, upsert both sides, and return the valid one."""
-        valid, rejected = self.feed.conform(messages)
-        writes = [lambda: self.table.upsert(valid), lambda: self.quarantine.upsert(rejected)]
-        return run_together(self.spark, writes)[0]
+        with temporary_tables() as hold:
+            options = {"hold": hold} if self.feed.parses else {}
+            valid, rejected = self.feed.conform(messages, **options)
+            writes = [
+                partial(self.table.upsert, valid.withColumns(self._day)),
+                partial(self.quarantine.upsert, rejected),
+            ]
+            return run_together(self.spark, writes)[0]
 
     def read(self) -> DataFrame:
         """The table, without the columns that only serve to pick the winners."""
-        return self.table.read().drop(*self.feed.hidden)
+        return self.table.read().drop(*self.feed.hidden, "day")

@@ -1,12 +1,14 @@
 """Upserts into a Parquet table with one row per key."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civitide import files
 from civitide.operators.joins import lookup, sieve
 from civitide.operators.ranking import latest_per_key
 from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
@@ -17,11 +19,7 @@ Filter = Callable[[DataFrame], DataFrame]
 # The label of a commit that holds one batch. A merge has the first number that it replaces.
 _BATCH = "batch"
 
-# A lookup in more periods than this reads the whole table instead of listing them.
-_MOST_PERIODS = 1000
-
-# From this size on, a table is sieved before a lookup, so that it is never shuffled whole.
-SIEVE_FROM_BYTES = 64 * 2**20
+_SCHEMA = "_SCHEMA"
 
 
 class KeyedTable:
@@ -35,8 +33,9 @@ class KeyedTable:
     ``loose_folders``, the newer ones are merged with any older one that they have outgrown. The
     number of folders, and of times that a row is rewritten, stays logarithmic in the table's size.
 
-    Merged files are sorted by key. Set ``by_period`` if the first key column numbers periods of
-    time; a lookup then reads only those parts of the files that hold its periods.
+    With ``by_day`` the files are partitioned by the rows' ``day``, a number of days since the
+    epoch, and a read that names days opens no others. That is safe for any days if ``day`` is part
+    of the key, and for all days from some day on if it never falls from one version to the next.
     """
 
     def __init__(
@@ -45,14 +44,14 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        by_period: bool = False,
+        by_day: bool = False,
         loose_folders: int = 8,
         keep_seconds: float = KEEP_SECONDS,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.version = list(version)
-        self.by_period = by_period
+        self._partitions = ["day"] if by_day else []
         self.loose_folders = loose_folders
         self._commits = Commits(spark, path, keep_seconds)
         self._schema: StructType | None = None
@@ -70,12 +69,13 @@ class KeyedTable:
             self.tidy()
         changes = rows.selectExpr("*", "true AS _present")
         if replacing is not None:
-            gone = replacing.selectExpr(*self.keys, *self.version, "false AS _present")
+            place = dict.fromkeys([*self.keys, *self.version, *self._partitions])
+            gone = replacing.selectExpr(*place, "false AS _present")
             changes = changes.unionByName(gone, allowMissingColumns=True)
         with self._commits.write(_BATCH) as path:
-            changes.write.parquet(path)
+            self._write(changes, path)
         self._schema = changes.schema
-        return _present(self.spark.read.schema(self._schema).parquet(path))
+        return _present(self._folder(path))
 
     def tidy(self) -> None:
         """Merge the folders from the oldest that is no larger than all newer ones together."""
@@ -102,24 +102,42 @@ class KeyedTable:
         return _present(rows if is_merged else self._winners(rows)).drop("_commit")
 
     def matching(self, values: DataFrame) -> Filter:
-        """A filter for this table's rows that agree with a row of ``values`` in all its columns."""
-        is_large = sum(self._sizes(self._live())) >= SIEVE_FROM_BYTES
-        period, in_periods = self.keys[0], F.lit(True)
-        if is_large and self.by_period and period in values.columns:
-            periods = values.select(period).distinct().take(_MOST_PERIODS + 1)
-            if len(periods) <= _MOST_PERIODS:
-                in_periods = F.col(period).isin([number for (number,) in periods])
-
-        def select(rows: DataFrame) -> DataFrame:
-            likely = sieve(rows.where(in_periods), values) if is_large else rows
-            return lookup(likely, values.distinct(), values.columns, "left_semi")
+        """A filter for this table's rows that agree with a row of ``values`` in all its columns.
 
-        return select
+        It skips the partitions of other days, and sieves what it reads before any shuffle.
+        """
+        is_dated = self._partitions and "day" in values.columns
+        prune = on_days(days_of(values)) if is_dated else lambda rows: rows
+        wanted = values.distinct()
+        return lambda rows: lookup(sieve(prune(rows), values), wanted, values.columns, "left_semi")
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows that match ``wanted``, whose columns are some or all of the key."""
         return self.read_by_key(self.matching(wanted))
 
+    def read_rivals(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``, from the earliest ``day`` of these on."""
+        is_recent = F.col("day") >= F.lit(min(days_of(rows), default=None))
+        with_keys = self.matching(rows.select(*self.keys))
+        return self.read_by_key(lambda stored: with_keys(stored.where(is_recent)))
+
+    def as_sql(self, *hidden: str) -> str:
+        """A query for :meth:`read` less the ``hidden`` columns, to define a view by."""
+        live = self._live()
+        shown = [f"`{name}`" for name in self._versions(live).columns[:-2] if name not in hidden]
+        folders = " UNION ALL ".join(
+            f"SELECT *, {c.number} AS _commit FROM parquet.`{files.absolute(self.spark, c.path)}`"
+            for c in live
+        )
+        order = ", ".join(f"{name} DESC" for name in [*self.version, "_commit", "_present"])
+        return f"""
+            SELECT {", ".join(shown)} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.keys)} ORDER BY {order}) n
+                FROM ({folders})
+            )
+            WHERE n = 1 AND _present
+        """
+
     def candidates(self, select: Filter) -> DataFrame:
         """All rows that pass a filter, and maybe outdated ones that did. Nothing is ranked."""
         return select(_present(self._versions(self._live()))).drop("_commit")
@@ -150,24 +168,46 @@ class KeyedTable:
         return [self._commits.size_in_bytes(commit) for commit in commits]
 
     def _merge(self, commits: list[Commit], whole: bool) -> None:
-        """Deletions must be kept for as long as an older folder may hold the deleted row."""
-        winners = self._winners(self._versions(commits)).drop("_commit")
+        """While an older folder remains, each day keeps what overrules it, deletions included."""
+        within = [] if whole else self._partitions
+        winners = self._winners(self._versions(commits), *within).drop("_commit")
         first = commits[0]
         replaces_from = str(first.number) if first.label == _BATCH else first.label
         with self._commits.write(replaces_from) as path:
-            (winners.where("_present") if whole else winners).write.parquet(path)
+            self._write(winners.where("_present") if whole else winners, path)
         self._commits.retire(commits)
 
     def _versions(self, commits: list[Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed under {self._commits.root}.")
-        self._schema = self._schema or self.spark.read.parquet(commits[-1].path).schema
-        reader = self.spark.read.schema(self._schema)
-        parts = [reader.parquet(c.path).selectExpr("*", f"{c.number} AS _commit") for c in commits]
+        if self._schema is None:
+            stored = files.read_text(self.spark, f"{commits[-1].path}/{_SCHEMA}")
+            self._schema = StructType.fromJson(json.loads(stored))
+        parts = [self._folder(c.path).selectExpr("*", f"{c.number} AS _commit") for c in commits]
         return reduce(DataFrame.union, parts)
 
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, [*self.version, "_commit", "_present"])
+    def _folder(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """The schema is stored too, since a partitioned write of no rows leaves no file."""
+        rows.write.parquet(path, partitionBy=self._partitions)
+        files.write_text(self.spark, f"{path}/{_SCHEMA}", rows.schema.json())
+
+    def _winners(self, versions: DataFrame, *within: str) -> DataFrame:
+        keys = list(dict.fromkeys([*self.keys, *within]))
+        return latest_per_key(versions, keys, [*self.version, "_commit", "_present"])
+
+
+def on_days(days: Iterable[int]) -> Filter:
+    """A filter that reads only these partitions of a table that is stored by day."""
+    is_wanted = F.col("day").isin(sorted(days))
+    return lambda rows: rows.where(is_wanted)
+
+
+def days_of(rows: DataFrame) -> set[int]:
+    """The distinct values of ``day``, of which the calendar allows only so many."""
+    return set(rows.select(F.collect_set("day")).first()[0])
 
 
 def _present(rows: DataFrame) -> DataFrame:

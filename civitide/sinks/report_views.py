@@ -18,12 +18,16 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def report_views(namespace: str, as_of: datetime | None, zone: str) -> dict[str, str]:
+def moment(as_of: datetime | None) -> str:
+    """``as_of`` as a SQL expression; for None, the moment at which a query runs."""
+    return f"timestamp_micros({to_epoch_micros(as_of)})" if as_of else "current_timestamp()"
+
+
+def report_views(namespace: str, now: str, zone: str) -> dict[str, str]:
     """The query of each view, in an order in which they can be created.
 
-    Without ``as_of`` the boards follow the clock: they show the moment at which they are read.
+    ``now`` is the SQL expression for the moment that the boards show.
     """
-    now = f"timestamp_micros({to_epoch_micros(as_of)})" if as_of else "current_timestamp()"
     zone = quoted(zone)
     return {
         "reporting_tweets": _posts(namespace),

@@ -1,6 +1,7 @@
 """A set of tables that is replaced as a whole."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,18 @@ class Snapshots:
         self.spark = spark
         self.commits = Commits(spark, root)
 
+    @contextmanager
+    def replace(self, label: str = "all") -> Iterator[str]:
+        """Give a folder for the next version's tables, which counts once the block has ended."""
+        with self.commits.write(label) as folder:
+            yield folder
+        self.commits.retire(self.commits.all()[:-1])
+
     def write(self, tables: Mapping[str, DataFrame], label: str = "all") -> dict[str, DataFrame]:
         """Store a new version of all tables and return them as read back."""
-        with self.commits.write(label) as folder:
+        with self.replace(label) as folder:
             writes = [partial(save_table, tables[name], f"{folder}/{name}") for name in tables]
-            stored = dict(zip(tables, run_together(self.spark, writes)))
-        self.commits.retire(self.commits.all()[:-1])
-        return stored
+            return dict(zip(tables, run_together(self.spark, writes)))
 
     def path(self, name: str) -> str:
         """Where the current version of a table lies."""

@@ -7,12 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from civitide import files
-from civitide.sinks.report_views import quoted, report_views
+from civitide.operators.social.feed import POSTS
+from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.sinks.report_views import moment, quoted, report_views
 from civitide.sinks.snapshots import Snapshots
 
 # The published objects go into the first; the others are there for analysts' own tables.
 NAMESPACES = ("operations", "transportation", "exploration")
 
+# The published name of each feed's keyed table.
+FEED_NAMES = {
+    PREDICTIONS: "raw_next_vehicle_arrival",
+    POSTS: "raw_tweets",
+    FEED_STOPS: "raw_next_vehicle_arrival_stops",
+}
+
 
 def publish(
     spark: SparkSession,
@@ -28,6 +37,24 @@ def publish(
     leads to a half-written table. Returns each object with its kind and its number of rows.
     The names outlive the session only if it has a persistent metastore.
     """
+    register_tables(spark, tables, root, namespace)
+    views = report_views(namespace, moment(as_of), zone)
+    define_views(spark, views, namespace)
+
+    kinds = dict.fromkeys(tables, "table") | dict.fromkeys(views, "view")
+    sizes = [
+        spark.table(f"{namespace}.{name}").selectExpr(
+            f"'{name}' AS object_name", f"'{kind}' AS kind", "count(*) AS row_count"
+        )
+        for name, kind in kinds.items()
+    ]
+    return reduce(DataFrame.unionByName, sizes)
+
+
+def register_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, namespace: str
+) -> None:
+    """Store a new version of ``tables`` under ``root`` and point their names at it."""
     root = files.absolute(spark, str(root))
     for name in dict.fromkeys([namespace, *NAMESPACES]):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {quoted(f'{root}/{name}.db')}")
@@ -35,20 +62,24 @@ def publish(
     snapshots = Snapshots(spark, f"{root}/raw")
     for name, stored in snapshots.write(tables).items():
         table, path = f"{namespace}.{name}", snapshots.path(name)
-        if spark.catalog.tableExists(table):
+        if _kind(spark, table) == "VIEW":
+            spark.sql(f"DROP VIEW {table}")
+        if _kind(spark, table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(path)}")
         else:
             spark.catalog.createTable(table, path, "parquet", stored.schema)
 
-    views = report_views(namespace, as_of, zone)
-    for name, query in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
 
-    kinds = dict.fromkeys(tables, "table") | dict.fromkeys(views, "view")
-    sizes = [
-        spark.table(f"{namespace}.{name}").selectExpr(
-            f"'{name}' AS object_name", f"'{kind}' AS kind", "count(*) AS row_count"
-        )
-        for name, kind in kinds.items()
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+def define_views(spark: SparkSession, queries: Mapping[str, str], namespace: str) -> None:
+    """Create or redefine views. One may take over the name of a table whose files it leaves be."""
+    for name, query in queries.items():
+        view = f"{namespace}.{name}"
+        kind = _kind(spark, view)
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {view}")
+        # Altering is one step for the catalog, while replacing drops the view for a moment.
+        spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {view} AS {query}")
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from civitide import files
 from civitide.defaults import BATCHES
 from civitide.schemas import TIMESTAMP
-from civitide.sinks.commits import Commits
 from civitide.sources.tables import read_table, table_path
 
 # The least compressed input that is worth a task of its own.
@@ -37,24 +36,31 @@ def in_batches(rows: DataFrame, by: str, batches: int = BATCHES) -> list[DataFra
     return parts
 
 
+def deliver(messages: DataFrame, folder: str, parts: int) -> None:
+    """Add to a folder the messages that it lacks, as so many files in order of receipt."""
+    spark = messages.sparkSession
+    if files.exists(spark, folder):
+        delivered = spark.read.schema(messages.schema).parquet(folder)
+        messages = messages.join(delivered, "seq_no", "left_anti")
+        if messages.isEmpty():
+            return
+    messages.repartitionByRange(parts, "received_at", "seq_no").write.parquet(folder, "append")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, store: str, batches: int = BATCHES
 ) -> DataFrame:
     """A raw feed table as a stream under its declared schema, in about so many batches.
 
     A folder is streamed where it lies, and a later run with the same checkpoint picks up the
-    files added since. A single file can't be read in parts, so it is first split by
-    ``received_at`` into a folder under ``store``, once.
+    files added since. Spark streams only folders, so the messages of a single file are first
+    delivered to one under ``store``; a later run delivers those that the file has gained.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
     if files.is_file(spark, path):
-        inbox = Commits(spark, f"{store}/inbox/{name}")
-        if inbox.latest() is None:
-            worthwhile = math.ceil(files.size_in_bytes(spark, path) / batches / _TASK_BYTES)
-            parts = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
-            with inbox.write() as folder:
-                rows.repartitionByRange(parts, "received_at", "seq_no").write.parquet(folder)
-        path = inbox.latest_path()
+        worthwhile = math.ceil(files.size_in_bytes(spark, path) / batches / _TASK_BYTES)
+        path = f"{store}/inbox/{name}"
+        deliver(rows, path, batches * min(worthwhile, spark.sparkContext.defaultParallelism))
     found = spark.read.schema(rows.schema).parquet(path).inputFiles()
     per_batch = max(math.ceil(len(found) / batches), 1)
     return spark.readStream.load(path, "parquet", rows.schema, maxFilesPerTrigger=per_batch)

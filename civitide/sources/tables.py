@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitide import files
-from civitide.schemas import RAW_TABLES
+from civitide.schemas import NETWORK_TABLES, RAW_TABLES
+from civitide.sinks.extracts import ExtractStore
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,14 +14,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema, so that no job is spent on inferring one.
 
-    Sensor payloads take far longer to parse than to move. If they come as one file, which may be
-    a single row group and so a single task, they are dealt out to all cores first.
+    Where schedule feeds were imported into the folder, their archive is the schedule.
     """
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(RAW_TABLES[name]).parquet(path)
-    if name == "sensor_messages" and files.is_file(spark, path):
-        return rows.repartition(spark.sparkContext.defaultParallelism, "seq_no")
-    return rows
+    if name in NETWORK_TABLES and (archive := ExtractStore(spark, data_dir)).exists():
+        return archive.read(name)
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

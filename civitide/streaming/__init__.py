@@ -5,6 +5,6 @@ A job takes a streaming DataFrame with the columns of its raw table, from files
 Spark does after a stop; that makes each job exactly-once.
 
 Messages can be days late and must still count, so most jobs can have no watermark. State without
-one would grow in the executors for ever. They keep their history in keyed Parquet tables instead
-and work out again only the groups that a batch touches.
+one would grow in the executors for ever. They keep their history in keyed Parquet tables that are
+partitioned by day instead, and read and work out again only the days that a batch touches.
 """

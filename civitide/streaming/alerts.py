@@ -1,26 +1,30 @@
 """Live disruption alerts from the arrival and post streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
-from civitide.functions.times import DAY
 from civitide.operators.social.feed import conform_posts
 from civitide.operators.transit import conditions, delays, disruptions
 from civitide.operators.transit.feed import conform_predictions
-from civitide.scratch import temporary_table
+from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
-from civitide.sinks.keyed_table import Filter, KeyedTable
+from civitide.sinks.keyed_table import KeyedTable, days_of, on_days
 
 
 class DisruptionAlerts:
     """Keeps a table of the route-hours that are unusual for their hour and weather.
 
-    :meth:`signals` is a windowed aggregation whose state Spark keeps; :meth:`apply` takes its
-    changed rows. An hour is thus judged from its first arrivals on, and its alert is revised or
-    withdrawn as more come in. ``weather`` is the observation table, which its own stream keeps
-    current. The stops' nearest weather places are fixed when the job starts. ``feed_stops`` and
-    the scheduled ``offsets`` are read in every batch, so they should be stored tables.
+    One vehicle at one stop is one arrival, and an edited post one post, however often they are
+    sent and however late. All tables are stored by day. A batch has its own days counted again,
+    and those judged again whose history they are, so an alert is revised or withdrawn as more
+    comes in. Spark keeps no state.
+
+    ``weather`` is the observation table by day, which its own stream keeps current. The stops'
+    nearest weather places are fixed when the job starts. ``feed_stops`` and the scheduled
+    ``offsets`` are read in every batch, so they should be stored tables.
     """
 
     name = "disruption_alerts"
@@ -35,6 +39,10 @@ class DisruptionAlerts:
         rules: disruptions.AlertRules = disruptions.AlertRules(),
         zone: str = ZONE,
     ):
+        def table(name: str, keys: list[str], version: Sequence[str] = ()) -> KeyedTable:
+            return KeyedTable(spark, f"{root}/{name}", ["day", *keys], version, by_day=True)
+
+        self.spark = spark
         self.feed_stops = feed_stops
         self.offsets = offsets
         self.weather = weather
@@ -42,50 +50,60 @@ class DisruptionAlerts:
         self.zone = zone
         reports = conditions.weather_reports(weather.read())
         self.stop_places = conditions.nearest_places(self.feed_stops, reports)
-        self.hours = KeyedTable(spark, f"{root}/route_hours", disruptions.ROUTE_HOUR)
-        self.alerts = KeyedTable(spark, f"{root}/{self.name}", disruptions.ROUTE_HOUR)
-
-    def signals(
-        self, arrival_messages: DataFrame, posts: DataFrame, lateness: str | None = "3 days"
-    ) -> DataFrame:
-        """The stream of route-hours.
-
-        An hour's state is let go once it is ``lateness`` old, and later messages for it are
-        ignored. None keeps all state, for a backfill whose batches come in any order.
-        """
-        predictions = conform_predictions(arrival_messages).valid
-        matched = delays.match_to_schedule(predictions, self.feed_stops, self.offsets, self.zone)
-        events = disruptions.route_events(matched, conform_posts(posts).valid)
-        if lateness:
-            events = events.withWatermark("happened_at", lateness)
-        return disruptions.hourly_signals(events)
+        self.arrivals = table("arrivals", delays.ARRIVAL, disruptions.ARRIVAL_VERSION)
+        self.posts = table("route_posts", ["id"], disruptions.POST_VERSION)
+        self.hours = table("route_hours", disruptions.ROUTE_HOUR)
+        self.alerts = table(self.name, disruptions.ROUTE_HOUR)
+
+    @staticmethod
+    def combine(arrival_messages: DataFrame, posts: DataFrame) -> DataFrame:
+        """The two feeds as the one stream, or batch, that :meth:`apply` takes."""
+        predictions = arrival_messages.select(F.struct("*").alias("prediction"))
+        posts = posts.select(F.struct("*").alias("post"))
+        return predictions.unionByName(posts, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        """Store the changed route-hours, and judge again all hours from the earliest of them."""
-        with temporary_table(batch) as changed:
-            (start,) = changed.select(F.min(F.unix_seconds("window_start"))).first()
-            if start is not None or not self.alerts.exists():
-                self._store_hours(changed, start or 0)
-                self._judge_from(start or 0)
+        """Store a batch's messages, and count and judge again the days that they bear on."""
+        predictions, posts = (
+            batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in batch.columns
+        )
+        matched = delays.match_to_schedule(
+            conform_predictions(predictions).valid, self.feed_stops, self.offsets, self.zone
+        )
+        arrivals = disruptions.arrival_versions(matched, self.zone)
+        posts = disruptions.post_versions(conform_posts(posts).valid, self.zone)
+        writes = [
+            lambda: days_of(self.arrivals.upsert(arrivals)),
+            lambda: days_of(self.posts.upsert(posts)),
+        ]
+        days = set.union(*run_together(self.spark, writes))
+        self._count(days)
+        self._judge(_around(days, 0, self.rules.history_days))
 
     def read(self) -> DataFrame:
         """One row per route and unusual hour."""
-        return self.alerts.read()
+        return self.alerts.read().drop("day")
+
+    def _count(self, days: set[int]) -> None:
+        observations = self.weather.table.read_by_key(on_days(_around(days, 1, 1)))
+        arrivals = conditions.with_weather(
+            self.arrivals.read_by_key(on_days(days)).where("is_settled"),
+            self.stop_places,
+            conditions.weather_reports(observations),
+            at="scheduled_at",
+        )
+        posts = self.posts.read_by_key(on_days(days))
+        _replace(self.hours, days, disruptions.hourly_signals(arrivals, posts, self.zone))
+
+    def _judge(self, days: set[int]) -> None:
+        hours = self.hours.read_by_key(on_days(_around(days, self.rules.history_days, 0)))
+        scored = on_days(days)(disruptions.score_signals(hours, self.rules, self.zone))
+        _replace(self.alerts, days, disruptions.raise_alerts(scored, self.rules))
 
-    def _store_hours(self, changed: DataFrame, start: int) -> None:
-        recent = _since("dateTime", start - conditions.WEATHER_SECONDS)
-        reports = conditions.weather_reports(self.weather.table.read_by_key(recent))
-        self.hours.upsert(conditions.with_weather(changed, self.stop_places, reports, "window_end"))
 
-    def _judge_from(self, start: int) -> None:
-        # Two more days reach the start of the first local day of history, whatever the zone.
-        remembered = _since("window_start", start - (self.rules.history_days + 2) * DAY)
-        judged = _since("window_start", start)
-        hours = self.hours.read_by_key(remembered)
-        scored = disruptions.score_signals(hours, self.rules, self.zone)
-        standing = self.alerts.read_by_key(judged) if self.alerts.exists() else None
-        self.alerts.upsert(disruptions.raise_alerts(judged(scored), self.rules), standing)
+def _around(days: set[int], before: int, after: int) -> set[int]:
+    return {day + shift for day in days for shift in range(-before, after + 1)}
 
 
-def _since(time: str, epoch_seconds: int) -> Filter:
-    return lambda rows: rows.where(F.col(time) >= F.timestamp_seconds(F.lit(epoch_seconds)))
+def _replace(table: KeyedTable, days: set[int], rows: DataFrame) -> None:
+    table.upsert(rows, replacing=table.read_by_key(on_days(days)) if table.exists() else None)

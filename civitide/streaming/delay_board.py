@@ -1,15 +1,17 @@
 """The stored delay board, refreshed as predictions arrive and the clock advances."""
 
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
 from civitide.functions.times import date_in, from_epoch_micros, in_utc, to_epoch_micros
+from civitide.operators.ranking import latest_per_key
 from civitide.operators.transit import boards
 from civitide.operators.transit.feed import PREDICTIONS
+from civitide.scratch import save_table
 from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.snapshots import Snapshots
@@ -22,8 +24,9 @@ class DelayBoard:
     latest time of receipt, held at ``until`` if that is given. It is stored with each board, so it
     never moves back, not even over a restart.
 
-    The board can't be kept as a running minimum, because its winners expire. So each refresh ranks
-    the predictions that are still ahead, and only those.
+    The board can't be kept as a running minimum, because its winners expire. So the predictions
+    that are still ahead are stored beside it, and a refresh reads those and the batch. Of the
+    history it opens only the days on which a newer version of a batch's message could lie.
     """
 
     name = "delay_board"
@@ -38,7 +41,7 @@ class DelayBoard:
         until: datetime | None = None,
     ):
         self.spark = spark
-        self.predictions = FeedTable(spark, root, PREDICTIONS)
+        self.predictions = FeedTable(spark, root, PREDICTIONS, dated_by="published_epoch_time")
         self.feed_stops = feed_stops
         self.schedule = schedule
         self.zone = zone
@@ -55,23 +58,29 @@ class DelayBoard:
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
         newest = messages.select(F.coalesce(F.max(F.unix_micros("received_at")), F.lit(0)))
-        (micros,), _ = run_together(
+        (micros,), batch = run_together(
             self.spark, [newest.first, partial(self.predictions.apply, messages)]
         )
         received = from_epoch_micros(micros)
-        self.refresh(min(received, self.until or received))
+        self.refresh(min(received, self.until or received), batch)
 
-    def refresh(self, as_of: datetime) -> None:
+    def refresh(self, as_of: datetime, batch: DataFrame | None = None) -> None:
         """Store the board at ``as_of``, or at the stored board's moment if that is later."""
         as_of = max(in_utc(as_of), self.as_of or in_utc(as_of))
-        ahead = self.predictions.table.read_where(partial(boards.upcoming, as_of=as_of))
-        board = boards.delay_board(
-            boards.next_predicted_arrivals(ahead, self.feed_stops, as_of),
-            boards.next_scheduled_arrivals(self._day_schedule(as_of), as_of),
-            as_of,
-            self.zone,
-        )
-        self._boards.write({"board": board}, label=str(to_epoch_micros(as_of)))
+        known = [self._boards.read("ahead")] if self.as_of else []
+        if batch is not None:
+            known += [batch, self.predictions.table.read_rivals(boards.upcoming(batch, as_of))]
+        versions = reduce(DataFrame.unionByName, known)
+        newest = latest_per_key(versions, PREDICTIONS.keys, PREDICTIONS.version)
+        with self._boards.replace(label=str(to_epoch_micros(as_of))) as folder:
+            ahead = save_table(boards.upcoming(newest, as_of), f"{folder}/ahead")
+            board = boards.delay_board(
+                boards.next_predicted_arrivals(ahead, self.feed_stops, as_of),
+                boards.next_scheduled_arrivals(self._day_schedule(as_of), as_of),
+                as_of,
+                self.zone,
+            )
+            save_table(board, f"{folder}/board")
 
     def read(self) -> DataFrame:
         """The last finished board."""

@@ -1,13 +1,16 @@
 """Stored tables about the arrival feed itself, kept current from its stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitide.functions.times import DAY, period_number
 from civitide.operators.transit import monitoring
 from civitide.operators.transit.feed import conform_predictions
 from civitide.scratch import temporary_table
 from civitide.sinks.keyed_table import KeyedTable
 
+_SLOT = ["day", "slot", "vehicle"]
+
 
 class RouteActivity:
     """Messages, vehicles and delivery lag per route and quarter of an hour.
@@ -21,7 +24,7 @@ class RouteActivity:
     def __init__(self, spark: SparkSession, root: str):
         window = ["window_start", "route_id"]
         keys = ["day", *window, "seq_no"]
-        self.deliveries = KeyedTable(spark, f"{root}/deliveries", keys, by_period=True)
+        self.deliveries = KeyedTable(spark, f"{root}/deliveries", keys, by_day=True)
         self.windows = KeyedTable(spark, f"{root}/{self.name}", window)
 
     def apply(self, messages: DataFrame) -> None:
@@ -40,7 +43,8 @@ class VehicleSessions:
     """The spells during which each vehicle is visible in the feed.
 
     A late message can lengthen a session at either end or join two. So the stored sessions in or
-    next to a batch's time slots are replaced by those found in their slots and the batch's.
+    next to a batch's time slots are replaced by those found in their slots and the batch's. A
+    session is stored under every day that it touches, so only the batch's own days are searched.
     """
 
     name = "vehicle_sessions"
@@ -49,34 +53,44 @@ class VehicleSessions:
         self, spark: SparkSession, root: str, gap_seconds: int = monitoring.SESSION_GAP_SECONDS
     ):
         self.gap_seconds = gap_seconds
-        keys = ["slot", "vehicle", "seen_at", "trip_tag"]
-        self.sightings = KeyedTable(spark, f"{root}/sightings", keys, by_period=True)
-        self.sessions = KeyedTable(spark, f"{root}/{self.name}", ["vehicle", "session_start"])
+        sighting = ["day", "slot", "vehicle", "seen_at", "trip_tag"]
+        self.sightings = KeyedTable(spark, f"{root}/sightings", sighting, by_day=True)
+        session = ["day", "vehicle", "session_start"]
+        self.sessions = KeyedTable(spark, f"{root}/{self.name}", session, by_day=True)
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
-        predictions = conform_predictions(messages).valid
-        seen = self.sightings.upsert(monitoring.sightings(predictions, self.gap_seconds))
-        slots = seen.select("slot", "vehicle")
+        seen = monitoring.sightings(conform_predictions(messages).valid, self.gap_seconds)
+        slots = self.sightings.upsert(self._dated(seen)).select(*_SLOT)
         if not self.sessions.exists():
             self.sessions.upsert(self._sessions_in(slots))
             return
 
-        # Sessions only grow, so one that ever adjoined a slot still does, or is gone.
-        touching = self.sessions.matching(slots)
-        adjoining = self.sessions.candidates(lambda rows: touching(self._per_slot(rows, margin=1)))
-        current = self.sessions.read_keys(adjoining.select(*self.sessions.keys))
-        with temporary_table(current) as affected:
-            slots = slots.union(self._per_slot(affected).select("slot", "vehicle"))
-            self.sessions.upsert(self._sessions_in(slots), replacing=affected)
+        nearby = self._per_slot(self.sessions.read_keys(slots.select("day", "vehicle")), margin=1)
+        adjoining = nearby.join(slots, _SLOT, "left_semi").drop("day", "slot").distinct()
+        with temporary_table(adjoining) as affected:
+            slots = slots.union(self._per_slot(affected).select(*_SLOT))
+            self.sessions.upsert(self._sessions_in(slots), replacing=self._per_day(affected))
 
     def read(self) -> DataFrame:
         """One row per vehicle and session, those still open included."""
-        return self.sessions.read()
+        is_first = F.col("day") == self._day_of(period_number("session_start", self.gap_seconds))
+        return self.sessions.read_by_key(lambda rows: rows.where(is_first)).drop("day")
 
     def _sessions_in(self, slots: DataFrame) -> DataFrame:
-        return monitoring.vehicle_sessions(self.sightings.read_keys(slots), self.gap_seconds)
+        seen = self.sightings.read_keys(slots)
+        return self._per_day(monitoring.vehicle_sessions(seen, self.gap_seconds))
 
     def _per_slot(self, sessions: DataFrame, margin: int = 0) -> DataFrame:
         slots = monitoring.session_slots(self.gap_seconds, margin)
-        return sessions.withColumn("slot", F.explode(slots))
+        return self._dated(sessions.withColumn("slot", F.explode(slots)))
+
+    def _per_day(self, sessions: DataFrame) -> DataFrame:
+        days = F.transform(monitoring.session_slots(self.gap_seconds, margin=1), self._day_of)
+        return sessions.withColumn("day", F.explode(F.array_distinct(days)))
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", self._day_of(F.col("slot")))
+
+    def _day_of(self, slot: Column) -> Column:
+        return F.floor(slot * self.gap_seconds / DAY)

@@ -1,12 +1,14 @@
 """Stored reports on posts, kept current from their stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
+from civitide.functions.times import DAY, period_number
 from civitide.operators.joins import lookup
+from civitide.operators.ranking import latest_per_key
 from civitide.operators.social import conversations, reports
 from civitide.operators.social.feed import POSTS, conform_posts
-from civitide.scratch import temporary_table
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.keyed_table import KeyedTable
 
@@ -25,66 +27,90 @@ class PostReport:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        self.report.upsert(reports.post_report(self.posts.apply(messages), also=["seq_no"]))
+        self.report.upsert(reports.post_report(self.posts.apply(messages), also=POSTS.hidden))
 
     def read(self) -> DataFrame:
         """One row per post."""
-        return self.report.read().drop("seq_no")
+        return self.report.read().drop(*POSTS.hidden)
 
 
 class AuthorProfiles:
     """One current profile per author.
 
-    A new post only has to beat the one that its author's profile shows. The author's older posts
-    are read just when the shown post itself comes again, since an edit can make it ineligible.
+    Spark's state store knows each post's newest version, so :meth:`changes` finds edits without
+    reading any history. A new post then only has to beat a profile that is no older than itself.
+    An author's older posts are searched just when an edit withdraws one that could be shown.
     """
 
     name = "author_profiles"
 
     def __init__(self, spark: SparkSession, root: str, zone: str = ZONE):
         self.zone = zone
-        self.posts = FeedTable(spark, root, POSTS)
-        self.profiles = KeyedTable(spark, f"{root}/{self.name}", ["user_id"])
-
-    def apply(self, messages: DataFrame) -> None:
-        """Take in one batch of delivered posts."""
-        batch, posts, profiles = self.posts.apply(messages), self.posts.table, self.profiles
-        if not profiles.exists():
-            profiles.upsert(reports.author_profiles(posts.read(), self.zone))
-            return
-
-        delivered, authors = batch.select("id"), batch.select("user_id")
-        unsettled = profiles.candidates(profiles.matching(delivered)).select("user_id")
-        shown = profiles.candidates(profiles.matching(authors)).select("id")
-        older = posts.candidates(posts.matching(unsettled)).select("id")
-        touched = authors.union(unsettled).distinct()
-        with temporary_table(delivered.union(shown).union(older)) as wanted:
-            contenders = lookup(posts.read_keys(wanted), touched, "user_id", "left_semi")
-            profiles.upsert(reports.author_profiles(contenders, self.zone), replacing=unsettled)
+        self.posts = KeyedTable(spark, f"{root}/newest_posts", ["id"])
+        self.profiles = KeyedTable(spark, f"{root}/{self.name}", ["user_id"], by_day=True)
+
+    def changes(self, messages: DataFrame) -> DataFrame:
+        """The stream for :meth:`apply`: each post's newest version, and whom it no longer shows."""
+        eligible = reports.may_show_author().alias("eligible")
+        sent_at = F.col("timestamp_ms").alias("sent_at")
+        version = F.struct(sent_at, "seq_no", eligible, *reports.profile(self.zone))
+        still_shown = F.array(F.when(F.col("newest.eligible"), F.col("newest.user_id")))
+        return (
+            conform_posts(messages)
+            .valid.groupBy("id")
+            .agg(
+                F.max(version).alias("newest"),
+                F.collect_set(F.when(eligible, F.col("user_id"))).alias("ever_shown"),
+            )
+            .select("newest.*", F.array_except("ever_shown", still_shown).alias("withdrawn_from"))
+            .withColumn("day", period_number("sent_at", DAY))
+        )
+
+    def apply(self, changes: DataFrame) -> None:
+        """Take in one batch of :meth:`changes`."""
+        batch, outdated = self.posts.upsert(changes), None
+        contenders = batch.where("eligible")
+        if self.profiles.exists():
+            contenders = contenders.unionByName(self.profiles.read_rivals(contenders))
+            unsettled = batch.select(F.explode("withdrawn_from").alias("user_id")).distinct()
+            if not unsettled.isEmpty():
+                outdated = self.profiles.read_keys(unsettled)
+                older = self.posts.read_where(self.posts.matching(unsettled)).where("eligible")
+                others = lookup(contenders, unsettled, "user_id", "left_anti")
+                contenders = older.unionByName(others)
+        shown = latest_per_key(contenders, ["user_id"], ["sent_at", "id", "seq_no"])
+        self.profiles.upsert(shown, replacing=outdated)
 
     def read(self) -> DataFrame:
         """One row per author with an eligible post."""
-        return self.profiles.read()
+        return self.profiles.read().drop("sent_at", "seq_no", "eligible", "withdrawn_from", "day")
 
 
 class OfficialResponses:
     """Riders' posts paired with the official replies that they got in time.
 
-    Both are stored under the id of the rider's post, so it doesn't matter which comes first.
+    Both are stored under the id of the rider's post, so it doesn't matter which comes first, and
+    by day, so a message is compared only with the days that its other half could be from.
     """
 
     name = "official_responses"
 
     def __init__(self, spark: SparkSession, root: str):
-        self.exchanges = KeyedTable(spark, f"{root}/exchanges", ["post_id", "reply_id", "sent_at"])
-        self.pairs = KeyedTable(spark, f"{root}/{self.name}", ["post_id", "reply_id"])
+        pair = ["post_id", "reply_id"]
+        exchange = ["day", *pair, "sent_at"]
+        self.exchanges = KeyedTable(spark, f"{root}/exchanges", exchange, by_day=True)
+        self.pairs = KeyedTable(spark, f"{root}/{self.name}", pair, ["promptness"])
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of delivered posts."""
-        sent = self.exchanges.upsert(conversations.exchanges(conform_posts(messages).valid))
-        touched = self.exchanges.read_keys(sent.select("post_id"))
-        self.pairs.upsert(conversations.official_responses(touched))
+        sent = conversations.exchanges(conform_posts(messages).valid)
+        sent = self.exchanges.upsert(sent.withColumn("day", period_number("sent_at", DAY)))
+        reach = [sign * conversations.RESPONSE_SECONDS for sign in (-1, 1)]
+        days = F.sequence(*[F.floor((F.unix_seconds("sent_at") + each) / DAY) for each in reach])
+        touched = self.exchanges.read_keys(sent.select(F.explode(days).alias("day"), "post_id"))
+        pairs = conversations.official_responses(touched)
+        self.pairs.upsert(pairs.withColumn("promptness", -F.col("response_millis")))
 
     def read(self) -> DataFrame:
         """One row per post and reply."""
-        return self.pairs.read()
+        return self.pairs.read().drop("promptness")

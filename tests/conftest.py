@@ -39,17 +39,23 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def large_tables(monkeypatch) -> None:
-    """Make keyed tables take the steps that they otherwise keep for large ones."""
-    monkeypatch.setattr("civitide.sinks.keyed_table.SIEVE_FROM_BYTES", 0)
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Generated tables with nulls, repeated rows and repeated keys, which may be absent."""
+    return _tables("odd")

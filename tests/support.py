@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -67,6 +69,23 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that ends up with the rows that each of the block's stages read from files."""
+    context, tag, counts = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty(600_000)
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    counts += [inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in known]
+
+
 def sql_records(data_dir: str, statement: str) -> list[dict]:
     """What DuckDB gives for a complete statement over a raw layer."""
     with duckdb.connect() as database:

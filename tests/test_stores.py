@@ -1,6 +1,7 @@
 """Stored tables under repeated, reordered and failing writes."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civitide import files
 from civitide.operators.transit.feed import PREDICTIONS
+from civitide.plans.intake import outdated_folders
 from civitide.scratch import materialize, scratch_path, temporary_table
 from civitide.sinks.extracts import ExtractStore
 from civitide.sinks.feed_table import FeedTable
@@ -69,14 +71,37 @@ def test_a_writer_clears_only_its_own_outdated_folders(spark, tmp_path):
     assert tuples(table.read()) == [(1, 1, "same")]
 
 
-def test_a_lookup_by_period_reaches_the_scan(spark, tmp_path, large_tables):
-    table = KeyedTable(spark, tmp_path, ["day", "id"], by_period=True)
-    table.upsert(spark.range(3000).selectExpr("id div 2 AS day", "id"))
+def test_a_lookup_by_day_opens_only_those_partitions(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["day", "id"], by_day=True)
+    table.upsert(spark.range(40).selectExpr("id div 2 AS day", "id"))
     table.compact()
     few = table.read_keys(spark.range(7, 9).toDF("day"))
-    assert "In(day, [7,8])" in physical_plan(few).replace("8,7", "7,8")
+    assert re.search(r"PartitionFilters: \[day#\d+L IN \(7,8\)", physical_plan(few))
     assert tuples(few, "id") == [(14,), (15,), (16,), (17,)]
-    assert table.read_keys(spark.range(1200).toDF("day")).count() == 2400
+    assert table.read_keys(spark.range(5, 1200).toDF("day")).count() == 30
+
+
+def test_a_row_that_moved_to_an_earlier_day_stays_gone_from_its_old_one(spark, tmp_path):
+    def rows(count: int, day: int, first: int = 0):
+        return spark.range(first, count, numPartitions=1).selectExpr("id AS key", f"{day}L AS day")
+
+    table = KeyedTable(spark, tmp_path, ["key"], by_day=True)
+    table.upsert(rows(50_000, day=5))
+    table.upsert(rows(1, day=1), replacing=rows(1, day=5))
+    table.upsert(rows(3000, day=6, first=1))
+    table.tidy()
+    assert len(table.superseded()) == 2
+    assert tuples(table.read_rivals(rows(2, day=3))) == [(1, 6)]
+    assert tuples(table.read().where("key = 0")) == [(0, 1)]
+
+
+def test_folders_that_earlier_runs_left_are_listed_for_the_owner(spark, tmp_path):
+    for _ in range(3):
+        Snapshots(spark, tmp_path / "boards").write({"board": spark.range(1)})
+    replaced = sorted((tmp_path / "boards").iterdir())[:2]
+    listed = tuples(outdated_folders(spark, tmp_path, keep_hours=0))
+    assert [Path(urlsplit(path).path) for (path,) in listed] == replaced
+    assert outdated_folders(spark, tmp_path).isEmpty()
 
 
 def test_a_filter_never_revives_an_outdated_row(spark, tmp_path):

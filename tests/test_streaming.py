@@ -5,23 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.transit.feed import FEED_STOPS
-from civitide.plans.transit.streams import stream_arrival_upsert, stream_disruption_alerts
+from civitide.plans.social.streams import stream_author_profiles
+from civitide.plans.transit.streams import stream_arrival_upsert
 from civitide.plans.warehouse.raw_layer import stream_message_ingest
-from civitide.sinks.feed_table import FeedTable
 from civitide.sources.replay import stream_table
 from civitide.sources.tables import table_path
 from civitide.streaming import runner
-from civitide.streaming.alerts import DisruptionAlerts
 from civitide.streaming.delay_board import DelayBoard
 from civitide.streaming.feed_monitors import RouteActivity, VehicleSessions
 from civitide.streaming.posts import AuthorProfiles, OfficialResponses, PostReport
 from tests import samples
 from tests.samples import at, post, prediction
-from tests.support import assert_same_rows, frame, tuples
-
-pytestmark = pytest.mark.usefixtures("large_tables")
+from tests.support import frame, rows_read, tuples, write_raw_layer
 
 HOUR, DAY = 3600, 86400
 
@@ -64,14 +60,16 @@ def test_ingest_resumes_with_only_the_new_files(spark, tmp_path):
     assert tuples(counts) == [("arrivals", 3, 2, 1), ("posts", 1, 1, 0)]
 
 
-def test_the_next_best_prediction_takes_over_the_board(spark, tmp_path):
+def board_inputs(spark) -> tuple:
     rows = {"trips": samples.trip(), "stop_times": samples.call(time="12:30:00")}
     rows |= {"stops": samples.stop(), "routes": samples.route()}
     schedule = [frame(spark, name, [row]) for name, row in rows.items()]
-    feed_stops = FEED_STOPS.current(frame(spark, "stop_map", [samples.feed_stop()]))
+    return FEED_STOPS.current(frame(spark, "stop_map", [samples.feed_stop()])), schedule
+
 
+def test_the_next_best_prediction_takes_over_the_board(spark, tmp_path):
     def board() -> DelayBoard:
-        return DelayBoard(spark, tmp_path, feed_stops, schedule)
+        return DelayBoard(spark, tmp_path, *board_inputs(spark))
 
     def shown_after(*messages) -> list:
         board().apply(frame(spark, "arrival_messages", messages))
@@ -107,11 +105,9 @@ def test_an_original_never_replaces_its_edit(spark, tmp_path):
 
 
 def test_a_profile_falls_back_when_its_post_is_edited_away(spark, tmp_path):
-    job = AuthorProfiles(spark, tmp_path)
-
     def shown_after(*posts: dict) -> list:
-        job.apply(frame(spark, "posts", posts))
-        return tuples(job.read(), "user_id", "id")
+        deliver(spark, tmp_path, "posts", *posts)
+        return tuples(stream_author_profiles(spark, tmp_path, tmp_path / "store"), "user_id", "id")
 
     first = [post(1, "old", 0), post(2, "new", 10), post(3, "only", user_id=2)]
     first += [post(4, "moves", user_id=3), post(5, "stays", 50, user_id=5)]
@@ -134,54 +130,53 @@ def test_a_reply_may_come_before_its_post(spark, tmp_path):
     assert pairs_after(post(3, "ask", 60)) == [("ask", "reply", 40_000)]
 
 
-def test_alerts_do_not_depend_on_the_batches(spark, data_dir):
-    at_once, in_parts = (stream_disruption_alerts(spark, data_dir, batches=n) for n in (1, 3))
-    assert not at_once.isEmpty()
-    assert_same_rows(in_parts, at_once)
-
-
-def test_an_alert_needs_more_than_the_weather_explains(spark, tmp_path):
-    """Four days of service, in which snow always costs ten minutes. On the last day one hour is as
-    bad in dry weather, one is a little late while riders complain, and one has only complaints."""
-    hours = [day * DAY + hour * HOUR for day in range(-3, 1) for hour in range(-6, 10)]
-    snowy = {start for start in hours if start // HOUR % 24 in (0, 1, 2) and start != -2 * DAY}
-    stuck, grumbled, halted = 5 * HOUR, 7 * HOUR, 11 * HOUR
-    delays = dict.fromkeys(hours, 30) | dict.fromkeys(snowy, 630) | {stuck: 900, grumbled: 400}
-
-    reports = [
-        samples.sensor_message(n, "weather", samples.weather(start + 60, snow={"oneHour": amount}))
-        for n, start in enumerate(hours)
-        for amount in [int(start in snowy)]
-    ]
-    weather = FeedTable(spark, tmp_path, OBSERVATIONS)
-    weather.apply(frame(spark, "sensor_messages", reports))
-    stop = samples.feed_stop(latitude="43.7", longitude="-79.4")
-    offsets = [(str(hour % 24), "100", (12 + hour) * HOUR) for hour in range(-6, 10)]
-    job = DisruptionAlerts(
-        spark,
-        tmp_path,
-        frame(spark, "stop_map", [stop]),
-        frame(spark, "trip_id string, stop_code string, offset_seconds int", offsets),
-        weather,
-    )
-
-    def arrivals(start: int, delay: int, count: int) -> list[dict]:
-        trip_tag, time = str(start // HOUR % 24), start + delay
-        return [prediction(0, f"{time}-{n}", time, time, trip_tag=trip_tag) for n in range(count)]
-
-    def alerts_after(messages: list[dict], posts: list[dict]) -> list:
-        deliver(spark, tmp_path, "arrival_messages", *messages)
-        deliver(spark, tmp_path, "posts", *posts)
-        feeds = ("arrival_messages", "posts")
-        streams = [stream_table(spark, tmp_path, name, tmp_path) for name in feeds]
-        runner.wait_for([runner.start(job.signals(*streams), job, tmp_path)])
-        last_day = job.read().where("window_start >= '2024-01-16 05:00:00Z'")
-        return tuples(last_day, "window_start", "evidence")
-
-    service = [message for start in hours for message in arrivals(start, delays[start], 3)]
-    times = [*range(grumbled, grumbled + 4), *range(halted, halted + 6)]
-    complaints = [post(time, str(time), time, text="Route 7 is stuck") for time in times]
-    found = alerts_after(service, complaints)
-    evidence = {stuck: "delays", grumbled: "delays_and_posts", halted: "posts"}
-    assert found == [(at(start), kind) for start, kind in evidence.items()]
-    assert alerts_after(arrivals(stuck, 0, 30), []) == found[1:]
+def test_a_reply_finds_its_post_across_midnight(spark, tmp_path):
+    job, midnight = OfficialResponses(spark, tmp_path), 7 * HOUR
+    job.apply(frame(spark, "posts", [post(1, "ask", midnight - 60)]))
+    reply = post(2, "reply", midnight + 60, name="TTChelps", in_reply_to_id="ask")
+    job.apply(frame(spark, "posts", [reply]))
+    assert tuples(job.read()) == [("ask", "reply", 120_000)]
+
+
+def test_a_session_of_several_days_is_found_from_its_last(spark, tmp_path):
+    job = VehicleSessions(spark, tmp_path)
+    for seconds in (range(0, 3 * DAY, 1200), [3 * DAY]):
+        job.apply(frame(spark, "arrival_messages", [prediction(1, published=t) for t in seconds]))
+    assert tuples(job.read()) == [("v", at(0), at(3 * DAY), 217, 1)]
+
+
+def test_a_single_file_is_followed_as_it_grows(spark, tmp_path):
+    messages = [prediction(1, "first"), prediction(2, "second")]
+    for count in (1, 2):
+        layer = write_raw_layer(tmp_path / "raw", arrival_messages=messages[:count])
+        assert stream_arrival_upsert(spark, layer, tmp_path / "store", batches=1).count() == count
+
+
+def predictions_of(day: int) -> list[dict]:
+    times = [day * DAY + 30 * n for n in range(40)]
+    return [prediction(time, str(time), time + 900, time, vehicle=str(time % 7)) for time in times]
+
+
+def posts_of(day: int) -> list[dict]:
+    times = [day * DAY + 30 * n for n in range(40)]
+    asked = [post(time, str(time), time, user_id=time) for time in times]
+    reply = post(times[0] + 1, f"r{day}", times[1], 0, "TTChelps", in_reply_to_id=str(times[0]))
+    return [*asked, reply]
+
+
+@pytest.mark.parametrize("kind", [DelayBoard, VehicleSessions, AuthorProfiles, OfficialResponses])
+def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, kind):
+    of_feed = kind in (DelayBoard, VehicleSessions)
+    table, messages = ("arrival_messages", predictions_of) if of_feed else ("posts", posts_of)
+
+    def read_after(days: int) -> int:
+        inputs = board_inputs(spark) if kind is DelayBoard else ()
+        job = kind(spark, tmp_path / str(days), *inputs)
+        prepare = getattr(job, "changes", lambda rows: rows)
+        history = [message for day in range(-days, 0) for message in messages(day)]
+        job.apply(prepare(frame(spark, table, history)))
+        with rows_read(spark) as counts:
+            job.apply(prepare(frame(spark, table, messages(0))))
+        return sum(counts)
+
+    assert 0 < read_after(20) <= 1.1 * read_after(2)
