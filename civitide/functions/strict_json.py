@@ -6,6 +6,7 @@ cut-off one, and reads a number or an object where text was declared.
 
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql.types import (
 
 from civitide.functions import ColumnOrName
 
+_MARKER = f"m{uuid4().hex}"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,24 +34,30 @@ _STANDARD_JSON = {
 def parse_document(text: ColumnOrName, schema: StructType) -> Column:
     """Parse ``text`` into a value for :func:`document` and the checks below.
 
-    The text is parsed inside an outer object that ends in a marker, which the parser reaches
-    only if the text is exactly one complete value. The result is a one-row generator: Spark
-    copies a plain expression into every filter on it, and would parse once per copy.
+    The text is parsed as the first of a list's two items. The list's name and a key of the second
+    item are random, so the text can neither add an item nor close the list and open another.
+    The result is a one-row generator: Spark copies a plain expression into every filter on it,
+    and would parse once per copy.
     """
-    outer = StructType(
-        [
-            StructField("body", _keeping_kinds(schema)),
-            StructField("ended", BooleanType()),
-            StructField("faulty", StringType()),
-        ]
-    )
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"ended":true}'))
-    return F.explode(F.array(F.from_json(wrapped, outer, _STANDARD_JSON)))
+    body = _keeping_kinds(schema)
+    item = StructType([*body, StructField(_MARKER, BooleanType())])
+    outer = StructType([StructField(_MARKER, ArrayType(item)), StructField("faulty", StringType())])
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        first, second = (F.get(parsed[_MARKER], place) for place in (0, 1))
+        return F.struct(
+            first.dropFields(_MARKER).alias("body"),
+            second[_MARKER].alias("ended"),
+            parsed["faulty"].alias("faulty"),
+        )
+
+    return F.explode(F.transform(F.array(F.from_json(wrapped, outer, _STANDARD_JSON)), unwrap))
 
 
 def is_complete(parsed: Column) -> Column:
-    """Whether the text was one whole JSON value."""
-    return parsed["ended"].isNotNull()
+    """Whether the text was one whole JSON object, or JSON's null."""
+    return parsed["ended"].eqNullSafe(True)
 
 
 def is_well_typed(parsed: Column, schema: StructType) -> Column:

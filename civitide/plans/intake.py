@@ -1,4 +1,7 @@
-"""Jobs that start outside the raw layer: from schedule text, post files or live portals."""
+"""Jobs that start outside the raw layer, and those that look after a store.
+
+A store that feeds and posts were imported into can be given to the reports as their ``data_dir``.
+"""
 
 import json
 from datetime import datetime
@@ -7,23 +10,71 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitide.defaults import ZONE
+from civitide.operators.social.feed import POSTS
+from civitide.operators.transit.feed import FEED_STOPS
+from civitide.plans import inputs
+from civitide.sinks import commits, warehouse
+from civitide.sinks.extracts import ExtractStore
+from civitide.sinks.feed_table import FeedTable
+from civitide.sinks.keyed_table import KeyedTable
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources import json_messages, portals, schedule_text
+from civitide.sources.replay import stream_table
+from civitide.streaming import runner
+from civitide.streaming.warehouse import LIVE_FEEDS, LiveWarehouse, view_changes
 
 
 def import_schedule(
-    spark: SparkSession, text_dir: str, store: str, extract_time: datetime | None = None
+    spark: SparkSession, text_dir: str, extract_time: datetime, store: str
 ) -> DataFrame:
-    """Store the eight tables of an unpacked GTFS feed as typed Parquet, and profile them."""
-    return schedule_text.load_schedule_text(spark, text_dir, store, extract_time)
+    """Add an unpacked GTFS feed to a store as one extract, and count what the store then holds.
+
+    Other extracts stay, and importing the same one again replaces it.
+    """
+    archive = ExtractStore(spark, store)
+    archive.deliver(schedule_text.read_feed(spark, text_dir, extract_time), of=extract_time)
+    return archive.inventory()
 
 
-def import_posts(
-    spark: SparkSession, json_dir: str, store: str, multi_line: bool | None = None
+def import_posts(spark: SparkSession, json_dir: str, store: str) -> DataFrame:
+    """Upsert a folder of JSON posts into a store's post table, and return that table.
+
+    Invalid posts go to its quarantine and unreadable lines to ``posts_unreadable``. Importing a
+    file again changes nothing.
+    """
+    posts, unreadable = json_messages.read_post_archive(spark, json_dir)
+    KeyedTable(spark, f"{store}/posts_unreadable", ["file", "value"]).upsert(unreadable)
+    stored = FeedTable(spark, store, POSTS)
+    stored.apply(posts)
+    return stored.read()
+
+
+def warehouse_follow(
+    spark: SparkSession,
+    data_dir: str,
+    store: str,
+    as_of: datetime | None = None,
+    every: str | None = None,
+    zone: str = ZONE,
+    namespace: str = warehouse.NAMESPACES[0],
 ) -> DataFrame:
-    """Store a folder of JSON posts in the post table's columns, and the unreadable text beside."""
-    posts, unreadable = json_messages.read_post_files(spark, json_dir, multi_line)
-    return Snapshots(spark, store).write({"posts": posts, "unreadable": unreadable})["posts"]
+    """Publish the report views, stream predictions and posts into them, and count their rows.
+
+    With ``every``, such as "30 seconds", the streams run until they are stopped.
+    """
+    live = LiveWarehouse(spark, store, zone, namespace)
+    stop_map = {warehouse.FEED_NAMES[FEED_STOPS]: inputs.current(spark, data_dir, FEED_STOPS)}
+    live.publish(inputs.published_schedule(spark, data_dir) | stop_map, as_of)
+    streams = {name: stream_table(spark, data_dir, name, store) for name in LIVE_FEEDS}
+    runner.wait_for(live.follow(streams, every))
+    return view_changes(live.reading(), {}).drop("new_rows")
+
+
+def outdated_folders(spark: SparkSession, store: str, keep_hours: float = 6.0) -> DataFrame:
+    """List the folders of a store that were replaced at least so long ago and can be deleted."""
+    found = commits.outdated_folders(spark, store, keep_hours * 3600)
+    return spark.createDataFrame([(path,) for path in found], "path string")
 
 
 def harvest_portals(
@@ -37,12 +88,18 @@ def harvest_portals(
     harvest = portals.Harvest(spark, listed, landing, portals.http_get, connections=connections)
     raw_layer = Snapshots(spark, f"{landing}/raw")
     stored = raw_layer.write({f"{n}.parquet": rows for n, rows in harvest.raw_tables().items()})
+    unanswered = harvest.unanswered().groupBy("site_name").agg(F.expr("count(*) unanswered_calls"))
     return (
         stored["portal_packages.parquet"]
         .groupBy("site_name")
         .agg(F.count("*").alias("packages"))
+        .join(unanswered, "site_name", "full")
+        .fillna(0)
         .withColumn("data_dir", F.lit(raw_layer.commits.latest_path()))
     )
 
 
-JOBS = {job.__name__: job for job in (import_schedule, import_posts, harvest_portals)}
+JOBS = {
+    job.__name__: job
+    for job in (import_schedule, import_posts, harvest_portals, warehouse_follow, outdated_folders)
+}

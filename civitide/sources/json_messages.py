@@ -1,16 +1,16 @@
 """JSON messages under a fixed schema, from files or from any source with a ``value`` column."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitide.functions.strict_json import document, is_well_typed, parse_document
 from civitide.operators.conform import Conformed, Rule, check
+from civitide.operators.fence import with_fenced
+from civitide.operators.joins import lookup
 from civitide.operators.social.feed import to_table_types
-from civitide.schemas import POST, WIRE_POST
-from civitide.sources.text_files import group_by_first_line
+from civitide.schemas import LONG, POST, RAW_TABLES, WIRE_POST, record
+from civitide.scratch import materialize
 
 
 def decode(messages: DataFrame, schema: StructType) -> Conformed:
@@ -19,39 +19,70 @@ def decode(messages: DataFrame, schema: StructType) -> Conformed:
     Other columns stay, so a stream from a message broker fits as it is. An absent key is null.
     A message that is not one whole, well-typed object is rejected.
     """
-    parsed = F.col("_parsed")
-    readable = is_well_typed(parsed, schema) & parsed["body"].isNotNull()
-    decoded = messages.withColumn(
-        "_parsed", parse_document(F.col("value").cast("string"), schema)
-    ).withColumns({"_readable": readable, "_record": document(parsed, schema)})
-    valid, rejected = check(decoded, [Rule("value", "unreadable", "NOT _readable")])
-    others = [name for name in messages.columns if name != "value"]
-    return Conformed(
-        valid.select(*others, "_record.*"), rejected.select(*messages.columns, "problems")
-    )
+    return _split(_parse(messages, schema))
 
 
-def read_json_files(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool | None = None
-) -> Conformed:
+def read_json_files(spark: SparkSession, path: str, schema: StructType) -> Conformed:
     """The objects in a folder of JSON files; what is unreadable is rejected with its file's name.
 
-    A file holds one object per line or, if ``multi_line``, a single object over many lines. With
-    None each file is judged on its own: it is multi-line if its first line ends in ``{`` or ``,``.
+    A file holds one object per line, or a single object over many lines. All files are parsed by
+    line first, so an unreadable line never costs another. The lines of a file are put together
+    only if it is in braces and none of them is an object, other than an indented, inner one.
     """
-    layouts = {multi_line: [str(path)]}
-    if multi_line is None:
-        is_open = F.col("first_line").rlike(r"[{,]\s*\z")
-        layouts = group_by_first_line(spark, str(path), is_open) or {False: [str(path)]}
-    parts = [
-        spark.read.text(paths, wholetext=whole).selectExpr("_metadata.file_path AS file", "value")
-        for whole, paths in layouts.items()
-    ]
-    valid, rejected = decode(reduce(DataFrame.union, parts).where(r"value RLIKE r'\S'"), schema)
+    lines = spark.read.text(str(path)).selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        "value",
+    )
+    lines = _parse(lines.where(r"value RLIKE r'\S'"), schema)
+    stands_alone = F.expr("_readable AND startswith(value, '{')")
+    lines = materialize(lines.withColumn("value", F.when(~stands_alone, F.col("value"))))
+
+    is_one_object = r"""every(value IS NOT NULL) AND NOT every(_readable)
+        AND min_by(value RLIKE r'\A\s*\{', place) AND max_by(value RLIKE r'\}\s*\z', place)"""
+    spread = lines.groupBy("file").agg(F.expr(is_one_object).alias("is_one")).where("is_one")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    wholes = materialize(
+        lookup(lines.where("value IS NOT NULL"), spread, "file", "left_semi")
+        .groupBy("file")
+        .agg(F.array_join(in_order, "\n").alias("value"))
+        .transform(_parse, schema)
+        .where("_readable")
+    )
+    others = lines.drop("place").join(wholes.select("file"), "file", "left_anti")
+    valid, rejected = _split(others.unionByName(wholes))
     return Conformed(valid.drop("file"), rejected)
 
 
-def read_post_files(spark: SparkSession, path: str, multi_line: bool | None = None) -> Conformed:
+def read_post_files(spark: SparkSession, path: str) -> Conformed:
     """Wire posts from JSON files in the post table's columns and types, repeats and all."""
-    posts, rejected = read_json_files(spark, path, WIRE_POST, multi_line)
+    posts, rejected = read_json_files(spark, path, WIRE_POST)
     return Conformed(to_table_types(posts.to(POST)), rejected)
+
+
+def read_post_archive(spark: SparkSession, path: str) -> Conformed:
+    """Wire posts from JSON files as deliveries of the post feed, with no time of receipt.
+
+    A post without a ``seq_no`` gets a negative one from its content. It thus never beats a
+    numbered delivery of the same version, and is the same delivery whenever it is read.
+    """
+    posts, rejected = read_json_files(spark, path, record(WIRE_POST, seq_no=LONG))
+    by_content = -1 - F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*WIRE_POST.names))), 1)
+    numbered = with_fenced(posts, {"seq_no": F.coalesce("seq_no", by_content)})
+    return Conformed(numbered.to(RAW_TABLES["posts"]), rejected)
+
+
+def _parse(messages: DataFrame, schema: StructType) -> DataFrame:
+    parsed = F.col("_parsed")
+    readable = is_well_typed(parsed, schema) & parsed["body"].isNotNull()
+    return (
+        messages.withColumn("_parsed", parse_document(F.col("value").cast("string"), schema))
+        .withColumns({"_readable": readable, "_record": document(parsed, schema)})
+        .drop("_parsed")
+    )
+
+
+def _split(parsed: DataFrame) -> Conformed:
+    valid, rejected = check(parsed, [Rule("value", "unreadable", "NOT _readable")])
+    valid = valid.drop("value", "_readable").select("*", "_record.*").drop("_record")
+    return Conformed(valid, rejected.drop("_readable", "_record"))

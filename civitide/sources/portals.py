@@ -5,32 +5,48 @@ landed replies, so a portal is asked once however often they are used, and a har
 stopped asks only for what it doesn't have yet. Use a new landing folder for a new harvest.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from civitide import schemas
-from civitide.functions.text import is_filled, says_true
-from civitide.operators.catalogue.organizations import answers, listed_organizations, mark_answers
+from civitide.functions.strict_json import is_complete, parse_document
+from civitide.functions.text import is_filled
+from civitide.operators.catalogue.build import CatalogueBuild
+from civitide.operators.catalogue.organizations import answers, listed_organizations
+from civitide.operators.ordered import rows_before, scan
+from civitide.scratch import materialize, materialize_measured
 from civitide.sinks.commits import Commits
 
-# Takes a URL and gives the HTTP status and the body, both None if there was no reply.
-Fetch = Callable[[str], tuple[int | None, str | None]]
+# Takes a URL and the number of the attempt, from 1. Gives the HTTP status and the body, both None
+# if there was no reply; raising an error counts as that too.
+Fetch = Callable[[str, int], tuple[int | None, str | None]]
 
 PAGE_SIZE = 1000
 
-_CALL = [*schemas.PORTAL.names, "endpoint", "argument"]
-_REPLY = schemas.without(schemas.RAW_TABLES["portal_replies"], "seq_no")
-_LANDED = schemas.record(_REPLY, fetched_at=schemas.TIMESTAMP, is_final=schemas.BOOLEAN)
+_PAGES = "package_search"
+_DETAILS = ("organization_list", "organization_show", "datastore_search")
 
-# The statuses that say that asking again will not help.
-_REFUSALS = (400, 401, 403, 404, 409, 410)
+_CALL = [*schemas.PORTAL.names, "endpoint", "argument"]
+_REPLY = schemas.record(
+    schemas.without(schemas.RAW_TABLES["portal_replies"], "seq_no"), attempt=schemas.INT
+)
+_LANDED = schemas.record(
+    _REPLY,
+    fetched_at=schemas.TIMESTAMP,
+    is_answer=schemas.BOOLEAN,
+    item_count=schemas.INT,
+    listed=schemas.LONG,
+)
 
 
 class Portal(NamedTuple):
@@ -46,8 +62,11 @@ class IncompleteHarvestError(RuntimeError):
     """Some pages of a listing could not be fetched. Those that were are kept for the next run."""
 
 
-def http_get(url: str, timeout_seconds: float = 60.0) -> tuple[int | None, str | None]:
-    """The default :data:`Fetch`."""
+def http_get(
+    url: str, attempt: int = 1, timeout_seconds: float = 60.0
+) -> tuple[int | None, str | None]:
+    """The default :data:`Fetch`, which waits ever longer before each retry."""
+    time.sleep(min(2 ** (attempt - 1) - 1, timeout_seconds))
     try:
         with urlopen(url, timeout=timeout_seconds) as reply:
             return reply.status, reply.read().decode("utf-8", "replace")
@@ -61,6 +80,8 @@ class Harvest:
     """One harvest of ``portals`` into the folder ``landing``.
 
     At most ``connections`` calls are under way at a time, and each is tried ``attempts`` times.
+    Replies are committed in groups of ``calls_per_commit``, or ``pages_per_commit`` for the
+    much larger pages, so a harvest that is killed loses one group at most.
     """
 
     def __init__(
@@ -72,14 +93,18 @@ class Harvest:
         page_size: int = PAGE_SIZE,
         connections: int = 8,
         attempts: int = 3,
+        calls_per_commit: int = 2000,
+        pages_per_commit: int = 16,
     ):
         self.spark = spark
         self.landing = landing
         self.fetch = fetch
+        self.page_size = page_size
         self.connections = connections
         self.attempts = attempts
+        self._per_commit = dict.fromkeys(_DETAILS, calls_per_commit) | {_PAGES: pages_per_commit}
         self._queries = {
-            "package_search": f"?rows={page_size}&start=",
+            _PAGES: f"?rows={page_size}&start=",
             "organization_list": "",
             "organization_show": "?id=",
             "datastore_search": "?limit=0&id=",
@@ -91,21 +116,31 @@ class Harvest:
     def packages(self) -> DataFrame:
         """Every listed package under one schema, with its ``page_start`` and ``package_pos``.
 
-        A portal's first page says how many packages there are and how many it serves at a time.
-        The other pages of all portals are then fetched in parallel.
+        A portal's first page says how many packages there are, and the other pages of all portals
+        are then fetched in parallel. Positions that short pages leave out are asked for until none
+        is missing. If a page gets no answer, the harvest fails rather than lose its packages.
         """
-        self._land_pages(self._portals.withColumn("argument", F.lit("0")))
-        served = F.size("result.results").cast("bigint")
-        starts = F.sequence(served, F.col("result.count") - 1, served)
-        self._land_pages(
-            answers(self._landed("package_search").where("argument = '0'"), "package_search")
-            .where((served > 0) & (served < F.col("result.count")))
-            .withColumn("argument", F.explode(starts.cast("array<string>")))
-        )
+        every_page = f"sequence(0L, greatest(listed - 1, 0), {self.page_size})"
+        after_short_page = "IF(covered < following, sequence(covered, following - 1, widest), NULL)"
+        failed = self._land_pages(self._portals.selectExpr("site_name", "0L AS start"))
+        first_pages = self._pages().where("page_start = 0")
+        starts = first_pages.selectExpr("site_name", f"explode({every_page}) AS start")
+        failed += self._land_pages(starts)
+        while True:
+            pages = self._pages().where(~F.col("site_name").isin(failed))
+            starts = pages.selectExpr("site_name", f"explode({after_short_page}) AS start")
+            if starts.isEmpty():
+                break
+            failed += self._land_pages(starts)
+        if failed:
+            raise IncompleteHarvestError(f"Pages of {', '.join(sorted(failed))} are missing.")
+
+        known = self._pages().select("site_name", "argument", "page_start", "covered_before")
         return (
-            answers(self._landed("package_search"), "package_search")
-            .withColumn("page_start", F.col("argument").cast("bigint"))
+            answers(self._landed(_PAGES).where("is_answer"), _PAGES)
+            .join(materialize(known), ["site_name", "argument"])
             .select("*", F.posexplode("result.results").alias("place", "package"))
+            .where("page_start + place >= covered_before")
             .selectExpr(
                 "site_name",
                 "page_start + place AS package_pos",
@@ -115,26 +150,55 @@ class Harvest:
             )
         )
 
+    def details(self, visits: DataFrame, list_calls: Mapping[str, int] | None = None) -> DataFrame:
+        """Fetch all that a catalogue load needs besides the packages; return every attempt's reply.
+
+        That is the organization lists, the details of each listed organization, and the columns of
+        each datastore table among ``visits`` that the load will keep. A call stops at its first
+        answer or last attempt, also over restarts. A portal that names only some organizations in
+        each list is asked for it exactly as often as ``list_calls`` says.
+        """
+        times = F.create_map(*[F.lit(part) for pair in (list_calls or {}).items() for part in pair])
+        lists = self._portals.withColumn("argument", F.lit(None).cast("string"))
+        self._land("organization_list", lists, times.cast("map<string, int>")[F.col("site_name")])
+
+        slugs = listed_organizations(self._landed("organization_list").where("is_answer"))
+        slugs = slugs.where(is_filled("argument"))
+        self._land("organization_show", slugs.join(self._portals, "site_name"))
+
+        tables = (
+            CatalogueBuild(visits, self.replies())
+            .resolved_resources.where("is_datastore AND NOT is_copy AND resource_id <> ''")
+            .selectExpr("site_name", "resource_id AS argument")
+        )
+        self._land("datastore_search", tables.join(self._portals, "site_name"))
+        shown = ["attempt", "status", "body", "is_answer", "item_count"]
+        return self._landed(*_DETAILS).select("site_name", "endpoint", "argument", *shown)
+
+    def unanswered(self) -> DataFrame:
+        """The calls for details that have no answer, with their number of ``attempts``."""
+        return (
+            self._landed(*_DETAILS)
+            .groupBy("site_name", "endpoint", "argument")
+            .agg(F.count("*").alias("attempts"), F.bool_or("is_answer").alias("is_answered"))
+            .where("NOT is_answered")
+            .drop("is_answered")
+        )
+
+    def replies(self) -> DataFrame:
+        """The landed replies about details, as the raw table that a catalogue load reads."""
+        call = F.shiftrightunsigned(F.xxhash64(*_CALL), 12)
+        seq_no = F.shiftleft(F.least("attempt", F.lit(2047)).cast("bigint"), 52) + call
+        numbered = self._landed(*_DETAILS).withColumn("seq_no", seq_no)
+        return numbered.to(schemas.RAW_TABLES["portal_replies"])
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """Harvest everything that a catalogue load reads, as the two raw portal tables."""
         listed = self.packages().join(self._portals, "site_name")
-        tables = listed.select(*Portal._fields, F.explode("resources").alias("resource")).where(
-            says_true("resource.datastore_active", strip=True) & is_filled("resource.id")
-        )
-        self._land("organization_list", self._portals.withColumn("argument", F.lit("")))
-        slugs = listed_organizations(self._landed("organization_list"))
-        self._land("organization_show", slugs.join(self._portals, "site_name"))
-        self._land("datastore_search", tables.withColumn("argument", F.col("resource.id")))
-
-        replies = self._landed("organization_list", "organization_show", "datastore_search")
-        # A call has at most one answer, so replies need distinct numbers but no particular order.
-        sequenced = {
-            "portal_packages": listed.withColumn(
-                "seq_no", F.shiftleft("portal_no", 40) + F.col("package_pos")
-            ),
-            "portal_replies": replies.withColumn("seq_no", F.xxhash64(*_CALL, "fetched_at")),
-        }
-        return {name: rows.to(schemas.RAW_TABLES[name]) for name, rows in sequenced.items()}
+        listed = listed.withColumn("seq_no", F.shiftleft("portal_no", 40) + F.col("package_pos"))
+        visits = materialize(listed.to(schemas.RAW_TABLES["portal_packages"]))
+        self.details(visits)
+        return {"portal_packages": visits, "portal_replies": self.replies()}
 
     def _commits(self, endpoint: str) -> Commits:
         return Commits(self.spark, f"{self.landing}/{endpoint}")
@@ -143,37 +207,83 @@ class Harvest:
         paths = [commit.path for name in endpoints for commit in self._commits(name).all()]
         return self.spark.read.schema(_LANDED).json(paths)
 
-    def _land_pages(self, calls: DataFrame) -> None:
-        if failed := self._land("package_search", calls, refusals=()):
-            raise IncompleteHarvestError(f"{failed} pages are missing from {self.landing}.")
-
-    def _land(self, endpoint: str, calls: DataFrame, refusals: Sequence[int] = _REFUSALS) -> int:
-        """Make the calls that have no final reply yet; return how many still have none."""
-        calls = calls.withColumn("endpoint", F.lit(endpoint)).select(*_CALL).distinct()
-        url = F.concat(
-            "api_url", "endpoint", F.lit(self._queries[endpoint]), F.url_encode("argument")
+    def _pages(self) -> DataFrame:
+        """A line per landed page: how far the listing is covered with it, and what follows it."""
+        portal = Window.partitionBy("site_name")
+        in_order = portal.orderBy("page_start")
+        following = F.least(F.lead("page_start").over(in_order), F.min("listed").over(portal))
+        return (
+            self._landed(_PAGES)
+            .where("is_answer")
+            .select("site_name", "argument", "item_count", "listed")
+            .withColumn("page_start", F.col("argument").cast("bigint"))
+            .withColumn("covered", F.max(F.expr("page_start + item_count")).over(in_order))
+            .withColumn("covered_before", F.lag("covered", 1, 0).over(in_order))
+            .withColumns({"following": following, "widest": F.max("item_count").over(portal)})
         )
-        is_final = (F.col("is_answer") | F.col("status").isin(*refusals)).eqNullSafe(True)
-        failed = 0
+
+    def _land_pages(self, starts: DataFrame) -> list[str]:
+        """Fetch the pages at these starts, and name the portals of those that got no answer.
+
+        A listing is of no use with a page missing, so each run gives a page all its attempts anew.
+        """
+        calls = starts.selectExpr("site_name", "string(start) AS argument")
+        calls = self._calls(_PAGES, calls.join(self._portals, "site_name"))
         for _ in range(self.attempts):
-            done = self._landed(endpoint).where("is_final")
-            tally = Observation()
+            if not self._attempt(_PAGES, self._progress(_PAGES, calls).where("NOT is_answered")):
+                return []
+        missing = self._progress(_PAGES, calls).where("NOT is_answered")
+        return [site for (site,) in missing.select("site_name").distinct().collect()]
+
+    def _land(self, endpoint: str, calls: DataFrame, times: Column | None = None) -> None:
+        """Make each call so many ``times``, or else until it is answered or out of attempts."""
+        is_due = ~F.col("is_answered") & (F.col("attempt") <= self.attempts)
+        if times is not None:
+            is_due = F.coalesce(F.col("attempt") <= times, is_due)
+        calls = self._calls(endpoint, calls)
+        while self._attempt(endpoint, self._progress(endpoint, calls, times).where(is_due)):
+            pass
+
+    def _calls(self, endpoint: str, calls: DataFrame) -> DataFrame:
+        return materialize(calls.withColumn("endpoint", F.lit(endpoint)).select(*_CALL).distinct())
+
+    def _progress(self, endpoint: str, calls: DataFrame, times: Column | None = None) -> DataFrame:
+        """Each call with its next ``attempt``, or all up to ``times``, and ``is_answered``."""
+        unmade = calls.selectExpr("*", "0 AS attempt", "false AS is_answer")
+        following = F.max("attempt") + 1
+        ahead = F.sequence(following, following if times is None else F.greatest(following, times))
+        return (
+            unmade.unionByName(self._landed(endpoint).select(*unmade.columns))
+            .groupBy(*_CALL)
+            .agg(
+                ahead.alias("ahead"),
+                F.bool_or("is_answer").alias("is_answered"),
+                (F.min("attempt") == 0).alias("is_wanted"),
+            )
+            .where("is_wanted")
+            .select(*_CALL, "is_answered", F.explode("ahead").alias("attempt"))
+        )
+
+    def _attempt(self, endpoint: str, due: DataFrame) -> int:
+        """Make and land the attempts that are due, group by group; return how many there were."""
+        argument = F.url_encode(F.coalesce("argument", F.lit("")))
+        url = F.concat("api_url", "endpoint", F.lit(self._queries[endpoint]), argument)
+        due = due.select(*_CALL, "attempt", url.alias("url")).withColumn("lot", F.xxhash64("url"))
+        due, tally = materialize_measured(due, calls=F.count("*"))
+        if not tally["calls"]:
+            return 0
+        # Drawing lots spreads each portal's calls over all groups.
+        due = scan(due, [], ["lot", "attempt"], F.shiftright("lot", 54), place=rows_before())
+        due, size = materialize(due), self._per_commit[endpoint]
+        for start in range(0, tally["calls"], size):
             replies = (
-                calls.join(done, ["site_name", "argument"], "left_anti")
-                .select(*_CALL, url.alias("url"))
-                .repartition(self.connections)
+                due.where(F.col("place").between(start, start + size - 1))
+                .repartition(min(self.connections, tally["calls"]))
                 .mapInArrow(_calling(self.fetch), _REPLY)
-                .transform(mark_answers)
-                .withColumns({"fetched_at": F.current_timestamp(), "is_final": is_final})
-                .drop("is_answer")
-                .observe(tally, F.count_if(~F.col("is_final")).alias("failed"))
             )
             with self._commits(endpoint).write() as path:
-                replies.write.json(path)
-            failed = tally.get["failed"]
-            if not failed:
-                break
-        return failed
+                _judged(replies, endpoint).write.json(path)
+        return tally["calls"]
 
 
 def listing_summary(packages: DataFrame) -> DataFrame:
@@ -191,14 +301,47 @@ def listing_summary(packages: DataFrame) -> DataFrame:
     )
 
 
+def _judged(replies: DataFrame, endpoint: str) -> DataFrame:
+    """Add to replies whether each is an answer, how many items it has, and how many it ``listed``.
+
+    An answer has status 200 and a whole JSON body with the kind of result that was asked for. A
+    page must also bring packages, unless the listing ends before it.
+    """
+    result = F.col("_parsed.body.result")
+    items = {_PAGES: "$.results", "organization_list": "$", "datastore_search": "$.fields"}
+    item_count = F.lit(None).cast("int")
+    if endpoint in items:
+        item_count = F.array_size(F.try_variant_get(result, items[endpoint], "array<variant>"))
+    listed = F.try_variant_get(result, "$.count", "bigint")
+    if endpoint == _PAGES:
+        ends_before = F.col("argument").cast("bigint") >= listed
+        fits = F.when(ends_before, item_count >= 0).when(~ends_before, item_count > 0)
+    elif endpoint == "organization_list":
+        fits = item_count >= 0
+    else:
+        fits = F.schema_of_variant(result).startswith("OBJECT")
+    is_answer = ((F.col("status") == 200) & is_complete(F.col("_parsed")) & fits).eqNullSafe(True)
+    return (
+        replies.withColumn("_parsed", parse_document("body", schemas.record(result=VariantType())))
+        .withColumns({"fetched_at": F.current_timestamp(), "is_answer": is_answer})
+        .withColumns({"item_count": F.when(F.col("is_answer"), item_count), "listed": listed})
+        .drop("_parsed")
+    )
+
+
 def _calling(fetch: Fetch) -> Callable:
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pass each reply on as it comes, so that a task holds one page at a time."""
         for batch in batches:
-            for index, url in enumerate(batch["url"].to_pylist()):
-                status, body = fetch(url)
-                reply = batch.slice(index, 1).drop_columns("url")
+            for index, asked in enumerate(batch.select(["url", "attempt"]).to_pylist()):
+                try:
+                    status, body = fetch(asked["url"], asked["attempt"])
+                except Exception:
+                    logging.getLogger(__name__).exception("No reply from %s", asked["url"])
+                    status, body = None, None
+                reply = batch.slice(index, 1)
                 reply = reply.append_column("status", pa.array([status], pa.int32()))
-                yield reply.append_column("body", pa.array([body], pa.string()))
+                reply = reply.append_column("body", pa.array([body], pa.string()))
+                yield reply.select(_REPLY.names)
 
     return call

@@ -12,14 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from civitide import files
 from civitide.functions.times import calendar_date, instant
 from civitide.operators.fence import fence
 from civitide.operators.profiling import profile_tables
 from civitide.operators.transit import calendar
-from civitide.schemas import CALENDAR_TABLES, DATE, SCHEDULE_TABLES, TEXT, TIMESTAMP, record
+from civitide.schemas import (
+    CALENDAR_TABLES,
+    DATE,
+    NETWORK_TABLES,
+    SCHEDULE_TABLES,
+    TEXT,
+    TIMESTAMP,
+    record,
+)
+from civitide.scratch import materialize
 from civitide.session import run_together
 from civitide.sinks.snapshots import Snapshots
-from civitide.sources.text_files import group_by_first_line
+from civitide.sources.text_files import Layout, group_by_layout
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXX"
 
@@ -42,43 +52,81 @@ class TextTable(NamedTuple):
 
 
 def read_text_table(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    extract_time: datetime | None = None,
-    multi_line: bool = False,
+    spark: SparkSession, path: str, table: str, extract_time: datetime | None = None
 ) -> TextTable:
-    """Read a file or folder as one schedule table, binding each file's columns by header name.
+    """Parse a file or folder, once, as one schedule table, binding columns by header name.
 
     Files without an ``extract_time`` column are stamped with the given time, or else with their
     time of modification. A line is set aside if it has more or fewer fields than its header or a
-    value that its column's type cannot hold. ``multi_line`` allows line breaks in quoted fields,
-    at the price of reading each file in a single task.
+    value that its column's type cannot hold. A file is read by many tasks, unless a line break in
+    a quoted field makes it impossible to tell where its records begin.
     """
     try:
-        layouts = group_by_first_line(spark, path, F.col("first_line"))
+        layouts = group_by_layout(spark, path)
     except AnalysisException as error:
         if table not in _OPTIONAL_TABLES or error.getCondition() != "PATH_NOT_FOUND":
             raise
         layouts = {}
-    layouts = layouts or {",".join(SCHEDULE_TABLES[table].names): []}
-    headers = {line: [_SPELLINGS.get(n, n) for n in next(csv.reader([line]))] for line in layouts}
+    layouts = layouts or {Layout(",".join(SCHEDULE_TABLES[table].names), False): []}
+    headers = {
+        layout: [_SPELLINGS.get(name, name) for name in next(csv.reader([layout.header]))]
+        for layout in layouts
+    }
     stamp = instant(extract_time) if extract_time else F.col("_time")
     parts = [
-        _read_layout(spark, paths, headers[line], table, stamp, multi_line)
-        for line, paths in layouts.items()
+        _read_layout(spark, paths, headers[layout], table, stamp, layout.multi_line)
+        for layout, paths in layouts.items()
     ]
     lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     faulty = F.col("_faulty")
     if table in CALENDAR_TABLES:
         faulty |= ~calendar.is_usable(table)
+    evidence = F.when(faulty, F.col("_line"))
+    lines = materialize(lines.withColumns({"_faulty": faulty, "_line": evidence}))
     return TextTable(
-        rows=lines.where(~faulty).drop("_file", "_line", "_faulty"),
-        unreadable=lines.where(faulty).selectExpr("_file AS file_name", "_line AS line"),
+        rows=lines.where("NOT _faulty").drop("_file", "_line", "_faulty"),
+        unreadable=lines.where("_faulty").selectExpr("_file AS file_name", "_line AS line"),
         header_names=list(dict.fromkeys(n for names in headers.values() for n in names if n)),
     )
 
 
+def read_feed(spark: SparkSession, folder: str, extract_time: datetime) -> dict[str, DataFrame]:
+    """An unpacked feed as one extract for the archive. An absent file gives an empty table."""
+    root, stamp = files.as_literal(str(folder).rstrip("/")), instant(extract_time)
+    patterns = {name: f"{root}/{{{name},{name}.txt}}" for name in SCHEDULE_TABLES}
+    found = {name: pattern for name, pattern in patterns.items() if files.matching(spark, pattern)}
+    if not found:
+        raise FileNotFoundError(f"{folder} holds none of the schedule's files.")
+
+    whole_texts = [
+        spark.read.text([found[name]] if name in found else [], wholetext=True).select(
+            F.lit(f"{name}.txt").alias("file_name"),
+            stamp.alias("extract_time"),
+            F.col("value").alias("content"),
+        )
+        for name in CALENDAR_TABLES
+    ]
+    tables = calendar_extracts(reduce(DataFrame.union, whole_texts))
+    tables |= {name: spark.read.schema(schema).csv([]) for name, schema in NETWORK_TABLES.items()}
+    names = [name for name in NETWORK_TABLES if name in found]
+    reads = [partial(read_text_table, spark, found[name], name, extract_time) for name in names]
+    for name, table in zip(names, run_together(spark, reads)):
+        tables[name] = table.rows.withColumn("extract_time", stamp)
+        set_aside = table.unreadable.withColumn("extract_time", stamp)
+        tables["unreadable_lines"] = tables["unreadable_lines"].unionByName(set_aside)
+    return tables
+
+
+def calendar_extracts(whole_texts: DataFrame) -> dict[str, DataFrame]:
+    """What the archive keeps of agency and calendar files that were delivered as whole texts."""
+    lines = materialize(calendar.parse_lines(whole_texts))
+    return {
+        **{name: calendar.table_of(lines, name, "line_no") for name in CALENDAR_TABLES},
+        "files": whole_texts.select("file_name", "extract_time"),
+        "unreadable_lines": lines.where("NOT is_valid").select("file_name", "line", "extract_time"),
+    }
+
+
 def calendar_tables(lines: DataFrame) -> dict[str, TextTable]:
     """The agency and calendar tables from the parsed lines of files that were delivered whole."""
     headers = sorted(lines.select("file_name", "header").distinct().collect())
@@ -113,7 +161,6 @@ def load_schedule_text(
     store: str,
     extract_time: datetime | None = None,
     calendar_files: DataFrame | None = None,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Load the eight tables into ``store`` and profile their header columns as read back.
 
@@ -123,8 +170,7 @@ def load_schedule_text(
     whole = {} if calendar_files is None else calendar_tables(calendar.parse_lines(calendar_files))
     names = [name for name in SCHEDULE_TABLES if name not in whole]
     reads = [
-        partial(read_text_table, spark, f"{root}/{{{n},{n}.txt}}", n, extract_time, multi_line)
-        for n in names
+        partial(read_text_table, spark, f"{root}/{{{n},{n}.txt}}", n, extract_time) for n in names
     ]
     tables = dict(zip(names, run_together(spark, reads))) | whole
     stored = store_text_tables(spark, tables, store)

@@ -1,27 +1,40 @@
-"""Looking at the start of text files, to decide how to read them."""
+"""Looking over comma-separated files, to decide how to read them."""
 
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from civitide.files import as_literal
 
+# A line that ends inside a quoted field.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
-def group_by_first_line(spark: SparkSession, path: str, layout: Column) -> dict[object, list[str]]:
-    """The non-empty files under ``path``, grouped by ``layout``, an expression of ``first_line``.
 
-    Executors read the files, and only the first split of each. What comes back is the list of
-    file names, which Spark holds for any scan anyway.
+class Layout(NamedTuple):
+    """A file's first line, and whether any of its quoted fields holds a line break."""
+
+    header: str
+    multi_line: bool
+
+
+def group_by_layout(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
+    """The non-empty files under ``path`` by their layout.
+
+    Executors look over all splits at once, without parsing any fields. What comes back is the list
+    of file names, which Spark holds for any scan anyway.
     """
+    first_line = F.first(F.expr("IF(_metadata.file_block_start = 0, value, NULL)"), True)
     described = (
         spark.read.text(path)
-        .where("_metadata.file_block_start = 0")
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.regexp_replace(F.first("value"), "\\A\ufeff", "").alias("first_line"))
-        .select("file", layout)
+        .groupBy(F.col("_metadata.file_path"))
+        .agg(
+            F.regexp_replace(first_line, "\\A\ufeff", ""),
+            F.bool_or(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE)),
+        )
     )
-    groups: dict[object, list[str]] = {}
-    for file, kind in sorted(described.collect()):
-        groups.setdefault(kind, []).append(as_literal(unquote(file)))
+    groups: dict[Layout, list[str]] = {}
+    for file, *layout in sorted(described.collect()):
+        groups.setdefault(Layout(*layout), []).append(as_literal(unquote(file)))
     return groups

@@ -11,7 +11,8 @@ from civitide.plans.catalogue.reports import data_dictionaries
 from civitide.plans.intake import harvest_portals
 from civitide.sources import portals
 from civitide.sources.portals import Harvest, IncompleteHarvestError, Portal, http_get
-from tests.support import tuples
+from tests import samples
+from tests.support import frame, tuples
 
 SIZES = {"big": 7, "capped": 3, "empty": 0}
 PORTALS = [Portal(name, f"https://{name}/api/", "https://site/", "https://web/") for name in SIZES]
@@ -21,7 +22,7 @@ def answering(log, broken=()):
     """A fetch function that notes each call as a file in ``log`` and cuts the ``broken`` off."""
     log.mkdir()
 
-    def fetch(url: str):
+    def fetch(url: str, attempt: int):
         (log / uuid4().hex).write_text(url)
         address = urlsplit(url)
         asked = dict(parse_qsl(address.query))
@@ -68,14 +69,88 @@ def test_a_restart_fetches_only_the_missing_pages(spark, tmp_path):
     assert calls(tmp_path / "second") == {page: 1}
 
 
+def misbehaving(log, size: int, fault):
+    """A listing of ``size`` packages in pages of 3, whose replies go through ``fault`` first."""
+    log.mkdir()
+
+    def fetch(url: str, attempt: int):
+        start = int(url.rpartition("=")[2])
+        (log / uuid4().hex).write_text(str(start))
+        listed = [{"name": f"p{n}"} for n in range(start, min(start + 3, size))]
+        return 200, json.dumps(fault(start, {"result": {"count": size, "results": listed}}))
+
+    return fetch
+
+
+def names(spark, tmp_path, run: str, fault, size: int = 9, **options) -> list[tuple]:
+    fetch = misbehaving(tmp_path / run, size, fault)
+    options |= {"page_size": 3, "connections": 1, "attempts": 1}
+    harvest = Harvest(spark, PORTALS[:1], tmp_path / "landing", fetch, **options)
+    return tuples(harvest.packages(), "package_pos", "name")
+
+
+def test_what_a_short_page_leaves_out_is_asked_for(spark, tmp_path):
+    def short(start: int, body: dict) -> dict:
+        if start == 3:
+            del body["result"]["results"][1:]
+        return body
+
+    assert names(spark, tmp_path, "calls", short) == [(n, f"p{n}") for n in range(9)]
+    assert sorted(calls(tmp_path / "calls").elements()) == ["0", "3", "4", "6"]
+
+
+def test_a_page_without_packages_is_no_answer(spark, tmp_path):
+    with pytest.raises(IncompleteHarvestError):
+        names(spark, tmp_path, "first", lambda at, body: {"success": False} if at == 3 else body)
+    assert len(names(spark, tmp_path, "second", lambda at, body: body)) == 9
+    assert calls(tmp_path / "second") == {"3": 1}
+
+
+def test_a_killed_harvest_loses_only_its_last_group_of_pages(spark, tmp_path):
+    def killed_at_the_end(start: int, body: dict) -> dict:
+        if len(list((tmp_path / "first").iterdir())) == 10:
+            raise SystemExit("killed")
+        return body
+
+    with pytest.raises(Exception, match="killed"):
+        names(spark, tmp_path, "first", killed_at_the_end, size=30, pages_per_commit=2)
+    assert len(names(spark, tmp_path, "second", lambda at, body: body, size=30)) == 30
+    assert 1 <= sum(calls(tmp_path / "second").values()) <= 4
+
+
+def test_calls_are_retried_and_a_restart_makes_only_the_remaining_attempts(spark, tmp_path):
+    def attempts(run: str, limit: int) -> list[tuple]:
+        answer = answering(tmp_path / run)
+
+        def fetch(url: str, attempt: int):
+            reply = answer(url, attempt)
+            if url.endswith("parks") and attempt == 1:
+                raise TimeoutError
+            return reply
+
+        harvest = Harvest(spark, PORTALS[:1], tmp_path / "landing", fetch, attempts=limit)
+        visit = samples.visit(1, "p", samples.resource("t", datastore_active="true"), site="big")
+        replies = harvest.details(frame(spark, "portal_packages", [visit]))
+        return tuples(replies, "argument", "attempt", "status", "is_answer", "item_count")
+
+    first = attempts("first", limit=2)
+    assert first == [
+        *[(None, 1, 200, True, 2), ("gone", 1, 404, False, None), ("gone", 2, 404, False, None)],
+        *[("parks", 1, None, False, None), ("parks", 2, 200, True, None), ("t", 1, 200, True, 1)],
+    ]
+    assert set(attempts("second", limit=3)) - set(first) == {("gone", 3, 404, False, None)}
+    assert calls(tmp_path / "second") == {"https://big/api/organization_show?id=gone": 1}
+
+
 def test_a_harvest_is_a_raw_layer_for_the_catalogue(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(portals, "http_get", answering(tmp_path / "calls"))
     listing = tmp_path / "portals.json"
     listing.write_text(json.dumps([PORTALS[0]._asdict()]))
 
-    ((site, packages, data_dir),) = tuples(harvest_portals(spark, listing, tmp_path / "landing", 2))
-    assert (site, packages) == ("big", 7)
-    assert set(calls(tmp_path / "calls").values()) == {1}
+    ((*counts, data_dir),) = tuples(harvest_portals(spark, listing, tmp_path / "landing", 2))
+    assert counts == ["big", 7, 1]
+    repeated = {url: times for url, times in calls(tmp_path / "calls").items() if times > 1}
+    assert repeated == {"https://big/api/organization_show?id=gone": 3}
     dictionaries = data_dictionaries(spark, data_dir)
     assert tuples(dictionaries, "qualified_name", "data_dictionary.name") == [
         ("rows.p5.parks.big", ["r & d"])

@@ -8,21 +8,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from civitide.cli import build_parser
 from civitide.schemas import FEED_STOP, POST, WIRE_POST
 from civitide.sinks.snapshots import Snapshots
 from civitide.sources.json_messages import decode, read_post_files
-from civitide.sources.schedule_text import read_text_table
+from civitide.sources.schedule_text import load_schedule_text, read_text_table
+from civitide.sources.text_files import group_by_layout
 from tests.samples import CALENDAR_HEADER, EXTRACT, at, post
 from tests.support import frame, records, tuples, utc
 
 
-def run_command(spark, *words):
-    arguments = vars(build_parser().parse_args([str(word) for word in words]))
-    del arguments["output"], arguments["show"]
-    return arguments.pop("job")(spark, **arguments)
-
-
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "first [1].txt").write_text(
         "\ufeffstop_lat,stop_id,stop_name\r\n"
@@ -65,7 +59,7 @@ def test_an_unpacked_feed_is_stored_as_typed_tables(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / f"{name}.txt").write_text(content)
     store = tmp_path / "store"
-    profile = tuples(run_command(spark, "import_schedule", tmp_path, store))
+    profile = tuples(load_schedule_text(spark, tmp_path, store))
 
     assert {
         ("calendar", "end_date", 1, 0, 1),
@@ -99,8 +93,32 @@ def test_posts_survive_both_file_layouts(spark, tmp_path):
         ("3", "", at(0), None),
     ]
     assert tuples(unreadable, "value") == [('{"id": "cut',)]
-    single = [tmp_path / "single.json", tmp_path / "store", "--multi-line", "true"]
-    assert tuples(run_command(spark, "import_posts", *single), "id") == [("3",)]
+
+
+def test_an_odd_first_line_costs_no_post(spark, tmp_path):
+    good = [json.dumps({"id": str(n)}) for n in range(100)]
+    (tmp_path / "cut.json").write_text("\n".join(['{"id": "cut",', *good]))
+    spread = ["", "{", '  "id": "whole",', '  "more": [', '    {"id": "inner"}', "  ]", "}"]
+    (tmp_path / "blank.json").write_text("\n".join(spread))
+    posts, unreadable = read_post_files(spark, tmp_path)
+    assert tuples(posts, "id") == sorted((str(n),) for n in [*range(100), "whole"])
+    assert tuples(unreadable, "value") == [('{"id": "cut",',)]
+
+
+def test_text_after_an_object_makes_it_unreadable(spark):
+    endings = [',"x":1', ',"ended":true} garbage', ',{"tag": "b"}', '],"items":[{}', "]", "}", " x"]
+    rows = frame(spark, "value string", [('{"tag": "a"}' + ending,) for ending in [" ", *endings]])
+    valid, rejected = decode(rows, FEED_STOP)
+    assert (valid.count(), rejected.count()) == (1, len(endings))
+
+
+def test_only_a_file_with_a_quoted_line_break_is_read_in_one_piece(spark, tmp_path):
+    (tmp_path / "plain.txt").write_text('stop_id,stop_name\n1,"A, ""B"""\n2,5" pipe\n')
+    (tmp_path / "broken.txt").write_text('stop_id,stop_name\n3,"North\nGate"\n')
+    layouts = group_by_layout(spark, str(tmp_path))
+    assert {kind.multi_line: paths[0][-9:] for kind, paths in layouts.items()}[False] == "plain.txt"
+    names = tuples(read_text_table(spark, str(tmp_path), "stops").rows, "stop_id", "stop_name")
+    assert names == [("1", 'A, "B"'), ("2", '5" pipe'), ("3", "North\nGate")]
 
 
 def test_broker_messages_keep_their_other_columns(spark):
