@@ -9,7 +9,7 @@ from civitide.functions.text import blank_to_null, clean_text, is_filled, says_t
 from civitide.functions.times import iso_epoch_millis
 from civitide.operators.catalogue.entities import blanks_to_null, one_per_name, qualify
 from civitide.operators.joins import lookup
-from civitide.operators.ordered import rows_before, scan
+from civitide.operators.ordered import quantile_block, rows_before, scan
 
 # Where a portal shows a package, by the first of these words in its organization's qualified name.
 DATASET_PATHS = {"toronto": "dataset/", "ontario": "dataset/", "canada": "data/en/dataset/"}
@@ -40,7 +40,7 @@ TEXTS = ("description", "user_description", "notes", "limitations")
 
 def listing_positions(visits: DataFrame) -> DataFrame:
     """Add ``package_pos``: each visit's place, from 0, in the listing of its portal."""
-    block = F.shiftright("seq_no", 14)
+    block = quantile_block(visits, "seq_no")
     return scan(visits, ["site_name"], ["seq_no"], block, package_pos=rows_before())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.text import blank_to_null, words
 from civitide.operators.catalogue.tags import TagRules
-from civitide.operators.joins import lookup
+from civitide.operators.joins import lookup, tiled_join
 from civitide.operators.ranking import first_per_key
 from civitide.scratch import materialize
 
@@ -73,8 +73,7 @@ class TopicModel(NamedTuple):
         texts thus always get the same topic.
         """
         nearest = (
-            _word_uses(texts)
-            .join(self.weights, "word")
+            tiled_join(self.weights, materialize(_word_uses(texts)), ["word"])
             .groupBy("qualified_name", "label")
             .agg(F.expr("sum(bigint(emphasis * weight * 1e9)) AS score"))
             .transform(first_per_key, ["qualified_name"], [F.desc("score"), "label"])

@@ -65,11 +65,24 @@ def rows_after() -> Running:
     return Running(F.lit(1), "sum", after=True)
 
 
+def quantile_block(rows: DataFrame, number: str) -> Column:
+    """A block for :func:`scan` along any numbers, however sparse or bunched: 4,096 of like size.
+
+    The numbers are cut at 64 quantiles, and evenly between each two of these.
+    """
+    shares = [index / 64 for index in range(65)]
+    (found,) = rows.select(F.percentile_approx(F.col(number).cast("double"), shares, 1000)).first()
+    cuts = F.lit(sorted(set(found or [0.0])))
+    below = F.size(F.filter(cuts, lambda cut: cut <= F.col(number)))
+    within = F.width_bucket(number, F.get(cuts, below - 1), F.get(cuts, below), 64)
+    return below * 65 + F.coalesce(within, F.lit(0))
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column | None,
+    block: Column,
     **outputs: Running,
 ) -> DataFrame:
     """Add one column per entry of ``outputs``, computed along ``order`` within ``keys``.
@@ -77,13 +90,7 @@ def scan(
     ``order`` is ascending with nulls first. ``block`` must never decrease along it, as the hour
     of a time does not; it decides how the work is split and has no effect on the result.
     ``rows`` is read twice, so materialize it first if it is costly.
-
-    A caller that has measured its groups and found them small may pass None for a plain window.
     """
-    if block is None:
-        return rows.withColumns(
-            {name: _fold(each.value, each, keys, order) for name, each in outputs.items()}
-        )
     marked = rows.withColumns(
         {"_block": block, "_edge": F.lit(0)}
         | {f"_{name}": column(running.value) for name, running in outputs.items()}

@@ -4,22 +4,23 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitide.functions.text import words
+from civitide.operators.joins import lookup
+from civitide.operators.ranking import top_per_key
 from civitide.operators.social.reports import OFFICIAL_ACCOUNTS, content, is_official
-from civitide.scratch import materialize_measured
+from civitide.scratch import materialize, materialize_measured
 
 # Links, handles, HTML entities and route numbers say where and to whom, not what about.
 _NOT_THEMATIC = r"(?i)https?://\S+|@\w+|&\w+;|\broute \d\w*"
 _LANGUAGES = ("english", "french")
 
-# A word recurs if at least this share of the posts has it. The most frequent of these words form
-# the vocabulary, whose size bounds the model however many posts there are.
-_RECURRING_SHARE = 0.002
-_VOCABULARY_SIZE = 2**14
+# The theme of the posts that have no telling word.
+NO_THEME = -1
 
 # Clusters whose centres have at least this cosine are the same theme.
 _SAME_THEME = 0.5
@@ -32,36 +33,49 @@ def discover_themes(
     most_themes: int = 20,
     accounts: Sequence[str] = OFFICIAL_ACCOUNTS,
     seed: int = 1,
+    dimensions: int = 2**15,
 ) -> DataFrame:
     """Each post with the ``theme_id`` that fits it best and that theme's ``theme_words``.
 
     Themes are learnt from riders' own posts, marked by ``is_rider_post``; retweets would count a
-    text many times. Official posts and retweets are then assigned too. Theme 0 is the largest,
-    and also takes the posts without any ``recurring_words``.
+    text many times. Official posts and retweets are then assigned too. Every word counts that is
+    in at least two of the riders' posts but not in all. Theme 0 is the largest, and posts without
+    any such ``recurring_words`` have :data:`NO_THEME`.
 
     The number of themes is not known beforehand. So k-means splits the posts' TF-IDF vectors into
-    ``most_themes`` clusters, and clusters that turn out to use the same words are merged.
+    ``most_themes`` clusters, and clusters that turn out to use the same words are merged. Words
+    are hashed into so many ``dimensions``, which bounds the model without leaving any word out.
     """
     is_rider_post = ~is_official(accounts) & F.isnull("retweet_of_id")
     texts, tally = materialize_measured(
         posts.select("id", is_rider_post.alias("is_rider_post"), _theme_words().alias("words")),
-        riders=F.count_if("is_rider_post"),
+        riders=F.count_if(F.expr("is_rider_post AND size(words) > 0")),
+    )
+    uses = texts.select("id", "is_rider_post", F.explode("words").alias("word"))
+    vocabulary = materialize(
+        uses.where("is_rider_post")
+        .groupBy("word")
+        .count()
+        .where(F.col("count").between(2, tally["riders"] - 1))
+        .select("word", F.log((tally["riders"] + 1) / F.col("count")).alias("rarity"))
+    )
+    telling = materialize(
+        lookup(uses, vocabulary, "word")
+        .groupBy("id", "is_rider_post")
+        .agg(F.collect_list("word").alias("words"))
+    )
+    assigned = telling.withColumn("theme_id", F.lit(NO_THEME))
+    if not vocabulary.isEmpty():
+        assigned = materialize(_assign(telling, most_themes, dimensions, seed))
+
+    themed = lookup(assigned, _describe(assigned, vocabulary), "theme_id", "left")
+    themed = themed.selectExpr("id", "theme_id", "theme_words", "size(words) AS recurring_words")
+    return (
+        texts.drop("words")
+        .join(themed, "id", "left")
+        .fillna({"theme_id": NO_THEME, "recurring_words": 0})
+        .withColumn("theme_words", F.coalesce("theme_words", F.array()))
     )
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=max(2.0, _RECURRING_SHARE * tally["riders"]),
-        vocabSize=_VOCABULARY_SIZE,
-    ).fit(texts.where("is_rider_post"))
-
-    if counter.vocabulary:
-        known = F.size(F.unwrap_udt("counts")["values"])
-        counted = counter.transform(texts).withColumn("recurring_words", known)
-        assigned = _assign(counted, counter.vocabulary, most_themes, seed)
-    else:
-        nothing = {"theme_id": "0", "recurring_words": "0", "theme_words": "slice(words, 1, 0)"}
-        assigned = texts.withColumns({name: F.expr(value) for name, value in nothing.items()})
-    return assigned.select("id", "is_rider_post", "theme_id", "theme_words", "recurring_words")
 
 
 def _theme_words() -> Column:
@@ -72,30 +86,39 @@ def _theme_words() -> Column:
     return F.array_except(telling, F.split(F.lit(" ".join(common)), " "))
 
 
-def _assign(counted: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
-    teaches = F.expr("is_rider_post AND recurring_words > 0")
-    rarity = IDF(inputCol="counts", outputCol="weights").fit(counted.where(teaches))
+def _assign(telling: DataFrame, clusters: int, dimensions: int, seed: int) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions, binary=True)
+    counted = hashing.transform(telling)
+    seen = IDF(inputCol="counts").fit(counted.where("is_rider_post"))
+    # Smoothing keeps every weight above zero, and with it every post's vector.
+    rarity = Vectors.dense(np.log((seen.numDocs + 2) / (seen.numDocs + 1)) + seen.idf.toArray())
+    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights")
     unit_length = Normalizer(inputCol="weights", outputCol="features")
-    vectors = unit_length.transform(rarity.transform(counted.where("recurring_words > 0")))
-    model = KMeans(k=clusters, seed=seed, distanceMeasure="cosine").fit(vectors.where(teaches))
+    vectors = unit_length.transform(weighted.transform(counted))
+    clustering = KMeans(k=clusters, seed=seed, distanceMeasure="cosine")
+    model = clustering.fit(vectors.where("is_rider_post"))
 
     sizes = model.summary.clusterSizes
     totals = [centre * size for centre, size in zip(model.clusterCenters(), sizes)]
     themes = _merge_alike(totals, sizes)
     theme_of = {cluster: number for number, members in enumerate(themes) for cluster in members}
+    nearest = F.get(F.lit([theme_of[cluster] for cluster in sorted(theme_of)]), "prediction")
+    return model.transform(vectors).select(*telling.columns, nearest.alias("theme_id"))
 
-    def describe(members: list[int]) -> Column:
-        weights = sum(totals[cluster] for cluster in members)
-        heaviest = np.argsort(-weights, kind="stable")[:_WORDS_PER_THEME]
-        return F.lit([vocabulary[index] for index in heaviest if weights[index] > 0])
 
-    nearest = F.get(F.lit([theme_of[cluster] for cluster in sorted(theme_of)]), "prediction")
-    return (
-        model.transform(vectors)
-        .unionByName(counted.where("recurring_words = 0"), allowMissingColumns=True)
-        .withColumn("theme_id", F.coalesce(nearest, F.lit(0)))
-        .withColumn("theme_words", F.get(F.array(*map(describe, themes)), "theme_id"))
+def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each theme's ``theme_words``: those that its riders use most, for how rare they are."""
+    weights = (
+        assigned.where("is_rider_post")
+        .select("theme_id", F.explode("words").alias("word"), F.size("words").alias("length"))
+        .groupBy("theme_id", "word")
+        .agg(F.sum(1 / F.sqrt("length")).alias("uses"))
+        .join(vocabulary, "word")
     )
+    order = [F.desc(F.round(F.col("uses") * F.col("rarity"), 6)), "word"]
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    best = top_per_key(weights, ["theme_id"], order, _WORDS_PER_THEME)
+    return best.groupBy("theme_id").agg(in_order.alias("theme_words"))
 
 
 def _merge_alike(totals: list[np.ndarray], sizes: list[int]) -> list[list[int]]:

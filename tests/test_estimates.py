@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civitide.operators.catalogue.topic_model import suggest_topics
 from civitide.operators.social.feed import POSTS
-from civitide.operators.social.themes import discover_themes
+from civitide.operators.social.themes import NO_THEME, discover_themes
 from civitide.operators.social.trends import distinct_authors
 from civitide.operators.transit.forecasts import corrected_predictions
 from civitide.operators.transit.performance import delay_percentiles
@@ -200,3 +200,16 @@ def test_planted_themes_are_found(spark):
             members[row["theme_id"]].add(row["id"][:4])
             assert set(row["theme_words"][:5]) <= set(planted[row["id"][:4]])
     assert sorted(map(sorted, members.values())) == [["fare"], ["lift"], ["snow"]]
+    (wordless,) = (row for row in found if row["id"] == "wordless")
+    assert (wordless["theme_id"], wordless["theme_words"]) == (NO_THEME, [])
+
+
+def test_themes_keep_rare_words_and_survive_a_word_that_every_post_has(spark):
+    texts = ["#transit"] * 3 + ["#transit heron ferry"] * 2
+    texts += [f"#transit {words}" for words in ("snow storm", "fare card")] * 800
+    posts = [post(number, str(number), text=text) for number, text in enumerate(texts)]
+    found = discover_themes(POSTS.current(frame(spark, "posts", posts)), most_themes=3)
+    themes = {id: rest for id, *rest in tuples(found, "id", "theme_id", "theme_words")}
+    assert len(themes) == len(texts)
+    assert themes["0"] == [NO_THEME, []]
+    assert themes["3"] == [2, ["ferry", "heron"]]
