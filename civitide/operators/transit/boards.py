@@ -166,12 +166,15 @@ def next_predicted_arrivals(
     """The earliest upcoming main-branch prediction for each route and mapped stop.
 
     The earliest wins however old its message is. With ``latest_per_trip`` only each trip's most
-    recently published prediction for a stop competes, so a revision replaces what it revises.
+    recently published prediction for a stop competes, so a revision replaces what it revises. That
+    leaves out what was published after ``as_of``, and keeps a trip's runs on other days apart.
     """
     if latest_per_trip:
+        days_away = F.round(seconds_between(instant(as_of), "arriving_on_epoch_time") / DAY)
+        known = predictions.where(F.col("published_epoch_time") <= instant(as_of))
         predictions = latest_per_key(
-            predictions,
-            ["route_id", "stop_tag", "trip_tag"],
+            known.withColumn("days_away", days_away),
+            ["route_id", "stop_tag", "trip_tag", "days_away"],
             ["published_epoch_time", "message_id"],
         )
     earliest = first_per_key(

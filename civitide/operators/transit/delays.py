@@ -4,7 +4,7 @@ The feed never reports that a vehicle has arrived, so a trip's last prediction f
 in for the observed arrival. Here a positive delay always means late.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from civitide.functions.times import (
     local_date,
     local_instant,
     seconds_between,
+    wall_clock,
     whole_minutes,
 )
 from civitide.operators.joins import lookup
@@ -27,6 +28,9 @@ from civitide.operators.transit.timetable import newest_extract, newest_rows
 # What identifies one arrival of one vehicle at one stop.
 ARRIVAL = ["service_date", "trip_id", "stop_tag"]
 
+# All predictions of one arrival lie within a day of each other, give or take a clock change.
+SAME_ARRIVAL = timedelta(hours=26)
+
 
 def scheduled_offsets(stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     """For each trip and stop code, its earliest valid arrival as seconds after midnight."""
@@ -95,15 +99,63 @@ def punctuality() -> Column:
 
 def trip_matched_board(matched: DataFrame, as_of: datetime) -> DataFrame:
     """Each stop's next vehicle by its freshest prediction, against its own trip's schedule."""
-    known = matched.where(F.col("published_at") <= instant(as_of))
-    ahead = observed_delays(known).where(F.col("observed_at") >= instant(as_of))
     keys = ["route_short_name", "stop_tag"]
-    return first_per_key(ahead, keys, ["observed_at", "trip_id"]).select(
+    return first_per_key(_ahead(matched, as_of), keys, ["predicted_at", "trip_id"]).select(
         *keys,
         "trip_id",
         "vehicle",
         "scheduled_at",
-        F.col("observed_at").alias("predicted_at"),
+        "predicted_at",
         whole_minutes("delay_seconds").alias("delay_minutes"),
         punctuality().alias("delay_category"),
     )
+
+
+def calendar_board(
+    matched: DataFrame,
+    trips: DataFrame,
+    stops: DataFrame,
+    services: DataFrame,
+    as_of: datetime,
+    zone: str = ZONE,
+) -> DataFrame:
+    """The next main-branch vehicle per route, stop and direction, against its own trip's schedule.
+
+    Only trips count that the calendar's active ``services`` run on the arrival's service date.
+    """
+    current = newest_extract(trips, "trip_id", "service_id", "direction_id", "trip_headsign")
+    spots = newest_rows(stops).selectExpr(
+        "stop_code", "stop_id", "stop_lat AS latitude", "stop_lon AS longitude"
+    )
+    keys = ["route_short_name", "stop_tag", "direction_id"]
+    return (
+        _ahead(matched, as_of)
+        .where("branch = route_short_name")
+        .join(current, "trip_id")
+        .transform(lookup, services, ["service_date", "service_id"], "left_semi")
+        .transform(first_per_key, keys, ["predicted_at", "trip_id"])
+        .transform(lookup, first_per_key(spots, ["stop_code"], ["stop_id"]), "stop_code")
+        .select(
+            *keys,
+            "stop_code",
+            F.col("stop_title").alias("stop_name"),
+            "trip_id",
+            "trip_headsign",
+            wall_clock("scheduled_at", zone).alias("scheduled_at_local_time"),
+            wall_clock("predicted_at", zone).alias("predicted_at_local_time"),
+            whole_minutes("delay_seconds").alias("delay_minutes"),
+            whole_minutes(seconds_between(instant(as_of), "predicted_at")).alias(
+                "arriving_in_minutes"
+            ),
+            "latitude",
+            "longitude",
+            wall_clock("published_at", zone).alias("published_local_time"),
+            punctuality().alias("delay_category"),
+        )
+    )
+
+
+def _ahead(matched: DataFrame, as_of: datetime) -> DataFrame:
+    """The arrivals still to come, each by the freshest prediction published until ``as_of``."""
+    known = matched.where(F.col("published_at") <= instant(as_of))
+    return final_predictions(known).where(F.col("predicted_at") >= instant(as_of))

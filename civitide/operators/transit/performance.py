@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
 from civitide.functions.times import MINUTE, local_hour, period_number, seconds_between
-from civitide.operators.ordered import previous, scan
+from civitide.operators.joins import lookup
+from civitide.operators.ordered import previous, scan, sum_before
+from civitide.operators.ranking import first_per_key
 from civitide.operators.transit.delays import ARRIVAL, punctuality
 from civitide.operators.transit.timetable import newest_extract
 from civitide.scratch import materialize
@@ -17,6 +19,7 @@ _BUNCHED_BELOW = 0.25
 _PERCENTILE_ACCURACY = 2000
 
 _BLOCK_SECONDS = 20 * MINUTE
+_CONNECTION_BUCKET = 5 * MINUTE
 
 
 def on_time_performance(observed: DataFrame) -> DataFrame:
@@ -90,26 +93,101 @@ def vehicle_bunching(observed: DataFrame) -> DataFrame:
     )
 
 
-def excess_wait(gaps: DataFrame) -> DataFrame:
+def excess_wait(
+    arrivals: DataFrame, offsets: DataFrame, trips: DataFrame, services: DataFrame
+) -> DataFrame:
     """Per route and day, how much longer uneven service makes a rider wait than planned.
 
-    ``gaps`` is :func:`vehicle_bunching`. A rider who turns up at random is likelier to land in a
-    long gap, so the mean wait is the sum of the squared gaps over twice their sum. Vehicles that
-    are all equally late add nothing, unlike in the on-time share.
+    ``arrivals`` are final predictions. A rider who turns up at random is likelier to land in a long
+    gap, so the mean wait is the sum of the squared gaps over twice their sum. Planned gaps are
+    taken in planned order and observed ones in observed order, among the same vehicles. Where the
+    feed missed a scheduled trip nobody knows the wait, so a new series of gaps begins after it.
     """
+    line = ["service_date", "route_id", "direction_id", "stop_code"]
+    current = newest_extract(trips, "trip_id", "route_id", "direction_id", "service_id")
+    seen = materialize(
+        arrivals.groupBy("service_date", "trip_id", "stop_code").agg(
+            F.min(F.unix_seconds("predicted_at")).alias("observed"),
+            F.min("route_short_name").alias("route_short_name"),
+        )
+    )
+    running = services.join(seen.select("service_date").distinct(), "service_date")
+    due = lookup(offsets.join(current, "trip_id"), running, "service_id")
+    call = ["service_date", "trip_id", "stop_code"]
+    calls = materialize(
+        due.select(*call)
+        .join(seen, call, "full")
+        .join(offsets.withColumnRenamed("offset_seconds", "scheduled"), ["trip_id", "stop_code"])
+        .join(current, "trip_id")
+    )
+    missed = sum_before(F.isnull("observed").cast("int"))
+    block = F.expr(f"scheduled div {_BLOCK_SECONDS}")
+    moments = materialize(
+        scan(calls, line, ["scheduled", "trip_id"], block, series=missed)
+        .where("observed IS NOT NULL")
+        .unpivot([*line, "series", "route_short_name"], ["scheduled", "observed"], "kind", "at")
+    )
 
-    def wait(gap: str) -> Column:
-        return F.expr(f"try_divide(sum(pow({gap}, 2)), 2 * sum(abs({gap})))")
+    def wait(kind: str) -> Column:
+        own = f"IF(kind = '{kind}', at - before, NULL)"
+        return F.expr(f"try_divide(sum(pow({own}, 2)), 2 * sum({own})) AS {kind}_wait_seconds")
 
+    series = [*line, "series", "route_short_name", "kind"]
     return (
-        gaps.groupBy("route_short_name", "service_date")
+        scan(moments, series, ["at"], F.expr(f"at div {_BLOCK_SECONDS}"), before=previous("at"))
+        .where("before IS NOT NULL")
+        .groupBy("route_short_name", "service_date")
+        .agg(F.expr("count_if(kind = 'observed') AS gaps"), wait("scheduled"), wait("observed"))
+        .withColumn("excess_wait_seconds", F.expr("observed_wait_seconds - scheduled_wait_seconds"))
+    )
+
+
+def missed_connections(
+    observed: DataFrame, change_seconds: int = MINUTE, longest_wait_seconds: int = 20 * MINUTE
+) -> DataFrame:
+    """Per stop and pair of routes, the planned connections and how many of them failed.
+
+    An arrival connects to the first vehicle of each other route that is planned between
+    ``change_seconds`` and ``longest_wait_seconds`` after it. The connection is missed if less than
+    ``change_seconds`` were really left. Time is part of the join key, and each onward vehicle is
+    offered only for the times at which it is its route's next, so a busy stop is spread out.
+    """
+    arrivals = materialize(
+        observed.select(
+            "stop_tag",
+            "route_short_name",
+            "trip_id",
+            F.unix_seconds("scheduled_at").alias("planned"),
+            F.unix_seconds("observed_at").alias("actual"),
+        )
+    )
+    latest, earliest = (F.col("planned") - wait for wait in (change_seconds, longest_wait_seconds))
+    buckets = F.sequence(*[F.floor(end / _CONNECTION_BUCKET) for end in (earliest, latest)])
+    in_bucket = Window.partitionBy("stop_tag", "route_short_name", "bucket").orderBy("planned")
+    onward = (
+        first_per_key(arrivals, ["stop_tag", "route_short_name", "planned"], ["trip_id"])
+        .withColumn("bucket", F.explode(buckets))
+        .select(
+            "stop_tag",
+            "bucket",
+            F.col("route_short_name").alias("to_route"),
+            F.struct("planned", "actual").alias("onward"),
+            F.greatest(earliest, F.lag(latest).over(in_bucket) + 1).alias("serves_from"),
+            latest.alias("serves_until"),
+        )
+    )
+    incoming = arrivals.withColumn("bucket", F.floor(F.col("planned") / _CONNECTION_BUCKET))
+    observed_gap = F.expr("onward.actual - actual")
+    return (
+        lookup(incoming, onward, ["stop_tag", "bucket"])
+        .where("route_short_name <> to_route AND planned BETWEEN serves_from AND serves_until")
+        .groupBy("stop_tag", F.col("route_short_name").alias("from_route"), "to_route")
         .agg(
-            F.count("*").alias("gaps"),
-            wait("scheduled_gap_seconds").alias("scheduled_wait_seconds"),
-            wait("observed_gap_seconds").alias("observed_wait_seconds"),
-            F.avg(F.col("is_bunched").cast("int")).alias("bunched_share"),
+            F.count("*").alias("connections"),
+            F.count_if(observed_gap < change_seconds).alias("missed"),
+            F.expr("avg(onward.planned - planned)").alias("mean_planned_gap_seconds"),
+            F.avg(observed_gap).alias("mean_observed_gap_seconds"),
         )
-        .withColumn("excess_wait_seconds", F.expr("observed_wait_seconds - scheduled_wait_seconds"))
     )
 
 

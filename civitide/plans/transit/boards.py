@@ -3,13 +3,14 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civitide.defaults import AS_OF, ZONE
-from civitide.operators.transit import boards
-from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS, recent_predictions
-from civitide.operators.transit.timetable import newest_rows
+from civitide.functions.times import to_epoch_micros
+from civitide.operators.transit import boards, delays
+from civitide.operators.transit.feed import FEED_STOPS, recent_predictions
 from civitide.plans import inputs
-from civitide.sources.tables import read_table
+from civitide.sources.tables import read_table, read_tables
 
 # Half past midnight in the default zone, when yesterday's trips are still running.
 AFTER_MIDNIGHT = datetime(2024, 1, 16, 5, 30, tzinfo=timezone.utc)
@@ -52,23 +53,18 @@ def current_arrival_delay(
 def calendar_delay_board(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, zone: str = ZONE
 ) -> DataFrame:
-    """The delay board with all corrections on, for readers who don't depend on its old rules.
+    """The delay board as it stood at a moment, for readers who don't depend on its old rules.
 
-    It uses the newest extract, the real calendar and night trips, lets a trip's revised
-    prediction replace the earlier ones, and counts late as positive.
+    It knows only what had been published by then, follows the real calendar, compares each
+    vehicle with its own trip by its freshest prediction, and counts late as positive.
     """
-    predicted = boards.next_predicted_arrivals(
-        inputs.current(spark, data_dir, PREDICTIONS),
-        inputs.current(spark, data_dir, FEED_STOPS),
-        as_of,
-        latest_per_trip=True,
-    )
-    newest = map(newest_rows, inputs.schedule(spark, data_dir))
+    messages, trips, stops = read_tables(spark, data_dir, "arrival_messages", "trips", "stops")
+    known = messages.where(F.col("published_epoch_time") <= to_epoch_micros(as_of) // 1000)
+    predictions = recent_predictions(known, as_of - delays.SAME_ARRIVAL)
+    matched = inputs.matched_to_schedule(spark, data_dir, predictions, zone)
     services = inputs.services(spark, data_dir)
-    day = boards.day_schedule(*newest, as_of, zone, services, overnight=True)
-    scheduled = boards.next_scheduled_arrivals(day, as_of)
-    board = boards.delay_board(predicted, scheduled, as_of, zone, positive_is_late=True)
-    return boards.in_board_order(board)
+    board = delays.calendar_board(matched, trips, stops, services, as_of, zone)
+    return board.orderBy("route_short_name", "direction_id", "scheduled_at_local_time")
 
 
 def next_departures_by_calendar(

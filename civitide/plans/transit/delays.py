@@ -10,7 +10,7 @@ from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.social.feed import POSTS
 from civitide.operators.social.reports import post_report
 from civitide.operators.transit import conditions, delays, forecasts, performance
-from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS, recent_predictions
 from civitide.plans import inputs
 from civitide.scratch import materialize
 from civitide.sinks.snapshots import Snapshots
@@ -28,7 +28,10 @@ def trip_matched_delay_board(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, zone: str = ZONE
 ) -> DataFrame:
     """Each stop's next vehicle against its own trip's schedule, with late counted positive."""
-    return delays.trip_matched_board(_matched(spark, data_dir, zone), as_of)
+    messages = read_table(spark, data_dir, "arrival_messages")
+    recent = recent_predictions(messages, as_of - delays.SAME_ARRIVAL)
+    matched = inputs.matched_to_schedule(spark, data_dir, recent, zone)
+    return delays.trip_matched_board(matched, as_of)
 
 
 def route_on_time_performance(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
@@ -48,7 +51,18 @@ def vehicle_bunching(spark: SparkSession, data_dir: str, zone: str = ZONE) -> Da
 
 def route_excess_wait(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """How much longer than planned riders wait on each route and day, because service is uneven."""
-    return performance.excess_wait(vehicle_bunching(spark, data_dir, zone))
+    trips, stop_times, stops = read_tables(spark, data_dir, "trips", "stop_times", "stops")
+    return performance.excess_wait(
+        delays.final_predictions(_matched(spark, data_dir, zone)),
+        delays.scheduled_offsets(stops, stop_times),
+        trips,
+        inputs.services(spark, data_dir),
+    )
+
+
+def missed_connections(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
+    """How often planned changes between routes at a stop fail, as vehicles run late or early."""
+    return performance.missed_connections(observed_stop_delays(spark, data_dir, zone))
 
 
 def segment_running_times(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
@@ -106,9 +120,5 @@ def arrival_correction_model(
 
 
 def _matched(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
-    return delays.match_to_schedule(
-        inputs.current(spark, data_dir, PREDICTIONS),
-        inputs.current(spark, data_dir, FEED_STOPS),
-        delays.scheduled_offsets(*read_tables(spark, data_dir, "stops", "stop_times")),
-        zone,
-    )
+    predictions = inputs.current(spark, data_dir, PREDICTIONS)
+    return inputs.matched_to_schedule(spark, data_dir, predictions, zone)

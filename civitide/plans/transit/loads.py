@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitide.defaults import BATCHES
+from civitide.defaults import BATCHES, ZONE
 from civitide.operators.transit import calendar
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
+from civitide.operators.transit.history import service_in_force
 from civitide.plans import inputs
 from civitide.schemas import NETWORK_TABLES
 from civitide.scratch import materialize
 from civitide.sinks.extracts import ExtractStore
-from civitide.sources.schedule_text import calendar_tables, store_text_tables
+from civitide.sources.schedule_text import calendar_extracts, calendar_tables, store_text_tables
 from civitide.sources.tables import read_table
 
 
@@ -22,9 +23,16 @@ def calendar_files_load(spark: SparkSession, data_dir: str, store: str | None =
 
 def schedule_archive(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Add every schedule extract to the archive and count the rows that it then holds of each."""
-    archive = ExtractStore(spark, inputs.store_or_scratch(spark, store))
-    archive.deliver({name: read_table(spark, data_dir, name) for name in NETWORK_TABLES})
-    return archive.inventory()
+    return _archive(spark, data_dir, store).inventory()
+
+
+def schedule_in_force(
+    spark: SparkSession, data_dir: str, zone: str = ZONE, store: str | None = None
+) -> DataFrame:
+    """Archive every extract, and tell from the archive what each date's timetable promised."""
+    archive = _archive(spark, data_dir, store)
+    network = map(archive.read, ("trips", "stop_times", "routes"))
+    return service_in_force(archive.read("files"), archive.calendar_lines(), *network, zone)
 
 
 def arrival_table_upsert(
@@ -39,3 +47,13 @@ def stop_map_upsert(
 ) -> DataFrame:
     """Keep a stored table that maps each of the feed's stop tags to a stop code."""
     return inputs.upsert_in_batches(spark, data_dir, FEED_STOPS, "seq_no", store, batches)
+
+
+def _archive(spark: SparkSession, data_dir: str, store: str | None) -> ExtractStore:
+    """The archive in ``store`` with the raw layer's extracts added, or that of imported feeds."""
+    if (imported := ExtractStore(spark, data_dir)).exists():
+        return imported
+    archive = ExtractStore(spark, inputs.store_or_scratch(spark, store))
+    network = {name: read_table(spark, data_dir, name) for name in NETWORK_TABLES}
+    archive.deliver(network | calendar_extracts(read_table(spark, data_dir, "schedule_files")))
+    return archive

@@ -2,14 +2,18 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from civitide.operators.joins import lookup
-from civitide.operators.ordered import previous, scan
+from civitide.operators.ordered import previous, quantile_block, scan
 from civitide.operators.ranking import latest_per_key
+from civitide.operators.sensors.heart_rate import conform_heartbeats
 from civitide.plans import all_plans
+from civitide.scratch import materialize
+from civitide.sources.tables import read_table
 from tests.support import physical_plan, tuples
 
 PLANS = all_plans()
@@ -85,3 +89,29 @@ def test_long_texts_are_read_only_by_the_jobs_that_need_them(spark, tiny_dir):
 def test_a_payload_is_parsed_once(spark, tiny_dir):
     plan = physical_plan(PLANS["weather_daily_summary"](spark, tiny_dir))
     assert plan.count("from_json(") == 1
+
+
+def test_samples_and_their_quarantine_share_one_parse(spark, tiny_dir):
+    held = []
+
+    def hold(rows):
+        held.append(physical_plan(rows))
+        return materialize(rows)
+
+    sides = conform_heartbeats(read_table(spark, tiny_dir, "sensor_messages"), hold=hold)
+    plans = [*held, *map(physical_plan, sides)]
+    assert [plan.count("from_json(") for plan in plans] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("board", ["trip_matched_delay_board", "calendar_delay_board"])
+def test_a_corrected_board_reads_the_recent_feed(spark, tiny_dir, board):
+    plan = physical_plan(PLANS[board](spark, tiny_dir))
+    assert "GreaterThanOrEqual(published_epoch_time," in plan
+
+
+def test_sparse_and_bunched_numbers_still_make_blocks_of_like_size(hot):
+    numbered = hot.selectExpr("IF(id % 2 = 0, id, id * 50000000000000) AS number")
+    block = quantile_block(numbered, "number")
+    blocks = tuples(numbered.groupBy(block).agg(F.min("number"), F.max("number"), F.count("*")))
+    assert 1000 < len(blocks) <= 65 * 65 and max(size for *_, size in blocks) < 0.02 * ROWS
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(blocks))

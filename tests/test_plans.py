@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,9 +16,10 @@ PLANS = all_plans()
 
 
 @pytest.fixture(scope="session")
-def layers(data_dir, tmp_path_factory) -> dict[str, str]:
+def layers(data_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
     return {
         "generated": data_dir,
+        "odd": odd_dir,
         "awkward": write_raw_layer(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
         "empty": write_raw_layer(tmp_path_factory.mktemp("empty")),
     }
@@ -35,14 +37,16 @@ def plan_results(request, spark, layers) -> Iterator[dict[tuple[str, str], Futur
 
     selected = [item for item in request.session.items if "plan_results" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["layer"]) for item in selected]
-    pool = ThreadPoolExecutor(max_workers=3)
+    pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("layer", ["generated", "awkward", "empty"])
+@pytest.mark.parametrize("layer", ["generated", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in PLANS if has_definition(name)])
 def test_plan_matches_its_definition(plan_results, layers, name, layer):
+    if not Path(layers[layer]).is_dir():
+        pytest.skip(f"There are no {layer} tables.")
     expected = sql_records(layers[layer], definition(name))
     assert expected or layer == "empty"
     assert_same_rows(plan_results[name, layer].result(), expected)
