@@ -39,7 +39,7 @@ class Shingles(NamedTuple):
 
 
 def shingles_of(texts: pa.Array, length: int) -> Shingles:
-    """Runs of ``length`` words, each weighing 1 + ln(occurrences). A shorter text is one shingle."""
+    """Runs of ``length`` words, each weighing 1 + ln(occurrences). A shorter text is one run."""
     words = words_of(texts)
     owners, hashes = words.grams(length)
     short = np.flatnonzero((words.counts > 0) & (words.counts < length))
@@ -133,12 +133,13 @@ def parity_bitmaps(shingles: Shingles) -> pa.Array:
     sizes = sizes.astype(np.int64)
     offsets, owners, hashes = offsets_of(sizes), shingles.owners, shingles.hashes.view(np.int64)
     words = np.zeros(offsets[-1], np.int64)
-    np.bitwise_xor.at(words, offsets[owners] + (hashes >> 6 & sizes[owners] - 1), 1 << (hashes & 63))
+    places = offsets[owners] + ((hashes >> 6) & (sizes[owners] - 1))
+    np.bitwise_xor.at(words, places, 1 << (hashes & 63))
     return binary_column(words, offsets)
 
 
 def similarity_bounds(bitmaps: list[np.ndarray], totals: np.ndarray, rows: int) -> np.ndarray:
-    """Upper bounds on the similarity of each of the first ``rows`` texts with each of the others."""
+    """Upper bounds on the similarity of each of the first ``rows`` texts with each later one."""
     ours, theirs = totals[:rows, None], totals[None, rows:]
     apart = np.abs(ours - theirs)
     sizes = np.array([len(bitmap) for bitmap in bitmaps])

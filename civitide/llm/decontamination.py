@@ -123,13 +123,14 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tupl
         length = min_match
         while length < longest:
             middle = (length + longest + 1) // 2
-            length, longest = (middle, longest) if len(matches(middle)[0][0]) else (length, middle - 1)
+            (starts, _), _ = matches(middle)
+            length, longest = (middle, longest) if len(starts) else (length, middle - 1)
         (ours, our_hashes), (theirs, their_hashes) = matches(length)
         for start, value in zip(ours.tolist(), our_hashes):
             if left.is_free(start, length):
+                run = item[start : start + length]
                 for other in map(int, theirs[their_hashes == value]):
-                    is_same = np.array_equal(item[start : start + length], doc[other : other + length])
-                    if is_same and right.is_free(other, length):
+                    if right.is_free(other, length) and (doc[other : other + length] == run).all():
                         left.mark(start, length)
                         right.mark(other, length)
                         tiles.append((start, other, length))
@@ -139,7 +140,7 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tupl
 
 
 class _Runs:
-    """One side of a tiling: running hashes, marks, and the ``starts`` that may still begin a tile."""
+    """One side of a tiling: running hashes, marks, and the ``starts`` that may yet begin a tile."""
 
     def __init__(self, words: np.ndarray, min_match: int):
         def powers(base: int) -> np.ndarray:

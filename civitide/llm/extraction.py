@@ -35,7 +35,7 @@ BAD, SHORT, NEARLY_GOOD, GOOD = "bad", "short", "nearly good", "good"
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths in characters, and the shares of stop words and of linked text, that class a block."""
+    """The lengths in characters, and the shares of stop words and of links, that class a block."""
 
     short_below: int = 70
     long_from: int = 200
@@ -106,7 +106,7 @@ def _short_block_stays(block: Column, before: Column, after: Column) -> Column:
 
 
 def _inherit(undecided: str, is_good: Callable[[Column, Column, Column], Column]) -> Column:
-    """``classes``, with each ``undecided`` block judged by whether its decided neighbours are good."""
+    """``classes``, with each ``undecided`` block judged by its nearest decided neighbours."""
     classes, count = F.col("classes"), F.size("classes")
     decided = F.array_compact(F.transform(classes, lambda c, at: F.when(c.isin(GOOD, BAD), at)))
 

@@ -48,14 +48,15 @@ def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unwrap(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The rows that :func:`wrap` put away, with ``columns`` added or in place of their namesakes."""
+    """The rows that :func:`wrap` put away, with ``columns`` added or replacing their namesakes."""
     own = {
         name.lower() if name.lower() in columns else name: F.col("row")[name]
         for name in rows.schema["row"].dataType.names
     }
     # Naming comes last, or an expression could take a caller's column for one of its inputs.
     wanted = own | columns
-    return rows.select(*[each.alias(f"#{n}") for n, each in enumerate(wanted.values())]).toDF(*wanted)
+    unnamed = [column.alias(f"#{place}") for place, column in enumerate(wanted.values())]
+    return rows.select(*unnamed).toDF(*wanted)
 
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:

@@ -80,9 +80,8 @@ def source_mix(
     docs = read_corpus(spark, data_dir, "documents")
     mixed = mix_sources(docs, cyclic_weights(weights), keep_unused=True)
     copies = F.count("copy")
-    return mixed.groupBy("doc_id", "size", "source_size", "target", "source").agg(
-        (copies * F.col("size")).alias("taken"), copies.alias("copies")
-    ).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    per_document = mixed.groupBy("doc_id", "size", "source_size", "target")
+    return per_document.agg((copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
@@ -127,9 +126,7 @@ def page_archive(
     )
     resolved = records.drop("payload_bytes", "payload_digest").join(responses, ["holder", "salt"])
     refers_to = F.when(F.col("record_type") == "revisit", F.col("response")).alias("refers_to")
-    return resolved.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "record_id"
-    )
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:

@@ -82,7 +82,8 @@ def fit_language_model(
     if languages:
         cutoffs = F.lit([2**40 * rows_per_language / size["count"] for size in sizes])
         number = (F.array_position(F.lit(languages), F.col("label")) - 1).alias("number")
-        sample = rows.where(F.col("draw") < F.get(cutoffs, number.cast("int"))).select(number, "text")
+        is_drawn = F.col("draw") < F.get(cutoffs, number.cast("int"))
+        sample = rows.where(is_drawn).select(number, "text")
         cells = sample.mapInArrow(partial(_count, len(languages)), "cell bigint, n bigint")
         cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
@@ -96,7 +97,8 @@ def declared_language(html: Column) -> Column:
         r"""(?i)<meta\b(?=[^<>]*(?:content-language|og:locale))"""
         r"""[^<>]*\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     ]
-    return F.lower(F.coalesce(*[F.nullif(F.regexp_extract(html, p, 1), F.lit("")) for p in patterns]))
+    found = [F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in patterns]
+    return F.lower(F.coalesce(*found))
 
 
 def identify_languages(
@@ -111,7 +113,7 @@ def identify_languages(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For each row: its id, its likeliest ``language``, that one's ``confidence``, and ``accepted``.
+    """For each row: its id, its likeliest ``language``, the ``confidence``, and ``accepted``.
 
     The host is that of the address in ``url_column``, or else the value of ``host_column``. A host
     or domain is smoothed towards its parent as if by ``prior_strength`` further rows. A row is
@@ -152,13 +154,13 @@ def identify_languages(
     )
 
 
-def _surroundings(url: Column, host: Column, declared: Column, languages: list[str]) -> list[Column]:
+def _surroundings(url: Column, host: Column, declared: Column, languages: list) -> list[Column]:
     """The ``host``, its ``domain``, and each claim as a language's number, or null."""
     address_host = F.lower(F.regexp_extract(url, r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     host = F.coalesce(F.nullif(address_host, F.lit("")), host, F.lit(""))
     domain = F.regexp_extract(host, r"(?<![^.])[^.]+\.(?:(?:ac|com?|gov|net|org)\.\w\w|[^.]+)$", 0)
     country = F.substring_index(address_host, ".", -1)
-    by_suffix = [F.when(country.isin(ends.split()), name) for name, ends in COUNTRY_SUFFIXES.items()]
+    by_suffix = [F.when(country.isin(own.split()), name) for name, own in COUNTRY_SUFFIXES.items()]
     claims = {
         "declared": F.regexp_extract(F.lower(declared), r"^\s*([a-z]+)", 1),
         "suffix": F.coalesce(*by_suffix),
@@ -176,7 +178,7 @@ def _surroundings(url: Column, host: Column, declared: Column, languages: list[s
 
 
 def _fuse(scored: DataFrame, size: int, strength: float) -> DataFrame:
-    """Add the ``posterior`` over the languages to rows with their ``text_odds`` and surroundings."""
+    """Add the ``posterior`` over the languages to rows with ``text_odds`` and surroundings."""
     has_letters = F.col("familiar").isNotNull()
     # What a row tells its neighbours: the posterior from its text alone, or nothing without one.
     vote = F.when(has_letters, F.col("text_odds")).otherwise(F.lit([0.0] * size))

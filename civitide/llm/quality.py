@@ -70,7 +70,7 @@ def fit_quality_model(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
-    """Estimate the heuristics on all of ``docs``, and train the scorer on ``training_rows`` of them.
+    """Estimate the heuristics on all ``docs``, and train the scorer on ``training_rows`` of them.
 
     A heuristic is a pair of SQL conditions on :data:`SIGNALS`. The training rows are drawn by a
     hash of the id. With an empty table the model knows nothing and scores every text 0.5.

@@ -26,7 +26,7 @@ _FIRST_SCORED = 32
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null where x is null, not finite or too large."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale

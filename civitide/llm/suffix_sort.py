@@ -155,7 +155,8 @@ class Stretches:
         """The records cut down to ``counts`` windows from their ``first`` possible one."""
         place = np.roll(np.arange(self.span), 1 - self.windows)
         begin, count = np.ogrid[: self.windows, : self.windows + 1]
-        inside = (place >= begin[..., None]) & (place < (begin + count + self.length - 1)[..., None])
+        end = begin + count + self.length - 1
+        inside = (place >= begin[..., None]) & (place < end[..., None])
         records["key"][:, : self.span] *= inside[first, counts].view(np.uint8)
         records["key"][:, -2], records["key"][:, -1] = first, counts
         return records

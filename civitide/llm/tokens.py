@@ -38,7 +38,7 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a ``.json`` or ``.model`` file; a relative name is in ``folder`` or TOKENIZER_DIR."""
+        """Read a ``.json`` or ``.model`` file, by default from the folder TOKENIZER_DIR."""
         path = Path(name)
         libraries = {".json": "tokenizers", ".model": "sentencepiece"}
         if path.suffix not in libraries:

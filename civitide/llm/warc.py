@@ -103,7 +103,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's ``record_id`` and ``page_id``, its ``bundle``, ``frame`` and ``offset`` there."""
+    """Each record's ``record_id`` and ``page_id``, and its ``bundle``, ``frame`` and ``offset``."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{files.as_literal(folder)}/index")
 
 
@@ -117,10 +117,11 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     if wanted is not None:
         index = index.join(wanted, wanted.columns, "left_semi")
     places = index.select("bundle", "frame", "offset")
+    read = partial(_read_records, _bundles_uri(spark, folder))
     return (
         places.repartition(shuffle_partitions(places), "bundle", "frame")
         .sortWithinPartitions("bundle", "frame", "offset")
-        .mapInArrow(partial(_read_records, _bundles_uri(spark, folder)), from_arrow_schema(_RECORDS))
+        .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
 
 

@@ -10,12 +10,13 @@ PAGES = "page_id bigint, url string, html string"
 
 LONG = " ".join(["The river is wide at the bend, and the boats that cross it are slow."] * 4)
 MEDIUM = "It was late in the day when the ferry came in, and the town was already asleep by then."
-KEYWORDS = "cheap boats, ferry tickets, river cruises, harbour hotels, sailing lessons, dock rentals"
+KEYWORDS = "cheap boats, ferry tickets, river cruises, harbour hotels, sailing lessons, dock hire"
 LINKS = "<p><a href='/a'>Home</a> | <a href='/b'>Archive</a></p>"
 
 CASES = {
     "furniture around a marked article": (
-        f"""<html><head><title>Site</title><style>p {{}}</style><script>var t="</p>";</script></head>
+        f"""<html><head><title>Site</title><style>p {{}}</style>
+        <script>var t="</p>";</script></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><nav>{LINKS}</nav>
         <div class="cookie-notice">{LONG}</div><p>{LONG}</p><!-- hidden -->
         <article><header><h1><a href="/self">Ferries</a></h1></header><p><b>{LONG}<br><p>Yes.</p>

@@ -24,7 +24,8 @@ def sentence(language: str, seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, sentence(name, seed), name) for name in SYLLABLES for seed in range(50)]
-    return fit_language_model(documents(spark, [*rows, (None, None, "de"), (1, "x", None)], LABELLED))
+    rows += [(None, None, "de"), (1, "x", None)]
+    return fit_language_model(documents(spark, rows, LABELLED))
 
 
 def test_accuracy_on_held_out_documents(spark, data_dir):
@@ -32,7 +33,8 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     training, held_out = (docs.where(f"doc_id % 2 = {fold}") for fold in (0, 1))
     found = identify_languages(held_out, fit_language_model(training), host_column="source")
     judged = found.join(held_out, "doc_id")
-    assert min(judged.selectExpr("avg(int(language <=> lang))", "avg(int(accepted))").first()) > 0.97
+    right, accepted = judged.selectExpr("avg(int(language <=> lang))", "avg(int(accepted))").first()
+    assert right > 0.97 and accepted > 0.97
 
 
 def test_surroundings_decide_a_short_text_but_not_a_long_one(spark, model):

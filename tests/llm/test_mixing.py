@@ -13,7 +13,8 @@ def test_targets_stop_at_the_ceiling_and_the_excess_is_reshared(spark):
     # In code point order B, a, é, null, which weigh 5, 2, 1 and 5 and hold 100 words together.
     rows = [(1, "w " * 2, "B"), (2, "w\t" * 7, "a"), (3, "w\n" * 41, "é"), (4, "w " * 50, None)]
     rows += [(5, None, "a"), (6, "", "a")]
-    mixed = mix_sources(documents(spark, rows, SOURCED), cyclic_weights([5, 2, 1]), keep_unused=True)
+    docs = documents(spark, rows, SOURCED)
+    mixed = mix_sources(docs, cyclic_weights([5, 2, 1]), keep_unused=True)
     targets = dict(tuples(mixed, "source", "target"))
     assert targets == pytest.approx({"B": 6, "a": 21, "é": 73 / 6, None: 73 * 5 / 6})
     assert tuples(mixed.where("doc_id = 1"), "size", "copy") == [(2, 1), (2, 2), (2, 3)]

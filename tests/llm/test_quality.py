@@ -32,7 +32,7 @@ def test_scores_agree_with_labels_that_the_model_never_saw(spark, data_dir):
 
 def test_odd_rows_each_get_a_score(spark):
     sentence = "The ferry left at noon, and most of the town came down to watch it go. "
-    rows = [(1, None), (2, ""), (3, "?!"), (None, sentence), (None, sentence), (4, "BUY!! " * 400_000)]
+    rows = [(1, None), (2, ""), (3, "?!"), (4, "BUY!! " * 400_000), *[(None, sentence)] * 2]
     docs = documents(spark, rows)
     found = score_quality(docs, fit_quality_model(docs))
     assert tuples(found.where("doc_id < 4")) == [(doc, 0.0, False) for doc in (1, 2, 3)]

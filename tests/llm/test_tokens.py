@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import tuples
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-PIECES = [" ", "  ", "\n", "\t", "\xa0", "'s", "'", "a", "The", "é", "字", "12", "!", "<|endoftext|>"]
+PIECES = [*" \n\t\xa0'aé字!", "  ", "'s", "The", "12", "<|endoftext|>"]
 
 
 def library_counter(name: str):
@@ -55,6 +55,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     count_tokens(documents(spark, [(1, "one"), (2, "one"), (3, "one two")]), vocabulary, cache)
     assert spark.read.parquet(cache).count() == 2
 
-    later = count_tokens(documents(spark, [(4, "one two"), (5, "one two three")]), vocabulary, cache)
+    docs = documents(spark, [(4, "one two"), (5, "one two three")])
+    later = count_tokens(docs, vocabulary, cache)
     assert tuples(later, "doc_id", "n_tokens", "cached") == [(4, 2, True), (5, 3, False)]
     assert spark.read.parquet(cache).count() == 3

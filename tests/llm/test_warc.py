@@ -35,7 +35,7 @@ def test_a_seekable_file_is_also_a_plain_stream():
 def test_pages_come_back_whole_and_repeats_become_revisits(spark, tmp_path):
     body, long_body = "é" * 50, prose(random.Random(1), 300_000)
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    rows = [(5, "http://a.example/", body), (3, "http://b.example/", body), (None, "http://c/", body)]
+    rows = [(5, "http://a/", body), (3, "http://b/", body), (None, "http://c/", body)]
     rows += [(6, None, None), (7, "", ""), (8, "http://d/", "x" * 99), (9, "http://d/", "x" * 99)]
     rows += [(10, "http://e/a b\r\nX: y", tricky), (11, "http://f/", long_body), rows[0]]
     folder = str(tmp_path / "an archive")
