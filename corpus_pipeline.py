@@ -70,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of a corpus folder. Each stage is written as Parquet for the next to read."""
+    """The training mix of a corpus folder. Each stage is written as Parquet and read again."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
