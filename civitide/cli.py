@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -23,11 +23,11 @@ def _switch(text: str) -> bool:
 _READERS = {bool: _switch, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser whose result holds the ``job`` to run and its arguments."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser whose result holds the ``job`` to run and its arguments; by default, any job."""
     parser = argparse.ArgumentParser(prog="civitide", description="Spark jobs for civic data.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted((all_plans() | intake.JOBS).items()):
+    for name, job in sorted((jobs or all_plans() | intake.JOBS).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -38,9 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job. The master and all Spark settings come from Spark's own configuration."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job: Callable[..., DataFrame] = arguments.pop("job")
     output, show = arguments.pop("output"), arguments.pop("show")
     logging.basicConfig(format="%(message)s")
