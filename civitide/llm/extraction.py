@@ -27,6 +27,7 @@ _MARKUP_FIELDS = {
     "heading": pa.bool_(),
     "in_article": pa.bool_(),
     "furniture": pa.bool_(),
+    "parent": pa.int64(),
 }
 _BLOCK = pa.struct(_MARKUP_FIELDS | {"stop_density": pa.float64()})
 
@@ -56,7 +57,8 @@ def extract_main_text(
 
     The first pass classes each block as good, bad, nearly good or short by its stop words, length
     and links. In the second, undecided blocks follow their nearest decided neighbours: a nearly
-    good one needs one good neighbour and a short one both. Good blocks are joined by blank lines.
+    good one needs one good neighbour, unless the page has none. A short one needs two, or one that
+    is its sibling in the markup or that it heads. Good blocks are joined by blank lines.
 
     Markup counts as evidence too. What it marks as furniture (menus, adverts, comments, forms) is
     never kept. Where it marks the article, the rest of the page is left out, the article's edges
@@ -78,7 +80,8 @@ def extract_main_text(
         ("marked", F.exists("blocks", lambda block: block.in_article & ~block.furniture)),
         ("blocks", F.filter("blocks", lambda b: ~marked | (b.in_article & ~b.furniture))),
         ("classes", F.transform("blocks", lambda block: _first_class(block, rules))),
-        ("classes", _inherit(NEARLY_GOOD, lambda _, before, after: before | after)),
+        ("none_good", ~F.array_contains("classes", GOOD)),
+        ("classes", _inherit(NEARLY_GOOD, _nearly_good_block_stays)),
         ("classes", _inherit(SHORT, _short_block_stays)),
     ]
     for name, values in passes:
@@ -101,23 +104,33 @@ def _first_class(block: Column, rules: BlockRules) -> Column:
     )
 
 
+def _nearly_good_block_stays(block: Column, before: Column, after: Column) -> Column:
+    return _is_good_at(before) | _is_good_at(after) | F.col("none_good")
+
+
 def _short_block_stays(block: Column, before: Column, after: Column) -> Column:
-    return F.when(F.col("marked"), before | after).otherwise(after & (before | block.heading))
+    def vouches(place: Column) -> Column:
+        is_sibling = (block.parent > 0) & F.get("blocks", place).parent.eqNullSafe(block.parent)
+        return _is_good_at(place) & (F.col("marked") | is_sibling)
+
+    is_between = _is_good_at(after) & (_is_good_at(before) | block.heading)
+    return is_between | vouches(before) | vouches(after)
 
 
-def _inherit(undecided: str, is_good: Callable[[Column, Column, Column], Column]) -> Column:
+def _is_good_at(place: Column) -> Column:
+    """Whether the block at ``place`` is good; beyond the ends, whether the article is marked."""
+    return F.coalesce(F.get("classes", place) == GOOD, F.col("marked"))
+
+
+def _inherit(undecided: str, stays: Callable[[Column, Column, Column], Column]) -> Column:
     """``classes``, with each ``undecided`` block judged by its nearest decided neighbours."""
     classes, count = F.col("classes"), F.size("classes")
     decided = F.array_compact(F.transform(classes, lambda c, at: F.when(c.isin(GOOD, BAD), at)))
 
-    def is_good_at(place: Column) -> Column:
-        return F.coalesce(F.get(classes, place) == GOOD, F.col("marked"))
-
     def gap(before: Column, after: Column) -> Column:
         def judge(place: Column) -> Column:
-            stays = is_good(F.get("blocks", place), is_good_at(before), is_good_at(after))
-            own = F.get(classes, place)
-            return F.when(own != undecided, own).when(stays, GOOD).otherwise(BAD)
+            own, is_kept = F.get(classes, place), stays(F.get("blocks", place), before, after)
+            return F.when(own != undecided, own).when(is_kept, GOOD).otherwise(BAD)
 
         return F.transform(F.sequence(before + 1, after), judge)
 

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that end a block; that have no end tag; whose content is not text for a reader; and that
@@ -42,6 +43,8 @@ class Block(NamedTuple):
     heading: bool
     in_article: bool
     furniture: bool
+    # The number of the element that holds the block's own, or 0 for the page as a whole.
+    parent: int
 
 
 class _Scope(NamedTuple):
@@ -52,6 +55,8 @@ class _Scope(NamedTuple):
     in_article: bool = False
     furniture: bool = False
     in_form: bool = False
+    # The numbers of the two innermost block elements, the outer one first.
+    blocks: tuple[int, int] = (0, 0)
 
 
 def split_blocks(markup: str) -> list[Block]:
@@ -68,7 +73,7 @@ class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._scopes, self._open = [_Scope()], Counter()
+        self._scopes, self._open, self._numbers = [_Scope()], Counter(), count(1)
         self._parts, self._link_chars, self._first, self._after_break = [], 0, None, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -84,7 +89,7 @@ class _Splitter(HTMLParser):
         if tag == "a" or (tag in _ENDED_BY_SIBLING and self._scopes[-1].tag == tag):
             self.handle_endtag(tag)
         if tag not in _VOID:
-            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs)))
+            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs), next(self._numbers)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,22 +113,22 @@ class _Splitter(HTMLParser):
         if scope := self._first:
             text = " ".join("".join(self._parts).split())
             furniture = scope.furniture or scope.in_form
-            marks = scope.heading, scope.in_article, furniture
+            marks = scope.heading, scope.in_article, furniture, scope.blocks[0]
             self.blocks.append(Block(text, self._link_chars, *marks))
         self._parts, self._link_chars, self._first = [], 0, None
 
 
-def _enter(outer: _Scope, tag: str, attributes: dict) -> _Scope:
+def _enter(outer: _Scope, tag: str, attributes: dict, number: int) -> _Scope:
     """The scope inside an element."""
     is_article, is_furniture, unseen = tag in ("article", "main"), tag in _FURNITURE, tag in _UNSEEN
-    is_header = tag == "header"
-    if attributes and tag not in ("html", "body"):
+    is_header, is_page = tag == "header", tag in ("html", "body")
+    if attributes and not is_page:
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
         names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split()
         own = " ".join(name for name in names if not _DESCRIBES_LAYOUT.match(name))
         words = re.findall("[a-z]+", own)
         is_article |= any(map(_ARTICLE_NAME.fullmatch, names))
-        is_furniture |= tag != "main" and not _FURNITURE_WORDS.isdisjoint(words)
+        is_furniture |= not _FURNITURE_WORDS.isdisjoint(words)
         is_header |= "header" in words
         unseen |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
         unseen |= bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
@@ -135,7 +140,8 @@ def _enter(outer: _Scope, tag: str, attributes: dict) -> _Scope:
         link=outer.link or (tag == "a" and "href" in attributes),
         heading=tag in _HEADINGS or (outer.heading and tag not in _BLOCKS),
         in_article=outer.in_article or is_article,
-        furniture=outer.furniture or is_furniture,
+        furniture=(outer.furniture or is_furniture) and tag != "main",
         # Some sites wrap the whole page in a form, so an article inside one still counts.
         in_form=tag == "form" or (outer.in_form and not is_article),
+        blocks=(outer.blocks[1], number) if tag in _BLOCKS and not is_page else outer.blocks,
     )

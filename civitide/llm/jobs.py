@@ -154,3 +154,17 @@ def token_counts(
     counts = count_tokens(docs, Vocabulary.load(tokenizer), store or scratch_path(spark, "counts"))
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+JOBS = (
+    page_archive,
+    page_texts,
+    text_languages,
+    document_quality,
+    near_duplicates,
+    repeated_passages,
+    benchmark_contamination,
+    source_mix,
+    token_counts,
+    nearest_vectors,
+)

@@ -33,6 +33,18 @@ CASES = {
         f"<div>{MEDIUM}</div>{LINKS}<div>{MEDIUM} Too.</div><div>Well.</div><div>{LONG}</div>",
         [f"{MEDIUM} Too.", "Well.", LONG],
     ),
+    "a short block stays with a good sibling": (
+        f"<div><p>Menu</div><div><p>By Ann<p>{LONG}<p>The end.</div><div><p>Imprint</div>",
+        ["By Ann", LONG, "The end."],
+    ),
+    "a brief article without a good block": (
+        f"{LINKS}<div><h1>Late</h1><p>{MEDIUM}</div>{LINKS}",
+        ["Late", MEDIUM],
+    ),
+    "a layout that names its sidebar": (
+        f"<div class='sidebar-left'><p>{LONG}<main>{MEDIUM}</main></div>",
+        [MEDIUM],
+    ),
     "few stop words make a block bad": (f"<p>{LONG}<p>{KEYWORDS}<p>{LONG}", [LONG, LONG]),
     "a label between lists of links goes even in an article": (
         f"<main><p>{LONG}{LINKS}<p>See also{LINKS}</main>",

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from civitide.cli import build_parser
 from civitide.llm import definitions, jobs
 from civitide.scratch import materialize
 from civitide.sources.tables import table_path
@@ -43,6 +44,12 @@ def test_a_job_matches_its_sql_with_copied_rows(spark, data_dir, tmp_path, job,
     assert_same_rows(job(spark, str(tmp_path)), expected)
 
 
+def test_every_job_is_a_command():
+    parser = build_parser({job.__name__: job for job in jobs.JOBS})
+    assert all(parser.parse_args([job.__name__, "corpus"]).job is job for job in jobs.JOBS)
+    assert parser.parse_args("source_mix corpus --weights 3 1".split()).weights == [3.0, 1.0]
+
+
 def test_repeated_passages_match_brute_force(spark, tiny_dir):
     expected = []
     for (doc, text), (spans, kept) in test_repeats.brute_force(texts_of(tiny_dir), 50).items():
