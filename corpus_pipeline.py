@@ -7,6 +7,7 @@ that the stage before it kept. All but the last return the columns of ``docs``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitide.cli import main
 from civitide.llm.decontamination import drop_contaminated
 from civitide.llm.frames import without_ids
 from civitide.llm.jobs import SOURCE_WEIGHTS, read_corpus
@@ -75,3 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
