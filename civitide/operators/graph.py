@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitide.operators.joins import lookup
+from civitide.operators.joins import TILE_ROWS, lookup, salted_lookup
 from civitide.scratch import materialize, materialize_measured
 
 # How many joins are chained between two written steps.
@@ -149,10 +149,15 @@ def page_rank(
     results whose movements cancel best (Anderson, 1965). The few sums that this needs are
     measured while a step is written.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    # The edges of a node with very many are split into tiles, each of which gets the node's rank.
+    tiles = F.ceil(F.count("*") / TILE_ROWS).alias("tiles")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"), tiles)
     shares = materialize(
-        lookup(edges, outgoing, "source").select(
-            "source", "target", (F.col("weight") / F.col("total") * damping).alias("share")
+        salted_lookup(edges, outgoing, "source", spread_by="target").select(
+            "source",
+            F.pmod(F.xxhash64("target"), "tiles").alias("tile"),
+            "target",
+            (F.col("weight") / F.col("total") * damping).alias("share"),
         )
     )
     start = (
@@ -183,8 +188,9 @@ def page_rank(
 
 def _walk(start: DataFrame, shares: DataFrame, jumping: float) -> DataFrame:
     """One step from each node's ``rank``, put in front of its earlier ``ranks`` and ``moves``."""
+    tiled = start.selectExpr("source", "explode(sequence(0L, tiles - 1)) AS tile", "rank")
     received = (
-        shares.join(start, "source")
+        shares.join(tiled, ["source", "tile"])
         .groupBy("target")
         .agg(F.expr("sum(share * rank) AS received"))
         .withColumnRenamed("target", "source")
@@ -193,6 +199,7 @@ def _walk(start: DataFrame, shares: DataFrame, jumping: float) -> DataFrame:
     return start.join(received, "source", "left").selectExpr(
         "source",
         "leak",
+        "tiles",
         f"slice(array({result}) || ranks, 1, {_MEMORY}) AS ranks",
         f"slice(array({result} - rank) || moves, 1, {_MEMORY}) AS moves",
     )

@@ -16,6 +16,9 @@ from civitide.operators.fence import fence
 # How many rows of one key share a task in a many-to-many join.
 TILE_ROWS = 512
 
+# How many tasks a salted key is spread over, before adaptive execution splits it further.
+_SALTS = 64
+
 # The most 64-bit words in the bitmap of a sieve: 16 MB of bits, good for tens of millions of keys.
 _SIEVE_WORDS = 2**21
 
@@ -35,6 +38,37 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return fence(rows.join(fence(table, *keys), keys, how), *keys)
 
 
+def salt(*columns: str) -> Column:
+    """The ``salt`` column that :func:`group_totals` needs, from columns that vary in a group."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int").alias("salt")
+
+
+def group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
+    """Aggregates per ``key``, repeated for each ``salt`` that occurs among the key's rows.
+
+    Joining these back on key and salt stands in for a window over the key. A hot key is summed on
+    the map side and met again in many tasks, while a rare key is not copied at all.
+    """
+    present = F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
+    lowest = "bit_count((salts - 1) & ~salts)"
+    each = F.expr(
+        f"""IF(salts > 0 AND bit_count(salts) = 1, array({lowest}),
+               filter(sequence(0, {_SALTS - 1}), salt -> bit_get(salts, salt) = 1))"""
+    )
+    grouped = rows.groupBy(key).agg(present, *_aliased(totals))
+    return grouped.select(key, F.explode_outer(each).alias("salt"), *totals)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """An inner :func:`lookup` that splits a hot key itself, by a column that varies within it.
+
+    Adaptive execution sees skew in compressed bytes, and so misses it in narrow rows. ``rows`` is
+    read twice.
+    """
+    salted = rows.select("*", salt(spread_by))
+    return salted.join(group_totals(salted, on).join(table, on), [on, "salt"]).drop("salt")
+
+
 def sieve(rows: DataFrame, values: DataFrame, words: int = _SIEVE_WORDS) -> DataFrame:
     """Drop, without shuffling ``rows``, most of those that agree with no row of ``values``.
 

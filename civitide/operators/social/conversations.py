@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.times import HOUR
 from civitide.operators.graph import follow_to_roots, page_rank
-from civitide.operators.joins import as_of_join, lookup
+from civitide.operators.joins import as_of_join, lookup, salted_lookup
 from civitide.operators.social.reports import OFFICIAL_ACCOUNTS, is_official
 from civitide.scratch import materialize
 
@@ -109,7 +109,8 @@ def author_influence(posts: DataFrame) -> DataFrame:
     posts = materialize(posts.select("id", "user_id", "retweet_of_id", "in_reply_to_id"))
     edges = materialize(
         posts.selectExpr("user_id AS source", "explode(array(retweet_of_id, in_reply_to_id)) AS id")
-        .join(posts.selectExpr("id", "user_id AS target"), "id")
+        .where("id IS NOT NULL")
+        .transform(salted_lookup, posts.selectExpr("id", "user_id AS target"), "id", "source")
         .where("source <> target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -42,6 +42,8 @@ class CatalogueStore:
         build = CatalogueBuild(visits, replies, options)
         with self._commits.write(_ORGANIZATIONS_ONLY if options.skip_packages else _WHOLE) as path:
             _Load(self, build, path).run()
+        earlier = self._commits.all()[:-1]
+        self._commits.retire(c for c in earlier if c.label != _WHOLE or not options.skip_packages)
 
     def table(self, name: str) -> DataFrame | None:
         """The current version of a table, or None if no load has written it yet."""
