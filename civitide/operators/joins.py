@@ -55,7 +55,7 @@ def group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
         f"""IF(salts > 0 AND bit_count(salts) = 1, array({lowest}),
                filter(sequence(0, {_SALTS - 1}), salt -> bit_get(salts, salt) = 1))"""
     )
-    grouped = rows.groupBy(key).agg(present, *_aliased(totals))
+    grouped = rows.groupBy(key).agg(present, *[totals[name].alias(name) for name in totals])
     return grouped.select(key, F.explode_outer(each).alias("salt"), *totals)
 
 
