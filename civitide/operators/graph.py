@@ -4,6 +4,7 @@ Each runs until it has converged, however long that takes. Every step is written
 checkpoint folder, so plans stay short and a lost executor costs at most one step.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
@@ -72,7 +73,7 @@ def connected_components(
     the smallest hash, which removes a steady share of the nodes per step whatever the diameter.
 
     A task looks further than the neighbours, as far as ``edges_at_once`` of its own edges lead.
-    That saves the many last steps, in which little of the graph is left.
+    Tasks are filled to that size, which saves the many last steps, when little is left.
     """
     renamings = []
     named_nodes = nodes.selectExpr("node", "node AS name", "bigint(NULL) AS priority").schema
@@ -83,6 +84,7 @@ def connected_components(
             break
         names = materialize(
             edges.selectExpr("a", "b", *[f"xxhash64({end}, {step}) AS hash_{end}" for end in "ab"])
+            .coalesce(math.ceil(tally["edges"] / edges_at_once))
             .mapInArrow(_name_within_task(edges_at_once), named_nodes.toNullable())
             .groupBy("node")
             .agg(F.min_by("name", "priority").alias("name"))
