@@ -51,7 +51,7 @@ class Likeness:
     """When two texts are near duplicates, and how they are searched for.
 
     With 32 bands of 5 coordinates, a pair right at 0.8 shares no bucket three times in a million.
-    ``crowd`` and ``tile`` only divide the work and have no effect on the result.
+    The last three only divide the work and have no effect on the result.
     """
 
     threshold: float = 0.8
@@ -61,6 +61,7 @@ class Likeness:
     seed: int = 0
     crowd: int = 256
     tile: int = 256
+    first_partners: int = 32
 
 
 def near_duplicate_classes(
@@ -104,24 +105,28 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, likeness: Likeness, id_column: str, text_column: str) -> DataFrame:
-    """Each row's ``id`` and ``node``, with the ``first`` of both in its class and the class's size."""
+    """Each row's ``id`` and ``node``, with the ``first`` such pair of its class and its size."""
     docs = docs.select(
         ordinal(id_column).alias("id"),
         fingerprint(text_column).alias("node"),
         readable_text(text_column).alias("text"),
     )
     with steps(docs.sparkSession) as save:
-        sketches = save(
-            docs.mapInArrow(
-                partial(_sketch, likeness),
-                "id bigint, node binary, weight double, buckets array<bigint>, bitmap binary",
+        sign = partial(_sign, likeness)
+        sketches = save(docs.mapInArrow(sign, "id bigint, node binary, buckets array<bigint>"))
+        sharing = save(_shared_buckets(sketches))
+        # Most texts share no bucket, and are dropped before any shuffle.
+        texts = save(
+            sieve(docs.drop("id"), sharing.select("node"), words=2**18)
+            .dropDuplicates(["node"])
+            .join(sharing.select("node"), "node")
+            .mapInArrow(
+                partial(_describe, likeness),
+                "node binary, text string, weight double, bitmap binary",
             )
         )
-        members = save(_shared_buckets(sketches))
-        nodes = save(members.select("node").distinct())
-        texts = save(_one_row_each(docs.drop("id"), nodes))
-        bitmaps = save(_one_row_each(sketches.select("node", "weight", "bitmap"), nodes))
-        groups = _Search(likeness, texts, bitmaps, save).groups(members)
+        members = sharing.select("*", salt("node"), F.explode("buckets").alias("bucket"))
+        groups = _Search(likeness, texts, save).groups(members.drop("buckets"))
 
         rows = sketches.select("id", "node", salt("id"))
         salted = group_totals(rows, "node").join(groups, "node")
@@ -134,59 +139,53 @@ def _classes(docs: DataFrame, likeness: Likeness, id_column: str, text_column: s
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that holds others too, and how many it meets in all."""
-    distinct = sketches.where("weight > 0").select("node", "buckets").dropDuplicates(["node"])
+    """Each ``node`` with its ``buckets`` that hold others too, and how many it meets in all."""
+    distinct = sketches.where("buckets IS NOT NULL").drop("id").dropDuplicates(["node"])
     members = distinct.select("node", salt("node"), F.explode("buckets").alias("bucket"))
     shared = group_totals(members, "bucket", size=F.count("*")).where("size > 1")
     return (
         members.join(shared.hint("shuffle_hash"), ["bucket", "salt"])
-        .groupBy("node", "salt")
+        .groupBy("node")
         .agg(F.sum("size").alias("centrality"), F.collect_list("bucket").alias("buckets"))
-        .select("node", "salt", "centrality", F.explode("buckets").alias("bucket"))
     )
 
 
-def _one_row_each(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One of ``rows`` for each of ``nodes``. Most other rows are dropped before any shuffle."""
-    return sieve(rows, nodes, words=2**18).dropDuplicates(["node"]).join(nodes, "node")
-
-
 @dataclass
 class _Search:
-    """The search for links among nodes, of which it holds the ``texts`` and ``bitmaps``."""
+    """The search for links among nodes, of which it holds the ``texts`` and their bitmaps."""
 
     likeness: Likeness
     texts: DataFrame
-    bitmaps: DataFrame
     save: Save
 
     def groups(self, members: DataFrame) -> DataFrame:
         """The ``group`` of each ``node`` that shares a bucket."""
         leaders = group_totals(members, "bucket", leader=F.max(F.struct("centrality", "node")))
-        to_leader = (
+        to_leader = self.save(
             members.join(leaders, ["bucket", "salt"])
             .groupBy(F.col("node").alias("a"))
             .agg(F.max("leader")["node"].alias("b"))
+            .where("a <> b")
         )
-        alone = self.bitmaps.selectExpr("node", "node AS group")
-        groups, quota = self._merge(alone, to_leader.where("a <> b")), 4
+        groups = self._merge(self.texts.selectExpr("node", "node AS group"), to_leader)
+        members = self._without_loners(self.save(self._unsettled(members, groups)))
+        quota = self.likeness.first_partners
         while True:
-            members = self.save(self._unsettled(members, groups))
-            members = self._without_loners(members)
             pairs = self.save(self._promising_pairs(members, quota))
             groups = self._merge(groups, pairs)
             if pairs.where("held_back").isEmpty():
                 return groups
-            quota *= 32
+            members, quota = self.save(self._unsettled(members, groups)), 16 * quota
 
     def _merge(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``groups``, joined wherever the texts of a pair ``(a, b)`` really are alike."""
-        for end, other in ("ab", "ba"):
-            pairs = pairs.select("*", salt(other))
-            texts = self.texts.selectExpr(f"node AS {end}", f"text AS text_{end}")
-            salted = group_totals(pairs, end).join(texts, end)
-            pairs = pairs.join(salted, [end, "salt"]).drop("salt")
-        links = self.save(pairs.mapInArrow(partial(_confirm, self.likeness), "a binary, b binary"))
+        """``groups``, joined wherever the texts of a pair really are alike. A ``b`` may be hot."""
+        ours, theirs = (self.texts.selectExpr(f"node {end}", f"text text_{end}") for end in "ab")
+        pairs = pairs.select("a", "b", salt("a"))
+        links = self.save(
+            pairs.join(ours, "a")
+            .join(group_totals(pairs, "b").join(theirs, "b"), ["b", "salt"])
+            .mapInArrow(partial(_confirm, self.likeness), "a binary, b binary")
+        )
         if links.isEmpty():
             return groups
         edges = links.union(groups.select("node", "group"))
@@ -195,7 +194,7 @@ class _Search:
 
     def _unsettled(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """The members of buckets with several groups. Those outside the leader's are ``strays``."""
-        nodes = groups.join(self.bitmaps.select("node", "weight"), "node")
+        nodes = groups.join(self.texts.select("node", "weight"), "node")
         members = members.select("bucket", "node", "salt", "centrality").join(nodes, "node")
         buckets = group_totals(
             members,
@@ -221,7 +220,8 @@ class _Search:
             crowd.join(self.texts, "node")
             .select("number", F.xxhash64("group").alias("group"), "text")
             .mapInArrow(
-                partial(_list_shingles, self.likeness), "shingle bigint, number bigint, group bigint"
+                partial(_list_shingles, self.likeness),
+                "shingle bigint, number bigint, group bigint",
             )
             .groupBy("shingle")
             .agg(F.min("number").alias("number"), (F.min("group") == F.max("group")).alias("own"))
@@ -245,7 +245,7 @@ class _Search:
             mixed=F.min("group") != F.max("group"),
         )
         members = members.select("bucket", "node", "salt", "group", "strays")
-        members = members.join(counts.where("mixed"), ["bucket", "salt"]).join(self.bitmaps, "node")
+        members = members.join(counts.where("mixed"), ["bucket", "salt"]).join(self.texts, "node")
 
         def spread(side: DataFrame, own: str, other: str) -> DataFrame:
             return side.select(
@@ -270,18 +270,24 @@ class _Search:
         return pairs.groupBy("a", "b").agg(F.bool_or("held_back").alias("held_back"))
 
 
-def _sketch(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _sign(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its ``buckets``, which are null if it has no words."""
+    coordinates = likeness.bands * likeness.band_size
     for batch in slices(batches, "text"):
         texts = batch["text"].dictionary_encode()
         shingles = darts.shingles_of(texts.dictionary, likeness.shingle_words)
-        signatures = darts.dart_minhash(shingles, likeness.bands * likeness.band_size, likeness.seed)
-        sketches = {
-            "weight": pa.array(shingles.totals),
-            "buckets": list_column(darts.band_keys(signatures, likeness.bands)),
-            "bitmap": darts.parity_bitmaps(shingles),
-        }
-        per_row = {name: column.take(texts.indices) for name, column in sketches.items()}
-        yield pa.record_batch({"id": batch["id"], "node": batch["node"]} | per_row)
+        signatures = darts.dart_minhash(shingles, coordinates, likeness.seed)
+        buckets = list_column(darts.band_keys(signatures, likeness.bands))
+        rows = texts.indices.to_numpy()
+        buckets = buckets.take(pa.array(rows, mask=shingles.totals[rows] == 0))
+        yield batch.drop_columns("text").append_column("buckets", buckets)
+
+
+def _describe(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        shingles = darts.shingles_of(batch["text"], likeness.shingle_words)
+        weighed = batch.append_column("weight", pa.array(shingles.totals))
+        yield weighed.append_column("bitmap", darts.parity_bitmaps(shingles))
 
 
 def _confirm(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -325,6 +331,5 @@ def _compare_tiles(threshold: float, quota: int, batches: Batches) -> Iterator[p
                 best = partners[np.argsort(-bounds[row, partners], kind="stable")[:quota]]
                 found.append(np.broadcast_arrays(start + row, middle + best, len(partners) > quota))
         ours, theirs, held_back = np.hstack(found)
-        ours, theirs = np.where(nodes[ours] < nodes[theirs], [ours, theirs], [theirs, ours])
         ends = {"a": members["node"].take(ours), "b": members["node"].take(theirs)}
         yield pa.record_batch(ends | {"held_back": held_back == 1})

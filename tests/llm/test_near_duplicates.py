@@ -67,7 +67,7 @@ def test_bitmaps_never_underrate_a_pair_and_rule_out_unlike_ones():
     assert (bounds[exact < 0.7] < 0.8).all()
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(crowd=3, tile=8)])
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(crowd=3, tile=8, first_partners=1)])
 def test_classes_are_those_of_all_pairs(spark, likeness):
     rng = random.Random(3)
     original, template, drifting = prose(rng, 150), prose(rng, 80), [prose(rng, 100)]
