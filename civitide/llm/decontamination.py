@@ -12,14 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from civitide.llm.arrays import GOLDEN, slices
 from civitide.llm.frames import LAST_ID, ordinal, readable_text, steps, without_ids
 from civitide.llm.words import words_of
-from civitide.operators.joins import lookup, sieve
+from civitide.operators.joins import group_totals, lookup, salt, sieve
 from civitide.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -27,6 +27,9 @@ Batches = Iterable[pa.RecordBatch]
 # The filter of seeds has at most this many 64-bit words (32 MB), whatever the benchmark's size.
 _MOST_FILTER_WORDS = 2**22
 
+# A seed that occurs this often in the benchmark is a stock phrase.
+_STOCK_FROM = 16
+
 _TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()})
 _TILED = pa.schema(
     {"doc": pa.int64(), "item": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)}
@@ -59,24 +62,20 @@ def find_contamination(
 
     with steps(spark) as save:
         items = save(items.distinct().withColumn("key", F.xxhash64("item", "text")))
-        seeds = save(
-            items.mapInArrow(
-                partial(_item_seeds, min_match), "seed bigint, key bigint, place int, words int"
-            )
+        seeds = items.mapInArrow(
+            partial(_item_seeds, min_match), "seed bigint, key bigint, place int, words int"
         )
+        seeds = save(_telling_seeds(save(seeds), min_match, min_coverage))
         found = docs.mapInArrow(
             partial(_document_seeds, min_match, spark.sparkContext.broadcast(_seed_filter(seeds))),
             "seed bigint, doc bigint, version bigint",
         )
         # Every tile is made of seeds, so the words under seeds bound the coverage from above.
-        under_seeds = f"""aggregate(
-            transform(places, (place, n) -> least(get(places, n + 1) - place, {min_match})),
-            0, (total, more) -> total + more)"""
         suspects = save(
             lookup(found, seeds, "seed")
-            .groupBy("doc", "version", "key", "words")
-            .agg(F.sort_array(F.collect_set("place")).alias("places"))
-            .where(F.expr(under_seeds) / F.col("words") >= min_coverage)
+            .groupBy("doc", "version", "key", "words", "granted")
+            .agg(_words_under(F.col("place"), min_match).alias("matched"))
+            .where(F.expr("(matched + granted) / words") >= min_coverage)
             .select("doc", "version", "key")
         )
         texts = sieve(docs, suspects.select("doc"), words=2**18).dropDuplicates(["doc", "version"])
@@ -184,6 +183,32 @@ def _item_seeds(min_match: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _words_under(place: Column, min_match: int) -> Column:
+    """The aggregate that counts an item's words under the seeds at these places."""
+    places = F.sort_array(F.collect_set(place))
+    following = F.slice(places, 2, F.size(places))
+    steps_on = F.zip_with(places, following, lambda at, then: F.least(then - at, F.lit(min_match)))
+    return F.aggregate(steps_on, F.lit(0), lambda total, more: total + more)
+
+
+def _telling_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds to join on, and for each item the words that are ``granted`` without a join.
+
+    A stock phrase of many items would pair each of them with every document that has it. Unless
+    such phrases alone could convict, they are taken as matched, and a rarer seed must do the rest.
+    """
+    seeds = seeds.select("*", salt("key"))
+    uses = group_totals(seeds, "seed", is_stock=F.count("*") >= _STOCK_FROM)
+    seeds = seeds.join(uses, ["seed", "salt"])
+    stock_words = _words_under(F.when(F.col("is_stock"), F.col("place")), min_match)
+    granted = F.when(stock_words / F.max("words") < min_coverage, stock_words).otherwise(0)
+    return (
+        seeds.join(seeds.groupBy("key").agg(granted.alias("granted")), "key")
+        .where("NOT is_stock OR granted = 0")
+        .drop("salt", "is_stock")
+    )
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter in which each seed sets two bits of one word. It only spares the join work."""
     size = min(2 ** math.ceil(math.log2(16 * seeds.count() + 1)), _MOST_FILTER_WORDS)

@@ -66,6 +66,17 @@ def test_reordered_and_restyled_items_are_found_and_clean_documents_stay(spark):
     assert tuples(kept, "doc_id") == [(5,), (6,), (7,), (9,), (10,), (11,)]
 
 
+def test_a_stock_phrase_counts_but_convicts_only_where_it_is_most_of_the_item(spark):
+    rng = random.Random(2)
+    opening, endings = prose(rng, 8), [words(rng, 12) for _ in range(30)]
+    items = [(item, " ".join([opening, *ending])) for item, ending in enumerate(endings)]
+    items += [(99, f"{opening} yes or no")]
+    rows = [(1, opening), (2, " ".join([*endings[5][4:8], "and", opening]))]
+    rows += [(3, " ".join(endings[6][:9]))]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert tuples(found, "doc_id", "item_id") == [(1, 99), (2, 5), (2, 99)]
+
+
 def test_empty_tables_give_no_pairs(spark):
     rows = [(1, "one two three four five")]
     assert find_contamination(documents(spark, rows), documents(spark, [], ITEMS)).isEmpty()
