@@ -1,19 +1,18 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitide.scratch import temporary_table
+from civitide.scratch import temporary_tables
 
 Save = Callable[[DataFrame], DataFrame]
 
 # Where ids decide an order, a row without one comes last.
 LAST_ID = 2**63 - 1
 
-_SALTS = 64
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,7 +43,7 @@ def fingerprint(name: str) -> Column:
 
 def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
     """``columns`` beside the caller's whole row in the struct ``row``, where no name can clash."""
-    return rows.select(F.struct("*").alias("row"), *_aliased(columns))
+    return rows.select(F.struct("*").alias("row"), *[columns[name].alias(name) for name in columns])
 
 
 def unwrap(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -65,25 +64,15 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFra
     return unwrap(wrap(rows, id=ordinal(id_column)).join(ids, "id", "left_anti"))
 
 
-def salt(*columns: str) -> Column:
-    """The ``salt`` column that :func:`group_totals` needs, from columns that vary in a group."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int").alias("salt")
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """A sample of at most ``count`` rows: those with the lowest values of the hash ``draw``.
 
-
-def group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
-    """Aggregates per ``key``, repeated for each ``salt`` that occurs among the key's rows.
-
-    Joining these back on key and salt stands in for a window over the key. A hot key is summed on
-    the map side and met again in many tasks, while a rare key is not copied at all.
+    Hashes are even, so all but about twice that many rows can be ruled out where they lie.
+    Otherwise every partition would send ``count`` rows of its own to one place.
     """
-    present = F.expr("bit_or(shiftleft(1L, salt))").alias("salts")
-    lowest = "bit_count((salts - 1) & ~salts)"
-    each = F.expr(
-        f"""IF(salts > 0 AND bit_count(salts) = 1, array({lowest}),
-               filter(sequence(0, {_SALTS - 1}), salt -> bit_get(salts, salt) = 1))"""
-    )
-    grouped = rows.groupBy(key).agg(present, *_aliased(totals))
-    return grouped.select(key, F.explode_outer(each).alias("salt"), *totals)
+    total, lowest = rows.agg(F.count("*"), F.coalesce(F.min("draw"), F.lit(0))).first()
+    highest = min(lowest + 2 * count * 2**64 // max(total, 1), LAST_ID)
+    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(count)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -98,11 +87,10 @@ def steps(spark: SparkSession) -> Iterator[Save]:
     A lost executor then costs one step at most. Later steps read the written table, so Spark is
     told to drop each step's shuffle files at once; a job's disk use is that of its largest step.
     """
-    with ExitStack() as stack:
-        stack.callback(spark.conf.set, _DROP_SHUFFLE_FILES, spark.conf.get(_DROP_SHUFFLE_FILES))
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        yield lambda rows: stack.enter_context(temporary_table(rows))
-
-
-def _aliased(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with temporary_tables() as save:
+            yield save
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)

@@ -13,11 +13,12 @@ from civitide import defaults
 from civitide.llm import language, quality, search, warc
 from civitide.llm.decontamination import find_contamination
 from civitide.llm.extraction import extract_main_text
-from civitide.llm.frames import group_totals, salt, text_of
+from civitide.llm.frames import text_of
 from civitide.llm.mixing import cyclic_weights, mix_sources
 from civitide.llm.near_duplicates import Likeness, near_duplicate_classes
 from civitide.llm.repeats import remove_repeats
 from civitide.llm.tokens import Vocabulary, count_tokens
+from civitide.operators.joins import group_totals, salt
 from civitide.scratch import materialize, scratch_path
 from civitide.sources.tables import table_path
 

@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitide.llm.arrays import list_column, slices
-from civitide.llm.frames import group_totals, named, readable_text, salt
+from civitide.llm.frames import named, readable_text
 from civitide.llm.words import word_bytes
 from civitide.operators.fence import with_fenced
+from civitide.operators.joins import group_totals, salt
 from civitide.scratch import materialize
 
 _FEATURE_BITS = 17

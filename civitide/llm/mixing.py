@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitide.llm.frames import group_totals, named, salt, text_of, unwrap, wrap
+from civitide.llm.frames import named, text_of, unwrap, wrap
+from civitide.operators.joins import group_totals, salt
 from civitide.operators.ordered import rows_before, scan, sum_before
 from civitide.scratch import materialize
 

@@ -28,17 +28,15 @@ from civitide.llm.frames import (
     LAST_ID,
     Save,
     fingerprint,
-    group_totals,
     ordinal,
     readable_text,
-    salt,
     shuffle_partitions,
     steps,
     unwrap,
     wrap,
 )
 from civitide.operators.graph import connected_components
-from civitide.operators.joins import sieve
+from civitide.operators.joins import group_totals, salt, sieve
 from civitide.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]

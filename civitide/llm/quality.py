@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitide.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, run_offsets, slices
-from civitide.llm.frames import named, readable_text, steps
+from civitide.llm.frames import lowest_draws, named, readable_text, steps
 from civitide.llm.words import STOP_WORDS, Words, spaced, words_of
 
 Batches = Iterable[pa.RecordBatch]
@@ -89,7 +89,7 @@ def fit_quality_model(
         measured = texts.mapInArrow(partial(_measure, False), f"draw bigint, {signals}")
         voted = save(measured.select("draw", F.array(*votes).alias("votes")))
         patterns = sorted(voted.groupBy("votes").count().collect())
-        (cutoff,) = voted.orderBy("draw").limit(training_rows).agg(F.max("draw")).first()
+        (cutoff,) = lowest_draws(voted, training_rows).agg(F.max("draw")).first()
     if not patterns:
         return QualityModel(0.5, dict.fromkeys(labellers, 0.5), np.zeros(2**_FEATURE_BITS))
     counts = np.array([row["count"] for row in patterns])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitide.llm.arrays import list_column, unroll
-from civitide.llm.frames import named, shuffle_partitions
+from civitide.llm.frames import lowest_draws, named, shuffle_partitions
 from civitide.operators.ranking import top_per_key
 from civitide.scratch import materialize_measured
 
@@ -59,7 +59,7 @@ def top_k(
     id count once, with their best score. Other columns are ignored; empty tables give no rows.
     """
     queries, rows = (_usable(side, id_column, vector_column) for side in (queries, rows))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(pivot_sample).select("vector").collect()
+    sample = lowest_draws(rows.withColumn("draw", F.xxhash64("id")), pivot_sample).collect()
     vectors = pa.array([row.vector for row in sample], pa.list_(pa.int64()))
     measure = partial(_add_distances, _farthest_first(_matrix(vectors).astype(float), pivots))
 

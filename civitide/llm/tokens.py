@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 
 from civitide import files
 from civitide.llm.arrays import binary_column, bytes_of, offsets_of, slices
-from civitide.llm.frames import group_totals, named, readable_text, salt, steps
-from civitide.operators.joins import sieve
+from civitide.llm.frames import named, readable_text, steps
+from civitide.operators.joins import group_totals, salt, sieve
 from civitide.scratch import materialize
 
 _CACHE_SCHEMA = "content_digest binary, n_tokens bigint"

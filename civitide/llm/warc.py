@@ -23,18 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from civitide import files
 from civitide.llm.arrays import slices
-from civitide.llm.frames import (
-    LAST_ID,
-    Save,
-    group_totals,
-    named,
-    ordinal,
-    salt,
-    shuffle_partitions,
-    steps,
-    text_of,
-)
+from civitide.llm.frames import LAST_ID, Save, named, ordinal, shuffle_partitions, steps, text_of
 from civitide.llm.seekable import Reader, Writer
+from civitide.operators.joins import group_totals, salt
 
 _INDEX = pa.schema(
     {
