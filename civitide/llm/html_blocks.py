@@ -62,8 +62,8 @@ class _Scope(NamedTuple):
 def split_blocks(markup: str) -> list[Block]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed."""
     splitter = _Splitter()
-    # A browser takes an unknown marked section for a comment, where the parser would raise.
-    splitter.feed(markup.replace("<![", "<! ["))
+    # The parser raises on these two; a browser sees a comment and a replacement character.
+    splitter.feed(re.sub("&#[0-9]{99,}", "&#0", markup.replace("<![", "<! [")))
     splitter.close()
     splitter.end_block()
     return splitter.blocks

@@ -57,6 +57,7 @@ CASES = {
     ),
     "a page inside one form": (f"<form><p>Search<main>{MEDIUM}</main></form>", [MEDIUM]),
     "broken markup": (f"</div></p><![junk]><article>1 < 2 {MEDIUM}</b>", [f"1 < 2 {MEDIUM}"]),
+    "an endless reference": (f"<main>a &#{'9' * 5000}; b", ["a \ufffd b"]),
     "a very long and deeply nested page": (
         "<article>" + "<div>Line." * 50_000,
         ["Line."] * 50_000,
