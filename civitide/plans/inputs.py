@@ -13,10 +13,9 @@ from civitide.operators.transit import calendar, delays
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.schemas import CALENDAR_TABLES, NETWORK_TABLES
 from civitide.scratch import scratch_path
-from civitide.sinks.extracts import ExtractStore
 from civitide.sinks.feed_table import FeedTable
 from civitide.sources.replay import in_batches, stream_table
-from civitide.sources.tables import read_table, read_tables, table_path
+from civitide.sources.tables import imported_schedule, read_table, read_tables, table_path
 from civitide.streaming import runner
 
 # The raw table that carries each feed.
@@ -49,14 +48,14 @@ def schedule(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def calendar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the newest agency and calendar files."""
-    if (archive := ExtractStore(spark, data_dir)).exists():
+    if archive := imported_schedule(spark, data_dir):
         return archive.calendar_lines(newest=True)
     return calendar.current_lines(read_table(spark, data_dir, "schedule_files"))
 
 
 def published_schedule(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All extracts of the eight schedule tables, under their names in the warehouse."""
-    if (archive := ExtractStore(spark, data_dir)).exists():
+    if archive := imported_schedule(spark, data_dir):
         lines = archive.calendar_lines()
     else:
         lines = calendar.parse_lines(read_table(spark, data_dir, "schedule_files"))

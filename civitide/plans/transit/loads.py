@@ -11,7 +11,7 @@ from civitide.schemas import NETWORK_TABLES
 from civitide.scratch import materialize
 from civitide.sinks.extracts import ExtractStore
 from civitide.sources.schedule_text import calendar_extracts, calendar_tables, store_text_tables
-from civitide.sources.tables import read_table
+from civitide.sources.tables import imported_schedule, read_table
 
 
 def calendar_files_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def stop_map_upsert(
 
 def _archive(spark: SparkSession, data_dir: str, store: str | None) -> ExtractStore:
     """The archive in ``store`` with the raw layer's extracts added, or that of imported feeds."""
-    if (imported := ExtractStore(spark, data_dir)).exists():
+    if imported := imported_schedule(spark, data_dir):
         return imported
     archive = ExtractStore(spark, inputs.store_or_scratch(spark, store))
     network = {name: read_table(spark, data_dir, name) for name in NETWORK_TABLES}

@@ -11,12 +11,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def imported_schedule(spark: SparkSession, data_dir: str) -> ExtractStore | None:
+    """The archive of the feeds imported into a folder, unless that has a raw schedule or none."""
+    archive = ExtractStore(spark, data_dir)
+    is_used = archive.exists() and not files.exists(spark, table_path(data_dir, "trips"))
+    return archive if is_used else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema, so that no job is spent on inferring one.
 
     Where schedule feeds were imported into the folder, their archive is the schedule.
     """
-    if name in NETWORK_TABLES and (archive := ExtractStore(spark, data_dir)).exists():
+    if name in NETWORK_TABLES and (archive := imported_schedule(spark, data_dir)):
         return archive.read(name)
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 

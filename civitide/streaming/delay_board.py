@@ -67,7 +67,7 @@ class DelayBoard:
     def refresh(self, as_of: datetime, batch: DataFrame | None = None) -> None:
         """Store the board at ``as_of``, or at the stored board's moment if that is later."""
         as_of = max(in_utc(as_of), self.as_of or in_utc(as_of))
-        known = [self._boards.read("ahead")] if self.as_of else []
+        known = [self._boards.read("ahead")] if self.as_of or batch is None else []
         if batch is not None:
             known += [batch, self.predictions.table.read_rivals(boards.upcoming(batch, as_of))]
         versions = reduce(DataFrame.unionByName, known)
