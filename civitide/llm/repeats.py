@@ -44,6 +44,7 @@ _MOST_BUCKETS = 2**19
 _PIECE = np.dtype([("doc", "i8"), ("version", "i8"), ("offset", "i8"), ("end", "i8")])
 # A stretch of a block: the slot of the record sent for it, and its windows known to repeat.
 _ENTRY = np.dtype([("start", "u4"), ("slot", "u4"), ("mask", "u4")])
+_SENT = np.dtype([("doc", "i8"), ("start", "u4"), ("to_anchor", "u1"), ("count", "u1")])
 _VERDICT = np.dtype([("slot", "u4"), ("mask", "u4")])
 
 
@@ -111,12 +112,12 @@ def _repeated_spans(texts: DataFrame, form: Stretches, block_bytes: int, save: S
     candidates = save(
         _with_mail(blocks, _shared_leads(blocks, form)).mapInArrow(
             partial(_candidates, form),
-            "block bigint, pieces binary, entries binary, records binary, size bigint",
+            "block bigint, pieces binary, entries binary, data binary, sent binary, size bigint",
         )
     )
     splitters = texts.sparkSession.sparkContext.broadcast(_sample_splitters(candidates, form))
     verdicts = (
-        candidates.select("records")
+        candidates.select("block", "data", "sent")
         .mapInArrow(partial(_partition, form, splitters), "bucket bigint, records binary")
         .groupBy("bucket")
         .applyInArrow(lambda rows: _sort_bucket(form, splitters, rows), "block bigint, mail binary")
@@ -242,14 +243,31 @@ def _candidates(form: Stretches, batches: Batches) -> Iterator[pa.RecordBatch]:
         anchors, starts, counts = (each[shared] for each in located)
         records = form.pack(data, anchors, starts, counts)
         records["doc"] = pieces["doc"][np.searchsorted(pieces["end"], starts, "right")]
-        records, slots, masks = form.collapse(records)
-        records["block"], records["slot"] = row["block"], np.arange(len(records))
-        entries = np.rec.fromarrays([starts, slots, masks], dtype=_ENTRY)
-        packed = {"entries": _deflated(entries), "records": _deflated(records)}
-        block = {"block": row["block"], "pieces": row["pieces"], **packed, "size": len(records)}
+        distinct, slots, masks = form.collapse(records)
+        sent = np.zeros(len(distinct), _SENT)
+        sent[slots] = np.rec.fromarrays([records["doc"], starts, anchors - starts, counts], _SENT)
+        sent["doc"] = distinct["doc"]
+        # Stretches overlap, so the text under them is stored once, and all other text as zeros.
+        reach = np.zeros(len(data), np.uint32)
+        reach[sent["start"]] = sent["start"] + sent["count"] + form.length - 1
+        data = data * (np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.uint32))
+        entries = np.rec.fromarrays([starts, slots, masks], _ENTRY)
+        packed = {"entries": _deflated(entries), "data": _deflated(data), "sent": _deflated(sent)}
+        block = {"block": row["block"], "pieces": row["pieces"], **packed, "size": len(sent)}
         yield pa.RecordBatch.from_pylist([block])
 
 
+def _records(form: Stretches, row: dict, rate: float = 1.0) -> np.ndarray:
+    """The records that a block sends to the sort, or a random share of them."""
+    sent = _inflated(row["sent"], _SENT)
+    slots = np.flatnonzero(np.random.default_rng(row["block"]).random(len(sent)) < rate)
+    sent, data = sent[slots], _inflated(row["data"], np.uint8)
+    starts = sent["start"].astype(np.int64)
+    records = form.pack(data, starts + sent["to_anchor"], starts, sent["count"])
+    records["doc"], records["block"], records["slot"] = sent["doc"], row["block"], slots
+    return records
+
+
 def _positions(form: Stretches, records: np.ndarray, hot_leads: np.ndarray) -> tuple:
     """The records to send, and their places in the order that the splitters cut.
 
@@ -273,11 +291,9 @@ def _sample_splitters(candidates: DataFrame, form: Stretches) -> dict[str, np.nd
 
     def draw(batches: Batches) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            records = _inflated(row["records"], form.dtype)
-            drawn = np.random.default_rng(row["block"]).random(len(records)) < rate
-            yield pa.record_batch({"records": [records[drawn].tobytes()]})
+            yield pa.record_batch({"records": [_records(form, row, rate).tobytes()]})
 
-    drawn = candidates.select("block", "records").mapInArrow(draw, "records binary")
+    drawn = candidates.select("block", "data", "sent").mapInArrow(draw, "records binary")
     sample = bytes_of(drawn.where("length(records) > 0").toArrow()["records"])[0].view(form.dtype)
     leads, counts = np.unique(form.leads(sample), return_counts=True)
     hot_leads = leads[counts > max(len(sample) / buckets / 4, 2)]
@@ -301,7 +317,7 @@ def _partition(form: Stretches, splitters: Broadcast, batches: Batches) -> Itera
 
     held = []
     for row in _rows(batches):
-        held.append(_inflated(row["records"], form.dtype))
+        held.append(_records(form, row))
         if sum(map(len, held)) >= _STRETCHES_PER_BUCKET:
             yield deal(held)
             held = []
