@@ -43,12 +43,15 @@ def parse_document(text: ColumnOrName, schema: StructType) -> Column:
     item = StructType([*body, StructField(_MARKER, BooleanType())])
     outer = StructType([StructField(_MARKER, ArrayType(item)), StructField("faulty", StringType())])
     wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    # Only text that is no whole object gets this far: it may still be a whole list or number.
+    any_values = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    is_other_value = F.try_variant_get(any_values, "$[1]", "string") == _MARKER
 
     def unwrap(parsed: Column) -> Column:
         first, second = (F.get(parsed[_MARKER], place) for place in (0, 1))
         return F.struct(
             first.dropFields(_MARKER).alias("body"),
-            second[_MARKER].alias("ended"),
+            F.coalesce(second[_MARKER], is_other_value).alias("ended"),
             parsed["faulty"].alias("faulty"),
         )
 
@@ -56,7 +59,7 @@ def parse_document(text: ColumnOrName, schema: StructType) -> Column:
 
 
 def is_complete(parsed: Column) -> Column:
-    """Whether the text was one whole JSON object, or JSON's null."""
+    """Whether the text was one whole JSON value."""
     return parsed["ended"].eqNullSafe(True)
 
 

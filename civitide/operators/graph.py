@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitide.operators.joins import TILE_ROWS, lookup, salted_lookup
-from civitide.scratch import materialize, materialize_measured
+from civitide.scratch import discard, materialize, materialize_measured
 
 # How many joins are chained between two written steps.
 _JUMPS_PER_STEP = 3
@@ -173,9 +173,12 @@ def page_rank(
         "jumping": F.expr("avg(ranks[0] * leak)"),
         "products": F.array(*[F.expr(f"sum(moves[0] * get(moves, {n}))") for n in range(_MEMORY)]),
     }
-    products, jumps = np.zeros((_MEMORY, _MEMORY)), []
+    products, jumps, earlier = np.zeros((_MEMORY, _MEMORY)), [], None
     for step in count():
         state, measured = materialize_measured(_walk(start, shares, jumping), **measures)
+        if earlier is not None:
+            discard(earlier)
+        earlier = state
         if measured["change"] <= tolerance:
             return state.selectExpr("source AS node", "ranks[0] AS rank")
         # Only plain iteration is sure to converge, so it takes over if blending has not.

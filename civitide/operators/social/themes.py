@@ -66,7 +66,8 @@ def discover_themes(
     )
     assigned = telling.withColumn("theme_id", F.lit(NO_THEME))
     if not vocabulary.isEmpty():
-        assigned = materialize(_assign(telling, most_themes, dimensions, seed))
+        assigned = _assign(telling, most_themes, dimensions, seed)
+    assigned = materialize(assigned)
 
     themed = lookup(assigned, _describe(assigned, vocabulary), "theme_id", "left")
     themed = themed.selectExpr("id", "theme_id", "theme_words", "size(words) AS recurring_words")

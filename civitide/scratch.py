@@ -4,12 +4,15 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from civitide import files
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @cache
 def _own_folder(context: SparkContext, shared: str) -> str:
@@ -41,7 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     leaves later steps able to prune columns, and gives the planner the table's true size when it
     decides whether to broadcast it.
     """
-    return save_table(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    table = save_table(rows, path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the folder of a table from :func:`materialize` that nothing will read again."""
+    files.remove_own_folder(table.sparkSession, _folders.pop(table))
 
 
 @contextmanager

@@ -24,6 +24,8 @@ TUNING = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # The plan is described anew after every stage, which takes long in the default format.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -49,6 +49,7 @@ def _schedule() -> dict[str, list[dict]]:
             trip("night", block_id="b", direction_id=None, shape_id=""),
             trip("back", route_id="metro", block_id="b", shape_id="lost"),
             trip("long", route_id=None, block_id="b", wheelchair_accessible=None),
+            trip("next"),
             trip("bare", service_id=None),
             trip("dropped", extract_time=OLD_EXTRACT),
         ],
@@ -70,6 +71,7 @@ def _schedule() -> dict[str, list[dict]]:
             call("long", "beyond", "8:20:00", 3),
             call("long", "pole", "8:05:00", 4),
             call("long", "missing", "noon", 5),
+            call("next", "s", "12:45:00", 1),
             call("ghost", "s", "13:00:00", 1),
             call("ghost", "s", "13:00:00", 1, extract_time=None),
         ],
@@ -136,6 +138,8 @@ def _feed() -> dict[str, list[dict]]:
             predict(11, None),
             predict(12, "h", stop_tag="erased", published_epoch_time=0),
             predict(13, "i", arriving_on_epoch_time=2**62),
+            predict(14, "j", 3599.9, 900, trip_tag="next"),
+            predict(15, "k", 3600, 900, trip_tag="ghost", route_id=""),
         ],
     }
 
