@@ -16,7 +16,7 @@ from tests.samples import at
 from tests.support import assert_same_rows, frame, metres, records, tuples
 
 
-@pytest.mark.parametrize("block_width", [None, 1, 16])
+@pytest.mark.parametrize("block_width", [1, 16, 1000])
 def test_scan_is_the_same_for_any_blocks(spark, block_width):
     chance = random.Random(1)
     keys = ["hot"] * 6 + ["a", "b", None]
@@ -39,7 +39,7 @@ def test_scan_is_the_same_for_any_blocks(spark, block_width):
         frame(spark, "key string, place int, value int", rows).repartition(5),
         ["key"],
         ["place"],
-        block_width and F.floor(F.col("place") / block_width),
+        F.floor(F.col("place") / block_width),
         low=ordered.min_before("value"),
         high=ordered.max_before("value"),
         back=ordered.previous("value"),
