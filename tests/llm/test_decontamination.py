@@ -26,7 +26,7 @@ def brute_force(item: list, doc: list, min_match: int) -> list[tuple]:
     return sorted(tiles)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(*[st.lists(st.integers(1, 3), max_size=25)] * 2, st.integers(1, 4))
 def test_tiles_are_the_longest_matches_first(item, doc, min_match):
     hashed = [mix(np.array(side, np.uint64)) for side in (item, doc)]

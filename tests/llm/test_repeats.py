@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from civitide.llm.repeats import remove_repeats, without_repeats
@@ -48,7 +48,6 @@ def test_multikey_quicksort_ranks_like_a_plain_sort(rows):
     assert multikey_ranks(keys).tolist() == [sorted(rows).index(row) for row in rows]
 
 
-@settings(deadline=None)
 @given(st.lists(st.text("ab\0", max_size=40), min_size=1, max_size=6), st.integers(1, 9))
 def test_stretches_find_every_repeated_window(texts, length):
     form, data = Stretches(length), np.frombuffer("".join(texts).encode(), np.uint8)
