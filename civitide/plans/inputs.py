@@ -1,19 +1,21 @@
 """What many plans start from: the feeds as tables, the calendar, and a place to store things."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civitide import files
-from civitide.operators.conform import Feed
+from civitide.operators.conform import Conformed, Feed
 from civitide.operators.sensors.heart_rate import HEARTBEATS
 from civitide.operators.sensors.weather import OBSERVATIONS
 from civitide.operators.social.feed import POSTS
 from civitide.operators.transit import calendar, delays
 from civitide.operators.transit.feed import FEED_STOPS, PREDICTIONS
 from civitide.schemas import CALENDAR_TABLES, NETWORK_TABLES
-from civitide.scratch import scratch_path
+from civitide.scratch import save_table, scratch_path
 from civitide.sinks.feed_table import FeedTable
+from civitide.sinks.snapshots import Snapshots
 from civitide.sources.replay import in_batches, stream_table
 from civitide.sources.tables import imported_schedule, read_table, read_tables, table_path
 from civitide.streaming import runner
@@ -79,6 +81,17 @@ def matched_to_schedule(
     return delays.match_to_schedule(predictions, feed_stops, offsets, zone)
 
 
+def decode_sensors(
+    spark: SparkSession, data_dir: str, conform: Callable[..., Conformed], store: str | None
+) -> DataFrame:
+    """Parse a topic once into the table ``decoded``, store its ``quarantine``, return the rest."""
+    messages = read_table(spark, data_dir, "sensor_messages")
+    with Snapshots(spark, store_or_scratch(spark, store)).replace() as folder:
+        valid, rejected = conform(messages, hold=partial(save_table, path=f"{folder}/decoded"))
+        save_table(rejected, f"{folder}/quarantine")
+    return valid
+
+
 def upsert_in_batches(
     spark: SparkSession, data_dir: str, feed: Feed, by: str, store: str | None, batches: int
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Heart-rate samples and zones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civitide.defaults import BATCHES, ZONE
 from civitide.operators.sensors import heart_rate
 from civitide.plans import inputs
-from civitide.scratch import temporary_tables
-from civitide.sinks.snapshots import Snapshots
 from civitide.sources.tables import read_table
 
 
@@ -14,11 +14,8 @@ def heartbeat_samples(
     spark: SparkSession, data_dir: str, zone: str = ZONE, store: str | None = None
 ) -> DataFrame:
     """One flat record per heart-rate sample; what is unusable is stored as ``quarantine``."""
-    messages = read_table(spark, data_dir, "sensor_messages")
-    with temporary_tables() as hold:
-        samples, rejected = heart_rate.conform_heartbeats(messages, zone, hold=hold)
-        tables = {"samples": samples.drop("received_at"), "quarantine": rejected}
-        return Snapshots(spark, inputs.store_or_scratch(spark, store)).write(tables)["samples"]
+    conform = partial(heart_rate.conform_heartbeats, zone=zone)
+    return inputs.decode_sensors(spark, data_dir, conform, store).drop("received_at")
 
 
 def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from civitide.defaults import BATCHES
 from civitide.operators.sensors import weather
 from civitide.plans import inputs
-from civitide.scratch import temporary_tables
-from civitide.sinks.snapshots import Snapshots
-from civitide.sources.tables import read_table
 
 
 def weather_flatten(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Nested weather messages as flat records; the unusable ones are stored as ``quarantine``."""
-    messages = read_table(spark, data_dir, "sensor_messages")
-    with temporary_tables() as hold:
-        flat, rejected = weather.conform_weather(messages, hold)
-        tables = {"weather": flat.drop("received_at"), "quarantine": rejected}
-        return Snapshots(spark, inputs.store_or_scratch(spark, store)).write(tables)["weather"]
+    flat = inputs.decode_sensors(spark, data_dir, weather.conform_weather, store)
+    return flat.drop("received_at")
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
