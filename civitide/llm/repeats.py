@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 from civitide.llm.arrays import binary_column, bytes_of, hash_spans, offsets_of, run_offsets, unroll
 from civitide.llm.frames import Save, ordinal, shuffle_partitions, steps, text_of, unwrap, wrap
 from civitide.llm.suffix_sort import Stretches
-from civitide.scratch import materialize
+from civitide.scratch import materialize, temporary_table
 
 Batches = Iterable[pa.RecordBatch]
 
 _BLOCK_BYTES = 2**21
 _LEADS_PER_BUCKET = 2**21
 _STRETCHES_PER_BUCKET = 2**17
+_MOST_TASKS = 2**17
 
 # Together these bound the sample and the splitters, at about 100 bytes a record.
 _SAMPLES_PER_BUCKET = 32
@@ -104,21 +105,20 @@ def _with_spans(
 
 def _repeated_spans(texts: DataFrame, form: Stretches, block_bytes: int, save: Save) -> DataFrame:
     """The ``removed`` spans of each ``doc`` and ``version`` that has any."""
-    blocks = save(
-        texts.mapInArrow(
-            partial(_pack_blocks, form, block_bytes), "data binary, pieces binary, size bigint"
-        ).withColumn("block", F.monotonically_increasing_id())
-    )
-    candidates = save(
-        _with_mail(blocks, _shared_leads(blocks, form)).mapInArrow(
-            partial(_candidates, form),
-            "block bigint, pieces binary, entries binary, data binary, sent binary, size bigint",
+    pack = partial(_pack_blocks, form, block_bytes)
+    packed = texts.mapInArrow(pack, "data binary, pieces binary, size bigint")
+    with temporary_table(packed.withColumn("block", F.monotonically_increasing_id())) as blocks:
+        candidates = save(
+            _with_mail(blocks, _shared_leads(blocks, form)).mapInArrow(
+                partial(_candidates, form),
+                "block long, pieces binary, entries binary, data binary, sent binary, size long",
+            )
         )
-    )
     splitters = texts.sparkSession.sparkContext.broadcast(_sample_splitters(candidates, form))
     verdicts = (
         candidates.select("block", "data", "sent")
-        .mapInArrow(partial(_partition, form, splitters), "bucket bigint, records binary")
+        .mapInArrow(partial(_partition, form, splitters), "bucket int, records binary")
+        .transform(_dealt_out, len(splitters.value["positions"]) + 1)
         .groupBy("bucket")
         .applyInArrow(lambda rows: _sort_bucket(form, splitters, rows), "block bigint, mail binary")
     )
@@ -135,6 +135,11 @@ def _repeated_spans(texts: DataFrame, form: Stretches, block_bytes: int, save: S
     return spans.selectExpr("doc", "version", f"{merged} AS removed")
 
 
+def _dealt_out(rows: DataFrame, buckets: int) -> DataFrame:
+    """Buckets are of like size, so they are dealt to tasks in turn; hashing would pile some up."""
+    return rows.repartitionById(min(buckets, _MOST_TASKS), "bucket")
+
+
 def _with_mail(blocks: DataFrame, mail: DataFrame) -> DataFrame:
     """Each block with what the buckets sent it, which is never more than it sent them."""
     gathered = mail.groupBy("block").agg(F.listagg("mail").alias("mail"))
@@ -207,7 +212,7 @@ def _shared_leads(blocks: DataFrame, form: Stretches) -> DataFrame:
             runs = run_offsets(leads >> 32)
             yield pa.record_batch(
                 {
-                    "bucket": (leads[runs[:-1]] >> 32).astype(np.int64),
+                    "bucket": (leads[runs[:-1]] >> 32).astype(np.int32),
                     "block": np.full(len(runs) - 1, row["block"]),
                     "leads": binary_column(leads.astype(np.uint32), runs),
                 }
@@ -221,7 +226,7 @@ def _shared_leads(blocks: DataFrame, form: Stretches) -> DataFrame:
         mail = pa.table({"block": rows["block"], "mail": binary_column(leads[shared], bounds)})
         return mail.filter(np.diff(bounds) > 0)
 
-    sent = blocks.mapInArrow(send, "bucket bigint, block bigint, leads binary")
+    sent = _dealt_out(blocks.mapInArrow(send, "bucket int, block bigint, leads binary"), buckets)
     return sent.groupBy("bucket").applyInArrow(answer, "block bigint, mail binary")
 
 
@@ -308,7 +313,7 @@ def _partition(form: Stretches, splitters: Broadcast, batches: Batches) -> Itera
 
     def deal(held: list[np.ndarray]) -> pa.RecordBatch:
         records, positions = _positions(form, np.concatenate(held), splitters.value["hot_leads"])
-        buckets = np.searchsorted(splitters.value["positions"], positions)
+        buckets = np.searchsorted(splitters.value["positions"], positions).astype(np.int32)
         order = np.argsort(buckets, kind="stable")
         runs = run_offsets(buckets[order])
         packed = [_deflated(records.take(order[start:end])) for start, end in pairwise(runs)]
