@@ -136,15 +136,16 @@ def counter(library: str, content: bytes) -> Callable[[pa.Array], Iterable[int]]
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
-    """Whether a text's tokens are always those of its words, each with the space before it."""
+    """Whether no token can reach over the cuts of :func:`_count_by_words`."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.")
             for token in settings.get("added_tokens", [])
         )
     )
@@ -153,12 +154,15 @@ def _encodes_word_by_word(settings: dict) -> bool:
 def _count_by_words(count: Callable, remembered: dict[str, int], texts: pa.Array) -> np.ndarray:
     """Add up the counts of words, encoding each distinct word once.
 
-    Texts are cut before each space that follows a visible ASCII character. The byte-level pattern
-    always cuts there too, and looks no further, so the sum is exactly the whole text's count.
+    Texts are cut before a space or line break that follows a visible ASCII character, and before a
+    comma or full stop that follows a small letter. The byte-level pattern always cuts there too,
+    and looks no further, so the sum is exactly the whole text's count.
     """
     data, offsets = bytes_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] - ord("!") <= ord("~") - ord("!"))
+    before, after = data[:-1], data[1:]
+    is_cut[1:-1] = (before - ord("!") < 94) & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= (before - ord("a") < 26) & ((after == ord(",")) | (after == ord(".")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_column(data, cuts).dictionary_encode()

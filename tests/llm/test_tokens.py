@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import tuples
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-PIECES = [*" \n\t\xa0'aé字!", "  ", "'s", "The", "12", "<|endoftext|>"]
+PIECES = [*" \n\t\xa0'aé字!,.", "  ", "'s", "The", "12", "<|endoftext|>"]
 
 
 def library_counter(name: str):
