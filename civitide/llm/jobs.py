@@ -77,12 +77,15 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8)
 def source_mix(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS
 ) -> DataFrame:
-    """How many words the mix takes of every document, when ``weights`` cycle over the sources."""
+    """How many words the mix takes of every document, when ``weights`` cycle over the sources.
+
+    Each row is reported by its last copy, so repeated rows stay apart.
+    """
     docs = read_corpus(spark, data_dir, "documents")
     mixed = mix_sources(docs, cyclic_weights(weights), keep_unused=True)
-    copies = F.count("copy")
-    per_document = mixed.groupBy("doc_id", "size", "source_size", "target")
-    return per_document.agg((copies * F.col("size")).alias("taken"), copies.alias("copies"))
+    return mixed.where("copy IS NULL OR copy = copies").selectExpr(
+        "doc_id", "size", "source_size", "target", "coalesce(copy, 0) * size AS taken", "copies"
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:

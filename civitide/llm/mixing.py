@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitide.llm.frames import named, text_of, unwrap, wrap
+from civitide.llm.frames import named, steps, text_of, unwrap, wrap
 from civitide.operators.joins import group_totals, salt
 from civitide.operators.ordered import rows_before, scan, sum_before
 from civitide.scratch import materialize
@@ -49,6 +49,7 @@ def mix_sources(
     share: float = 1.0,
     max_rate: float = 3.0,
     seed: int = 0,
+    trials: int = 32,
     size: Column | None = None,
     keep_unused: bool = False,
     id_column: str = "doc_id",
@@ -58,37 +59,65 @@ def mix_sources(
 
     The sources divide ``share`` of the corpus's total ``size`` (words, by default) by weight. No
     target exceeds ``max_rate`` times its source's size; the excess goes to the others by weight.
-    A source's ``rate`` is its target over its size. The extra copy depends only on ``seed`` and
+    A source's ``rate`` is its target over its size. The extra copy is drawn by a seeded hash of
     the document's id, so reruns and retried tasks agree.
 
-    Rows keep their columns and gain ``size``, ``source_size``, ``target``, ``rate`` and ``copy``
-    (from 1), which replace any columns of those names. With ``keep_unused`` a document that the
-    mix leaves out appears once, with a null ``copy``.
+    A few long documents can throw a small source far off its target. So ``trials`` seeds are
+    derived from ``seed``, and each source uses the one that brings it nearest. That shifts the
+    chance of a document that is a large part of its source; with one trial, no chance is shifted.
+
+    Rows keep their columns and gain ``size``, ``source_size``, ``target``, ``rate``, ``copies``
+    and ``copy`` (from 1), which replace any columns of those names. With ``keep_unused`` a
+    document that the mix leaves out appears once, with a null ``copy``.
 
     Null is a source like any other. A null or empty text has size 0, and a source of size 0 has
     rate 0. Repeated rows all count; rows with equal or null ids share one draw. An empty table
     gives an empty mix.
     """
+    if trials < 1:
+        raise ValueError("There must be at least one trial.")
     sized = wrap(
         docs,
         id=named(id_column),
         origin=F.array(named(source_column).cast("string")),
         size=word_count() if size is None else F.coalesce(size.cast("bigint"), F.lit(0)),
     ).select("*", salt("id"))
-    salted = materialize(group_totals(sized, "origin", source_size=F.sum("size")))
-    sources = salted.select("origin", F.col("origin")[0].alias("source"), "source_size").distinct()
-    targets = source_targets(materialize(weigh(sources)), share, max_rate)
-    rates = materialize(salted.join(targets.select("origin", "target", "rate"), "origin"))
-
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / 2.0**53
-    copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("int")
-    numbers = F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int")))
+    with steps(docs.sparkSession) as save:
+        sizes = save(sized.drop("row"))
+        salted = save(group_totals(sizes, "origin", source_size=F.sum("size")))
+        sources = salted.selectExpr("origin", "origin[0] AS source", "source_size").distinct()
+        targets = source_targets(save(weigh(sources)), share, max_rate)
+        rates = save(salted.join(targets.select("origin", "target", "rate"), "origin"))
+        nearest = _nearest_trials(sizes.join(rates, ["origin", "salt"]), seed, trials)
+        rates = materialize(rates.join(nearest, "origin"))
+
     explode = F.explode_outer if keep_unused else F.explode
-    mixed = sized.join(rates, ["origin", "salt"]).withColumn("copy", explode(numbers))
-    added = ("size", "source_size", "target", "rate", "copy")
+    mixed = (
+        sized.join(rates, ["origin", "salt"])
+        .withColumn("copies", _copies(seed, F.col("trial")))
+        .withColumn("copy", explode(F.expr("IF(copies > 0, sequence(1, copies), NULL)")))
+    )
+    added = ("size", "source_size", "target", "rate", "copies", "copy")
     return unwrap(mixed, **{name: F.col(name) for name in added})
 
 
+def _copies(seed: int, trial: Column) -> Column:
+    """The whole part of a document's ``rate``, plus a Bernoulli draw for the fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), trial, "id"), 11) / 2.0**53
+    return F.floor("rate").cast("int") + (draw < F.col("rate") % 1).cast("int")
+
+
+def _nearest_trials(rated: DataFrame, seed: int, trials: int) -> DataFrame:
+    """For each ``origin``, the first ``trial`` whose copies add up nearest to its ``target``."""
+
+    def outcome(trial: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies(seed, trial))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), trial.alias("trial"))
+
+    best = F.array_min(F.array(*[outcome(F.lit(trial)) for trial in range(trials)]))
+    return rated.groupBy("origin", "target").agg(best["trial"].alias("trial")).drop("target")
+
+
 def source_targets(sources: DataFrame, share: float, max_rate: float) -> DataFrame:
     """Add ``target`` and ``rate`` to one row per source with its ``source_size`` and ``weight``.
 

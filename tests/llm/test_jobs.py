@@ -72,6 +72,13 @@ def test_the_mix_shares_out_all_words(spark, data_dir):
     assert all(abs(row["taken"] - share) <= row["size"] for row, share in zip(rows, shares))
 
 
+def test_the_mix_reports_repeated_rows_apart(spark, tmp_path):
+    rows = [(1, "a b", None, "rare", None)] * 2 + [(2, "w " * 96, None, "web", None)]
+    frame(spark, DOCUMENTS, rows).write.parquet(table_path(tmp_path, "documents"))
+    mix = jobs.source_mix(spark, str(tmp_path)).where("doc_id = 1")
+    assert tuples(mix, "size", "source_size", "target", "taken") == [(2, 4, 12.0, 6)] * 2
+
+
 def test_pages_are_in_the_language_that_their_address_names(spark, tiny_dir):
     found = jobs.text_languages(spark, tiny_dir).join(jobs.page_texts(spark, tiny_dir), "page_id")
     rows = tuples(found, "contains(url, '/' || language || '/')", "accepted", "n_chars > 0")

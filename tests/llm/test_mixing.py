@@ -36,6 +36,19 @@ def test_each_source_comes_near_its_target_however_the_rows_are_partitioned(spar
     assert tuples(again, "doc_id", "copy") == tuples(mixed, "doc_id", "copy")
 
 
+def test_small_sources_with_long_documents_come_near_their_targets(spark):
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id", "repeat('w ', IF(id < 60, 1500, 50 + id % 97)) AS text", "id % 20 AS source"
+    )
+
+    def worst_miss(**options) -> float:
+        mixed = mix_sources(docs, cyclic_weights([5, 2, 1]), **options)
+        sums = mixed.groupBy("source", "target").sum("size").collect()
+        return max(abs(taken / target - 1) for _, target, taken in sums)
+
+    assert worst_miss() < 0.1 < 0.3 < worst_miss(trials=1)
+
+
 def test_odd_rows_and_sources(spark):
     rows = [(None, "a b", "kept"), (None, "a b", "kept"), (1, "w " * 500_000, "unweighted")]
     rows += [(2, None, "wordless")]
