@@ -3,6 +3,8 @@
 Documents and items that share runs of words (seeds) are joined. Where the seeds could cover enough
 of an item, greedy string tiling (Wise, 1993) marks the longest matches first, each word at most
 once on either side, and the share of the item under tiles decides.
+
+One item may have leaked into much of the corpus, so the joins on seeds and on items are salted.
 """
 
 import math
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from civitide.llm.arrays import GOLDEN, slices
 from civitide.llm.frames import LAST_ID, ordinal, readable_text, steps, without_ids
 from civitide.llm.words import words_of
-from civitide.operators.joins import group_totals, lookup, salt, sieve
+from civitide.operators.joins import group_totals, salt, salted_lookup, sieve
 from civitide.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -72,16 +74,15 @@ def find_contamination(
         )
         # Every tile is made of seeds, so the words under seeds bound the coverage from above.
         suspects = save(
-            lookup(found, seeds, "seed")
+            salted_lookup(save(found), seeds, "seed", spread_by="doc")
             .groupBy("doc", "version", "key", "words", "granted")
             .agg(_words_under(F.col("place"), min_match).alias("matched"))
             .where(F.expr("(matched + granted) / words") >= min_coverage)
             .select("doc", "version", "key")
         )
         texts = sieve(docs, suspects.select("doc"), words=2**18).dropDuplicates(["doc", "version"])
-        pairs = lookup(
-            texts.join(suspects, ["doc", "version"]), items.withColumnRenamed("text", "test"), "key"
-        )
+        tests = salted_lookup(suspects, items.withColumnRenamed("text", "test"), "key", "doc")
+        pairs = texts.join(tests, ["doc", "version"])
         tiled = pairs.mapInArrow(partial(_tile_pairs, min_match), from_arrow_schema(_TILED))
         return materialize(
             tiled.where(F.col("coverage") >= min_coverage).select(

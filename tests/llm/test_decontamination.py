@@ -77,6 +77,13 @@ def test_a_stock_phrase_counts_but_convicts_only_where_it_is_most_of_the_item(sp
     assert tuples(found, "doc_id", "item_id") == [(1, 99), (2, 5), (2, 99)]
 
 
+def test_an_item_that_a_third_of_the_corpus_holds_is_found_in_all_of_it(spark):
+    item = prose(random.Random(3), 12)
+    docs = spark.range(900).selectExpr("id AS doc_id", f"id || IF(id % 3 = 0, ' {item}', '') text")
+    found = find_contamination(docs, documents(spark, [(7, item)], ITEMS))
+    assert tuples(found, "doc_id", "item_id") == [(doc, 7) for doc in range(0, 900, 3)]
+
+
 def test_empty_tables_give_no_pairs(spark):
     rows = [(1, "one two three four five")]
     assert find_contamination(documents(spark, rows), documents(spark, [], ITEMS)).isEmpty()
