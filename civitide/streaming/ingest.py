@@ -1,7 +1,7 @@
 """Appending every topic's messages to its typed table, and the rest to a quarantine."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from civitide.operators.sensors.weather import conform_weather
 from civitide.operators.social.feed import conform_posts
 from civitide.operators.transit.feed import conform_predictions
 from civitide.schemas import DELIVERY
-from civitide.streaming.runner import checkpointed
+from civitide.streaming.runner import checkpointed, wait_for
 
 # Each topic, the raw table that carries it, and how its messages become typed rows.
 TOPICS = {
@@ -24,6 +24,9 @@ TOPICS = {
 }
 QUARANTINE = "quarantine"
 
+# The topics whose messages come as JSON text.
+_PARSED = ("weather", "heart_rate")
+
 
 def start_ingest(
     streams: Mapping[str, DataFrame], root: str, every: str | None = None
@@ -32,10 +35,23 @@ def start_ingest(
 
     Nothing is deduplicated, so there is no state and no shuffle. Spark's file sink lists the files
     of each finished batch, which keeps a restart from losing or doubling rows.
+
+    A JSON payload is parsed once, into ``decoded/<topic>``, which both the topic's table and the
+    quarantine follow. Without ``every``, this call waits for that step before it starts the rest.
     """
-    outputs, rejects = {}, []
+    outputs, rejects, decoding = {}, [], []
+
+    def append(name: str, rows: DataFrame) -> StreamingQuery:
+        writer = checkpointed(rows, f"{root}/checkpoints/{name}", every)
+        return writer.start(f"{root}/{name}", "parquet")
+
+    def hold(name: str, rows: DataFrame) -> DataFrame:
+        decoding.append(append(name, rows))
+        return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{root}/{name}")
+
     for topic, (table, conform) in TOPICS.items():
-        outputs[topic], rejected = conform(streams[table])
+        options = {"hold": partial(hold, f"decoded/{topic}")} if topic in _PARSED else {}
+        outputs[topic], rejected = conform(streams[table], **options)
         message = F.to_json(F.struct(*rejected.drop(*DELIVERY.names, "problems").columns))
         rejects.append(
             rejected.select(
@@ -43,10 +59,9 @@ def start_ingest(
             )
         )
     outputs[QUARANTINE] = reduce(DataFrame.unionByName, rejects)
-    return [
-        checkpointed(rows, f"{root}/checkpoints/{name}", every).start(f"{root}/{name}", "parquet")
-        for name, rows in outputs.items()
-    ]
+    if not every:
+        wait_for(decoding)
+    return [*decoding, *[append(name, rows) for name, rows in outputs.items()]]
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:

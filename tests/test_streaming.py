@@ -11,7 +11,7 @@ from civitide.plans.transit.streams import stream_arrival_upsert
 from civitide.plans.warehouse.raw_layer import stream_message_ingest
 from civitide.sources.replay import stream_table
 from civitide.sources.tables import table_path
-from civitide.streaming import runner
+from civitide.streaming import ingest, runner
 from civitide.streaming.delay_board import DelayBoard
 from civitide.streaming.feed_monitors import RouteActivity, VehicleSessions
 from civitide.streaming.posts import AuthorProfiles, OfficialResponses, PostReport
@@ -60,6 +60,25 @@ def test_ingest_resumes_with_only_the_new_files(spark, tmp_path):
     assert tuples(counts) == [("arrivals", 3, 2, 1), ("posts", 1, 1, 0)]
 
 
+def test_ingest_parses_a_payload_once_and_resumes_behind_the_decoding(spark, tmp_path):
+    def sensor_readers_after(seq_no: int) -> int:
+        # The cut-off payload is made up for the test.
+        message = {"seq_no": seq_no, "received_at": at(0), "topic": "weather", "payload": "{"}
+        deliver(spark, tmp_path, "sensor_messages", message)
+        tables = {table for table, _ in ingest.TOPICS.values()}
+        streams = {table: stream_table(spark, tmp_path, table, tmp_path) for table in tables}
+        queries = ingest.start_ingest(streams, f"{tmp_path}/topics")
+        runner.wait_for(queries)
+        sources = [source for query in queries for source in query.lastProgress.sources]
+        return sum("sensor_messages" in source.description for source in sources)
+
+    deliver(spark, tmp_path, "arrival_messages")
+    deliver(spark, tmp_path, "posts")
+    assert sensor_readers_after(1) == sensor_readers_after(2) == 2
+    counts = ingest.ingest_counts(spark, f"{tmp_path}/topics").drop("received_date")
+    assert tuples(counts) == [("weather", 2, 0, 2)]
+
+
 def board_inputs(spark) -> tuple:
     rows = {"trips": samples.trip(), "stop_times": samples.call(time="12:30:00")}
     rows |= {"stops": samples.stop(), "routes": samples.route()}
