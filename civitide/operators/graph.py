@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from civitide.operators.joins import TILE_ROWS, lookup, salted_lookup
 from civitide.scratch import discard, materialize, materialize_measured
 
-# How many joins are chained between two written steps.
-_JUMPS_PER_STEP = 3
-
 # How many of its last results PageRank blends, and for how many steps at most.
 _MEMORY = 6
 _BLENDED_STEPS = 100
@@ -33,7 +30,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
     This is pointer jumping: a node adopts the farthest known ancestor of its own farthest known
     ancestor, so the number of steps is logarithmic in the depth. A step rewrites only the nodes
-    that have not found their root yet.
+    that have not found their root yet. Many nodes may share an ancestor, so each jump is salted.
     """
     start = links.withColumns(
         {
@@ -52,10 +49,9 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         known = settled.unionByName(searching).selectExpr(
             "node AS root", "struct(root, depth, _rooted) AS _above"
         )
-        for _ in range(_JUMPS_PER_STEP):
-            searching = searching.join(known, "root").withColumns(jump).drop("_above")
+        jumped = salted_lookup(searching, known, "root", spread_by="node").withColumns(jump)
         moved, tally = materialize_measured(
-            searching, found=F.count_if("_rooted"), left=F.count_if(~F.col("_rooted"))
+            jumped.drop("_above"), found=F.count_if("_rooted"), left=F.count_if(~F.col("_rooted"))
         )
         settled, searching = settled.unionByName(moved.where("_rooted")), moved.where("NOT _rooted")
         # Depths have no gaps, so a step that roots nobody leaves only what hangs from cycles.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitide.functions.times import HOUR
 from civitide.operators.graph import follow_to_roots, page_rank
-from civitide.operators.joins import as_of_join, lookup, salted_lookup
+from civitide.operators.joins import as_of_join, group_totals, lookup, salt, salted_lookup
 from civitide.operators.social.reports import OFFICIAL_ACCOUNTS, is_official
 from civitide.scratch import materialize
 
@@ -28,14 +28,16 @@ def reply_threads(posts: DataFrame) -> DataFrame:
         .unionByName(replies.where("in_reply_to_id IS NULL"), allowMissingColumns=True)
         .selectExpr("node", "parent", "in_reply_to_id IS NOT NULL AS is_reply")
     )
-    rooted = follow_to_roots(links)
-    threads = rooted.groupBy("root").agg(
-        F.bool_or(F.expr("depth = 0 AND is_reply")).alias("root_is_reply"),
-        F.count("*").alias("thread_size"),
+    rooted = follow_to_roots(links).select("*", salt("node"))
+    threads = group_totals(
+        rooted,
+        "root",
+        root_is_reply=F.bool_or(F.expr("depth = 0 AND is_reply")),
+        thread_size=F.count("*"),
     )
     return (
         links.select("node")
-        .join(lookup(rooted, threads, "root"), "node", "left")
+        .join(rooted.join(threads, ["root", "salt"]), "node", "left")
         .selectExpr(
             "node AS id", "root AS root_id", "int(depth) AS depth", "root_is_reply", "thread_size"
         )
