@@ -15,6 +15,8 @@ from civitide.functions.times import (
     period_number,
     period_start,
 )
+from civitide.operators.conform import Hold, unheld
+from civitide.operators.fence import fence
 from civitide.operators.joins import lookup
 from civitide.operators.social.reports import content, is_official
 from civitide.operators.social.trends import mentioned_routes
@@ -121,7 +123,7 @@ def _local_day(time: str, zone: str) -> Column:
 
 
 def score_signals(
-    signals: DataFrame, rules: AlertRules = AlertRules(), zone: str = ZONE
+    signals: DataFrame, rules: AlertRules = AlertRules(), zone: str = ZONE, hold: Hold = unheld
 ) -> DataFrame:
     """Add to :func:`hourly_signals` what is usual, and how far off they are.
 
@@ -129,14 +131,19 @@ def score_signals(
     weather and the route. All are learnt from earlier days only, so that a disruption never
     excuses itself. A delay is scored against the network's spread. Posts are scored against the
     route's own, but at least that of a Poisson count.
+
+    The factors' daily sums are read once per factor, and so are first given to ``hold``.
     """
-    factors = """inline(array(
-        struct('network' AS factor, '' AS level),
-        struct('hour' AS factor, string(local_hour) AS level),
-        struct('weather' AS factor, weather AS level),
-        struct('route' AS factor, route_short_name AS level)))"""
-    by_factor = signals.withColumn("local_hour", local_hour("window_start", zone))
-    by_factor = by_factor.selectExpr("*", factors)
+    levels = {
+        "network": F.lit(""),
+        "hour": local_hour("window_start", zone).cast("string"),
+        "weather": F.col("weather"),
+        "route": F.col("route_short_name"),
+    }
+    factors = [
+        F.struct(F.lit(factor).alias("factor"), level.alias("level"))
+        for factor, level in levels.items()
+    ]
     values = {
         "delay": f"IF(arrivals >= {rules.least_arrivals}, mean_delay_seconds, NULL)",
         "posts": "rider_posts",
@@ -149,43 +156,50 @@ def score_signals(
     keys = ["factor", "level", "day"]
     earlier = Window.partitionBy("factor", "level").orderBy("day")
     earlier = earlier.rangeBetween(-rules.history_days, -1)
-    history = (
-        by_factor.groupBy(*keys)
+    history = hold(
+        signals.select("*", F.inline(F.array(*factors)))
+        .groupBy(*keys)
         .agg(*[F.sum(F.expr(value)).alias(name) for name, value in measures.items()])
         .withColumns({name: F.sum(name).over(earlier) for name in measures})
     )
-
-    def of_factor(factor: str, value: str) -> Column:
-        return F.expr(f"max({value}) FILTER (WHERE factor = '{factor}')")
+    # Outer joins keep Spark from broadcasting the hours, which are many but small on disk. The
+    # fence below keeps the last filter from turning one into an inner join.
+    compared = signals
+    for factor, level in levels.items():
+        own = history.where(F.col("factor") == factor)
+        own = own.select("level", "day", F.struct(*measures).alias(f"of_{factor}"))
+        compared = lookup(compared.withColumn("level", level), own, ["level", "day"], "left")
 
     def usual(name: str) -> Column:
         """The network's mean, plus each factor's difference from it as far as it is trusted."""
-        mean = of_factor("network", f"{name}_sum / {name}_hours")
-        total, hours = F.col(f"{name}_sum"), F.col(f"{name}_hours")
-        support = hours + _HALF_TRUST
-        return mean + F.sum(total / support) - mean * F.sum(hours / support)
+        mean = F.expr(f"of_network.{name}_sum / of_network.{name}_hours")
+
+        def effect(factor: str) -> Column:
+            total, hours = F.col(f"of_{factor}.{name}_sum"), F.col(f"of_{factor}.{name}_hours")
+            return F.coalesce((total - mean * hours) / (hours + _HALF_TRUST), F.lit(0.0))
+
+        return sum(map(effect, levels), mean)
 
     def spread(name: str, factor: str) -> Column:
-        variance = f"{name}_squares / {name}_hours - pow({name}_sum / {name}_hours, 2)"
-        return F.sqrt(F.abs(of_factor(factor, variance)))
+        own = f"of_{factor}.{name}"
+        return F.expr(f"sqrt(abs({own}_squares / {own}_hours - pow({own}_sum / {own}_hours, 2)))")
 
     scores = {
         "delay_score": f"({values['delay']} - usual_delay_seconds) / delay_spread",
         "post_score": "(rider_posts - usual_posts) / greatest(post_spread, sqrt(usual_posts + .5))",
     }
     return (
-        lookup(by_factor, history, keys)
-        .groupBy(*signals.columns)
-        .agg(
+        fence(compared, "of_network")
+        .where(F.col("of_network.delay_hours") >= rules.least_history)
+        .select(
+            *signals.columns,
             usual("delay").alias("usual_delay_seconds"),
             F.greatest(usual("posts"), F.lit(0.0)).alias("usual_posts"),
             F.greatest(spread("delay", "network"), F.lit(_LEAST_SPREAD)).alias("delay_spread"),
             spread("posts", "route").alias("post_spread"),
-            of_factor("network", "delay_hours").alias("hours"),
         )
-        .where(F.col("hours") >= rules.least_history)
         .withColumns({name: F.expr(score) for name, score in scores.items()})
-        .drop("delay_spread", "post_spread", "hours")
+        .drop("delay_spread", "post_spread")
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
+from civitide.operators.conform import Hold
 from civitide.operators.social.feed import conform_posts
 from civitide.operators.transit import conditions, delays, disruptions
 from civitide.operators.transit.feed import conform_predictions
+from civitide.scratch import temporary_tables
 from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.keyed_table import KeyedTable, days_of, on_days
@@ -77,14 +79,14 @@ class DisruptionAlerts:
             lambda: days_of(self.posts.upsert(posts)),
         ]
         days = set.union(*run_together(self.spark, writes))
-        self._count(days)
-        self._judge(_around(days, 0, self.rules.history_days))
+        with temporary_tables() as hold:
+            self._judge(days, self._count(days), hold)
 
     def read(self) -> DataFrame:
         """One row per route and unusual hour."""
         return self.alerts.read().drop("day")
 
-    def _count(self, days: set[int]) -> None:
+    def _count(self, days: set[int]) -> DataFrame:
         observations = self.weather.table.read_by_key(on_days(_around(days, 1, 1)))
         arrivals = conditions.with_weather(
             self.arrivals.read_by_key(on_days(days)).where("is_settled"),
@@ -93,11 +95,13 @@ class DisruptionAlerts:
             at="scheduled_at",
         )
         posts = self.posts.read_by_key(on_days(days))
-        _replace(self.hours, days, disruptions.hourly_signals(arrivals, posts, self.zone))
+        return _replace(self.hours, days, disruptions.hourly_signals(arrivals, posts, self.zone))
 
-    def _judge(self, days: set[int]) -> None:
-        hours = self.hours.read_by_key(on_days(_around(days, self.rules.history_days, 0)))
-        scored = on_days(days)(disruptions.score_signals(hours, self.rules, self.zone))
+    def _judge(self, counted_days: set[int], counted: DataFrame, hold: Hold) -> None:
+        days = _around(counted_days, 0, self.rules.history_days)
+        other_days = _around(days, self.rules.history_days, 0) - counted_days
+        hours = counted.unionByName(self.hours.read_by_key(on_days(other_days)))
+        scored = on_days(days)(disruptions.score_signals(hours, self.rules, self.zone, hold))
         _replace(self.alerts, days, disruptions.raise_alerts(scored, self.rules))
 
 
@@ -105,5 +109,5 @@ def _around(days: set[int], before: int, after: int) -> set[int]:
     return {day + shift for day in days for shift in range(-before, after + 1)}
 
 
-def _replace(table: KeyedTable, days: set[int], rows: DataFrame) -> None:
-    table.upsert(rows, replacing=table.read_by_key(on_days(days)) if table.exists() else None)
+def _replace(table: KeyedTable, days: set[int], rows: DataFrame) -> DataFrame:
+    return table.upsert(rows, table.read_by_key(on_days(days)) if table.exists() else None)

@@ -2,13 +2,17 @@
 
 import random
 
+import pytest
+
 from civitide.operators.sensors.weather import OBSERVATIONS
+from civitide.operators.transit.disruptions import score_signals
 from civitide.plans.transit.streams import stream_disruption_alerts
+from civitide.scratch import materialize
 from civitide.sinks.feed_table import FeedTable
 from civitide.streaming.alerts import DisruptionAlerts
 from tests import samples
 from tests.samples import at, post, prediction
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, rows_shuffled, tuples
 
 HOUR, DAY = 3600, 86400
 
@@ -111,3 +115,20 @@ def test_recall_and_false_alarms_on_planted_disruptions(spark, tmp_path, record_
     record_property("recall", recall)
     record_property("false_alarms", false_alarms)
     assert recall >= 0.9 and false_alarms <= 0.01
+
+
+def test_hours_are_scored_without_being_copied_and_regrouped(spark):
+    hours = spark.range(100 * 48).selectExpr(
+        "int(id % 48 div 24) AS day",
+        f"timestamp_seconds(id % 48 * {HOUR}) AS window_start",
+        "string(id div 48) AS route_short_name",
+        "3L AS arrivals",
+        "60D + 90 * day AS mean_delay_seconds",
+        "0L AS rider_posts",
+        "'dry' AS weather",
+    )
+    scored = score_signals(materialize(hours), zone="UTC")
+    with rows_shuffled(spark) as counts:
+        found = tuples(scored, "usual_delay_seconds", "delay_score")
+    assert found == [pytest.approx((60, 3))] * 2400
+    assert sum(counts) < 2400
