@@ -76,11 +76,14 @@ def post_versions(posts: DataFrame, zone: str = ZONE) -> DataFrame:
     return posts.select(_local_day("posted_at", zone), "id", *POST_VERSION, "posted_at", routes)
 
 
-def hourly_signals(arrivals: DataFrame, posts: DataFrame, zone: str = ZONE) -> DataFrame:
+def hourly_signals(
+    arrivals: DataFrame, posts: DataFrame, zone: str = ZONE, hold: Hold = unheld
+) -> DataFrame:
     """Arrivals, mean delay, riders' posts and weather for every hour of a route's active days.
 
     ``arrivals`` has the newest version of each settled arrival with its ``weather``, and ``posts``
     that of each post. An hour's weather is that of most of its arrivals, else of the network's.
+    The hours that have any of the two are read three times, and so are first given to ``hold``.
     """
     place = ["day", "route_short_name"]
     arrived = arrivals.select(
@@ -92,7 +95,7 @@ def hourly_signals(arrivals: DataFrame, posts: DataFrame, zone: str = ZONE) -> D
     named = posts.withColumn("route_short_name", F.explode("routes")).select(
         *place, period_start("posted_at", HOUR).alias("window_start"), "id"
     )
-    active = (
+    active = hold(
         arrived.unionByName(named, allowMissingColumns=True)
         .groupBy("day", *ROUTE_HOUR)
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
 from civitide.operators.conform import Hold
+from civitide.operators.joins import lookup
 from civitide.operators.social.feed import conform_posts
 from civitide.operators.transit import conditions, delays, disruptions
 from civitide.operators.transit.feed import conform_predictions
@@ -80,13 +81,13 @@ class DisruptionAlerts:
         ]
         days = set.union(*run_together(self.spark, writes))
         with temporary_tables() as hold:
-            self._judge(days, self._count(days), hold)
+            self._judge(days, self._count(days, hold), hold)
 
     def read(self) -> DataFrame:
         """One row per route and unusual hour."""
         return self.alerts.read().drop("day")
 
-    def _count(self, days: set[int]) -> DataFrame:
+    def _count(self, days: set[int], hold: Hold) -> DataFrame:
         observations = self.weather.table.read_by_key(on_days(_around(days, 1, 1)))
         arrivals = conditions.with_weather(
             self.arrivals.read_by_key(on_days(days)).where("is_settled"),
@@ -95,19 +96,21 @@ class DisruptionAlerts:
             at="scheduled_at",
         )
         posts = self.posts.read_by_key(on_days(days))
-        return _replace(self.hours, days, disruptions.hourly_signals(arrivals, posts, self.zone))
+        hours, gone = hold(disruptions.hourly_signals(arrivals, posts, self.zone, hold)), None
+        if self.hours.exists():
+            # A route has all hours of a day or none, so only whole days of it can be gone.
+            active = hours.select("day", "route_short_name").distinct()
+            gone = lookup(self.hours.candidates(on_days(days)), active, active.columns, "left_anti")
+        return self.hours.upsert(hours, replacing=gone)
 
     def _judge(self, counted_days: set[int], counted: DataFrame, hold: Hold) -> None:
         days = _around(counted_days, 0, self.rules.history_days)
         other_days = _around(days, self.rules.history_days, 0) - counted_days
         hours = counted.unionByName(self.hours.read_by_key(on_days(other_days)))
         scored = on_days(days)(disruptions.score_signals(hours, self.rules, self.zone, hold))
-        _replace(self.alerts, days, disruptions.raise_alerts(scored, self.rules))
+        earlier = self.alerts.read_by_key(on_days(days)) if self.alerts.exists() else None
+        self.alerts.upsert(disruptions.raise_alerts(scored, self.rules), replacing=earlier)
 
 
 def _around(days: set[int], before: int, after: int) -> set[int]:
     return {day + shift for day in days for shift in range(-before, after + 1)}
-
-
-def _replace(table: KeyedTable, days: set[int], rows: DataFrame) -> DataFrame:
-    return table.upsert(rows, table.read_by_key(on_days(days)) if table.exists() else None)

@@ -12,7 +12,7 @@ from civitide.sinks.feed_table import FeedTable
 from civitide.streaming.alerts import DisruptionAlerts
 from tests import samples
 from tests.samples import at, post, prediction
-from tests.support import assert_same_rows, frame, rows_shuffled, tuples
+from tests.support import assert_same_rows, frame, rows_read, rows_shuffled, tuples
 
 HOUR, DAY = 3600, 86400
 
@@ -132,3 +132,13 @@ def test_hours_are_scored_without_being_copied_and_regrouped(spark):
         found = tuples(scored, "usual_delay_seconds", "delay_score")
     assert found == [pytest.approx((60, 3))] * 2400
     assert sum(counts) < 2400
+
+
+def test_a_batch_reads_the_stored_arrivals_of_its_day_once(spark, tmp_path):
+    job = alert_job(spark, tmp_path)
+    feed(job, [arrival(0, 0, 30, sent=-sent) for sent in range(3000)], [])
+    with rows_read(spark) as counts:
+        feed(job, [arrival(0, 0, 30, sent=1) | {"route_id": "8"}], [])
+    assert 3000 < sum(counts) < 4000
+    hours = job.hours.read().groupBy("route_short_name").sum("arrivals")
+    assert tuples(hours) == [("8", 1)]
