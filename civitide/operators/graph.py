@@ -160,7 +160,7 @@ def page_rank(
     )
     start = (
         nodes.selectExpr("node AS source", "1D AS rank", "array() AS ranks", "array() AS moves")
-        .join(outgoing, "source", "left")
+        .join(outgoing.hint("merge"), "source", "left")
         .withColumn("leak", F.when(F.isnull("total"), 1.0).otherwise(1 - damping))
     )
     (jumping,) = start.selectExpr("coalesce(avg(leak), 0)").first()
@@ -188,16 +188,19 @@ def page_rank(
 
 
 def _walk(start: DataFrame, shares: DataFrame, jumping: float) -> DataFrame:
-    """One step from each node's ``rank``, put in front of its earlier ``ranks`` and ``moves``."""
+    """One step from each node's ``rank``, put in front of its earlier ``ranks`` and ``moves``.
+
+    Both joins are shuffled: a broadcast would take every rank through the driver in every step.
+    """
     tiled = start.selectExpr("source", "explode(sequence(0L, tiles - 1)) AS tile", "rank")
     received = (
-        shares.join(tiled, ["source", "tile"])
+        shares.join(tiled.hint("merge"), ["source", "tile"])
         .groupBy("target")
         .agg(F.expr("sum(share * rank) AS received"))
         .withColumnRenamed("target", "source")
     )
     result = f"coalesce(received, 0) + {jumping!r}D"
-    return start.join(received, "source", "left").selectExpr(
+    return start.join(received.hint("merge"), "source", "left").selectExpr(
         "source",
         "leak",
         "tiles",

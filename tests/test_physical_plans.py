@@ -7,12 +7,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from civitide.operators import graph
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import previous, quantile_block, scan
 from civitide.operators.ranking import latest_per_key
 from civitide.operators.sensors.heart_rate import conform_heartbeats
 from civitide.plans import all_plans
-from civitide.scratch import materialize
+from civitide.scratch import materialize, materialize_measured
 from civitide.sources.tables import read_table
 from tests.support import physical_plan, tuples
 
@@ -115,3 +116,17 @@ def test_sparse_and_bunched_numbers_still_make_blocks_of_like_size(hot):
     blocks = tuples(numbered.groupBy(block).agg(F.min("number"), F.max("number"), F.count("*")))
     assert 1000 < len(blocks) <= 65 * 65 and max(size for *_, size in blocks) < 0.02 * ROWS
     assert all(earlier[2] < later[1] for earlier, later in pairwise(blocks))
+
+
+def test_no_step_of_page_rank_sends_the_ranks_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def noting(rows, **measures):
+        plans.append(physical_plan(rows))
+        return materialize_measured(rows, **measures)
+
+    monkeypatch.setattr(graph, "materialize_measured", noting)
+    ring = spark.range(3).selectExpr("id AS source", "(id + 1) % 3 AS target", "1 AS weight")
+    ranks = graph.page_rank(spark.range(3).toDF("node"), ring)
+    assert tuples(ranks) == [(node, pytest.approx(1)) for node in range(3)]
+    assert plans and not any("Broadcast" in plan for plan in plans)
