@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civitide.defaults import ZONE
 from civitide.functions.times import MINUTE, local_hour, period_number, seconds_between
 from civitide.operators.joins import lookup
-from civitide.operators.ordered import previous, scan, sum_before
+from civitide.operators.ordered import previous, scan
 from civitide.operators.ranking import first_per_key
 from civitide.operators.transit.delays import ARRIVAL, punctuality
 from civitide.operators.transit.timetable import newest_extract
@@ -102,42 +102,55 @@ def excess_wait(
     gap, so the mean wait is the sum of the squared gaps over twice their sum. Planned gaps are
     taken in planned order and observed ones in observed order, among the same vehicles. Where the
     feed missed a scheduled trip nobody knows the wait, so a new series of gaps begins after it.
+
+    A window holds one route's calls at one stop in one direction on one day, so it grows neither
+    with the network nor with the history.
     """
     line = ["service_date", "route_id", "direction_id", "stop_code"]
     current = newest_extract(trips, "trip_id", "route_id", "direction_id", "service_id")
+    planned = materialize(
+        offsets.withColumnRenamed("offset_seconds", "scheduled").join(current, "trip_id")
+    )
     seen = materialize(
         arrivals.groupBy("service_date", "trip_id", "stop_code").agg(
             F.min(F.unix_seconds("predicted_at")).alias("observed"),
             F.min("route_short_name").alias("route_short_name"),
         )
     )
-    running = services.join(seen.select("service_date").distinct(), "service_date")
-    due = lookup(offsets.join(current, "trip_id"), running, "service_id")
-    call = ["service_date", "trip_id", "stop_code"]
-    calls = materialize(
-        due.select(*call)
-        .join(seen, call, "full")
-        .join(offsets.withColumnRenamed("offset_seconds", "scheduled"), ["trip_id", "stop_code"])
-        .join(current, "trip_id")
+    running = materialize(
+        services.join(seen.select("service_date").distinct(), "service_date")
+        .selectExpr("service_date", "service_id", "1 AS due")
+        .distinct()
     )
-    missed = sum_before(F.isnull("observed").cast("int"))
-    block = F.expr(f"scheduled div {_BLOCK_SECONDS}")
-    moments = materialize(
-        scan(calls, line, ["scheduled", "trip_id"], block, series=missed)
-        .where("observed IS NOT NULL")
-        .unpivot([*line, "series", "route_short_name"], ["scheduled", "observed"], "kind", "at")
+    # Every call that is due counts as missed, and its sighting, which comes next, takes that back.
+    call = [*line, "scheduled", "trip_id"]
+    due = lookup(planned, running, "service_id").selectExpr(*call, "due AS missed")
+    taken_back = "int(observed IS NULL) - coalesce(due, 0) AS missed"
+    sighted = (
+        seen.join(planned.hint("merge"), ["trip_id", "stop_code"])
+        .transform(lookup, running, ["service_date", "service_id"], "left")
+        .selectExpr(*call, "observed", "route_short_name", taken_back)
     )
+    along_line = Window.partitionBy(*line).orderBy("scheduled", "trip_id", "observed")
+    series = F.sum("missed").over(along_line.rowsBetween(Window.unboundedPreceding, 0))
+    in_series = Window.partitionBy(*line, "series", "route_short_name")
+    gaps = {
+        f"{kind}_gap": F.col(kind) - F.lag(kind).over(in_series.orderBy(kind))
+        for kind in ("scheduled", "observed")
+    }
 
     def wait(kind: str) -> Column:
-        own = f"IF(kind = '{kind}', at - before, NULL)"
+        own = f"{kind}_gap"
         return F.expr(f"try_divide(sum(pow({own}, 2)), 2 * sum({own})) AS {kind}_wait_seconds")
 
-    series = [*line, "series", "route_short_name", "kind"]
     return (
-        scan(moments, series, ["at"], F.expr(f"at div {_BLOCK_SECONDS}"), before=previous("at"))
-        .where("before IS NOT NULL")
+        sighted.unionByName(due, allowMissingColumns=True)
+        .withColumn("series", series)
+        .where("observed IS NOT NULL")
+        .withColumns(gaps)
         .groupBy("route_short_name", "service_date")
-        .agg(F.expr("count_if(kind = 'observed') AS gaps"), wait("scheduled"), wait("observed"))
+        .agg(F.count("observed_gap").alias("gaps"), wait("scheduled"), wait("observed"))
+        .where("gaps > 0")
         .withColumn("excess_wait_seconds", F.expr("observed_wait_seconds - scheduled_wait_seconds"))
     )
 

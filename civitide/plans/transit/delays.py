@@ -52,12 +52,12 @@ def vehicle_bunching(spark: SparkSession, data_dir: str, zone: str = ZONE) -> Da
 def route_excess_wait(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """How much longer than planned riders wait on each route and day, because service is uneven."""
     trips, stop_times, stops = read_tables(spark, data_dir, "trips", "stop_times", "stops")
-    return performance.excess_wait(
-        delays.final_predictions(_matched(spark, data_dir, zone)),
-        delays.scheduled_offsets(stops, stop_times),
-        trips,
-        inputs.services(spark, data_dir),
-    )
+    offsets = materialize(delays.scheduled_offsets(stops, stop_times))
+    feeds = [inputs.current(spark, data_dir, feed) for feed in (PREDICTIONS, FEED_STOPS)]
+    # The offsets are too many to broadcast long before their files are too large for it.
+    matched = delays.match_to_schedule(*feeds, offsets.hint("merge"), zone)
+    services = inputs.services(spark, data_dir)
+    return performance.excess_wait(delays.final_predictions(matched), offsets, trips, services)
 
 
 def missed_connections(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
