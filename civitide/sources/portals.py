@@ -6,6 +6,7 @@ stopped asks only for what it doesn't have yet. Use a new landing folder for a n
 """
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from http.client import HTTPException
@@ -33,6 +34,9 @@ Fetch = Callable[[str, int], tuple[int | None, str | None]]
 
 PAGE_SIZE = 1000
 
+# A task passes its replies on once their bodies have this many characters together.
+_HELD_CHARACTERS = 2**20
+
 _PAGES = "package_search"
 _DETAILS = ("organization_list", "organization_show", "datastore_search")
 
@@ -81,7 +85,9 @@ class Harvest:
 
     At most ``connections`` calls are under way at a time, and each is tried ``attempts`` times.
     Replies are committed in groups of ``calls_per_commit``, or ``pages_per_commit`` for the
-    much larger pages, so a harvest that is killed loses one group at most.
+    much larger pages, so a harvest that is killed loses one group at most. Each group is a Spark
+    job, so a pass over the calls that would need over ``most_commits`` groups makes them larger
+    instead; with None they keep their size.
     """
 
     def __init__(
@@ -95,6 +101,7 @@ class Harvest:
         attempts: int = 3,
         calls_per_commit: int = 2000,
         pages_per_commit: int = 16,
+        most_commits: int | None = 16,
     ):
         self.spark = spark
         self.landing = landing
@@ -102,6 +109,7 @@ class Harvest:
         self.page_size = page_size
         self.connections = connections
         self.attempts = attempts
+        self.most_commits = most_commits
         self._per_commit = dict.fromkeys(_DETAILS, calls_per_commit) | {_PAGES: pages_per_commit}
         self._queries = {
             _PAGES: f"?rows={page_size}&start=",
@@ -275,6 +283,8 @@ class Harvest:
         # Drawing lots spreads each portal's calls over all groups.
         due = scan(due, [], ["lot", "attempt"], F.shiftright("lot", 54), place=rows_before())
         due, size = materialize(due), self._per_commit[endpoint]
+        if self.most_commits:
+            size = max(size, math.ceil(tally["calls"] / self.most_commits))
         for start in range(0, tally["calls"], size):
             replies = (
                 due.where(F.col("place").between(start, start + size - 1))
@@ -331,17 +341,23 @@ def _judged(replies: DataFrame, endpoint: str) -> DataFrame:
 
 def _calling(fetch: Fetch) -> Callable:
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass each reply on as it comes, so that a task holds one page at a time."""
+        """Pass small replies on together, and a large page as soon as it comes."""
         for batch in batches:
-            for index, asked in enumerate(batch.select(["url", "attempt"]).to_pylist()):
+            statuses, bodies, held = [], [], 0
+            for made, asked in enumerate(batch.select(["url", "attempt"]).to_pylist(), start=1):
                 try:
                     status, body = fetch(asked["url"], asked["attempt"])
                 except Exception:
                     logging.getLogger(__name__).exception("No reply from %s", asked["url"])
                     status, body = None, None
-                reply = batch.slice(index, 1)
-                reply = reply.append_column("status", pa.array([status], pa.int32()))
-                reply = reply.append_column("body", pa.array([body], pa.string()))
-                yield reply.select(_REPLY.names)
+                statuses.append(status)
+                bodies.append(body)
+                held += len(body or "")
+                if held >= _HELD_CHARACTERS or made == len(batch):
+                    replies = batch.slice(made - len(bodies), len(bodies))
+                    replies = replies.append_column("status", pa.array(statuses, pa.int32()))
+                    replies = replies.append_column("body", pa.array(bodies, pa.string()))
+                    yield replies.select(_REPLY.names)
+                    statuses, bodies, held = [], [], 0
 
     return call

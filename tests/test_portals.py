@@ -5,6 +5,7 @@ from collections import Counter
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
+import pyarrow as pa
 import pytest
 
 from civitide.plans.catalogue.reports import data_dictionaries
@@ -159,3 +160,19 @@ def test_a_harvest_is_a_raw_layer_for_the_catalogue(spark, tmp_path, monkeypatch
 
 def test_no_reply_is_not_an_error(tmp_path):
     assert http_get((tmp_path / "absent").as_uri()) == (None, None)
+
+
+def test_a_long_harvest_makes_larger_commits_not_more(spark, tmp_path):
+    found = names(spark, tmp_path, "calls", lambda at, body: body, size=54, pages_per_commit=1)
+    assert found == [(n, f"p{n}") for n in range(54)]
+    assert set(calls(tmp_path / "calls").values()) == {1}
+    assert len(list((tmp_path / "landing" / "package_search").iterdir())) == 1 + 9
+
+
+def test_small_replies_are_passed_on_together_and_a_large_one_at_once():
+    bodies = {"a": "{}", "b": None, "page": " " * 2**20, "c": "[]", "d": ""}
+    asked = dict.fromkeys([*Portal._fields, "endpoint", "argument", "url"], list(bodies))
+    call = portals._calling(lambda url, attempt: (200, bodies[url]))
+    passed = list(call([pa.record_batch(asked | {"attempt": [1] * len(bodies)})]))
+    assert [part["argument"].to_pylist() for part in passed] == [["a", "b", "page"], ["c", "d"]]
+    assert pa.Table.from_batches(passed)["body"].to_pylist() == list(bodies.values())
