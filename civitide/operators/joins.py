@@ -85,6 +85,24 @@ def sieve(rows: DataFrame, values: DataFrame, words: int = _SIEVE_WORDS) -> Data
     return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
+def sieve_sql(
+    rows: str, values: str, columns: Sequence[str], words: int = _SIEVE_WORDS, how: str = "SEMI"
+) -> str:
+    """:func:`sieve` on ``columns`` of the queries ``rows`` and ``values``, for use in a view.
+
+    With ``ANTI`` it gives exactly the rows that it would otherwise drop.
+    """
+    hashed = f"xxhash64({', '.join(columns)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {words})", f"int({hashed} & 63)"
+    return f"""
+        SELECT /*+ BROADCAST(bitmap) */ * FROM ({rows})
+        LEFT {how} JOIN (
+            SELECT {word} AS _word, bit_or(shiftleft(1L, {bit})) AS _marks
+            FROM ({values}) GROUP BY ALL
+        ) bitmap ON {word} = _word AND bit_get(_marks, {bit}) = 1
+    """
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

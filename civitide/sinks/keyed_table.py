@@ -2,14 +2,14 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitide import files
-from civitide.operators.joins import lookup, sieve
+from civitide.operators.joins import lookup, sieve, sieve_sql
 from civitide.operators.ranking import latest_per_key
 from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
 
@@ -121,21 +121,30 @@ class KeyedTable:
         with_keys = self.matching(rows.select(*self.keys))
         return self.read_by_key(lambda stored: with_keys(stored.where(is_recent)))
 
-    def as_sql(self, *hidden: str) -> str:
-        """A query for :meth:`read` less the ``hidden`` columns, to define a view by."""
+    def as_sql(self, *hidden: str, where: str | None = None) -> str:
+        """A query for :meth:`read` less the ``hidden`` columns, to define a view by.
+
+        Hardly any keys are shuffled but those with several versions. With a condition it is like
+        :meth:`read_where`, and shuffles the keys that may meet it instead.
+        """
         live = self._live()
         shown = [f"`{name}`" for name in self._versions(live).columns[:-2] if name not in hidden]
         folders = " UNION ALL ".join(
             f"SELECT *, {c.number} AS _commit FROM parquet.`{files.absolute(self.spark, c.path)}`"
             for c in live
         )
+        keys = ", ".join(self.keys)
         order = ", ".join(f"{name} DESC" for name in [*self.version, "_commit", "_present"])
+        choice = f"WHERE {where}" if where else "GROUP BY ALL HAVING count(*) > 1"
+        contested = f"SELECT {keys} FROM ({folders}) {choice}"
+        sieved = partial(sieve_sql, folders, contested, self.keys, words=2**20)
+        rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order})"
+        ranked = f"SELECT *, {rank} AS n FROM ({sieved()})"
+        if not where:
+            ranked += f" UNION ALL SELECT *, 1 AS n FROM ({sieved(how='ANTI')})"
         return f"""
-            SELECT {", ".join(shown)} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.keys)} ORDER BY {order}) n
-                FROM ({folders})
-            )
-            WHERE n = 1 AND _present
+            SELECT {", ".join(shown)} FROM ({ranked})
+            WHERE n = 1 AND _present AND ({where or "true"})
         """
 
     def candidates(self, select: Filter) -> DataFrame:

@@ -23,17 +23,20 @@ def moment(as_of: datetime | None) -> str:
     return f"timestamp_micros({to_epoch_micros(as_of)})" if as_of else "current_timestamp()"
 
 
-def report_views(namespace: str, now: str, zone: str) -> dict[str, str]:
+def report_views(
+    namespace: str, now: str, zone: str, predictions: str = "raw_next_vehicle_arrival"
+) -> dict[str, str]:
     """The query of each view, in an order in which they can be created.
 
-    ``now`` is the SQL expression for the moment that the boards show.
+    ``now`` is the SQL expression for the moment that the boards show. ``predictions`` names the
+    prediction table, or a part of it that has all arrivals from that moment on.
     """
     zone = quoted(zone)
     return {
         "reporting_tweets": _posts(namespace),
         "reporting_twitter_handles": _authors(namespace, zone),
         "reporting_next_scheduled_arrivals": _scheduled(namespace, now, zone),
-        "reporting_next_predicted_arrivals": _predicted(namespace, now),
+        "reporting_next_predicted_arrivals": _predicted(namespace, now, predictions),
         "reporting_current_arrival_delay": _delay_board(namespace, now, zone),
         "reporting_route_stop_profile": _route_stops(namespace),
         "reporting_route_trip_profile": _route_trips(namespace),
@@ -147,7 +150,7 @@ def _scheduled(namespace: str, now: str, zone: str) -> str:
     """
 
 
-def _predicted(namespace: str, now: str) -> str:
+def _predicted(namespace: str, now: str, predictions: str) -> str:
     return f"""
         SELECT id AS stop_id, route_id AS route_short_name, route_title AS route_long_name,
             stop_tag, stop_title AS stop_name, trip_tag, vehicle AS vehicle_number,
@@ -157,7 +160,7 @@ def _predicted(namespace: str, now: str) -> str:
             SELECT *, row_number() OVER (
                 PARTITION BY route_id, stop_tag
                 ORDER BY arriving_on_epoch_time, published_epoch_time DESC, message_id) AS n
-            FROM {namespace}.raw_next_vehicle_arrival
+            FROM {namespace}.{predictions}
             WHERE arriving_on_epoch_time >= {now} AND branch = route_id
         )
         JOIN {namespace}.raw_next_vehicle_arrival_stops ON tag = stop_tag AND id IS NOT NULL

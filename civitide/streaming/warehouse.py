@@ -23,17 +23,31 @@ from civitide.streaming import runner
 # The raw tables that are streamed, and their feeds.
 LIVE_FEEDS = {"arrival_messages": PREDICTIONS, "posts": POSTS}
 
+# The predictions that are still ahead by the clock, which are all that the boards need.
+_UPCOMING = "upcoming_next_vehicle_arrival"
+
 
 class PublishedFeed(FeedTable):
     """A feed's keyed table under its SQL name.
 
     The name stands for the table's committed folders, and moves on in one step when a batch is
     finished. So a reader sees every finished batch and no part of any other.
+
+    ``parts`` gives further names, each to the rows that meet a SQL condition. Reading one of these
+    doesn't shuffle the whole history, as the same filter on the table's own name would.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed, namespace: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        feed: Feed,
+        namespace: str,
+        parts: Mapping[str, str] | None = None,
+    ):
         super().__init__(spark, root, feed)
         self.namespace = namespace
+        self.parts = parts or {}
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Upsert a batch and show it."""
@@ -42,9 +56,10 @@ class PublishedFeed(FeedTable):
         return batch
 
     def show(self) -> None:
-        """Let the name stand for the table as it is now."""
-        query = self.table.as_sql(*self.feed.hidden)
-        define_views(self.spark, {FEED_NAMES[self.feed]: query}, self.namespace)
+        """Let the names stand for the table as it is now."""
+        names = {FEED_NAMES[self.feed]: None, **self.parts}
+        queries = {name: self.table.as_sql(*self.feed.hidden, where=names[name]) for name in names}
+        define_views(self.spark, queries, self.namespace)
 
 
 class LiveWarehouse:
@@ -56,20 +71,23 @@ class LiveWarehouse:
         self.spark = spark
         self.root = root
         self.namespace = namespace
-        self.views = report_views(namespace, f"(SELECT now FROM {namespace}.clock)", zone)
+        now = f"(SELECT now FROM {namespace}.clock)"
+        self.views = report_views(namespace, now, zone, _UPCOMING)
+        parts = {PREDICTIONS: {_UPCOMING: f"arriving_on_epoch_time >= {now}"}}
         self.feeds = {
-            name: PublishedFeed(spark, root, feed, namespace) for name, feed in LIVE_FEEDS.items()
+            name: PublishedFeed(spark, root, feed, namespace, parts.get(feed))
+            for name, feed in LIVE_FEEDS.items()
         }
 
     def publish(self, tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> None:
         """Register the loaded ``tables``, the live ones, empty if they are new, and the views."""
         register_tables(self.spark, tables, self.root, self.namespace)
+        self.set_clock(as_of)
         for name, stored in self.feeds.items():
             if stored.table.exists():
                 stored.show()
             else:
                 stored.apply(self.spark.read.schema(RAW_TABLES[name]).parquet())
-        self.set_clock(as_of)
         define_views(self.spark, self.views, self.namespace)
 
     def set_clock(self, as_of: datetime | None) -> None:
@@ -94,12 +112,12 @@ def view_changes(reading: Mapping[str, DataFrame], earlier: Mapping[str, DataFra
 
     def whole_rows(views: Mapping[str, DataFrame], is_current: bool) -> list[DataFrame]:
         precise = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
-        row = F.sha2(F.to_json(F.struct("*"), precise), 256).alias("row")
+        row = F.unhex(F.sha2(F.to_json(F.struct("*"), precise), 256)).alias("row")
         marks = F.lit(is_current).alias("is_current")
         return [views[name].select(F.lit(name).alias("view_name"), row, marks) for name in views]
 
     spark = next(iter(reading.values())).sparkSession
-    names = spark.range(1).select(F.explode(F.lit(list(reading))), F.lit(""), F.lit(False))
+    names = spark.range(1).select(F.explode(F.lit(list(reading))), F.lit(b""), F.lit(False))
     return (
         reduce(DataFrame.union, [*whole_rows(reading, True), *whole_rows(earlier, False), names])
         .groupBy("view_name", "row")

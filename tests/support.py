@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -69,9 +69,18 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Give a list that ends up with the rows that each of the block's stages read from files."""
+    return _stage_measures(spark, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`rows_read`, for the rows that each stage wrote to a shuffle."""
+    return _stage_measures(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def _stage_measures(spark: SparkSession, measure: str) -> Iterator[list[int]]:
     context, tag, counts = spark.sparkContext, uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -83,7 +92,7 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     known = filter(context.statusTracker().getStageInfo, stages)
-    counts += [inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in known]
+    counts += [getattr(inner.statusStore().lastStageAttempt(stage), measure)() for stage in known]
 
 
 def sql_records(data_dir: str, statement: str) -> list[dict]:
