@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from civitide.functions.times import DAY, period_number
-from civitide.operators.conform import Feed
+from civitide.operators.conform import Conformed, Feed
 from civitide.scratch import temporary_tables
 from civitide.session import run_together
 from civitide.sinks.keyed_table import KeyedTable
@@ -30,6 +30,10 @@ class FeedTable:
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Check a batch against the feed's rules, upsert both sides, and return the valid one."""
+        return self.store(messages).valid
+
+    def store(self, messages: DataFrame) -> Conformed:
+        """Like :meth:`apply`, but return both sides as stored, which are cheap to read again."""
         with temporary_tables() as hold:
             options = {"hold": hold} if self.feed.parses else {}
             valid, rejected = self.feed.conform(messages, **options)
@@ -37,7 +41,7 @@ class FeedTable:
                 partial(self.table.upsert, valid.withColumns(self._day)),
                 partial(self.quarantine.upsert, rejected),
             ]
-            return run_together(self.spark, writes)[0]
+            return Conformed(*run_together(self.spark, writes))
 
     def read(self) -> DataFrame:
         """The table, without the columns that only serve to pick the winners."""

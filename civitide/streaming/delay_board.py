@@ -1,18 +1,18 @@
 """The stored delay board, refreshed as predictions arrive and the clock advances."""
 
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitide.defaults import ZONE
 from civitide.functions.times import date_in, from_epoch_micros, in_utc, to_epoch_micros
+from civitide.operators.joins import sieve
 from civitide.operators.ranking import latest_per_key
 from civitide.operators.transit import boards
 from civitide.operators.transit.feed import PREDICTIONS
 from civitide.scratch import save_table
-from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.snapshots import Snapshots
 
@@ -57,10 +57,10 @@ class DelayBoard:
 
     def apply(self, messages: DataFrame) -> None:
         """Take in one batch of arrival messages."""
-        newest = messages.select(F.coalesce(F.max(F.unix_micros("received_at")), F.lit(0)))
-        (micros,), batch = run_together(
-            self.spark, [newest.first, partial(self.predictions.apply, messages)]
-        )
+        # A stream's own batch would be read with all its columns, the stored one with just this.
+        batch, rejected = self.predictions.store(messages)
+        times = batch.select("received_at").union(rejected.select("received_at"))
+        (micros,) = times.select(F.coalesce(F.max(F.unix_micros("received_at")), F.lit(0))).first()
         received = from_epoch_micros(micros)
         self.refresh(min(received, self.until or received), batch)
 
@@ -69,7 +69,11 @@ class DelayBoard:
         as_of = max(in_utc(as_of), self.as_of or in_utc(as_of))
         known = [self._boards.read("ahead")] if self.as_of or batch is None else []
         if batch is not None:
-            known += [batch, self.predictions.table.read_rivals(boards.upcoming(batch, as_of))]
+            # The rivals include the batch's own winners, so of its other rows only those matter
+            # that may replace a prediction that is still ahead.
+            still_ahead = [boards.upcoming(rows, as_of).select(*PREDICTIONS.keys) for rows in known]
+            known += [sieve(batch, keys, words=2**20) for keys in still_ahead]
+            known.append(self.predictions.table.read_rivals(boards.upcoming(batch, as_of)))
         versions = reduce(DataFrame.unionByName, known)
         newest = latest_per_key(versions, PREDICTIONS.keys, PREDICTIONS.version)
         with self._boards.replace(label=str(to_epoch_micros(as_of))) as folder:

@@ -17,7 +17,7 @@ from civitide.streaming.feed_monitors import RouteActivity, VehicleSessions
 from civitide.streaming.posts import AuthorProfiles, OfficialResponses, PostReport
 from tests import samples
 from tests.samples import at, post, prediction
-from tests.support import frame, rows_read, tuples, write_raw_layer
+from tests.support import frame, rows_read, rows_shuffled, tuples, write_raw_layer
 
 HOUR, DAY = 3600, 86400
 
@@ -199,3 +199,14 @@ def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_
         return sum(counts)
 
     assert 0 < read_after(20) <= 1.1 * read_after(2)
+
+
+def test_the_board_does_not_shuffle_a_batchs_past_arrivals(spark, tmp_path):
+    board = DelayBoard(spark, tmp_path, *board_inputs(spark))
+    past = [prediction(n, str(n), arrives=-n, published=-n - 60) for n in range(100, 2100)]
+    rejected = prediction(2, None, received_at=at(30))
+    with rows_shuffled(spark) as counts:
+        board.apply(frame(spark, "arrival_messages", [*past, prediction(1), rejected]))
+    assert 0 < sum(counts) < 100
+    assert tuples(board.read(), "minute(predicted_at_local_time)") == [(10,)]
+    assert board.as_of == at(30)
