Compute each report once in stream_warehouse_views

Symptom: Every reading of the live views scanned the stop times and the stored predictions four times each.
Evidence: The delay board recomputed both boards, the route profiles were rebuilt and compared although the schedule had not changed, and each stored batch had a scan of its own. At sf0.01 the run hit the 1,500 MB driver memory limit, unfinished, after 547,101 rows read and 424 stages.
Fix: Cache the two boards on disk for the length of a reading, keep a profile's copy until its definition or files change, only count copies that cannot differ, and scan a table's folders together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2562 -> 1888 s, shuffle 4.28 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 14.20 -> 10.87 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 404 -> 405 MB; at 6 GB of input CPU 11619 -> 7152 s, shuffle 49.42 -> 28.17 GB, spill 0.56 -> 0.19 GB, read 87.89 -> 67.16 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 981 -> 981 MB; with hot keys, at 1 GB of input CPU 3047 -> 2238 s, shuffle 5.07 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 14.62 -> 11.21 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 404 -> 405 MB.

@@ -1,12 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from civitide import files
@@ -72,6 +72,16 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: stack.enter_context(temporary_table(rows))
 
 
+@contextmanager
+def cached_on_disk(views: Iterable[DataFrame]) -> Iterator[None]:
+    """Within the block, compute each view once for all queries that use it, even by its name."""
+    own = [view for view in views if view.storageLevel == StorageLevel.NONE]
+    with ExitStack() as stack:
+        for view in own:
+            stack.callback(view.persist(StorageLevel.DISK_ONLY).unpersist)
+        yield
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates that are taken while the rows are written."""
     observation = Observation()

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from civitide import files
 from civitide.operators.joins import lookup, sieve, sieve_sql
 from civitide.operators.ranking import latest_per_key
-from civitide.sinks.commits import KEEP_SECONDS, Commit, Commits
+from civitide.sinks.commits import KEEP_SECONDS, MARKER, Commit, Commits
+from civitide.sinks.report_views import quoted
 
 # Takes rows and gives some of them, with the same columns.
 Filter = Callable[[DataFrame], DataFrame]
@@ -129,10 +130,9 @@ class KeyedTable:
         """
         live = self._live()
         shown = [f"`{name}`" for name in self._versions(live).columns[:-2] if name not in hidden]
-        folders = " UNION ALL ".join(
-            f"SELECT *, {c.number} AS _commit FROM parquet.`{files.absolute(self.spark, c.path)}`"
-            for c in live
-        )
+        # Spark finds partitions under only one folder per scan.
+        scans = [[commit] for commit in live] if self._partitions else [live]
+        folders = " UNION ALL ".join(map(self._versions_sql, scans))
         keys = ", ".join(self.keys)
         order = ", ".join(f"{name} DESC" for name in [*self.version, "_commit", "_present"])
         choice = f"WHERE {where}" if where else "GROUP BY ALL HAVING count(*) > 1"
@@ -195,6 +195,17 @@ class KeyedTable:
         parts = [self._folder(c.path).selectExpr("*", f"{c.number} AS _commit") for c in commits]
         return reduce(DataFrame.union, parts)
 
+    def _versions_sql(self, commits: list[Commit]) -> str:
+        """:meth:`_versions` as a single scan. A folder's name begins with its commit's number."""
+        root = files.as_literal(files.absolute(self.spark, self._commits.root))
+        names = [commit.path.rpartition("/")[2] for commit in commits]
+        within_root = f"substring_index(_metadata.file_path, '/', -{2 + len(self._partitions)})"
+        number = f"bigint(substring_index({within_root}, '-', 1))"
+        # Spark logs a stack trace if its only path is a pattern. The second one adds no rows.
+        marker = quoted(f"{root}/{names[-1]}/{MARKER}")
+        source = f"parquet.`{root}/{{{','.join(names)}}}` WITH (path = {marker})"
+        return f"SELECT *, {number} AS _commit FROM {source}"
+
     def _folder(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
 

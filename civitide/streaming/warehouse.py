@@ -13,7 +13,7 @@ from civitide.operators.conform import Feed
 from civitide.operators.social.feed import POSTS
 from civitide.operators.transit.feed import PREDICTIONS
 from civitide.schemas import RAW_TABLES
-from civitide.scratch import materialize
+from civitide.scratch import cached_on_disk, materialize
 from civitide.session import run_together
 from civitide.sinks.feed_table import FeedTable
 from civitide.sinks.report_views import moment, report_views
@@ -26,6 +26,13 @@ LIVE_FEEDS = {"arrival_messages": PREDICTIONS, "posts": POSTS}
 # The predictions that are still ahead by the clock, which are all that the boards need.
 _UPCOMING = "upcoming_next_vehicle_arrival"
 
+# The delay board, and the two views that it joins.
+_DELAY_BOARD = "reporting_current_arrival_delay"
+_BOARDS = ("reporting_next_scheduled_arrivals", "reporting_next_predicted_arrivals")
+
+# The views that follow neither a stream nor the clock.
+_PROFILES = ("reporting_route_stop_profile", "reporting_route_trip_profile")
+
 
 class PublishedFeed(FeedTable):
     """A feed's keyed table under its SQL name.
@@ -78,6 +85,8 @@ class LiveWarehouse:
             name: PublishedFeed(spark, root, feed, namespace, parts.get(feed))
             for name, feed in LIVE_FEEDS.items()
         }
+        self._as_of: datetime | None = None
+        self._profiles: dict[tuple[str, frozenset[str]], DataFrame] = {}
 
     def publish(self, tables: Mapping[str, DataFrame], as_of: datetime | None = None) -> None:
         """Register the loaded ``tables``, the live ones, empty if they are new, and the views."""
@@ -93,6 +102,7 @@ class LiveWarehouse:
     def set_clock(self, as_of: datetime | None) -> None:
         """Make the boards show ``as_of``, or for None the moment at which they are read."""
         define_views(self.spark, {"clock": f"SELECT {moment(as_of)} AS now"}, self.namespace)
+        self._as_of = as_of
 
     def follow(
         self, streams: Mapping[str, DataFrame], every: str | None = None
@@ -101,14 +111,35 @@ class LiveWarehouse:
         return [runner.start(streams[name], self.feeds[name], self.root, every) for name in streams]
 
     def reading(self) -> dict[str, DataFrame]:
-        """What each view shows now, read by name and written down."""
-        tables = [self.spark.table(f"{self.namespace}.{name}") for name in self.views]
-        copies = run_together(self.spark, [partial(materialize, table) for table in tables])
-        return dict(zip(self.views, copies))
+        """What each view shows now, read by name and written down.
+
+        The delay board is read last, so that it finds the boards that it joins already computed.
+        Under a running clock these would be out of date by then, and it computes its own.
+        """
+        views = {name: self.spark.table(f"{self.namespace}.{name}") for name in self.views}
+        first = [name for name in views if name != _DELAY_BOARD]
+        with cached_on_disk([views[name] for name in _BOARDS] if self._as_of else []):
+            writes = [partial(self._write_down, name, views[name]) for name in first]
+            copies = dict(zip(first, run_together(self.spark, writes)))
+            copies[_DELAY_BOARD] = materialize(views[_DELAY_BOARD])
+        return {name: copies[name] for name in views}
+
+    def _write_down(self, name: str, view: DataFrame) -> DataFrame:
+        """A copy of a view. That of a profile serves until its definition or its files change."""
+        if name not in _PROFILES:
+            return materialize(view)
+        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.namespace}.{name}").first()
+        source = definition, frozenset(view.inputFiles())
+        if source not in self._profiles:
+            self._profiles[source] = materialize(view)
+        return self._profiles[source]
 
 
 def view_changes(reading: Mapping[str, DataFrame], earlier: Mapping[str, DataFrame]) -> DataFrame:
-    """Each view's ``row_count``, and its ``new_rows`` that any ``earlier`` reading lacks."""
+    """Each view's ``row_count``, and its ``new_rows`` that any ``earlier`` reading lacks.
+
+    A view that has no earlier copy, or still the same one, is only counted.
+    """
 
     def whole_rows(views: Mapping[str, DataFrame], is_current: bool) -> list[DataFrame]:
         precise = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
@@ -118,10 +149,22 @@ def view_changes(reading: Mapping[str, DataFrame], earlier: Mapping[str, DataFra
 
     spark = next(iter(reading.values())).sparkSession
     names = spark.range(1).select(F.explode(F.lit(list(reading))), F.lit(b""), F.lit(False))
-    return (
-        reduce(DataFrame.union, [*whole_rows(reading, True), *whole_rows(earlier, False), names])
+    before = {name: rows for name, rows in earlier.items() if rows is not reading.get(name)}
+    after = {name: rows for name, rows in reading.items() if name in before}
+    compared = (
+        reduce(DataFrame.union, [*whole_rows(after, True), *whole_rows(before, False), names])
+        .toDF("view_name", "row", "is_current")
         .groupBy("view_name", "row")
         .agg(F.count_if("is_current").alias("times"), F.every("is_current").alias("is_new"))
+        .drop("row")
+    )
+    counted = [
+        rows.select(F.lit(name), F.lit(1), F.lit(name not in earlier))
+        for name, rows in reading.items()
+        if name not in after
+    ]
+    return (
+        reduce(DataFrame.union, [compared, *counted])
         .groupBy("view_name")
         .agg(F.sum("times").alias("row_count"), F.expr("sum(IF(is_new, times, 0)) AS new_rows"))
     )

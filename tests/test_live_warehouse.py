@@ -1,11 +1,17 @@
 """The report views over the live tables."""
 
+import re
+
+import pytest
+from pyspark.sql import DataFrame
+
 from civitide.operators.transit.feed import FEED_STOPS
 from civitide.plans import inputs
-from civitide.sinks.warehouse import FEED_NAMES
-from civitide.streaming.warehouse import LiveWarehouse
-from tests.samples import at, feed_stop, prediction
-from tests.support import frame, rows_shuffled, tuples, write_raw_layer
+from civitide.sinks.keyed_table import KeyedTable
+from civitide.sinks.warehouse import FEED_NAMES, define_views
+from civitide.streaming.warehouse import LiveWarehouse, view_changes
+from tests.samples import at, call, feed_stop, prediction, route, stop, trip
+from tests.support import frame, physical_plan, rows_read, rows_shuffled, tuples, write_raw_layer
 
 
 def test_the_live_board_shuffles_upcoming_predictions_not_the_history(spark, tmp_path):
@@ -28,3 +34,68 @@ def test_the_live_board_shuffles_upcoming_predictions_not_the_history(spark, tmp
 
     live.set_clock(at(-100))
     assert shown() == [(at(-100),)]
+
+
+def test_a_later_reading_goes_over_the_calls_once_and_misses_no_change(spark, tmp_path):
+    calls = [call(time="12:05:00", stop_sequence=n) for n in range(1000)] + [call("added")]
+    network = {"stop_times": calls, "trips": [trip()], "stops": [stop()], "routes": [route()]}
+    layer = write_raw_layer(tmp_path / "layer", stop_map=[feed_stop()], **network)
+    stop_map = {FEED_NAMES[FEED_STOPS]: inputs.current(spark, layer, FEED_STOPS)}
+    live = LiveWarehouse(spark, tmp_path / "store", namespace="read_again")
+    live.publish(inputs.published_schedule(spark, layer) | stop_map, at(0))
+    first = live.reading()
+
+    live.feeds["arrival_messages"].apply(frame(spark, "arrival_messages", [prediction(1)]))
+    with rows_read(spark) as counts:
+        second = live.reading()
+    assert len(calls) <= sum(counts) < 2 * len(calls)
+    assert not spark.catalog.isCached("read_again.reporting_next_scheduled_arrivals")
+    assert {
+        ("reporting_current_arrival_delay", 1, 1),
+        ("reporting_route_stop_profile", 1, 0),
+        ("reporting_route_trip_profile", 1, 0),
+    } <= set(tuples(view_changes(second, first)))
+
+    frame(spark, "trips", [trip("added")]).write.insertInto("read_again.raw_trips")
+    name = "reporting_route_stop_profile"
+    define_views(spark, {name: f"{live.views[name]} WHERE stop_code = 'other'"}, "read_again")
+    assert {
+        ("reporting_current_arrival_delay", 1, 1),
+        ("reporting_route_stop_profile", 0, 0),
+        ("reporting_route_trip_profile", 2, 1),
+    } <= set(tuples(view_changes(live.reading(), second)))
+
+
+def test_only_copies_that_may_differ_are_compared_row_by_row(spark):
+    def copy(*rows: tuple) -> DataFrame:
+        return frame(spark, "id string, text string", rows)
+
+    odd = copy((None, None), (None, None), ("a", None), (None, "a"), ("a", ""))
+    reading = {"changed": odd, "emptied": copy(), "empty": copy(), "first": odd, "kept": odd}
+    earlier = {"changed": copy((None, None), ("a", None)), "emptied": odd, "kept": odd}
+    assert tuples(view_changes(reading, earlier)) == [
+        ("changed", 5, 2),
+        ("emptied", 0, 0),
+        ("empty", 0, 0),
+        ("first", 5, 5),
+        ("kept", 5, 0),
+    ]
+    stored = spark.range(3)
+    counted = view_changes({"first": stored, "kept": stored}, {"kept": stored})
+    assert "sha2" not in physical_plan(counted)
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_a_view_scans_plain_folders_together_and_the_later_write_wins(spark, tmp_path, by_day):
+    table = KeyedTable(spark, f"{tmp_path}/a table-1", ["key"], by_day=by_day, loose_folders=20)
+    schema = "key string, batch int, day int"
+    for batch in range(11):
+        table.upsert(frame(spark, schema, [(key, batch, 0) for key in (None, "", "a", "a", "b")]))
+    table.upsert(frame(spark, schema, []), replacing=frame(spark, schema, [("b", 0, 0)]))
+
+    shown = tuples(spark.sql(table.as_sql()), "key", "batch")
+    assert shown == [(None, 10), ("", 10), ("a", 10)]
+    outdated = spark.sql(table.as_sql(where="batch < 10"))
+    scans = re.findall(r"^\(\d+\) Scan parquet", physical_plan(outdated), re.MULTILINE)
+    assert by_day or len(scans) == 2
+    assert tuples(outdated) == []
