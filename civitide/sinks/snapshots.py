@@ -1,6 +1,6 @@
 """A set of tables that is replaced as a whole."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -25,11 +25,22 @@ class Snapshots:
             yield folder
         self.commits.retire(self.commits.all()[:-1])
 
-    def write(self, tables: Mapping[str, DataFrame], label: str = "all") -> dict[str, DataFrame]:
-        """Store a new version of all tables and return them as read back."""
+    def write(
+        self,
+        tables: Mapping[str, DataFrame],
+        label: str = "all",
+        then: Callable[[], Mapping[str, DataFrame]] = dict,
+    ) -> dict[str, DataFrame]:
+        """Store a new version of all tables and return them as read back.
+
+        ``then`` is called once ``tables`` are written, and gives further tables of that version.
+        """
         with self.replace(label) as folder:
             writes = [partial(save_table, tables[name], f"{folder}/{name}") for name in tables]
-            return dict(zip(tables, run_together(self.spark, writes)))
+            stored = dict(zip(tables, run_together(self.spark, writes)))
+            for name, rows in then().items():
+                stored[name] = save_table(rows, f"{folder}/{name}")
+            return stored
 
     def path(self, name: str) -> str:
         """Where the current version of a table lies."""

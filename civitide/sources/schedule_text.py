@@ -8,7 +8,7 @@ from operator import or_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -49,10 +49,16 @@ class TextTable(NamedTuple):
     unreadable: DataFrame
     # The column names found in the files' headers.
     header_names: list[str]
+    # For a lazy table: once ``rows`` is written, the ``files`` that have unreadable lines.
+    damaged: Observation | None = None
 
 
 def read_text_table(
-    spark: SparkSession, path: str, table: str, extract_time: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    extract_time: datetime | None = None,
+    lazy: bool = False,
 ) -> TextTable:
     """Parse a file or folder, once, as one schedule table, binding columns by header name.
 
@@ -60,6 +66,9 @@ def read_text_table(
     time of modification. A line is set aside if it has more or fewer fields than its header or a
     value that its column's type cannot hold. A file is read by many tasks, unless a line break in
     a quoted field makes it impossible to tell where its records begin.
+
+    The parsed lines are kept in a scratch table. A ``lazy`` table spares that copy: it is parsed
+    while :func:`store_text_tables` writes it.
     """
     try:
         layouts = group_by_layout(spark, path)
@@ -82,11 +91,18 @@ def read_text_table(
     if table in CALENDAR_TABLES:
         faulty |= ~calendar.is_usable(table)
     evidence = F.when(faulty, F.col("_line"))
-    lines = materialize(lines.withColumns({"_faulty": faulty, "_line": evidence}))
+    lines = lines.withColumns({"_faulty": faulty, "_line": evidence})
+    if lazy:
+        damaged = Observation()
+        parsed = lines.observe(damaged, F.expr("collect_set(IF(_faulty, _file, NULL)) AS files"))
+    else:
+        damaged = None
+        parsed = lines = materialize(lines)
     return TextTable(
-        rows=lines.where("NOT _faulty").drop("_file", "_line", "_faulty"),
+        rows=parsed.where("NOT _faulty").drop("_file", "_line", "_faulty"),
         unreadable=lines.where("_faulty").selectExpr("_file AS file_name", "_line AS line"),
         header_names=list(dict.fromkeys(n for names in headers.values() for n in names if n)),
+        damaged=damaged,
     )
 
 
@@ -148,11 +164,22 @@ def calendar_tables(lines: DataFrame) -> dict[str, TextTable]:
 def store_text_tables(
     spark: SparkSession, tables: dict[str, TextTable], store: str
 ) -> dict[str, DataFrame]:
-    """Write the tables, and ``unreadable_lines`` beside them, as one snapshot under ``store``."""
-    set_aside = [table.unreadable for table in tables.values()]
-    unreadable = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), set_aside)
+    """Write the tables, and ``unreadable_lines`` beside them, as one snapshot under ``store``.
+
+    Of a lazy table, only the files that turn out to have such lines are parsed again for them.
+    """
+
+    def set_aside(table: TextTable) -> DataFrame:
+        if table.damaged is None:
+            return table.unreadable
+        return table.unreadable.where(F.col("file_name").isin(table.damaged.get["files"]))
+
+    def unreadable() -> dict[str, DataFrame]:
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return {"unreadable_lines": reduce(stack, map(set_aside, tables.values()))}
+
     typed = {name: table.rows for name, table in tables.items()}
-    return Snapshots(spark, store).write(typed | {"unreadable_lines": unreadable})
+    return Snapshots(spark, store).write(typed, then=unreadable)
 
 
 def load_schedule_text(
@@ -167,10 +194,13 @@ def load_schedule_text(
     ``root`` has a folder per table, named after it, or a file such as ``stops.txt``. The agency
     and calendar tables come from ``calendar_files`` instead, if that is given.
     """
-    whole = {} if calendar_files is None else calendar_tables(calendar.parse_lines(calendar_files))
+    whole = {}
+    if calendar_files is not None:
+        whole = calendar_tables(materialize(calendar.parse_lines(calendar_files)))
     names = [name for name in SCHEDULE_TABLES if name not in whole]
     reads = [
-        partial(read_text_table, spark, f"{root}/{{{n},{n}.txt}}", n, extract_time) for n in names
+        partial(read_text_table, spark, f"{root}/{{{n},{n}.txt}}", n, extract_time, lazy=True)
+        for n in names
     ]
     tables = dict(zip(names, run_together(spark, reads))) | whole
     stored = store_text_tables(spark, tables, store)

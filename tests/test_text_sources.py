@@ -14,7 +14,7 @@ from civitide.sources.json_messages import decode, read_post_files
 from civitide.sources.schedule_text import load_schedule_text, read_text_table
 from civitide.sources.text_files import group_by_layout
 from tests.samples import CALENDAR_HEADER, EXTRACT, at, post
-from tests.support import frame, records, tuples, utc
+from tests.support import frame, records, rows_read, tuples, utc
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -74,6 +74,45 @@ def test_an_unpacked_feed_is_stored_as_typed_tables(spark, tmp_path):
     assert stored.read("unreadable_lines").count() == 1
 
 
+def write_feed(folder, files: dict[str, str]) -> None:
+    """Write these files, and an empty one for every other table that a feed must have."""
+    for table in ("agency", "routes", "stop_times", "stops", "trips"):
+        (folder / table).mkdir()
+        (folder / table / "empty.txt").touch()
+    for name, content in files.items():
+        (folder / name).write_text(content)
+
+
+def test_a_load_parses_again_only_the_files_with_unreadable_lines(spark, tmp_path):
+    sound = "stop_id,stop_lat\n" + "1,43.5\n" * 1000
+    write_feed(tmp_path, {"stops/a.txt": sound, "stops/b.txt": "stop_id,stop_lat\n2,north\n3,1"})
+    with rows_read(spark) as counts:
+        load_schedule_text(spark, tmp_path, tmp_path / "store")
+    # One look for headers and quoted line breaks, and one parse.
+    assert 2000 <= sum(counts) < 2100
+    stored = Snapshots(spark, tmp_path / "store")
+    assert stored.read("stops").count() == 1001
+    assert tuples(stored.read("unreadable_lines"), "line") == [("2,north",)]
+
+
+def test_a_load_keeps_or_sets_aside_every_odd_line(spark, tmp_path):
+    files = {
+        "routes/only text.txt": "route_id,route_desc\nr,\nr,\n,\nshort\nshort\na,b,long",
+        "stops/50% [x]+y.txt": 'stop_id,stop_lat\n,1\n"",north',
+        "stops/broken.txt": 'stop_lat,stop_id\n2,"a\nb"\nsouth,"c\nd"',
+        "stop_times/all bad.txt": "trip_id,stop_sequence\nt,first",
+    }
+    write_feed(tmp_path, files)
+    load_schedule_text(spark, tmp_path, tmp_path / "store")
+
+    stored = Snapshots(spark, tmp_path / "store")
+    assert tuples(stored.read("routes"), "route_id") == [(None,), ("r",), ("r",)]
+    assert tuples(stored.read("stops"), "stop_id", "stop_lat") == [(None, 1), ("a\nb", 2)]
+    assert tuples(stored.read("stop_times")) == tuples(stored.read("trips")) == []
+    lines = [",north", "a,b,long", "short", "short", 'south,"c\nd"', "t,first"]
+    assert tuples(stored.read("unreadable_lines"), "line") == [(line,) for line in lines]
+
+
 def test_posts_survive_both_file_layouts(spark, tmp_path):
     def wire(id: str, **fields) -> dict:
         return {k: v for k, v in post(0, id, **fields).items() if k in WIRE_POST.names}
