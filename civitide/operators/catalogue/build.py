Drop unlinked resources early in cached_resource_lists

Symptom: Ten times the packages shuffled seventeen times the bytes, 34.8 MB against 2.0 MB.
Evidence: Once the joins were too large to broadcast, most resources passed five shuffles although they neither point to an id nor are pointed to; the nested package table was scanned five times.
Fix: Keep only the resources with a pointer and the first and last plain visit of each id they point to, found by one aggregation, and resolve the copies from that narrow table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 475 -> 359 s, shuffle 0.33 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 144 -> 75 MB; at 6 GB of input CPU 1083 -> 747 s, shuffle 2.31 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 1.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 193 -> 126 MB; with hot keys, at 1 GB of input CPU 465 -> 396 s, shuffle 0.33 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 144 -> 75 MB.

@@ -110,6 +110,10 @@ class CatalogueBuild:
         """Every resource of an accepted visit, and the reason to drop it if there is one."""
         return resources.judge_resources(self.accepted_visits)
 
+    def keep_only_linked_resources(self) -> None:
+        """Leave out what bears on no copy, for a caller that wants nothing but the copies."""
+        self.judged_resources = materialize(resources.linked_resources(self.judged_resources))
+
     @cached_property
     def resolved_resources(self) -> DataFrame:
         """The resources that are kept, each marked as an original or a copy."""

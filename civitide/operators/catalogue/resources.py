@@ -55,6 +55,30 @@ def judge_resources(accepted: DataFrame) -> DataFrame:
     )
 
 
+def linked_resources(judged: DataFrame) -> DataFrame:
+    """The rows and columns of :func:`judge_resources` that decide the :func:`cached_copies`.
+
+    These are all kept resources with a pointer. One without is never a copy, and matters only as
+    the first or the last such visit of an id that is pointed to.
+    """
+    kept = judged.where("reason IS NULL")
+    identity = ["site_name", "resource_id", "visit"]
+    pointing = kept.where("pointer IS NOT NULL").selectExpr(
+        *identity, "pointer", "reason", "struct(resource.url, resource.format) AS resource"
+    )
+    targets = (
+        kept.groupBy("site_name", F.coalesce("pointer", "resource_id").alias("resource_id"))
+        .agg(
+            F.expr("min(visit) FILTER (WHERE pointer IS NULL)").alias("first_visit"),
+            F.expr("max(visit) FILTER (WHERE pointer IS NULL)").alias("last_visit"),
+            F.count("pointer").alias("pointers"),
+        )
+        .where("pointers > 0 AND first_visit IS NOT NULL")
+        .withColumn("visit", F.explode(F.array_distinct(F.array("first_visit", "last_visit"))))
+    )
+    return pointing.unionByName(targets.select(*identity), allowMissingColumns=True)
+
+
 def resolve_copies(resources: DataFrame) -> DataFrame:
     """Add ``is_copy`` and ``parent_id``.
 

@@ -67,7 +67,9 @@ def resource_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cached_resource_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parent resource with the ordered list of its cached copies."""
-    return resources.cached_resource_lists(_build(spark, data_dir).cached_copies)
+    build = _build(spark, data_dir)
+    build.keep_only_linked_resources()
+    return resources.cached_resource_lists(build.cached_copies)
 
 
 def data_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

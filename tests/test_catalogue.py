@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from civitide.operators.catalogue import entities, resources, similarity, tags
 from civitide.operators.catalogue.build import FULL_LOAD, CatalogueBuild, LoadOptions
-from civitide.plans.catalogue import loads
+from civitide.plans.catalogue import loads, reports
 from civitide.plans.definitions import definition
 from civitide.sinks.catalogue_store import CatalogueStore
 from tests import samples
 from tests.samples import CITY, PROVINCE, resource, visit
-from tests.support import assert_same_rows, frame, sql_records, tuples, utc, write_raw_layer
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_shuffled,
+    sql_records,
+    tuples,
+    utc,
+    write_raw_layer,
+)
 
 REPLIES = samples.organization_replies(1, CITY) + samples.organization_replies(3, PROVINCE)
 
@@ -56,6 +64,44 @@ def test_copies_are_decided_as_a_walk_in_visit_order_would(spark):
     assert tuples(nested, "site_name", "parent_id", "cached_resources.ckan_id") == expected
 
 
+def test_the_linked_resources_alone_give_the_lists_of_all(spark, tmp_path):
+    chance = random.Random(3)
+    ids = [*"abcdefghijklmnopqrstuvwx", "", None]
+
+    def any_resource():
+        pointer = chance.choice(ids) if chance.random() < 0.7 else None
+        url, kind = chance.choice(["", None, *"uvwxyz"]), chance.choice(["CSV", "", None])
+        flag = chance.choice(["true", None])
+        return resource(chance.choice(ids), pointer, url=url, format=kind, datastore_active=flag)
+
+    sites = [CITY, PROVINCE]
+    visits = [
+        visit(n, f"p{n}", *[any_resource() for _ in range(6)], site=chance.choice(sites))
+        for n in range(40)
+    ]
+    visits += [visit(40, "empty"), visit(41, "null", None), visit(42, "none") | {"resources": None}]
+    layer = write_raw_layer(tmp_path, portal_packages=visits, portal_replies=REPLIES)
+    expected = sql_records(layer, definition("cached_resource_lists"))
+    assert len(expected) > 10
+    assert_same_rows(reports.cached_resource_lists(spark, layer), expected)
+
+
+def test_resources_without_links_are_shuffled_once_for_the_lists(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unlinked = [resource(f"alone {n}") for n in range(1000)]
+    visits = [
+        visit(1, "unlinked", *unlinked),
+        visit(2, "repeated", resource("a"), resource("early", "a"), *[resource("a")] * 1000),
+        visit(3, "copied", resource("late", "a")),
+    ]
+    layer = write_raw_layer(tmp_path, portal_packages=visits, portal_replies=REPLIES)
+    with rows_shuffled(session) as counts:
+        lists = reports.cached_resource_lists(session, layer)
+        assert tuples(lists, "parent_id", "cached_resources.ckan_id") == [("a", ["late"])]
+    assert len(unlinked) <= sum(counts) < 1.2 * len(unlinked)
+
+
 def test_similar_schemas_are_exact(spark):
     chance = random.Random(2)
     templates = [chance.sample(range(40), size) for size in (1, 4, 5, 5, 10, 12, 20)]
