Resolve only possible parents in cached_resource_lists

Symptom: Ten times the packages still shuffled eighteen times the bytes, 25.4 MB against 1.39 MB.
Fix: Resolve only the resources that are pointed to, computing their versions once, and join the others straight to their parent's last loading.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 475 -> 359 s, shuffle 0.33 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 144 -> 75 MB; at 6 GB of input CPU 1083 -> 747 s, shuffle 2.31 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 1.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 193 -> 126 MB; with hot keys, at 1 GB of input CPU 465 -> 396 s, shuffle 0.33 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.25 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 144 -> 75 MB.

@@ -112,7 +112,9 @@ class CatalogueBuild:
 
     def keep_only_linked_resources(self) -> None:
         """Leave out what bears on no copy, for a caller that wants nothing but the copies."""
-        self.judged_resources = materialize(resources.linked_resources(self.judged_resources))
+        linked = materialize(resources.linked_resources(self.judged_resources))
+        self.judged_resources = materialize(resources.possible_parents(linked))
+        self.cached_copies = resources.cached_copies(self.resolved_resources, linked)
 
     @cached_property
     def resolved_resources(self) -> DataFrame:

@@ -17,7 +17,7 @@ from civitide.operators.graph import follow_to_roots
 from civitide.operators.joins import lookup
 from civitide.operators.ordered import ordered_list
 from civitide.operators.ranking import latest_per_key
-from civitide.scratch import materialize_measured
+from civitide.scratch import materialize, materialize_measured
 
 PARENT = ["site_name", "parent_id"]
 
@@ -79,6 +79,21 @@ def linked_resources(judged: DataFrame) -> DataFrame:
     return pointing.unionByName(targets.select(*identity), allowMissingColumns=True)
 
 
+def possible_parents(linked: DataFrame) -> DataFrame:
+    """The :func:`linked_resources` whose id is pointed to, without their url and format.
+
+    Only these can start a list, and whether they are copies depends on no other resource.
+    """
+    links = linked.drop("resource")
+    pointing = links.where("pointer IS NOT NULL")
+    chained = lookup(pointing, _pointed_to(pointing), ["site_name", "resource_id"], "left_semi")
+    return links.where("pointer IS NULL").unionByName(chained)
+
+
+def _pointed_to(resources: DataFrame) -> DataFrame:
+    return resources.selectExpr("site_name", "pointer AS resource_id").distinct()
+
+
 def resolve_copies(resources: DataFrame) -> DataFrame:
     """Add ``is_copy`` and ``parent_id``.
 
@@ -107,11 +122,10 @@ def _first_originals(resources: DataFrame) -> DataFrame:
     at least the earliest wrong one right, and a single pass suffices where there is no choice.
     """
     target = ["site_name", "pointer"]
-    pointed_to = resources.selectExpr("site_name", "pointer AS resource_id").distinct()
-    versions = (
+    versions = materialize(
         resources.groupBy("site_name", "resource_id", "pointer")
         .agg(F.min("visit").alias("node"))
-        .transform(lookup, pointed_to, ["site_name", "resource_id"], "left_semi")
+        .transform(lookup, _pointed_to(resources), ["site_name", "resource_id"], "left_semi")
         .withColumn("is_copy", F.lit(False))
     )
 
@@ -168,15 +182,23 @@ def resource_entities(resolved: DataFrame, update: bool) -> DataFrame:
     return blanks_to_null(entities)
 
 
-def cached_copies(resolved: DataFrame) -> DataFrame:
-    """One row per copy that follows the last loading of its parent, which starts a new list."""
+def cached_copies(resolved: DataFrame, linked: DataFrame | None = None) -> DataFrame:
+    """One row per copy that follows the last loading of its parent, which starts a new list.
+
+    Whatever points to an id after its last loading is a copy. So the copies can be taken straight
+    from the :func:`linked_resources`, if given, and ``resolved`` need only hold their parents.
+    """
+    if linked is None:
+        candidates = resolved.where("is_copy")
+    else:
+        candidates = linked.where("pointer IS NOT NULL").withColumnRenamed("pointer", "parent_id")
     loaded = (
         resolved.where("NOT is_copy")
         .groupBy("site_name", F.col("resource_id").alias("parent_id"))
         .agg(F.max("visit").alias("loaded_at"))
     )
     return (
-        lookup(resolved.where("is_copy"), loaded, PARENT)
+        lookup(candidates, loaded, PARENT)
         .where("visit > loaded_at")
         .selectExpr(
             *PARENT,

@@ -102,6 +102,38 @@ def test_resources_without_links_are_shuffled_once_for_the_lists(spark, tmp_path
     assert len(unlinked) <= sum(counts) < 1.2 * len(unlinked)
 
 
+def test_copies_that_nothing_points_to_are_shuffled_twice_for_the_lists(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    names = [f"copy {n}" for n in range(1000)]
+    visits = [visit(1, "copied", resource("a"), *[resource(name, "a") for name in names])]
+    layer = write_raw_layer(tmp_path, portal_packages=visits, portal_replies=REPLIES)
+    with rows_shuffled(session) as counts:
+        lists = reports.cached_resource_lists(session, layer)
+        assert tuples(lists, "parent_id", "cached_resources.ckan_id") == [("a", names)]
+    assert len(names) <= sum(counts) < 2.2 * len(names)
+
+
+def test_resolving_only_the_parents_keeps_chains_repeats_and_null_ids(spark):
+    chain = [resource("a"), resource("b", "a"), resource("c", "b"), resource("d", "c")]
+    odd = [resource(None, "a"), resource("self", "self"), resource("early", "z"), resource("z")]
+    visits = [
+        *[visit(1, "delivered twice", *chain)] * 2,
+        visit(2, "odd", *odd, resource("self", "self"), resource("", "")),
+        visit(3, "of no portal", *chain) | {"site_name": None},
+        visit(4, "of another portal", resource("e", "a"), site=PROVINCE),
+    ]
+    whole, narrowed = [CatalogueBuild(*harvest(spark, visits)) for _ in range(2)]
+    narrowed.keep_only_linked_resources()
+    assert tuples(narrowed.cached_copies) == tuples(whole.cached_copies)
+    lists = resources.cached_resource_lists(narrowed.cached_copies)
+    assert tuples(lists, "parent_id", "cached_resources.ckan_id") == [
+        ("a", ["b", "b", None]),
+        ("c", ["d", "d"]),
+        ("self", ["self"]),
+    ]
+
+
 def test_similar_schemas_are_exact(spark):
     chance = random.Random(2)
     templates = [chance.sample(range(40), size) for size in (1, 4, 5, 5, 10, 12, 20)]
